@@ -1,18 +1,21 @@
 """Sessions, comparisons and small hand-built inputs that the tests share."""
 
-import inspect
+import csv
 import math
 import os
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterable
 from datetime import UTC, date, datetime
 from decimal import Decimal
 from pathlib import Path
-from types import ModuleType
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillhouse.feeds import FEEDS
 from tillhouse.specs import specification, with_common_terms
 
 TRANSACTION_SCHEMA = (
@@ -38,6 +41,10 @@ def start_session(scratch: Path) -> SparkSession:
         .config("spark.driver.memory", "6g")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
+        .config("spark.sql.maxMetadataStringLength", "1000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -50,23 +57,15 @@ def dataset(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
-def queries_in(*modules: ModuleType) -> list[Callable]:
-    return [
-        function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    ]
-
-
 def utc(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 
 
-def table(spark: SparkSession, schema: str, rows: Iterable[dict]) -> DataFrame:
-    """A frame from rows that name only their non-null columns."""
-    names = StructType.fromDDL(schema).names
-    return spark.createDataFrame([tuple(map(row.get, names)) for row in rows], schema)
+def table(spark: SparkSession, schema: str, rows: Iterable[dict | tuple]) -> DataFrame:
+    """A frame from tuples, or from dictionaries that name only their non-null columns."""
+    columns = StructType.fromDDL(schema)
+    named = [row if isinstance(row, dict) else dict(zip(columns.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(columns)), columns)
 
 
 def transaction(transaction_id: int | None, **changes) -> dict:
@@ -139,3 +138,54 @@ def assert_meets_specification(result: DataFrame, query: Callable, data_dir: str
     columns, rows = run_sql(data_dir, specification(query))
     assert result.columns == columns, f"{result.columns} != {columns}"
     assert_same_rows(result, rows)
+
+
+def final_plan(frame: DataFrame) -> str:
+    """Run a frame and return the physical plan that adaptive execution settled on."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def write_drop(folder: Path, **feeds: list[dict]) -> None:
+    """Write a raw drop as a shop would: one CSV file per feed, with Windows line ends."""
+    folder.mkdir(parents=True)
+    for feed in FEEDS:
+        if feed.name in feeds:
+            with open(folder / f"{feed.name}_raw.csv", "w", newline="", encoding="utf-8") as file:
+                writer = csv.DictWriter(file, feed.columns)
+                writer.writeheader()
+                writer.writerows(feeds[feed.name])
+
+
+def raw_sale(transaction_id: object, **changes) -> dict:
+    return {
+        "transaction_id": transaction_id,
+        "transaction_date": "2024-06-30 10:00:00",
+        "customer_id": 1,
+        "sales_agent_id": 1,
+        "branch_id": 1,
+        "product_id": 1,
+        "product_name": "Kettle",
+        "units": 1,
+        "unit_price": "100",
+    } | changes
+
+
+def csv_rows(folder: Path) -> list[list[str]]:
+    """The records of a folder's CSV files in the order of their names, without the headers."""
+    records = []
+    for path in sorted(folder.glob("*.csv")):
+        with open(path, newline="", encoding="utf-8") as file:
+            records += list(csv.reader(file))[1:]
+    return records
+
+
+def rank_quality(scored: list[tuple[float, bool]]) -> float:
+    """The chance that a positive case outscores a negative one, with ties counting half."""
+    negatives = sorted(score for score, positive in scored if not positive)
+    wins = [
+        (bisect_left(negatives, score) + bisect_right(negatives, score)) / 2
+        for score, positive in scored
+        if positive
+    ]
+    return sum(wins) / (len(wins) * len(negatives))

@@ -1,6 +1,6 @@
 """Offers and amounts. Prices are decimals, so sums do not depend on the order of rows."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from decimal import Decimal
 from enum import StrEnum
 
@@ -12,8 +12,8 @@ from tillhouse.functions.parsing import parse_flag
 PAID = "total_paid_price_after_discount"
 PAID_TYPE = "decimal(20,4)"
 
-# Each offer's code and the feed column that flags it, in order of precedence.
-OFFER_FLAGS = {"1": "offer_1", "2": "offer_2", "3": "offer_3", "4": "offer_4", "5": "offer_5"}
+# The feed's flag columns and the code of the offer that each stands for, in order of precedence.
+OFFER_CODES = {"offer_1": "1", "offer_2": "2", "offer_3": "3", "offer_4": "4", "offer_5": "5"}
 
 Multipliers = Mapping[str, Decimal | float]
 
@@ -33,24 +33,25 @@ class OfferRule(StrEnum):
     CODE = "code"
 
 
-def offer_flags(rule: OfferRule) -> dict[str, Column]:
-    """The five text flags as booleans, by column name.
+def offer_flag(name: str, rule: OfferRule) -> Column:
+    """One of the five text flags as a boolean.
 
     Under ``TRUE`` a redeemed offer's flag is a word for true, under ``PRESENT`` it is any text
     at all, and under ``CODE`` it is the offer's own number.
     """
-    is_set = {
-        OfferRule.TRUE: lambda flag, code: parse_flag(flag),
-        OfferRule.PRESENT: lambda flag, code: flag != "",
-        OfferRule.CODE: lambda flag, code: flag == code,
-    }[OfferRule(rule)]
-    return {name: is_set(F.col(name), code) for code, name in OFFER_FLAGS.items()}
+    match OfferRule(rule):
+        case OfferRule.TRUE:
+            return parse_flag(F.col(name))
+        case OfferRule.PRESENT:
+            return F.col(name) != ""
+        case OfferRule.CODE:
+            return F.col(name) == OFFER_CODES[name]
 
 
-def redeemed_offer(flags: Sequence[Column] | None = None) -> Column:
-    """The code of the first offer whose boolean flag is true, or null if there is none."""
-    flags = flags or [F.col(name) for name in OFFER_FLAGS.values()]
-    return F.coalesce(*[F.when(flag, code) for code, flag in zip(OFFER_FLAGS, flags, strict=True)])
+def redeemed_offer(rule: OfferRule | None = None) -> Column:
+    """The code of the first offer whose flag is set, or null. Text flags need a ``rule``."""
+    flags = {name: offer_flag(name, rule) if rule else F.col(name) for name in OFFER_CODES}
+    return F.coalesce(*[F.when(flag, OFFER_CODES[name]) for name, flag in flags.items()])
 
 
 def paid_price(multipliers: Multipliers = DEFAULT_MULTIPLIERS) -> Column:
@@ -58,12 +59,11 @@ def paid_price(multipliers: Multipliers = DEFAULT_MULTIPLIERS) -> Column:
 
     The number of units plays no part. Multipliers in whole percent need no rounding.
     """
-    price = F.col("unit_price")
-    reduced = [
-        F.when(F.col("offer") == code, price * Decimal(str(multiplier)))
+    by_offer = [
+        F.when(F.equal_null("offer", F.lit(code)), Decimal(str(multiplier)))
         for code, multiplier in multipliers.items()
     ]
-    return F.coalesce(*reduced, price).cast(PAID_TYPE)
+    return (F.col("unit_price") * F.coalesce(*by_offer, F.lit(Decimal(1)))).cast(PAID_TYPE)
 
 
 def line_amount() -> Column:

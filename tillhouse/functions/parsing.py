@@ -14,8 +14,7 @@ _DECIMAL_NUMBER = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _FEED_TIME = _DATE + r"([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?"
 _ISO_CLOCK = r"[ T][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?"
-_ISO_ZONE = r"(?<=:[0-9]{2}|\.[0-9]{1,18})(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)"
-_ISO_TIME = rf"^({_DATE}(?:{_ISO_CLOCK})?)({_ISO_ZONE})?\z"
+_ISO_ZONE = r"(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)"
 _ZERO_TIME = "0000-00-00 00:00:00"
 
 # The words that tills use for a flag, in any case.
@@ -24,12 +23,21 @@ _FALSE_WORDS = "(?i)false|f|no|n|0"
 
 
 def _looks_like(text: Column, pattern: str) -> Column:
-    return text.rlike(rf"^ *(?:{pattern}) *\z")
+    return F.rlike(text, F.lit(rf"^ *(?:{pattern}) *\z"))
 
 
-def empty_as_null(text: Column) -> Column:
+def computed_once(costly: Column) -> Column:
+    """The same value, as a generator of one row.
+
+    The optimizer copies a plain column's expression into later filters and into the constraints
+    that it infers. It does not look inside a generator.
+    """
+    return F.explode(F.array(costly))
+
+
+def empty_as_null(text: Column | str) -> Column:
     """Null for empty text. Nothing is trimmed, so text of only spaces stays."""
-    return F.when(text != "", text)
+    return F.nullif(text, F.lit(""))
 
 
 def folded(text: Column | str) -> Column:
@@ -67,19 +75,21 @@ def parse_flag(text: Column) -> Column:
 
 def parse_feed_time(text: Column) -> Column:
     """A UTC ``yyyy-MM-dd``, optionally followed by a space or 'T' and ``HH:mm:ss``."""
-    return F.when(_looks_like(text, _FEED_TIME), _timestamp(F.trim(text), F.lit("Z")))
+    return F.when(_looks_like(text, _FEED_TIME), _in_utc(F.trim(text)))
 
 
 def parse_iso_time(text: Column) -> Column:
     """An ISO 8601 time in the extended format, taken as UTC unless it names an offset."""
-    local_time = F.regexp_extract(text, _ISO_TIME, 1)
-    zone = F.coalesce(empty_as_null(F.regexp_extract(text, _ISO_TIME, 2)), F.lit("Z"))
-    return F.when(text.rlike(_ISO_TIME), _timestamp(local_time, zone))
+    with_seconds = F.regexp_replace(text, "^(.{16})(?=[Z+-])", "$1:00")
+    return F.when(text.rlike(rf"^{_DATE}(?:{_ISO_CLOCK})?\z"), _in_utc(text)).when(
+        text.rlike(rf"^{_DATE}{_ISO_CLOCK}{_ISO_ZONE}\z"), with_seconds.try_cast("timestamp")
+    )
 
 
-def _timestamp(local_time: Column, zone: Column) -> Column:
+def _in_utc(local_time: Column) -> Column:
+    """A cast accepts a zone only after the seconds, so omitted parts are filled with zeros."""
     omitted_parts = F.substring(F.lit(_ZERO_TIME), F.length(local_time) + 1, len(_ZERO_TIME))
-    return F.concat(local_time, omitted_parts, zone).try_cast("timestamp")
+    return F.concat(local_time, omitted_parts, F.lit("Z")).try_cast("timestamp")
 
 
 def parse_city(address: Column) -> Column:

@@ -24,15 +24,14 @@ def segment_customers(sales: DataFrame, segments: int = 5, seed: int = 0) -> Dat
     )
     axes = [F.log("sale_count"), F.col("online_share"), F.col("offer_share")]
     scales = customers.agg(*[F.struct(F.avg(axis), F.stddev_pop(axis)) for axis in axes]).first()
-    if not any(deviation for _, deviation in scales):
-        return customers.withColumn("segment", F.lit(0))
     standardised = [
-        (axis - mean) / deviation if deviation else F.lit(0.0)
+        F.zeroifnull((axis - mean) / deviation) if deviation else F.lit(0.0)
         for axis, (mean, deviation) in zip(axes, scales, strict=True)
     ]
-    points = customers.withColumn("features", F.array(*map(F.zeroifnull, standardised)))
+    points = customers.withColumn("features", F.array(*standardised))
     profiles = checkpoint(points.groupBy("features").count())
-    k_means = KMeans(
-        k=segments, weightCol="count", predictionCol="segment", maxIter=50, tol=0.01, seed=seed
-    )
+    k = min(segments, profiles.count())
+    if k < 2:
+        return customers.withColumn("segment", F.lit(0))
+    k_means = KMeans(k=k, weightCol="count", predictionCol="segment", maxIter=50, tol=0.01, seed=seed)
     return k_means.fit(profiles).transform(points).drop("features")

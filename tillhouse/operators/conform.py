@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.feeds import Feed
-from tillhouse.functions.money import OfferRule, offer_flags
+from tillhouse.functions.money import OFFER_CODES, OfferRule, offer_flag
 from tillhouse.functions.parsing import (
     empty_as_null,
     parse_count,
@@ -47,13 +47,10 @@ def _text_columns(rows: DataFrame) -> list[str]:
 
 def _malformed_ids(ids: list[str]) -> Column:
     notes = [
-        F.when(
-            (F.trim(name) != "") & parse_id(F.col(name)).isNull(),
-            F.concat(F.lit(f"{name}="), name),
-        )
+        F.expr(f"if({name} IS NULL AND trim(_sent_{name}) != '', '{name}=' || _sent_{name}, NULL)")
         for name in ids
     ]
-    return F.nullif(F.concat_ws("; ", *notes), F.lit(""))
+    return empty_as_null(F.concat_ws("; ", *notes))
 
 
 def with_types(feed: Feed, rows: DataFrame, dialect: TillDialect = USUAL_DIALECT) -> DataFrame:
@@ -67,17 +64,18 @@ def with_types(feed: Feed, rows: DataFrame, dialect: TillDialect = USUAL_DIALECT
     text_columns = _text_columns(rows)
     typed = {name: parsers[name](F.col(name)) for name in text_columns if name in parsers}
     text_ids = [name for name in feed.ids if name in text_columns]
-    return rows.withColumns(typed | {MALFORMED_IDS: _malformed_ids(text_ids)})
+    as_sent = {f"_sent_{name}": F.col(name) for name in text_ids}
+    checked = rows.withColumns(typed | as_sent).withColumn(MALFORMED_IDS, _malformed_ids(text_ids))
+    return checked.drop(*as_sent)
 
 
 def conform(feed: Feed, rows: DataFrame, dialect: TillDialect = USUAL_DIALECT) -> DataFrame:
     """Make landed rows ready to load: typed, with boolean offer flags and null for empty text."""
     typed = with_types(feed, rows, dialect)
-    flags = offer_flags(dialect.offer_rule)
+    texts = [name for name in _text_columns(typed) if name in feed.columns]
     return typed.withColumns(
         {
-            name: flags[name] if name in flags else empty_as_null(F.col(name))
-            for name in _text_columns(typed)
-            if name in feed.columns
+            name: offer_flag(name, dialect.offer_rule) if name in OFFER_CODES else empty_as_null(name)
+            for name in texts
         }
     )

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import finite
-from tillhouse.functions.parsing import parse_iso_time
+from tillhouse.functions.parsing import computed_once, parse_digits, parse_iso_time
 from tillhouse.functions.times import utc_day, utc_hour
 
 VIEW = "productView"
@@ -52,7 +52,12 @@ LOG_COLUMNS = {
 }
 LOG_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in LOG_COLUMNS.items())
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_EVENT_TYPE = "struct<" + ", ".join(f"{name}: {kind}" for name, kind in WIRE_FIELDS.items()) + ">"
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "fault",
+}
 
 
 def _with_wire_fields(messages: DataFrame) -> DataFrame:
@@ -60,41 +65,47 @@ def _with_wire_fields(messages: DataFrame) -> DataFrame:
 
     ``from_json`` ignores whatever follows the first value. So the payload is parsed inside an
     array, ahead of a closing element that carries its checksum, and counts only if that element
-    comes out second. The generator keeps later filters from repeating the parse.
+    comes out second. ``from_json`` also steps over a faulty field, be it mistyped or not JSON at
+    all; ``_faulty`` marks these few payloads, and only they get a second look.
     """
-    text = F.try_validate_utf8(F.col("payload").cast("string"))
+    text = F.col("payload").cast("string")
     seal = F.hash("payload").cast("string")
-    sealed = F.concat(F.lit("["), text, F.lit(',{"eventType":"'), seal, F.lit('"}]'))
-    fields = ", ".join(f"{name}: {kind}" for name, kind in WIRE_FIELDS.items())
-    parsed = F.from_json(
-        F.when(text.rlike(r"^\s*\{"), sealed), f"array<struct<{fields}>>", _STRICT_JSON
+    sealed = F.concat(
+        F.lit('{"all":['), F.try_validate_utf8(text), F.lit(',{"eventType":"'), seal, F.lit('"}]}')
     )
-    is_whole = (F.size("_parsed") == 2) & (F.get("_parsed", 1)["eventType"] == seal)
-    return messages.select("*", F.explode(F.array(parsed)).alias("_parsed")).select(
-        *messages.columns, F.when(is_whole, F.get("_parsed", 0)).alias("_wire")
+    parsed = F.from_json(sealed, f"all array<{_EVENT_TYPE}>, fault string", _STRICT_JSON)
+    elements, faulty = F.col("_parsed.all"), F.isnotnull("_parsed.fault")
+    is_whole = (F.size(elements) == 2) & (F.get(elements, 1)["eventType"] == seal)
+    is_json = ~faulty | F.json_object_keys(text).isNotNull()
+    return messages.withColumn("_parsed", computed_once(parsed)).withColumns(
+        {"_wire": F.when(is_whole & is_json, F.get(elements, 0)), "_faulty": faulty}
     )
 
 
-def _json_number(value: Column, json_types: str, target: str) -> Column:
-    return F.when(F.schema_of_variant(value).rlike(f"^({json_types})"), value.try_cast(target))
-
-
 def decode_messages(messages: DataFrame) -> DataFrame:
-    """Add ``readable``, the flattened wire fields and the parsed ``event_time`` to messages.
+    """Add the flattened wire fields and the parsed ``event_time`` to messages.
 
-    No payload fails the job. Absent and mistyped fields are null, except that a text field keeps
-    any other value as JSON text. An unreadable payload has only null fields.
+    No payload fails the job. One that is not ``readable`` has only null fields. Absent fields are
+    null, and so are ``mistyped`` ones, except that a text field keeps any value as JSON text.
     """
     wire = F.col("_wire")
+    numbers, mistyped = [], F.col("_faulty")
+    for name, json_types, target in (
+        ("quantity", "BIGINT", "int"),
+        ("totalAmount", "BIGINT|DECIMAL|DOUBLE", "double"),
+    ):
+        sent = wire[name]
+        number = F.when(F.schema_of_variant(sent).rlike(f"^({json_types})"), sent.try_cast(target))
+        numbers.append(number.alias(name))
+        mistyped |= sent.isNotNull() & ~F.is_variant_null(sent) & number.isNull()
     return _with_wire_fields(messages).select(
         *messages.columns,
         wire.isNotNull().alias("readable"),
-        *[wire[name].alias(name) for name, kind in WIRE_FIELDS.items() if kind == "string"],
+        mistyped.alias("mistyped"),
+        *[f"_wire.{name}" for name, kind in WIRE_FIELDS.items() if kind == "string"],
         "_wire.metadata.*",
-        wire["metadata"].isNotNull().alias("has_metadata"),
-        _json_number(wire["quantity"], "BIGINT", "int").alias("quantity"),
-        _json_number(wire["totalAmount"], "BIGINT|DECIMAL|DOUBLE", "double").alias("totalAmount"),
-        parse_iso_time(wire["timestamp"]).alias("event_time"),
+        *numbers,
+        computed_once(parse_iso_time(wire["timestamp"])).alias("event_time"),
     )
 
 
@@ -114,23 +125,15 @@ def log_rows(messages: DataFrame) -> DataFrame:
 def faulty_messages(messages: DataFrame) -> DataFrame:
     """The messages that cannot be read in full, each with the first ``reason`` that applies."""
     text = F.col("payload").cast("string")
-    # Any value can be read as text, so a field that is null only in its own type is mistyped.
-    sent = F.from_json(text, "quantity string, totalAmount string, metadata string", _STRICT_JSON)
-    mistyped = (
-        (F.col("_sent.quantity").isNotNull() & F.col("quantity").isNull())
-        | (F.col("_sent.totalAmount").isNotNull() & F.col("totalAmount").isNull())
-        | (F.col("_sent.metadata").isNotNull() & ~F.col("has_metadata"))
-    )
     reason = (
         F.when(text.isNull() | text.rlike(r"^\s*\z"), "empty")
         .when(~F.col("readable"), "not_object")
-        .when(mistyped, "bad_field")
+        .when(F.col("mistyped"), "bad_field")
         .when(F.col("event_time").isNull(), "bad_time")
         .when(F.col("eventType").isNull() | ~F.col("eventType").isin(*EVENT_TYPES), "unknown_type")
     )
-    with_sent = messages.select("*", F.explode(F.array(sent)).alias("_sent"))
-    judged = decode_messages(with_sent).select(*messages.columns, reason.alias("reason"))
-    return judged.where(F.col("reason").isNotNull())
+    judged = decode_messages(messages).withColumn("reason", computed_once(reason))
+    return judged.where(F.col("reason").isNotNull()).select(*messages.columns, "reason")
 
 
 def encode_events(events: DataFrame) -> DataFrame:
@@ -156,6 +159,23 @@ def encode_events(events: DataFrame) -> DataFrame:
     return events.select(F.to_json(event, options).alias("payload"))
 
 
+def decode_events(messages: DataFrame, *also: str) -> DataFrame:
+    """The shop events that :func:`encode_events` sent, with the message columns in ``also``."""
+    return decode_messages(messages).select(
+        *also,
+        F.col("eventType").alias("event_type"),
+        parse_digits(F.col("customerId")).alias("customer_id"),
+        parse_digits(F.col("productId")).alias("product_id"),
+        "event_time",
+        F.struct("category", "source").alias("metadata"),
+        "quantity",
+        F.col("totalAmount").alias("total_amount"),
+        F.col("paymentMethod").alias("payment_method"),
+        parse_digits(F.col("recommendedProductId")).alias("recommended_product_id"),
+        "algorithm",
+    )
+
+
 def events_of_type(events: DataFrame, event_type: str, *required: str) -> DataFrame:
     """The shop events of exactly one type that have a value in every required column."""
     return events.where(F.col("event_type") == event_type).dropna(subset=list(required))

@@ -2,52 +2,89 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tillhouse.feeds import LINEAGE, Feed
+from tillhouse.functions.parsing import computed_once
 from tillhouse.operators.conform import MALFORMED_IDS
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.keys import first_per_key
+from tillhouse.operators.keys import first_per_key, top_per_key
+from tillhouse.workspace import checkpoint
 
 BY_LOAD_DATE = ("load_date",)
+CROWDED_KEY_ROWS = 100
 
 
 def is_loadable(feed: Feed) -> Column:
     """Whether a conformed row has a key and no malformed id."""
-    return F.col(feed.key).isNotNull() & F.col(MALFORMED_IDS).isNull()
+    return F.expr(f"{feed.key} IS NOT NULL AND {MALFORMED_IDS} IS NULL")
 
 
-def accepted_rows(
-    feed: Feed, conformed: DataFrame, arrival: Sequence[str] = BY_LOAD_DATE
-) -> DataFrame:
-    """The first loadable row of each key: by ``arrival``, then by the feed's columns in order.
-
-    Since every column takes part, the choice does not depend on how the rows were partitioned.
-    """
+def _precedence(feed: Feed, conformed: DataFrame, arrival: Sequence[str]) -> list[str]:
+    """Since every column takes part, the winner does not depend on how rows were partitioned."""
     undecided = set(conformed.columns) - {feed.key, *arrival}
-    order = [*arrival, *(name for name in feed.landed_columns if name in undecided)]
+    return [*arrival, *(name for name in feed.landed_columns if name in undecided)]
+
+
+def accepted_rows(feed: Feed, conformed: DataFrame) -> DataFrame:
+    """The first loadable row of each key: by load date, then by the feed's columns in order."""
     loadable = conformed.where(is_loadable(feed)).drop(MALFORMED_IDS)
-    return first_per_key(loadable, [feed.key], order)
+    return first_per_key(loadable, [feed.key], _precedence(feed, conformed, BY_LOAD_DATE))
 
 
-def rejected_rows(feed: Feed, conformed: DataFrame, accepted: DataFrame) -> DataFrame:
-    """The distinct rows that were not accepted, each with a ``reason``.
+class ScreenedFeed:
+    """A feed's ``accepted`` and rejected rows, both from one scan and one shuffle.
 
-    ``bad_id``: an id is malformed. ``null_key``: the key is missing. ``conflict``: the accepted
-    row of that key says something else. ``resent``: only the lineage differs from it.
+    Of a key's loadable rows, the first by the ``arrival`` columns and then by the feed's own is
+    accepted. The shuffle carries only each key's first hundred rows, so that a till which repeats
+    one id cannot swamp a task. If a key has that many, a second scan fetches all of its rejects.
     """
-    content, lineage = F.struct(*feed.columns), F.struct(*LINEAGE)
-    winners = accepted.select(feed.key, content.alias("_content"), lineage.alias("_lineage"))
-    reason = (
-        F.when(F.col(MALFORMED_IDS).isNotNull(), "bad_id")
-        .when(F.col(feed.key).isNull(), "null_key")
-        .when(content != F.col("_content"), "conflict")
-        .when(lineage != F.col("_lineage"), "resent")
-    )
-    return (
-        lookup(conformed, winners, [feed.key], "left")
-        .select(*feed.landed_columns, MALFORMED_IDS, reason.alias("reason"))
-        .where(F.col("reason").isNotNull())
-        .distinct()
-    )
+
+    def __init__(self, feed: Feed, conformed: DataFrame, arrival: Sequence[str] = BY_LOAD_DATE):
+        self.feed = feed
+        self.conformed = conformed
+        self.arrival = tuple(arrival)
+        # Rows that cannot be loaded compete with no others, so they are spread by their content.
+        apart = computed_once(F.when(~is_loadable(feed), F.xxhash64("*")))
+        self._group = [feed.key, "_apart"]
+        self._grouped = conformed.withColumn("_apart", apart)
+
+        order = _precedence(feed, conformed, arrival)
+        ranked = top_per_key(self._grouped, self._group, order, CROWDED_KEY_ROWS, "_place")
+        sized = ranked.withColumn("_rivals", F.max("_place").over(Window.partitionBy(*self._group)))
+        seen = Observation()
+        crowded = F.expr(f"count_if(_place = {CROWDED_KEY_ROWS}) AS crowded")
+        keyless = F.expr(f"count_if({feed.key} IS NULL AND _place = 1) AS keyless")
+        self._ranked = checkpoint(sized.observe(seen, crowded, keyless))
+        self._has_crowded_keys = seen.get["crowded"] > 0
+        self.keyless_rows = seen.get["keyless"]
+        self.accepted = self._winners().drop(MALFORMED_IDS, "_apart", "_place", "_rivals")
+
+    def rejected(self) -> DataFrame:
+        """The distinct rows that were not accepted, each with a ``reason``.
+
+        ``bad_id``: an id is malformed. ``null_key``: the key is missing. ``conflict``: the accepted
+        row of that key says something else. ``resent``: only the lineage differs from it.
+        """
+        key, columns = self.feed.key, [*self.feed.landed_columns, MALFORMED_IDS]
+        losers = self._ranked.where("_place > 1 OR _apart IS NOT NULL").selectExpr(*columns)
+        if self._has_crowded_keys:
+            crowded = self._ranked.where(f"_place = {CROWDED_KEY_ROWS}").select(*self._group)
+            in_crowds = lookup(self._grouped, crowded, self._group, "left_semi")
+            losers = losers.union(in_crowds.selectExpr(*columns))
+
+        content, lineage = (f"struct({', '.join(part)})" for part in (self.feed.columns, LINEAGE))
+        winners = self._winners().where("_rivals > 1")
+        winners = winners.selectExpr(key, f"{content} AS _content", f"{lineage} AS _lineage")
+        reason = f"""CASE
+            WHEN {MALFORMED_IDS} IS NOT NULL THEN 'bad_id'
+            WHEN {key} IS NULL THEN 'null_key'
+            WHEN {content} != _content THEN 'conflict'
+            WHEN {lineage} != _lineage THEN 'resent'
+        END AS reason"""
+        judged = lookup(losers, winners, [key], "left").selectExpr(*columns, reason)
+        return judged.where("reason IS NOT NULL").distinct()
+
+    def _winners(self) -> DataFrame:
+        return self._ranked.where("_place = 1 AND _apart IS NULL")

@@ -12,7 +12,7 @@ from tillhouse.operators.screening import BY_LOAD_DATE, is_loadable
 from tillhouse.operators.star import FACT_SALES
 from tillhouse.plans.ingest import land_feed, read_landed
 from tillhouse.plans.warehouse import Warehouse
-from tillhouse.session import run_together
+from tillhouse.session import literal_table, run_together
 from tillhouse.sources.drops import list_drops
 
 LEDGER = "backfilled_sales"
@@ -36,7 +36,7 @@ def backfill_drops(
         for drop in list_drops(spark, drop_folder)
     }
     if not slots:
-        raise FileNotFoundError(f"no numbered drop in {drop_folder}")
+        return literal_table(spark, [], f"{key} bigint, drop_no bigint, deliveries bigint")
     land = partial(land_feed, spark, TRANSACTIONS, run_time=run_time)
     run_together(
         spark,
@@ -45,11 +45,11 @@ def backfill_drops(
 
     drop_no = F.regexp_extract("_metadata.file_path", r"/drop([0-9]+)/[^/]+/[^/]+\z", 1)
     landed = read_landed(spark, TRANSACTIONS, *slots).withColumn("drop_no", drop_no.cast("bigint"))
-    with warehouse.screened({TRANSACTIONS: landed}, ("drop_no", *BY_LOAD_DATE)) as batch:
-        offered = batch.accepted[TRANSACTIONS].select(key, "drop_no")
-        database.append_unseen(LEDGER, database.unseen(FACT_SALES.name, offered, [key]), [key])
-        warehouse.load_batch(batch)
+    batch = warehouse.screen({TRANSACTIONS: landed}, arrival=("drop_no", *BY_LOAD_DATE))
+    offered = batch[TRANSACTIONS].accepted.select(key, "drop_no")
+    database.append_unseen(LEDGER, database.unseen(FACT_SALES.name, offered, [key]), [key])
+    warehouse.load_batch(batch)
 
-    delivered = batch.conformed[TRANSACTIONS].where(is_loadable(TRANSACTIONS))
+    delivered = batch[TRANSACTIONS].conformed.where(is_loadable(TRANSACTIONS))
     deliveries = delivered.groupBy(key).agg(F.count("*").alias("deliveries"))
     return database.read(LEDGER).join(deliveries, key)

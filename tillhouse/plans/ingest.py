@@ -13,7 +13,7 @@ from tillhouse.functions.slots import slot_for_run
 from tillhouse.functions.times import as_utc
 from tillhouse.operators.records import split_records
 from tillhouse.session import run_together
-from tillhouse.sources.csv_files import read_csv, write_csv
+from tillhouse.sources.csv_files import DIALECT, read_csv, write_csv
 from tillhouse.sources.drops import latest_drop
 
 logger = logging.getLogger(__name__)
@@ -77,6 +77,18 @@ def read_landed(spark: SparkSession, feed: Feed, *slot_folders: str) -> DataFram
     return read_csv(spark, [f"{slot}/{feed.name}" for slot in slot_folders], feed.landed_schema)
 
 
+def stream_landed(spark: SparkSession, feed: Feed, landing_folder: str) -> DataFrame:
+    """A feed's rows in all hourly slots, as a stream of text that grows as new slots land."""
+    return spark.readStream.options(**DIALECT).csv(
+        f"{landing_folder}/*/day*/hour*/{feed.name}",
+        feed.landed_schema,
+        header=True,
+        enforceSchema=False,
+        multiLine=True,
+        mode="FAILFAST",
+    )
+
+
 def parse_landed_records(feed: Feed, records: DataFrame, quarantine_folder: str) -> DataFrame:
     """Split landed records, given as ``record_text``, into the feed's columns.
 

@@ -15,7 +15,6 @@ from tillhouse.functions.money import (
     FIRST_OFFER_ONLY,
     PERCENT_OFF,
     OfferRule,
-    offer_flags,
     paid_price,
     redeemed_offer,
 )
@@ -47,8 +46,7 @@ RUN_DATE = date(2024, 1, 16)
 def _warehouse_with(spark: SparkSession, data_dir: str, *tables: StarTable) -> Warehouse:
     warehouse = Warehouse(Database.in_workspace(spark))
     landed = read_feeds(spark, data_dir, *{table.feed for table in tables})
-    with warehouse.screened(landed) as batch:
-        warehouse.store(batch, tables)
+    warehouse.store(warehouse.screen(landed), tables)
     return warehouse
 
 
@@ -95,10 +93,7 @@ def null_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def offer_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offer of each raw transaction under each of the conventions for writing flags."""
-    offers = [
-        redeemed_offer(list(offer_flags(rule).values())).alias(f"offer_{rule}")
-        for rule in OfferRule
-    ]
+    offers = [redeemed_offer(rule).alias(f"offer_{rule}") for rule in OfferRule]
     raw = read_table(spark, data_dir, "drop_transactions")
     return raw.select("drop_name", "transaction_id", *offers)
 
@@ -172,8 +167,7 @@ def warehouse_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine of transaction rows that the load turns away, each with its reason."""
     warehouse = Warehouse(Database.in_workspace(spark))
-    with warehouse.screened(read_feeds(spark, data_dir, TRANSACTIONS)) as batch:
-        warehouse.quarantine(batch, TRANSACTIONS)
+    warehouse.quarantine(warehouse.screen(read_feeds(spark, data_dir, TRANSACTIONS))[TRANSACTIONS])
     return warehouse.rejects(TRANSACTIONS).drop(MALFORMED_IDS)
 
 

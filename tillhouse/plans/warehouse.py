@@ -6,12 +6,9 @@ without its dimensions, and running it again completes it without storing anythi
 """
 
 import logging
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +17,8 @@ from tillhouse.feeds import FEEDS, Feed
 from tillhouse.functions.money import DEFAULT_MULTIPLIERS, Multipliers
 from tillhouse.functions.times import on_days, utc_month
 from tillhouse.operators.conform import USUAL_DIALECT, TillDialect, conform
-from tillhouse.operators.screening import BY_LOAD_DATE, accepted_rows, rejected_rows
+from tillhouse.operators.keys import row_digest
+from tillhouse.operators.screening import BY_LOAD_DATE, ScreenedFeed
 from tillhouse.operators.star import (
     DIM_SALES,
     FACT_SALES,
@@ -32,8 +30,8 @@ from tillhouse.operators.star import (
 )
 from tillhouse.plans.batches import in_load_month, load_months
 from tillhouse.plans.ingest import read_landed
-from tillhouse.session import cached, literal_table, run_together
-from tillhouse.sources.catalog import Database, Layout
+from tillhouse.session import literal_table, run_together
+from tillhouse.sources.catalog import PLAIN, Database, Gain, Layout
 
 logger = logging.getLogger(__name__)
 
@@ -44,21 +42,7 @@ SALE_TABLES = (FACT_SALES, DIM_SALES)
 SALE_MONTH = "sale_month"
 SALE_LAYOUT = Layout(bucket_by=FACT_SALES.key, partition_by=(SALE_MONTH,))
 
-
-class Gain(NamedTuple):
-    """How many keys a batch offered to a table, and how many of them were new."""
-
-    offered: int
-    inserted: int
-
-
-@dataclass(frozen=True)
-class Batch:
-    """Feeds that are ready to load: all their rows, and the cached row that stands for each key."""
-
-    conformed: Mapping[Feed, DataFrame]
-    accepted: Mapping[Feed, DataFrame]
-    arrival: tuple[str, ...]
+Batch = Mapping[Feed, ScreenedFeed]
 
 
 class Warehouse:
@@ -97,31 +81,29 @@ class Warehouse:
 
     def load(self, landed: Mapping[Feed, DataFrame]) -> dict[str, Gain]:
         """Load landed rows, text or typed, and return what each table gained."""
-        with self.screened(landed) as batch:
-            return self.load_batch(batch)
+        return self.load_batch(self.screen(landed))
 
-    @contextmanager
-    def screened(
-        self, landed: Mapping[Feed, DataFrame], arrival: tuple[str, ...] = BY_LOAD_DATE
-    ) -> Iterator[Batch]:
+    def screen(
+        self, landed: Mapping[Feed, DataFrame], arrival: Sequence[str] = BY_LOAD_DATE
+    ) -> Batch:
         """Prepare feeds for loading. Of a key's rows, the first by the ``arrival`` columns wins."""
-        conformed = {feed: conform(feed, rows, self.dialect) for feed, rows in landed.items()}
-        accepted = {feed: accepted_rows(feed, rows, arrival) for feed, rows in conformed.items()}
-        with cached(*accepted.values()):
-            run_together(self.spark, {feed: rows.count for feed, rows in accepted.items()})
-            yield Batch(conformed, accepted, arrival)
+
+        def screened(feed: Feed) -> ScreenedFeed:
+            return ScreenedFeed(feed, conform(feed, landed[feed], self.dialect), arrival)
+
+        return run_together(self.spark, {feed: partial(screened, feed) for feed in landed})
 
     def load_batch(self, batch: Batch) -> dict[str, Gain]:
         """Store a batch's accepted rows and quarantine the others."""
-        actions = {feed.name: partial(self.quarantine, batch, feed) for feed in batch.accepted}
-        return run_together(self.spark, actions | {"star": partial(self.store, batch)})["star"]
+        quarantines = {feed.name: partial(self.quarantine, batch[feed]) for feed in batch}
+        return run_together(self.spark, {"star": partial(self.store, batch)} | quarantines)["star"]
 
     def store(self, batch: Batch, tables: Sequence[StarTable] = STAR) -> dict[str, Gain]:
         """Add a batch's unseen keys to those of the tables whose feed it holds."""
         writes = {
-            table.name: partial(self._store_table, batch, table)
+            table.name: partial(self._store_table, table, batch[table.feed])
             for table in tables
-            if table.feed in batch.accepted
+            if table.feed in batch
         }
         write_fact = writes.pop(FACT_SALES.name, None)
         gains = run_together(self.spark, writes)
@@ -130,29 +112,22 @@ class Warehouse:
         logger.info("loaded %s: %s", self.database.name, gains)
         return gains
 
-    def quarantine(self, batch: Batch, feed: Feed) -> None:
+    def quarantine(self, screened: ScreenedFeed) -> None:
         """Keep a feed's rejected rows, each once, and warn about those without a key."""
-        rejects = rejected_rows(feed, batch.conformed[feed], batch.accepted[feed])
-        with cached(rejects):
-            if keyless := rejects.where(F.col(feed.key).isNull()).count():
-                logger.warning("%s has %d rows without a %s", feed.name, keyless, feed.key)
-            exact_times = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timeZone": "UTC"}
-            digest = F.sha2(F.to_json(F.struct("*"), exact_times), 256)
-            self.database.append_unseen(
-                _quarantine_table(feed), rejects.withColumn("row_digest", digest), ["row_digest"]
-            )
-
-    def _store_table(self, batch: Batch, table: StarTable) -> Gain:
-        accepted = batch.accepted[table.feed]
-        append = partial(self.database.append_unseen, table.name, keys=[table.key])
+        feed = screened.feed
+        if screened.keyless_rows:
+            logger.warning("%s has %d rows without a %s", feed.name, screened.keyless_rows, feed.key)
+        rejects = screened.rejected().withColumn("row_digest", row_digest())
+        self.database.append_unseen(_quarantine_table(feed), rejects, ["row_digest"])
+
+    def _store_table(self, table: StarTable, screened: ScreenedFeed) -> Gain:
         if table in SALE_TABLES:
-            sales = with_offer_and_price(accepted, self.multipliers)
+            sales = with_offer_and_price(screened.accepted, self.multipliers)
             sales = sales.withColumn(SALE_MONTH, utc_month("transaction_date"))
-            rows = project(table, sales, SALE_MONTH)
-            return Gain(accepted.count(), append(rows, layout=SALE_LAYOUT))
-        rows = dimension(table, accepted, batch.arrival)
-        with cached(rows):
-            return Gain(rows.count(), append(rows))
+            rows, layout = project(table, sales, SALE_MONTH), SALE_LAYOUT
+        else:
+            rows, layout = dimension(table, screened.accepted, screened.arrival), PLAIN
+        return self.database.append_unseen(table.name, rows, [table.key], layout)
 
 
 def _quarantine_table(feed: Feed) -> str:

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,16 @@ from pyspark.sql import functions as F
 from tillhouse.operators.keys import first_per_key
 from tillhouse.workspace import new_folder, unique_name
 
+_STORED = "_stored"
+_IS_NEW = f"{_STORED} IS NULL"
+
+
+class Gain(NamedTuple):
+    """How many keys were offered to a table, and how many of them were new."""
+
+    offered: int
+    inserted: int
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -39,6 +50,7 @@ class Database:
         self.spark = spark
         self.name = name
         self.buckets = buckets or spark.sparkContext.defaultParallelism
+        self._bucket_counts: dict[str, int] = {}
         statement = "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)"
         if location:
             statement += " LOCATION :location"
@@ -55,42 +67,31 @@ class Database:
     def read(self, table: str) -> DataFrame:
         return self.spark.table(self._qualified(table))
 
-    def append(self, table: str, rows: DataFrame, layout: Layout = PLAIN) -> int:
-        """Add all rows, matching columns by name, and return their number.
+    def append(self, table: str, rows: DataFrame, layout: Layout = PLAIN) -> None:
+        """Add all rows, matching columns by name.
 
         The first write creates the table. Stored files are never rewritten.
         """
-        if layout.bucket_by:
-            # One task per bucket writes one file per bucket, instead of one per task and bucket.
-            buckets = self._bucket_count(table)
-            rows = rows.repartition(buckets, layout.bucket_by)
-        written = Observation()
-        writer = rows.observe(written, F.count("*").alias("rows")).write
-        if layout.bucket_by:
-            writer = writer.bucketBy(buckets, layout.bucket_by).sortBy(layout.bucket_by)
-        if layout.partition_by:
-            writer = writer.partitionBy(*layout.partition_by)
-        if layout.location:
-            writer = writer.option("path", layout.location)
-        writer.saveAsTable(self._qualified(table), format="parquet", mode="append")
-        # The rows of a micro-batch belong to another session, whose writes this one does not see.
-        self.spark.catalog.refreshTable(self._qualified(table))
-        return written.get["rows"]
+        self._save(table, self._by_bucket(table, rows, layout), layout)
 
     def unseen(self, table: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The rows whose key the table lacks, for rows and tables with unique keys.
 
         Only the key columns are read, and a table that is bucketed by its key is not shuffled.
         """
-        if not self.has(table):
-            return rows
-        return rows.join(self.read(table).select(*keys), list(keys), "left_anti")
+        return self._marked(table, rows, keys).where(_IS_NEW).drop(_STORED)
 
     def append_unseen(
         self, table: str, rows: DataFrame, keys: Sequence[str], layout: Layout = PLAIN
-    ) -> int:
-        """Of rows with unique, non-null keys, add those that the table lacks and count them."""
-        return self.append(table, self.unseen(table, rows, keys), layout)
+    ) -> Gain:
+        """Of rows with unique, non-null keys, add those that the table lacks."""
+        # Counting in the tasks that write takes no extra pass, and counts a retried task once.
+        counts = Observation()
+        counted = self._marked(table, self._by_bucket(table, rows, layout), keys).observe(
+            counts, F.expr("count(*) AS offered"), F.expr(f"count_if({_IS_NEW}) AS inserted")
+        )
+        self._save(table, counted.where(_IS_NEW).select(*rows.columns), layout)
+        return Gain(**counts.get)
 
     def insert_new(
         self,
@@ -99,8 +100,8 @@ class Database:
         keys: Sequence[str],
         prefer: Sequence[str] = (),
         layout: Layout = PLAIN,
-    ) -> int:
-        """Add one row for each non-null key that the table lacks, and return their number.
+    ) -> Gain:
+        """Add one row for each non-null key that the table lacks.
 
         Among rows with the same key, the first by ``prefer`` and then by the other columns wins.
         Stored rows never change, so offering the same rows again inserts nothing.
@@ -114,11 +115,37 @@ class Database:
     def _qualified(self, table: str) -> str:
         return f"{self.name}.{table}"
 
-    def _bucket_count(self, table: str) -> int:
+    def _marked(self, table: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         if not self.has(table):
-            return self.buckets
-        details = self.spark.sql(
-            "DESCRIBE TABLE EXTENDED IDENTIFIER(:table)", {"table": self._qualified(table)}
-        )
-        properties = {row.col_name: row.data_type for row in details.collect()}
-        return int(properties.get("Num Buckets", self.buckets))
+            return rows.withColumn(_STORED, F.lit(None))
+        stored_keys = self.read(table).select(*keys).withColumn(_STORED, F.lit(True))
+        return rows.join(stored_keys, list(keys), "left")
+
+    def _by_bucket(self, table: str, rows: DataFrame, layout: Layout) -> DataFrame:
+        """One task per bucket writes one file per bucket, instead of one per task and bucket."""
+        if not layout.bucket_by:
+            return rows
+        return rows.repartition(self._bucket_count(table), layout.bucket_by)
+
+    def _save(self, table: str, rows: DataFrame, layout: Layout) -> None:
+        writer = rows.write
+        if layout.bucket_by:
+            buckets = self._bucket_count(table)
+            writer = writer.bucketBy(buckets, layout.bucket_by).sortBy(layout.bucket_by)
+        if layout.partition_by:
+            writer = writer.partitionBy(*layout.partition_by)
+        if layout.location:
+            writer = writer.option("path", layout.location)
+        writer.saveAsTable(self._qualified(table), format="parquet", mode="append")
+        # The rows of a micro-batch belong to another session, whose writes this one does not see.
+        self.spark.catalog.refreshTable(self._qualified(table))
+
+    def _bucket_count(self, table: str) -> int:
+        if table not in self._bucket_counts:
+            properties = {}
+            if self.has(table):
+                describe = "DESCRIBE TABLE EXTENDED IDENTIFIER(:table)"
+                details = self.spark.sql(describe, {"table": self._qualified(table)})
+                properties = {row.col_name: row.data_type for row in details.collect()}
+            self._bucket_counts[table] = int(properties.get("Num Buckets", self.buckets))
+        return self._bucket_counts[table]

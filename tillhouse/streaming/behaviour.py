@@ -12,6 +12,7 @@ from tillhouse.functions.money import finite, in_cents
 from tillhouse.functions.times import period_number, shifted
 from tillhouse.operators.events import ADD_TO_CART, PURCHASE, VIEW, events_of_type
 from tillhouse.operators.joins import lookup, mark_followed
+from tillhouse.operators.keys import row_digest
 from tillhouse.session import cached
 from tillhouse.streaming.jobs import MergeJob
 
@@ -86,7 +87,7 @@ class PurchaseBursts(MergeJob):
             "customer_id",
             period_number("event_time", self.SPAN).alias("period"),
             "event_time",
-            F.unhex(F.sha2(F.to_json(F.struct("*")), 256)).alias("digest"),
+            row_digest().alias("digest"),
             finite(F.col("total_amount")).alias("amount"),
         )
 

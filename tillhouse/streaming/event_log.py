@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions.parsing import parse_digits
 from tillhouse.operators.events import (
     LOG_SCHEMA,
     PURCHASE,
-    decode_messages,
+    decode_events,
     encode_events,
+    events_of_type,
     faulty_messages,
     log_rows,
 )
@@ -41,18 +41,9 @@ def publish_events(
 
 
 def purchase_events(messages: DataFrame) -> DataFrame:
-    """The decoded purchase messages, with their ids typed like the warehouse's."""
-    return (
-        decode_messages(messages)
-        .where(F.col("eventType") == PURCHASE)
-        .withColumns(
-            {
-                "customer_id": parse_digits(F.col("customerId")),
-                "product_id": parse_digits(F.col("productId")),
-                "total_amount": F.col("totalAmount"),
-            }
-        )
-    )
+    """The purchases among messages, each with its place in the topic and its time of arrival."""
+    events = decode_events(messages, "partition_id", "message_offset", "broker_time")
+    return events_of_type(events, PURCHASE)
 
 
 class EventLog(AppendJob):

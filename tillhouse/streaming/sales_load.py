@@ -27,12 +27,11 @@ class SalesLoad(MergeJob):
         self.warehouse = warehouse
 
     def _merge(self, transactions: DataFrame, batch_no: int) -> None:
-        with self.warehouse.screened({TRANSACTIONS: transactions}) as batch:
-            unseen = self.warehouse.database.unseen(
-                FACT_SALES.name, batch.accepted[TRANSACTIONS], [FACT_SALES.key]
-            )
-            self.table.commit(batch_no, self._new_totals(unseen, self.table.read(batch_no)))
-            self.warehouse.load_batch(batch)
+        batch = self.warehouse.screen({TRANSACTIONS: transactions})
+        sales = batch[TRANSACTIONS].accepted
+        unseen = self.warehouse.database.unseen(FACT_SALES.name, sales, [FACT_SALES.key])
+        self.table.commit(batch_no, self._new_totals(unseen, self.table.read(batch_no)))
+        self.warehouse.load_batch(batch)
 
     def _new_totals(self, unseen: DataFrame, stored: DataFrame) -> DataFrame:
         added = (
