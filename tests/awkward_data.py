@@ -165,7 +165,10 @@ def _raw_transaction(random: Random) -> dict:
 
 
 def _chargeback(random: Random) -> dict:
-    return {"transaction_id": _id(random, 600), "reported_date": random.choice([None, *_LOAD_DATES])}
+    return {
+        "transaction_id": _id(random, 600),
+        "reported_date": random.choice([None, *_LOAD_DATES]),
+    }
 
 
 def _event(random: Random) -> dict:
@@ -203,7 +206,7 @@ def _payload(random: Random) -> bytes | None:
         "paymentMethod": ["Cash", "", None],
         "EventType": ["purchase"],
     }
-    event = {name: random.choice(values) for name, values in choices.items() if random.random() < 0.8}
+    event = {name: random.choice(choices[name]) for name in choices if random.random() < 0.8}
     whole = json.dumps(event, ensure_ascii=random.random() < 0.5).encode()
     broken = [None, b"", b" \n", b"42", b"null", b"[" + whole + b"]", whole[:-1], whole + b" x"]
     broken += [whole + whole, whole.replace(b'"', b"'"), b'{"eventType": "\xff"}', b" " + whole]

@@ -26,7 +26,7 @@ def warehouse(spark: SparkSession) -> Warehouse:
 
 @pytest.fixture
 def cluster_sized(spark: SparkSession) -> Iterator[None]:
-    """Plan small inputs as if they were huge: no broadcasts, no merged tasks, and skew splitting."""
+    """Plan small inputs like huge ones: no broadcasts, no merged tasks, and skew splitting."""
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

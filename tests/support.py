@@ -15,23 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillhouse.feeds import FEEDS
+from tillhouse.dataset import SCHEMAS
+from tillhouse.feeds import FEEDS, TRANSACTIONS
 from tillhouse.specs import specification, with_common_terms
 
-TRANSACTION_SCHEMA = (
-    "transaction_date timestamp, transaction_id bigint, customer_id bigint, customer_fname string, "
-    "cusomter_lname string, cusomter_email string, sales_agent_id bigint, branch_id bigint, "
-    "product_id bigint, product_name string, product_category string, offer_1 boolean, "
-    "offer_2 boolean, offer_3 boolean, offer_4 boolean, offer_5 boolean, units int, "
-    "unit_price decimal(18,2), is_online boolean, payment_method string, shipping_address string, "
-    "load_date date, load_source string"
-)
-EVENT_SCHEMA = (
-    "event_type string, customer_id bigint, product_id bigint, event_time timestamp, "
-    "metadata struct<category: string, source: string>, quantity int, total_amount double, "
-    "payment_method string, recommended_product_id bigint, algorithm string"
-)
-
 
 def start_session(scratch: Path) -> SparkSession:
     """A local session in a zone far from UTC, so that any reliance on the session's zone shows."""
@@ -85,7 +72,7 @@ def transaction(transaction_id: int | None, **changes) -> dict:
 
 
 def transactions(spark: SparkSession, *rows: dict) -> DataFrame:
-    return table(spark, TRANSACTION_SCHEMA, rows)
+    return table(spark, SCHEMAS[TRANSACTIONS.name], rows)
 
 
 def _plain(value):

@@ -88,5 +88,5 @@ def test_a_very_long_quoted_field_is_read_whole(spark):
 def test_malformed_records_are_quarantined_with_their_text(spark, tmp_path):
     rows = [("f", 1, "," * 22), ("f", 2, "too,short")]
     records = table(spark, "file_path string, record_no bigint, record_text string", rows)
-    parse_landed_records(TRANSACTIONS, records, str(tmp_path))
-    assert rows_of(spark.read.parquet(str(tmp_path))) == rows[1:]
+    parse_landed_records(TRANSACTIONS, records, str(tmp_path / "quarantine"))
+    assert rows_of(spark.read.parquet(str(tmp_path / "quarantine"))) == rows[1:]

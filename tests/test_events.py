@@ -4,8 +4,8 @@ from datetime import date
 
 import pytest
 
-from tests.support import EVENT_SCHEMA, assert_same_rows, rows_of, table, utc
-from tillhouse.dataset import read_events
+from tests.support import assert_same_rows, rows_of, table, utc
+from tillhouse.dataset import EVENTS, SCHEMAS, read_events
 from tillhouse.operators.events import decode_events, decode_messages, faulty_messages, log_rows
 from tillhouse.sources.topics import (
     FolderTopic,
@@ -104,15 +104,17 @@ def test_published_messages_hold_their_events(spark, awkward):
 def test_a_stream_is_published_once_and_decodes_to_its_events(spark, tmp_path):
     metadata = {"category": 'Café "1"', "source": None}
     event = ("productView", 2**40, 5, utc("2024-05-01 10:00"), metadata, 1, 0.1, "Cash", 6, "x")
-    table(spark, EVENT_SCHEMA, [event] * 3).write.parquet(str(tmp_path / "events"))
-    events = stream_parquet(spark, str(tmp_path / "events"), EVENT_SCHEMA)
+    table(spark, SCHEMAS[EVENTS], [event] * 3).write.parquet(str(tmp_path / "events"))
+    events = stream_parquet(spark, str(tmp_path / "events"), SCHEMAS[EVENTS])
     topic = FolderTopic(str(tmp_path / "topic"))
     with pytest.raises(ValueError, match="checkpoint"):
         publish_events(events, topic)
     for _ in range(2):
-        publish_events(events, topic, str(tmp_path / "progress"), continuous=False).awaitTermination()
+        query = publish_events(events, topic, str(tmp_path / "progress"), continuous=False)
+        query.awaitTermination()
     assert rows_of(decode_events(topic.read(spark))) == [event] * 3
-    assert topic.read(spark).select("partition_id", "message_offset").dropna().distinct().count() == 3
+    places = topic.read(spark).select("partition_id", "message_offset")
+    assert places.dropna().distinct().count() == 3
 
 
 def test_kafka_settings_come_from_the_caller():

@@ -26,8 +26,9 @@ def score(spark, folder, *batches: list[tuple]) -> FraudScores:
 def test_a_spree_on_a_frugal_account_outscores_the_usual_spending_of_a_rich_one(spark, tmp_path):
     # The customers and the frauds are made up for the test.
     random = Random(0)
+    budgets = [10 + 12 * customer for customer in range(40)]
     honest = [
-        purchase(n, n / 2 + random.random(), n % 40, (10 + 12 * (n % 40)) * random.uniform(0.7, 1.4))
+        purchase(n, n / 2 + random.random(), n % 40, budgets[n % 40] * random.uniform(0.7, 1.4))
         for n in range(800)
     ]
     frauds = [purchase(1000 + n, 390 + n / 100, n % 4, 400.0) for n in range(12)]

@@ -74,11 +74,15 @@ def test_calendar_parts_ignore_the_session_zone(spark):
 
 
 def test_slots_count_hours_from_one(spark):
-    names = {utc("2024-01-05 00:30"): "2024/day005/hour1", utc("2024-12-31 23:30"): "2024/day366/hour24"}
+    names = {
+        utc("2024-01-05 00:30"): "2024/day005/hour1",
+        utc("2024-12-31 23:30"): "2024/day366/hour24",
+    }
     assert {moment: slots.slot_for_run(moment) for moment in names} == names
     assert_maps(spark, slots.slot_name, names | {None: None}, "timestamp")
     starts = {f"{name}/file": moment.replace(minute=0) for moment, name in names.items()}
-    unreal = ["2023/day366/hour1/f", "2024/day000/hour1/f", "2024/day001/hour0/f", "x", "2024/day001"]
+    unreal = ["2023/day366/hour1/f", "2024/day000/hour1/f", "2024/day001/hour0/f"]
+    unreal += ["x", "2024/day001"]
     assert_maps(spark, slots.slot_start, starts | dict.fromkeys(unreal))
 
 

@@ -54,7 +54,8 @@ def test_components_of_long_chains_hubs_and_cycles(spark, cluster_sized):
 
 def test_hops_have_no_depth_limit(spark):
     links = [*pairwise(range(24)), (23, 0), (2, 5), (5, 5), (99, 1)]
-    reached = graphs.hops_from(table(spark, "node bigint", [(0,), (50,)]), table(spark, LINKS, links))
+    starts = table(spark, "node bigint", [(0,), (50,)])
+    reached = graphs.hops_from(starts, table(spark, LINKS, links))
     assert_same_rows(reached, plain_hops([0, 50], links).items())
 
 

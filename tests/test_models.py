@@ -51,8 +51,9 @@ def test_every_new_sale_gets_a_chargeback_risk(spark, awkward):
 def test_later_and_undated_chargebacks_do_not_reach_the_saved_model(spark, awkward, tmp_path):
     features = risk.sale_features(read_sales(spark, awkward, through="payment_method"))
     every = read_table(spark, awkward, "chargebacks")
+    early = every.where(F.col("reported_date") < queries.CUTOFF)
     weights = []
-    for name, chargebacks in {"all": every, "early": every.where("reported_date < '2024-05-01'")}.items():
+    for name, chargebacks in {"every": every, "early": early}.items():
         risk.train_chargeback_model(features, chargebacks, queries.CUTOFF, str(tmp_path / name))
         weights.append(LogisticModel.load(spark, str(tmp_path / name)).weights)
     assert weights[0] == pytest.approx(weights[1], abs=1e-8)
@@ -141,7 +142,8 @@ def test_segments_are_tight(spark, history):
 
 def test_segments_come_with_exact_profiles(spark, awkward):
     profiles = """
-        SELECT customer_id, count(*), count(*) FILTER (is_online) / count(*), count(offer) / count(*)
+        SELECT customer_id, count(*),
+            count(*) FILTER (is_online) / count(*), count(offer) / count(*)
         FROM sales WHERE customer_id IS NOT NULL GROUP BY customer_id
     """
     segments = queries.customer_segments(spark, awkward).where("segment BETWEEN 0 AND 4")
@@ -180,7 +182,8 @@ def test_every_branch_gets_fourteen_days_beside_last_week(spark, awkward):
 def test_categories_of_held_out_products_are_mostly_right(spark):
     rows = queries.product_category_model(spark, dataset("sf0.1")).collect()
     held_out = [row for row in rows if row.role == "test"]
-    assert len(held_out) / sum(row.role != "unfiled" for row in rows) == pytest.approx(0.2, abs=0.03)
+    filed = [row for row in rows if row.role != "unfiled"]
+    assert len(held_out) / len(filed) == pytest.approx(0.2, abs=0.03)
     assert np.mean([row.predicted_category == row.known_category for row in held_out]) > 0.9
     assert all(row.predicted_category for row in rows)
 

@@ -28,7 +28,8 @@ def containing(baskets: list[set], *products: int) -> int:
 def test_pairs_are_counted_exactly_however_many_baskets_are_long(spark, long_baskets):
     random = Random(1)
     baskets = small_baskets()
-    baskets += [set(random.sample(range(120), LONG_BASKET + 10)) for _ in range(long_baskets)]
+    products = range(2 * LONG_BASKET)
+    baskets += [set(random.sample(products, LONG_BASKET + 10)) for _ in range(long_baskets)]
     together = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
     expected = [
         (a, b, count, count * len(baskets) / containing(baskets, a) / containing(baskets, b))

@@ -1,8 +1,6 @@
 from datetime import date
 from decimal import Decimal
 
-import pytest
-
 from tests.support import assert_same_rows, csv_rows, dataset, table, transaction, transactions, utc
 from tillhouse.dataset import read_feeds
 from tillhouse.feeds import AGENTS, TRANSACTIONS
@@ -18,7 +16,7 @@ def test_the_dump_covers_the_whole_previous_day_in_one_file(spark, warehouse, tm
         transaction(place, transaction_date=utc(time), unit_price=Decimal(10**place))
         for place, time in enumerate(times)
     ]
-    agents = table(spark, AGENTS.landed_schema.toDDL(), [("1", "Ann", "", "2024-01-01", "s")])
+    agents = table(spark, AGENTS.landed_schema, [("1", "Ann", "", "2024-01-01", "s")])
     by_a_stranger = transaction(9, sales_agent_id=2)
     warehouse.load({TRANSACTIONS: transactions(spark, *sales, by_a_stranger), AGENTS: agents})
     folder = tmp_path / "daily_dump_2024-01-16"

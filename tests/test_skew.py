@@ -100,7 +100,8 @@ def test_medians_are_exact(spark):
     for _ in range(400):
         values[hot_key(random)].append(random.randrange(60))
     counts = [(key, *count) for key in values for count in Counter(values[key]).items()]
-    medians = ordered.exact_medians(table(spark, "key int, v int, n int", counts), ["key"], "v", "n")
+    histogram = table(spark, "key int, value int, times int", counts)
+    medians = ordered.exact_medians(histogram, ["key"], "value", "times")
     expected = [(key, float(statistics.median(group)), len(group)) for key, group in values.items()]
     assert_same_rows(medians, expected)
 

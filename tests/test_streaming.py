@@ -79,8 +79,8 @@ def one_by_one(spark, awkward, tmp_path):
     """Sends one customer's events singly, as minutes and types; gives the result after each."""
     schema = pq.read_schema(table_path(awkward, EVENTS))
 
-    def run(kind, *events: tuple[int, str]) -> list[list[tuple]]:
-        job, results = kind(spark, str(tmp_path / "job")), []
+    def run(kind, *events: tuple[int, str], **settings) -> list[list[tuple]]:
+        job, results = kind(spark, str(tmp_path / "job"), **settings), []
         for minutes, event_type in events:
             time = utc("2024-05-01") + timedelta(minutes=minutes)
             row = {"event_type": event_type, "customer_id": 1, "product_id": 1, "event_time": time}
@@ -107,6 +107,13 @@ def test_a_cart_is_undecided_then_abandoned_then_withdrawn(one_by_one):
     assert [len(carts) for carts in one_by_one(behaviour.AbandonedCarts, *events)] == [0, 0, 1, 0]
 
 
+@pytest.mark.parametrize(("lateness", "views"), [(None, 2), (timedelta(hours=2), 1)])
+def test_a_very_late_view_counts_unless_lateness_is_limited(one_by_one, lateness, views):
+    events = [(minutes, "productView") for minutes in (0, 600, 1)]
+    rankings = one_by_one(dashboards.TrendingProducts, *events, lateness=lateness)
+    assert (utc("2024-05-01"), 1, 1, views) in rankings[-1]
+
+
 def run_in_pieces(spark, job, data_dir: str, source: str, folder: Path):
     for piece in shuffled_pieces(data_dir, source):
         stream = deliver(spark, folder, piece)

@@ -32,6 +32,16 @@ def test_append_matches_by_name_and_leaves_stored_files_alone(spark, database, t
     assert first_files and first_files < set((tmp_path / "pairs").glob("*.parquet"))
 
 
+def test_a_failed_first_write_can_be_retried(spark, database):
+    last_task_fails = F.assert_true(F.col("id") < 7, "lost task").isNull()
+    with pytest.raises(PySparkException, match="lost task"):
+        database.append("ids", spark.range(8).where(last_task_fails))
+    leftovers = Path(spark.catalog.getDatabase(database.name).locationUri.removeprefix("file:"))
+    (leftovers / "ids/_temporary/0").mkdir(parents=True, exist_ok=True)
+    database.append("ids", spark.range(8))
+    assert database.read("ids").count() == 8
+
+
 def test_insert_new_keeps_the_version_that_came_first(spark, database):
     first = table(spark, SCHEMA, [(1, "b"), (1, "a"), (None, "keyless")])
     second = table(spark, SCHEMA, [(1, "A"), (2, None), (2, "c"), (None, "keyless")])
@@ -74,7 +84,7 @@ def test_upserts_agree_with_a_dictionary(spark, names, monkeypatch):
         assert names.batch_count() == batch_no + 1
     for before, state in enumerate(states):
         assert_same_rows(names.read(before), state.items())
-    assert [int(Path(folder).name[-2:]) for folder in names.live_folders()] == [13, 12, 11, 8]
+    assert [int(folder.split("_")[-2]) for folder in names.live_folders()] == [13, 12, 11, 8]
 
 
 def test_a_committed_batch_is_not_applied_again(spark, names):

@@ -26,7 +26,7 @@ from tillhouse.sources.csv_files import write_csv
 
 def as_text(spark, feed, *rows: dict):
     lineage = {"load_date": "2024-07-01", "load_source": "source1"}
-    return table(spark, feed.landed_schema.toDDL(), [lineage | row for row in rows])
+    return table(spark, feed.landed_schema, [lineage | row for row in rows])
 
 
 def test_a_load_stores_each_key_once_and_can_be_repeated(spark, warehouse, awkward):
@@ -69,7 +69,7 @@ def test_a_load_that_stopped_before_the_fact_is_completed(spark, warehouse):
 
 def test_the_fact_is_not_written_if_a_dimension_fails(spark, warehouse):
     warehouse.database.append(DIM_PRODUCT.name, spark.range(1).toDF("product_id"))
-    with pytest.raises(Exception, match="column number"):
+    with pytest.raises(ValueError, match="dim_product has the columns"):
         warehouse.load({TRANSACTIONS: transactions(spark, transaction(1))})
     assert not warehouse.database.has(FACT_SALES.name)
 

@@ -37,10 +37,8 @@ def test_the_hourly_chain_can_be_retried_after_a_failed_stage(warehouse, tmp_pat
         patch.setattr(owner, stage, fail)
         run_hourly(warehouse, tmp_path)
 
-    assert_same_rows(
-        run_hourly(warehouse, tmp_path),
-        [("branches", 2, 0, 1, 1), ("sales_agents", 2, 1, 0, 1), ("sales_transactions", 4, 1, 1, 2)],
-    )
+    lists = [("branches", 2, 0, 1, 1), ("sales_agents", 2, 1, 0, 1)]
+    assert_same_rows(run_hourly(warehouse, tmp_path), [*lists, ("sales_transactions", 4, 1, 1, 2)])
     assert warehouse.read(FACT_SALES).count() == 2
     assert warehouse.rejects(TRANSACTIONS).count() == 1
     assert csv_rows(tmp_path / "reports/daily_dump_2024-07-01") == [["Ann", "Kettle", "125.0000"]]
@@ -75,7 +73,7 @@ def test_a_backfill_prefers_lower_drops_and_continues_after_a_stop(warehouse, tm
     stored = warehouse.read(FACT_SALES).select("transaction_id", "units")
     assert_same_rows(stored, [(1, 1), (2, 9), (3, 7), (4, 1)])
     assert_same_rows(warehouse.read(DIM_PRODUCT).select("product_name"), [("Kettle",), ("Wok",)])
-    assert_same_rows(warehouse.rejects(TRANSACTIONS).where("reason = 'bad_id'").select("units"), [(1,)])
+    assert warehouse.rejects(TRANSACTIONS).where("malformed_ids = 'branch_id=x'").count() == 1
     assert len(list(tmp_path.glob("landing/2024/day183/hour14/drop*/sales_transactions"))) == 3
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.feeds import CORRECT_SPELLING
 from tillhouse.functions.money import gross
 from tillhouse.functions.parsing import folded
-from tillhouse.functions.times import instant, shifted, utc_day, utc_month
+from tillhouse.functions.times import before, shifted, utc_day, utc_month
 from tillhouse.operators.graphs import connected_components
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import value_ranks, with_preceding
@@ -26,7 +26,8 @@ def value_scores(sales: DataFrame, as_of: date, levels: int = 5) -> DataFrame:
     the lowest value of each score is collected; the customers are then compared with those.
     """
     customers = checkpoint(
-        sales.where(F.col("customer_id").isNotNull() & (F.col("transaction_date") < instant(as_of)))
+        sales.dropna(subset="customer_id")
+        .where(before("transaction_date", as_of))
         .withColumn("day", utc_day("transaction_date"))
         .groupBy("customer_id")
         .agg(
@@ -60,7 +61,8 @@ def value_scores(sales: DataFrame, as_of: date, levels: int = 5) -> DataFrame:
 def cohort_retention(sales: DataFrame, since: date) -> DataFrame:
     """How many of each month's new customers buy again in each month after."""
     active_months = (
-        sales.where(F.col("customer_id").isNotNull() & (F.col("transaction_date") >= instant(since)))
+        sales.dropna(subset="customer_id")
+        .where(~before("transaction_date", since))
         .select("customer_id", utc_month("transaction_date").alias("month"))
         .distinct()
         .withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
@@ -96,7 +98,8 @@ def spend_history(sales: DataFrame) -> DataFrame:
     ledger = (
         checkpoint(dated.select("transaction_id", "customer_id", time, gross().alias("gross")))
         .select("transaction_id", "customer_id", "gross", F.inline(bookings))
-        .withColumns({"gross": F.when(is_sale, F.col("gross")), "sold": F.when(is_sale, F.col("at"))})
+        .withColumn("gross", F.when(is_sale, F.col("gross")))
+        .withColumn("sold", F.when(is_sale, F.col("at")))
     )
     totals = with_preceding(
         ledger,

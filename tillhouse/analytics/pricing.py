@@ -1,6 +1,6 @@
 """What offers and prices do to sales, and which prices look wrong."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
@@ -30,7 +30,7 @@ def uplift(sales: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("sales"), F.sum("units").alias("units"))
     )
 
-    def without_offer(name: str):
+    def without_offer(name: str) -> Column:
         plain = F.when(F.col("offer").isNull(), F.col(name))
         return F.sum(plain).over(Window.partitionBy("product_id"))
 

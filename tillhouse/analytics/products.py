@@ -2,7 +2,7 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.parsing import word_set
@@ -26,11 +26,12 @@ def checkouts(sales: DataFrame) -> Baskets:
 def first_known(transactions: DataFrame, *attributes: str) -> DataFrame:
     """For each product, the first non-null value of each attribute by load date and then value."""
 
-    def first(name: str):
+    def first(name: str) -> Column:
         sighting = F.when(F.col(name).isNotNull(), F.struct("load_date", name))
         return F.min(sighting)[name].alias(name)
 
-    return transactions.dropna(subset="product_id").groupBy("product_id").agg(*map(first, attributes))
+    products = transactions.dropna(subset="product_id").groupBy("product_id")
+    return products.agg(*map(first, attributes))
 
 
 def similar_names(transactions: DataFrame, threshold: Fraction = Fraction(3, 4)) -> DataFrame:

@@ -5,7 +5,7 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.analytics import customers, pricing, products, revenue, web
+from tillhouse.analytics import customers, losses, pricing, products, revenue, web
 from tillhouse.dataset import read_agents, read_events, read_sales, read_table, read_transactions
 from tillhouse.feeds import BRANCHES
 from tillhouse.functions.times import DAY
@@ -73,6 +73,17 @@ def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     return pricing.elasticities(read_sales(spark, data_dir))
 
 
+def returns_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every return with the purchase that it most likely undoes."""
+    return losses.matched_returns(read_sales(spark, data_dir))
+
+
+def chargeback_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of sales that are charged back, by month, channel and payment method."""
+    sales = read_sales(spark, data_dir, through="payment_method")
+    return losses.chargeback_rates(sales, read_table(spark, data_dir, "chargebacks"))
+
+
 def products_bought_together(spark: SparkSession, data_dir: str, min_baskets: int = 3) -> DataFrame:
     """Pairs of products that share checkouts, with their lift over chance."""
     return products.checkouts(read_sales(spark, data_dir, through="product_id")).pairs(min_baskets)

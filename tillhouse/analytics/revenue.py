@@ -2,14 +2,14 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import PAID, gross, line_amount
 from tillhouse.functions.parsing import parse_city
 from tillhouse.functions.times import each_day, on_days, utc_day, utc_month
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.keys import first_per_key, top_per_key
+from tillhouse.operators.keys import top_per_key
 from tillhouse.operators.ordered import value_ranks
 from tillhouse.plans.reports import online_sales, with_agent_name
 from tillhouse.workspace import checkpoint
@@ -44,10 +44,10 @@ def by_branch_class(sales: DataFrame, branch_lists: DataFrame) -> DataFrame:
         .groupBy("branch_id", utc_day("transaction_date").alias("day"))
         .agg(F.count("*").alias("sales"), F.sum(gross()).alias("gross"))
     )
-    listings = first_per_key(
-        branch_lists.dropna(subset="branch_id"), ["branch_id", "load_date"], ["class"]
-    ).select(
-        "branch_id", F.col("load_date").alias("day"), F.struct("load_date", "class").alias("listing")
+    listings = (
+        branch_lists.dropna(subset="branch_id")
+        .groupBy("branch_id", F.col("load_date").alias("day"))
+        .agg(F.min(F.struct("load_date", "class")).alias("listing"))
     )
     # Both sides have one row per branch and day, so a branch's timeline is short.
     latest_listing = F.max("listing").over(Window.partitionBy("branch_id").orderBy("day"))
@@ -99,7 +99,7 @@ def top_agents(sales: DataFrame, agents: DataFrame, count: int = 3) -> DataFrame
     )
 
 
-def daily_series(sales: DataFrame, value, first_day: date, last_day: date) -> DataFrame:
+def daily_series(sales: DataFrame, value: Column, first_day: date, last_day: date) -> DataFrame:
     """A ``total`` for every ``sale_day`` of a period and every branch with a sale in it."""
     totals = (
         sales.dropna(subset="branch_id")

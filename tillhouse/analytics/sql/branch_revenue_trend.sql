@@ -5,7 +5,8 @@ WITH daily AS (
     GROUP BY ALL
 ), calendar AS (
     SELECT branch_id,
-        unnest(generate_series(DATE '2023-12-01', DATE '2024-05-31', INTERVAL 1 DAY))::DATE AS sale_day
+        unnest(generate_series(DATE '2023-12-01', DATE '2024-05-31', INTERVAL 1 DAY))::DATE
+            AS sale_day
     FROM (SELECT DISTINCT branch_id FROM daily)
 ), series AS (
     SELECT branch_id, sale_day, coalesce(total, 0) AS total

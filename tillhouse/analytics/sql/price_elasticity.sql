@@ -1,6 +1,7 @@
 WITH kept AS (
     SELECT product_category, product_id, unit_price, ln(unit_price) AS x, ln(units) AS y,
-        median(unit_price::DECIMAL(30, 3)) OVER (PARTITION BY product_category, product_id) AS middle
+        median(unit_price::DECIMAL(30, 3)) OVER (PARTITION BY product_category, product_id)
+            AS middle
     FROM sales
     WHERE product_id IS NOT NULL AND product_category IS NOT NULL AND units > 0 AND unit_price > 0
     QUALIFY unit_price BETWEEN 0.5 * middle AND 2 * middle

@@ -4,7 +4,8 @@ SELECT coalesce(nullif(concat_ws(',',
         CASE WHEN grouping(is_online) = 0 THEN 'is_online' END
     ), ''), 'all') AS grouped_by,
     sale_month, product_category, is_online,
-    count(*) AS sale_count, count(DISTINCT customer_id) AS customers, sum(line_gross)::DOUBLE AS gross
+    count(*) AS sale_count, count(DISTINCT customer_id) AS customers,
+    sum(line_gross)::DOUBLE AS gross
 FROM sales
 GROUP BY CUBE (sale_month, product_category, is_online)
 HAVING sale_count > 0

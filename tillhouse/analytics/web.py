@@ -33,7 +33,8 @@ def funnel(events: DataFrame) -> DataFrame:
         return F.when(F.col("event_type") == event_type, F.col("event_time"))
 
     viewers = (
-        events.groupBy(*_INTEREST)
+        events.where(F.col("event_type").isin(VIEW, PURCHASE))
+        .groupBy(*_INTEREST)
         .agg(F.min(time_of(VIEW)).alias("first_view"), F.max(time_of(PURCHASE)).alias("last_buy"))
         .dropna(subset="first_view")
     )
@@ -147,7 +148,7 @@ def heavy_hitters(events: DataFrame, min_share: float = 0.0045) -> DataFrame:
     Tasks summarise their rows in sketches of fixed size, which are merged in two steps. Nothing
     that grows with the number of ids is shuffled.
     """
-    ids = events.select(F.col("customer_id").alias("customer"), F.col("product_id").alias("product"))
+    ids = events.select("customer_id", "product_id").toDF("customer", "product")
     sketch = F.call_function("approx_top_k_accumulate", F.col("entity_id"), F.lit(_TRACKED_IDS))
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(_TRACKED_IDS))
     top = F.call_function("approx_top_k_estimate", merged, F.lit(int(2 / min_share)))

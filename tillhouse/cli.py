@@ -23,6 +23,7 @@ from tillhouse.plans.backfill import backfill_drops
 from tillhouse.plans.hourly import run_hourly
 from tillhouse.plans.ingest import ingest_latest_drop, stream_landed
 from tillhouse.plans.reports import write_daily_dump, write_marketing_reports
+from tillhouse.plans.upkeep import compact_sales, key_health
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.session import build_session
 from tillhouse.sources.catalog import Database
@@ -78,6 +79,7 @@ _ARGUMENTS = {
     "--database": {"required": True, "help": "catalog database of the warehouse"},
     "--location": {"help": "where a new database keeps its files"},
     "--buckets": {"type": int, "help": "buckets of new sale tables; default: one per core"},
+    "--max-files-per-bucket": {"type": int, "default": 24, "help": "per month; default: 24"},
     "--offer-rule": {"type": OfferRule, "choices": list(OfferRule), "default": OfferRule.TRUE},
     "--multipliers": {"type": json.loads, "default": DEFAULT_MULTIPLIERS, "help": '{"1": 0.85}'},
     "--topic": {"required": True, "help": "Kafka topic, or a folder if no servers are given"},
@@ -141,6 +143,13 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
     print(f"{added.count()} sales come from these drops")
 
 
+def upkeep(spark: SparkSession, args: Namespace) -> None:
+    """Merge the warehouse's small files and check its keys."""
+    warehouse = _warehouse(spark, args)
+    compact_sales(warehouse, args.max_files_per_bucket).show(truncate=False)
+    key_health(warehouse).show()
+
+
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Run one of the streaming jobs on the event topic."""
     messages = _topic(args).stream(spark)
@@ -179,6 +188,7 @@ _COMMANDS = {
     marketing: ("--output", "--run-time", *_WAREHOUSE),
     hourly: ("--drops", "--landing", "--output", "--run-time", *_WAREHOUSE),
     backfill: ("--drops", "--landing", "--run-time", *_WAREHOUSE),
+    upkeep: ("--max-files-per-bucket", *_WAREHOUSE),
     stream: ("job", *_TOPIC, *_STREAM),
     stream_sales: ("--landing", *_STREAM, *_WAREHOUSE),
     publish: ("--events", *_TOPIC),

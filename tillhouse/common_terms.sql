@@ -82,7 +82,8 @@ distinct_visits AS (SELECT DISTINCT * FROM visits),
 payloads AS (
     SELECT * REPLACE (timezone('UTC', broker_time) AS broker_time),
         try(decode(payload)) AS text,
-        CASE WHEN json_valid(text) THEN CASE WHEN json_type(text) = 'OBJECT' THEN text END END AS body
+        CASE WHEN json_valid(text) THEN CASE WHEN json_type(text) = 'OBJECT' THEN text END END
+            AS body
     FROM topic_messages
 ),
 messages AS (

@@ -5,12 +5,38 @@ The ready-made queries in the ``queries`` modules all take a session and such a
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.feeds import AGENTS, TRANSACTIONS, Feed
+from tillhouse.feeds import AGENTS, BRANCHES, TRANSACTIONS, Feed
 from tillhouse.operators.conform import conform
 from tillhouse.operators.star import DIM_AGENT, dimension, sales_of
-from tillhouse.sources.topics import FolderTopic, stream_parquet
+from tillhouse.sources.topics import MESSAGE_SCHEMA, FolderTopic, stream_parquet
 
 EVENTS = "shop_events"
+MESSAGES = "topic_messages"
+RAW_DROPS = {TRANSACTIONS: "drop_transactions", BRANCHES: "drop_branches", AGENTS: "drop_agents"}
+
+SCHEMAS = {
+    TRANSACTIONS.name: """
+        transaction_date timestamp, transaction_id bigint, customer_id bigint,
+        customer_fname string, cusomter_lname string, cusomter_email string, sales_agent_id bigint,
+        branch_id bigint, product_id bigint, product_name string, product_category string,
+        offer_1 boolean, offer_2 boolean, offer_3 boolean, offer_4 boolean, offer_5 boolean,
+        units int, unit_price decimal(18,2), is_online boolean, payment_method string,
+        shipping_address string, load_date date, load_source string""",
+    BRANCHES.name: """
+        branch_id bigint, location string, establish_date string, class string,
+        load_date date, load_source string""",
+    AGENTS.name: """
+        sales_person_id bigint, name string, hire_date string,
+        load_date date, load_source string""",
+    **{table: f"drop_name string, {feed.raw_schema}" for feed, table in RAW_DROPS.items()},
+    "landing_records": "file_path string, record_no bigint, record_text string",
+    "chargebacks": "transaction_id bigint, reported_date date",
+    EVENTS: """
+        event_type string, customer_id bigint, product_id bigint, event_time timestamp,
+        metadata struct<category: string, source: string>, quantity int, total_amount double,
+        payment_method string, recommended_product_id bigint, algorithm string""",
+    MESSAGES: MESSAGE_SCHEMA,
+}
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -18,7 +44,7 @@ def table_path(data_dir: str, table: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, table))
+    return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
 
 
 def read_feeds(spark: SparkSession, data_dir: str, *feeds: Feed) -> dict[Feed, DataFrame]:
@@ -46,9 +72,9 @@ def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_parquet(spark, table_path(data_dir, EVENTS), read_events(spark, data_dir).schema)
+    return stream_parquet(spark, table_path(data_dir, EVENTS), SCHEMAS[EVENTS])
 
 
 def event_topic(data_dir: str) -> FolderTopic:
     """The dataset's archive of the shop's event topic."""
-    return FolderTopic(table_path(data_dir, "topic_messages"))
+    return FolderTopic(table_path(data_dir, MESSAGES))

@@ -2,8 +2,6 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql.types import StringType, StructField, StructType
-
 LINEAGE = ("load_date", "load_source")
 DEFAULT_LOAD_SOURCE = "source1"
 
@@ -26,18 +24,18 @@ class Feed:
         return self.columns + LINEAGE
 
     @property
-    def raw_schema(self) -> StructType:
+    def raw_schema(self) -> str:
         """The feed as it lies in a drop: every value is still text."""
         return _text_schema(self.columns)
 
     @property
-    def landed_schema(self) -> StructType:
+    def landed_schema(self) -> str:
         """The feed as it lies in a landing slot: text, followed by lineage."""
         return _text_schema(self.landed_columns)
 
 
-def _text_schema(columns: tuple[str, ...]) -> StructType:
-    return StructType([StructField(name, StringType()) for name in columns])
+def _text_schema(columns: tuple[str, ...]) -> str:
+    return ", ".join(f"{name} string" for name in columns)
 
 
 # The header of each feed's files, spelt as the tills spell it.

@@ -26,15 +26,6 @@ def _looks_like(text: Column, pattern: str) -> Column:
     return F.rlike(text, F.lit(rf"^ *(?:{pattern}) *\z"))
 
 
-def computed_once(costly: Column) -> Column:
-    """The same value, as a generator of one row.
-
-    The optimizer copies a plain column's expression into later filters and into the constraints
-    that it infers. It does not look inside a generator.
-    """
-    return F.explode(F.array(costly))
-
-
 def empty_as_null(text: Column | str) -> Column:
     """Null for empty text. Nothing is trimmed, so text of only spaces stays."""
     return F.nullif(text, F.lit(""))

@@ -21,9 +21,13 @@ def instant(moment: date | datetime) -> Column:
     return F.lit(as_utc(moment))
 
 
+def before(timestamp: str, day: date) -> Column:
+    return F.col(timestamp) < instant(day)
+
+
 def on_days(timestamp: str, first_day: date, last_day: date) -> Column:
     """Whether a timestamp lies anywhere from ``first_day`` to ``last_day``, both included."""
-    return (F.col(timestamp) >= instant(first_day)) & (F.col(timestamp) < instant(last_day + DAY))
+    return ~before(timestamp, first_day) & before(timestamp, last_day + DAY)
 
 
 def shifted(timestamp: Column | str, by: timedelta) -> Column:

@@ -1,54 +1,69 @@
 """Filing products under a category by the words in their name."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.products import first_known
 from tillhouse.functions.parsing import word_set
-from tillhouse.workspace import checkpoint
+from tillhouse.operators.joins import lookup
+from tillhouse.operators.keys import first_per_key
+from tillhouse.workspace import measured_checkpoint
 
 # One filed product in this many is held out, so that the predictions can be checked.
 TEST_EVERY = 5
-# Hashing keeps the model this size however many model numbers the names contain.
-_HASHED_WORDS = 2**16
+# Every name also has this word. Its weights are the categories' prior probabilities.
+_ANY_NAME = ""
 
 
 def propose_categories(transactions: DataFrame) -> DataFrame:
     """Every named product's ``predicted_category``, by naive Bayes on the words of its name.
 
     ``role`` says whether the model learned from the product (``train``), never saw its known
-    category (``test``), or there is none to know (``unfiled``).
+    category (``test``), or there is none to know (``unfiled``). Model numbers make the vocabulary
+    grow with the catalogue, so the model stays a table and is applied by a join.
     """
     role = (
-        F.when(F.col("product_category").isNull(), "unfiled")
-        .when(F.pmod(F.xxhash64("product_id"), F.lit(TEST_EVERY)) == 0, "test")
+        F.when(F.isnull("product_category"), "unfiled")
+        .when(F.xxhash64("product_id") % TEST_EVERY == 0, "test")
         .otherwise("train")
     )
-    products = checkpoint(
-        first_known(transactions, "product_name", "product_category")
-        .dropna(subset="product_name")
-        .select(
+    # Going through upper case makes spellings such as 'ß' and 'SS' meet.
+    words = F.array_append(word_set(F.upper("product_name")), _ANY_NAME)
+    named = first_known(transactions, "product_name", "product_category").dropna(
+        subset="product_name"
+    )
+    products, counts = measured_checkpoint(
+        named.select(
             "product_id",
             F.col("product_category").alias("known_category"),
             role.alias("role"),
-            # Going through upper case makes spellings such as 'ß' and 'SS' meet.
-            word_set(F.upper("product_name")).alias("words"),
-        )
-    )
-    examples = products.where(F.col("role") == "train")
-    columns = ("product_id", "known_category", "role", "predicted_category")
-    if examples.isEmpty():
-        return products.withColumn("predicted_category", F.lit(None).cast("string")).select(*columns)
-
-    labels = StringIndexer(inputCol="known_category", outputCol="label").fit(examples)
-    stages = [
-        HashingTF(inputCol="words", outputCol="features", numFeatures=_HASHED_WORDS),
-        NaiveBayes(),
-        IndexToString(
-            inputCol="prediction", outputCol="predicted_category", labels=labels.labelsArray[0]
+            words.alias("words"),
         ),
-    ]
-    return Pipeline(stages=stages).fit(labels.transform(examples)).transform(products).select(*columns)
+        examples="count_if(role = 'train')",
+    )
+    uses = products.withColumn("word", F.explode("words"))
+    weights = _word_weights(uses.where("role = 'train'"), counts["examples"])
+    scores = (
+        lookup(uses, weights, ["word"])
+        .groupBy("product_id", "predicted_category")
+        .agg(F.sum("weight").alias("score"))
+    )
+    best = first_per_key(scores, ["product_id"], [F.desc("score"), "predicted_category"])
+    return products.join(best, "product_id", "left").drop("words", "score")
+
+
+def _word_weights(uses: DataFrame, example_count: int) -> DataFrame:
+    """The log odds that a word adds to each category that it was seen in.
+
+    Every word is smoothed with one example spread like the priors, which leaves nothing to add for
+    the other categories. Weights are decimals, so that equal names get exactly equal scores.
+    """
+    counts = uses.groupBy("word", F.col("known_category").alias("predicted_category")).count()
+    is_prior = F.col("word") == _ANY_NAME
+    priors = counts.where(is_prior).select(
+        "predicted_category", (F.col("count") / example_count).alias("prior")
+    )
+    weight = F.when(is_prior, F.log("prior")).otherwise(F.log1p(F.col("count") / F.col("prior")))
+    return lookup(counts, priors, ["predicted_category"]).select(
+        "word", "predicted_category", weight.cast("decimal(8,5)").alias("weight")
+    )

@@ -21,7 +21,7 @@ def forecast_demand(
     factors are learned from the whole chain, and the level is a mean of the branch's days that
     allows for their weekdays and favours recent ones.
     """
-    series = checkpoint(daily_series(sales, "units", first_day, last_day))
+    series = checkpoint(daily_series(sales, F.col("units"), first_day, last_day))
     weekday = F.weekday("sale_day")
     chain_means = dict(series.groupBy(weekday).agg(F.avg("total")).collect())
     factors = F.lit([max(chain_means.get(day, 0.0), 0.0) for day in range(7)])

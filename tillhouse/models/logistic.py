@@ -42,13 +42,13 @@ class LogisticModel:
     def fit(cls, examples: DataFrame, numbers: Sequence[str], texts: Sequence[str] = ()) -> Self:
         """Learn the boolean ``label`` from numeric and text features, any of which may be null."""
         examples = checkpoint(examples.select(F.col("label").cast("bigint"), *numbers, *texts))
-        terms = [Term(name) for name in numbers] + (_common_levels(examples, texts) if texts else [])
+        terms = [Term(name) for name in numbers] + _common_levels(examples, texts)
         # One blank example of each kind keeps the fit defined when the history has few or none.
         blanks = examples.sparkSession.range(2, numPartitions=1).toDF("label")
         training = examples.unionByName(blanks, allowMissingColumns=True).select(
             "label", array_to_vector(F.array(*[term.value() for term in terms])).alias("features")
         )
-        fitted = LogisticRegression(regParam=0.005, tol=1e-5).fit(training)
+        fitted = LogisticRegression(regParam=0.005, tol=1e-4).fit(training)
         weights = zip(terms, fitted.coefficients.toArray().tolist(), strict=True)
         return cls({Term(): fitted.intercept, **dict(weights)})
 
@@ -68,6 +68,8 @@ class LogisticModel:
 
 
 def _common_levels(examples: DataFrame, texts: Sequence[str]) -> list[Term]:
+    if not texts:
+        return []
     levels = examples.unpivot([], list(texts), "feature", "level").dropna()
     counts = levels.groupBy("feature", "level").count()
     common = top_per_key(counts, ["feature"], [F.desc("count"), "level"], LEVELS_PER_FEATURE)

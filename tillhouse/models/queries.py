@@ -3,10 +3,9 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.dataset import read_sales, read_table, read_transactions
-from tillhouse.functions.times import instant
+from tillhouse.functions.times import before
 from tillhouse.models import risk
 from tillhouse.models.categories import propose_categories
 from tillhouse.models.forecast import forecast_demand
@@ -23,7 +22,7 @@ def chargeback_risk_model(spark: SparkSession, data_dir: str, cutoff: date = CUT
     model_folder = new_folder(spark, "chargeback_model")
     chargebacks = read_table(spark, data_dir, "chargebacks")
     risk.train_chargeback_model(features, chargebacks, cutoff, model_folder)
-    new_sales = features.where(F.col("transaction_date") >= instant(cutoff))
+    new_sales = features.where(~before("transaction_date", cutoff))
     return risk.chargeback_risks(new_sales, model_folder)
 
 
@@ -35,7 +34,7 @@ def customer_lapse_model(spark: SparkSession, data_dir: str, cutoff: date = CUTO
 def product_recommendations(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """Ten new products for each customer, from the sales before the cutoff."""
     sales = read_sales(spark, data_dir, through="product_category")
-    return recommend(sales.where(F.col("transaction_date") < instant(cutoff)))
+    return recommend(sales.where(before("transaction_date", cutoff)))
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import gross
 from tillhouse.functions.parsing import folded
-from tillhouse.functions.times import instant, is_midnight, utc_day, utc_hour
+from tillhouse.functions.times import before, is_midnight, utc_day, utc_hour
 from tillhouse.models.logistic import LogisticModel
 from tillhouse.workspace import checkpoint
 
@@ -19,13 +19,13 @@ _HABITS = ("log_recency", "log_tenure", "log_days", "log_recent_days", "overdue"
 
 def sale_features(sales: DataFrame) -> DataFrame:
     """What the chargeback model knows about a sale. Nothing in it needs any other sale."""
-    part_of_day = F.when(~is_midnight("transaction_date"), F.floor(utc_hour("transaction_date") / 3))
+    hour = F.when(~is_midnight("transaction_date"), utc_hour("transaction_date"))
     return sales.select(
         "transaction_id",
         "transaction_date",
         F.col("is_online").cast("string").alias("channel"),
         folded("payment_method").alias("payment"),
-        part_of_day.cast("string").alias("part_of_day"),
+        F.floor(hour / 3).cast("string").alias("part_of_day"),
         folded("product_category").alias("category"),
         F.log1p(F.abs(gross()).cast("double")).alias("log_amount"),
     )
@@ -41,7 +41,7 @@ def train_chargeback_model(
         .distinct()
     )
     examples = (
-        features.where(F.col("transaction_date") < instant(cutoff))
+        features.where(before("transaction_date", cutoff))
         .join(reported, "transaction_id", "left")
         .fillna({"label": False})
     )
@@ -62,7 +62,8 @@ def lapse_risks(sales: DataFrame, as_of: date) -> DataFrame:
     No sale from ``as_of`` on is used.
     """
     purchase_days = checkpoint(
-        sales.where(F.col("customer_id").isNotNull() & (F.col("transaction_date") < instant(as_of)))
+        sales.dropna(subset="customer_id")
+        .where(before("transaction_date", as_of))
         .select("customer_id", utc_day("transaction_date").alias("day"))
         .distinct()
     )

@@ -33,5 +33,5 @@ def segment_customers(sales: DataFrame, segments: int = 5, seed: int = 0) -> Dat
     k = min(segments, profiles.count())
     if k < 2:
         return customers.withColumn("segment", F.lit(0))
-    k_means = KMeans(k=k, weightCol="count", predictionCol="segment", maxIter=50, tol=0.01, seed=seed)
-    return k_means.fit(profiles).transform(points).drop("features")
+    model = KMeans(k=k, weightCol="count", maxIter=50, tol=0.01, seed=seed).fit(profiles)
+    return model.setPredictionCol("segment").transform(points).drop("features")

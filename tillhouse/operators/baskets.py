@@ -8,10 +8,12 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import ROWS_PER_TILE, lookup, tiled_join
+from tillhouse.operators.joins import lookup, tiled_join
 from tillhouse.workspace import checkpoint
 
-LONG_BASKET = ROWS_PER_TILE
+LONG_BASKET = 200
+# Further long baskets are mined with the rest. That is just as exact, only slower.
+MAX_SET_ASIDE = 16
 
 
 class Baskets:
@@ -57,7 +59,7 @@ class Baskets:
     def _frequent(
         self, mine: Callable[[DataFrame, int], DataFrame], threshold: int, set_aside: int
     ) -> DataFrame:
-        set_aside = min(set_aside, self._long_count)
+        set_aside = min(set_aside, self._long_count, MAX_SET_ASIDE)
         if not set_aside:
             return mine(self.items, threshold)
         longest = checkpoint(self.sizes.orderBy(F.desc("basket_size"), "basket").limit(set_aside))

@@ -73,9 +73,5 @@ def conform(feed: Feed, rows: DataFrame, dialect: TillDialect = USUAL_DIALECT) -
     """Make landed rows ready to load: typed, with boolean offer flags and null for empty text."""
     typed = with_types(feed, rows, dialect)
     texts = [name for name in _text_columns(typed) if name in feed.columns]
-    return typed.withColumns(
-        {
-            name: offer_flag(name, dialect.offer_rule) if name in OFFER_CODES else empty_as_null(name)
-            for name in texts
-        }
-    )
+    flags = {name: offer_flag(name, dialect.offer_rule) for name in texts if name in OFFER_CODES}
+    return typed.withColumns({name: empty_as_null(name) for name in texts} | flags)

@@ -1,10 +1,11 @@
 """The shop's wire format: one JSON object per event. All functions take tables or streams."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import finite
-from tillhouse.functions.parsing import computed_once, parse_digits, parse_iso_time
+from tillhouse.functions.parsing import parse_digits, parse_iso_time
+from tillhouse.functions.rows import computed_once
 from tillhouse.functions.times import utc_day, utc_hour
 
 VIEW = "productView"
@@ -132,8 +133,8 @@ def faulty_messages(messages: DataFrame) -> DataFrame:
         .when(F.col("event_time").isNull(), "bad_time")
         .when(F.col("eventType").isNull() | ~F.col("eventType").isin(*EVENT_TYPES), "unknown_type")
     )
-    judged = decode_messages(messages).withColumn("reason", computed_once(reason))
-    return judged.where(F.col("reason").isNotNull()).select(*messages.columns, "reason")
+    checked = decode_messages(messages).withColumn("reason", computed_once(reason))
+    return checked.where(F.col("reason").isNotNull()).select(*messages.columns, "reason")
 
 
 def encode_events(events: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 No node's links are ever gathered in one place, so a hub costs no more than its links do.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
@@ -96,7 +96,7 @@ def pagerank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     from_pool = targets.select("*", F.lit(None).alias("source"), F.lit(even_share).alias("share"))
     flows = checkpoint(along_links.union(from_pool))
 
-    def summed(rows: DataFrame, receiver: str, amount) -> DataFrame:
+    def summed(rows: DataFrame, receiver: str, amount: Column | str) -> DataFrame:
         return rows.groupBy(F.col(receiver).alias("source")).agg(F.sum(amount).alias("score"))
 
     is_from_pool = F.col("source").isNull()

@@ -8,12 +8,6 @@ from pyspark.sql import functions as F
 Order = Sequence[Column | str]
 
 
-def row_digest() -> Column:
-    """A key for rows that have none: the SHA-256 of all their columns."""
-    exact_times = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timeZone": "UTC"}
-    return F.unhex(F.sha2(F.to_json(F.struct("*"), exact_times), 256))
-
-
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Order, count: int, position: str = "position"
 ) -> DataFrame:

@@ -60,7 +60,8 @@ def with_preceding(
     )
 
     earlier_rows = Window.partitionBy(*keys, _SLICE).orderBy(*order).rowsBetween(*_EARLIER_ROWS)
-    local = sliced.withColumns(
+    one_task_each = sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), _SLICE)
+    local = one_task_each.withColumns(
         {name: combine(source).over(earlier_rows) for name, (combine, source) in aggregates.items()}
     )
     # Only the first group of a slice can continue an earlier one, so whatever the data, ``carried``

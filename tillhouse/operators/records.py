@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.parsing import empty_as_null
+
 # A comma and the field after it. Quotes count only at the start of a field, and one that is never
 # closed runs to the end of the record. Possessive matching keeps long values off the stack.
 _FIELD = r',((?:"(?:[^"]++|"")*+"?)?[^,]*+)'
@@ -29,11 +31,11 @@ def split_records(records: DataFrame, text: str, columns: Sequence[str]) -> Data
     )
     well_formed = F.size("_fields") == len(columns)
     values = [
-        F.when(well_formed & (F.get("_fields", place) != ""), F.get("_fields", place)).alias(name)
-        for place, name in enumerate(columns)
+        empty_as_null(F.get("_whole", place)).alias(name) for place, name in enumerate(columns)
     ]
     return (
         records.where(~record.isin("", ",".join(columns)))
         .withColumn("_fields", fields)
+        .withColumn("_whole", F.when(well_formed, F.col("_fields")))
         .select(*records.columns, (~well_formed).alias("malformed"), *values)
     )

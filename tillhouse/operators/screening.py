@@ -2,15 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.feeds import LINEAGE, Feed
-from tillhouse.functions.parsing import computed_once
+from tillhouse.functions.rows import computed_once
 from tillhouse.operators.conform import MALFORMED_IDS
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.keys import first_per_key, top_per_key
-from tillhouse.workspace import checkpoint
+from tillhouse.workspace import measured_checkpoint
 
 BY_LOAD_DATE = ("load_date",)
 CROWDED_KEY_ROWS = 100
@@ -53,12 +53,16 @@ class ScreenedFeed:
         order = _precedence(feed, conformed, arrival)
         ranked = top_per_key(self._grouped, self._group, order, CROWDED_KEY_ROWS, "_place")
         sized = ranked.withColumn("_rivals", F.max("_place").over(Window.partitionBy(*self._group)))
-        seen = Observation()
-        crowded = F.expr(f"count_if(_place = {CROWDED_KEY_ROWS}) AS crowded")
-        keyless = F.expr(f"count_if({feed.key} IS NULL AND _place = 1) AS keyless")
-        self._ranked = checkpoint(sized.observe(seen, crowded, keyless))
-        self._has_crowded_keys = seen.get["crowded"] > 0
-        self.keyless_rows = seen.get["keyless"]
+        self._ranked, seen = measured_checkpoint(
+            sized,
+            most_rivals="max(_place)",
+            keyless=f"count_if({feed.key} IS NULL AND _place = 1)",
+            lowest=f"min({feed.key})",
+            highest=f"max({feed.key})",
+        )
+        self._has_crowded_keys = seen["most_rivals"] == CROWDED_KEY_ROWS
+        self.keyless_rows = seen["keyless"]
+        self.key_range = F.col(feed.key).between(seen["lowest"], seen["highest"])
         self.accepted = self._winners().drop(MALFORMED_IDS, "_apart", "_place", "_rivals")
 
     def rejected(self) -> DataFrame:
@@ -83,8 +87,8 @@ class ScreenedFeed:
             WHEN {content} != _content THEN 'conflict'
             WHEN {lineage} != _lineage THEN 'resent'
         END AS reason"""
-        judged = lookup(losers, winners, [key], "left").selectExpr(*columns, reason)
-        return judged.where("reason IS NOT NULL").distinct()
+        checked = lookup(losers, winners, [key], "left").selectExpr(*columns, reason)
+        return checked.where("reason IS NOT NULL").distinct()
 
     def _winners(self) -> DataFrame:
         return self._ranked.where("_place = 1 AND _apart IS NULL")

@@ -1,18 +1,21 @@
-"""Checks on the drops, the landing zone and the warehouse. They report; none of them fails."""
+"""Checks on the drops, the landing zone, the sales and the topic. They report and never fail."""
 
 import logging
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.feeds import LINEAGE, Feed
 from tillhouse.functions.money import gross
 from tillhouse.functions.slots import slot_name, slot_start
 from tillhouse.functions.times import HOUR, period_number
+from tillhouse.operators.conform import with_types
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.ordered import with_preceding
 from tillhouse.operators.star import WAREHOUSE_NAMES, StarTable
+from tillhouse.sources.drops import drop_number
 from tillhouse.workspace import checkpoint
 
 logger = logging.getLogger(__name__)
@@ -93,7 +96,7 @@ def column_profile(rows: DataFrame, by: str) -> DataFrame:
     """Nulls, blanks, exact distinct values and the longest value of every other text column."""
     value = F.col("value")
 
-    def rows_where(condition):
+    def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
     return (
@@ -139,3 +142,53 @@ def landing_slots(records: DataFrame, feed: Feed) -> DataFrame:
         F.zeroifnull("records").alias("records"),
         F.col("files").isNull().alias("missing"),
     )
+
+
+def list_changes(feed: Feed, raw_lists: DataFrame) -> DataFrame:
+    """What each raw drop ``added`` to, ``removed`` from or ``changed`` in the list before it.
+
+    Every drop lists all branches and agents anew, but the warehouse only ever adds keys. So this is
+    the one place where a closed branch, a departure or a new name shows.
+    """
+    numbered = with_types(feed, raw_lists).withColumn("drop_no", drop_number("drop_name"))
+    drops = numbered.select("drop_no").dropna().distinct().collect()
+    sequence = F.lit(sorted(row.drop_no for row in drops)).cast("array<bigint>")
+    attributes = F.struct(*[name for name in feed.columns if name != feed.key])
+
+    # An entry is what its own drop lists, and what the next drop is compared with.
+    place = F.array_position(sequence, F.col("drop_no")).cast("int")
+    entries = numbered.dropna(subset=["drop_no", feed.key]).select(
+        F.col(feed.key).alias("key_id"),
+        attributes.alias("entry"),
+        F.posexplode(F.array(place, place + 1)).alias("age", "place"),
+    )
+    new, old = (F.min(F.when(F.col("age") == age, F.col("entry"))) for age in (0, 1))
+    change = F.when(old.isNull(), "added").when(new.isNull(), "removed").when(new != old, "changed")
+    return (
+        entries.where(F.col("place").between(2, len(drops)))
+        .groupBy(
+            F.lit(feed.name).alias("feed"),
+            F.element_at(sequence, F.col("place")).alias("drop_no"),
+            "key_id",
+        )
+        .agg(change.alias("change"))
+        .dropna(subset="change")
+    )
+
+
+def offset_gaps(messages: DataFrame) -> DataFrame:
+    """Per topic partition, the offsets that an archive lacks between its first and its last."""
+    places = messages.select("partition_id", "message_offset")
+    offset, previous = F.col("message_offset"), F.col("previous")
+    in_order = with_preceding(
+        places, ["partition_id"], ["message_offset"], maxima={"previous": "message_offset"}
+    )
+    skipped = F.when(offset - 1 > previous, offset - 1 - previous)
+    return in_order.groupBy("partition_id").agg(
+        F.min(offset).alias("first_offset"),
+        F.max(offset).alias("last_offset"),
+        F.count("*").alias("messages"),
+        F.count(skipped).alias("gaps"),
+        F.zeroifnull(F.sum(skipped)).alias("missing"),
+        F.zeroifnull(F.max(skipped)).alias("longest_gap"),
+    )

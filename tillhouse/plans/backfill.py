@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from tillhouse.feeds import TRANSACTIONS
 from tillhouse.functions.slots import slot_for_run
 from tillhouse.operators.screening import BY_LOAD_DATE, is_loadable
-from tillhouse.operators.star import FACT_SALES
 from tillhouse.plans.ingest import land_feed, read_landed
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.session import literal_table, run_together
@@ -46,8 +45,7 @@ def backfill_drops(
     drop_no = F.regexp_extract("_metadata.file_path", r"/drop([0-9]+)/[^/]+/[^/]+\z", 1)
     landed = read_landed(spark, TRANSACTIONS, *slots).withColumn("drop_no", drop_no.cast("bigint"))
     batch = warehouse.screen({TRANSACTIONS: landed}, arrival=("drop_no", *BY_LOAD_DATE))
-    offered = batch[TRANSACTIONS].accepted.select(key, "drop_no")
-    database.append_unseen(LEDGER, database.unseen(FACT_SALES.name, offered, [key]), [key])
+    database.append_unseen(LEDGER, warehouse.unseen_sales(batch).select(key, "drop_no"), [key])
     warehouse.load_batch(batch)
 
     delivered = batch[TRANSACTIONS].conformed.where(is_loadable(TRANSACTIONS))

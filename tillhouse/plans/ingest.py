@@ -41,7 +41,7 @@ def land_feed(
     Values stay as sent, bad ones included. A record with too few or too many fields cannot be
     trusted in any column, so its text goes to ``<slot>/malformed/<feed>`` instead.
     """
-    schema = feed.raw_schema.add(RECORD_TEXT, "string")
+    schema = f"{feed.raw_schema}, {RECORD_TEXT} string"
     records = read_csv(spark, raw_paths, schema, malformed_column=RECORD_TEXT)
     is_malformed = F.col(RECORD_TEXT).isNotNull()
     seen = Observation()
@@ -78,8 +78,11 @@ def read_landed(spark: SparkSession, feed: Feed, *slot_folders: str) -> DataFram
 
 
 def stream_landed(spark: SparkSession, feed: Feed, landing_folder: str) -> DataFrame:
-    """A feed's rows in all hourly slots, as a stream of text that grows as new slots land."""
-    return spark.readStream.options(**DIALECT).csv(
+    """A feed's rows in all hourly slots, as a stream of text that grows as new slots land.
+
+    A file that a rerun has replaced in the meantime is skipped, since its successor follows.
+    """
+    return spark.readStream.options(**DIALECT, ignoreMissingFiles=True).csv(
         f"{landing_folder}/*/day*/hour*/{feed.name}",
         feed.landed_schema,
         header=True,
@@ -92,10 +95,10 @@ def stream_landed(spark: SparkSession, feed: Feed, landing_folder: str) -> DataF
 def parse_landed_records(feed: Feed, records: DataFrame, quarantine_folder: str) -> DataFrame:
     """Split landed records, given as ``record_text``, into the feed's columns.
 
-    Malformed records stay in the result, flagged and without values. With their text, they also
-    replace the contents of the quarantine folder.
+    Malformed records stay in the result, flagged and without values. With their text, they are
+    also written to the quarantine folder, which must be new.
     """
     parsed = split_records(records, RECORD_TEXT, feed.landed_columns)
     malformed = parsed.where("malformed").select(*records.columns)
-    malformed.write.parquet(quarantine_folder, mode="overwrite")
+    malformed.write.parquet(quarantine_folder)
     return parsed.drop(RECORD_TEXT)

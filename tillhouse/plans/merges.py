@@ -1,11 +1,12 @@
 """Tables in which later loads win, beside a star schema that keeps what it saw first.
 
-Each merge reduces a batch of typed transactions to one row per key, combines it with the stored
-row, and commits just those keys. Merging a batch twice equals merging it once, and a merge that
-fails leaves the table as it was.
+Each merge reduces a batch of typed transactions to its news, combines them with the stored rows of
+the same keys, and commits just those. Merging a batch twice equals merging it once, and a merge
+that fails leaves the table as it was.
 """
 
 from abc import ABC, abstractmethod
+from functools import partial
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -14,39 +15,60 @@ from pyspark.sql import functions as F
 from tillhouse.feeds import CORRECT_SPELLING, TRANSACTIONS
 from tillhouse.operators.keys import first_per_key
 from tillhouse.plans.batches import in_load_month, load_months
+from tillhouse.session import run_together
 from tillhouse.sources.upserts import UpsertTable
+from tillhouse.workspace import measured_checkpoint
+
+MAX_BROADCAST_IDS = 2_000_000
 
 
 class MergedTable(ABC):
-    """A stored table that batches of whole loads are merged into."""
+    """A stored table that batches of whole loads are merged into. The first key is an id."""
 
     schema: str
     keys: tuple[str, ...]
 
     def __init__(self, spark: SparkSession, folder: str):
         self.table = UpsertTable(spark, folder, self.schema, self.keys)
+        self.id = self.keys[0]
 
     @abstractmethod
-    def _changes(self, transactions: DataFrame, stored: DataFrame) -> DataFrame:
-        """The new stored row of every key that the batch affects."""
-
-    def merge(self, transactions: DataFrame) -> Self:
-        batch_no = self.table.batch_count()
-        self.table.commit(batch_no, self._changes(transactions, self.table.read(batch_no)))
-        return self
+    def _news(self, transactions: DataFrame) -> DataFrame:
+        """What a batch says about each id, whatever is stored."""
 
-    def merge_month_by_month(self, transactions: DataFrame) -> Self:
-        for month in load_months(transactions):
-            self.merge(in_load_month(transactions, month))
-        return self
+    @abstractmethod
+    def _changes(self, news: DataFrame, stored: DataFrame) -> DataFrame:
+        """The rows to store for the ids in the news."""
 
     def read(self) -> DataFrame:
         return self.table.read()
 
+    def merge(self, *batches: DataFrame) -> Self:
+        """Merge batches in the given order, each in a commit of its own."""
+        reductions = {place: partial(self._reduced, batch) for place, batch in enumerate(batches)}
+        for news, ids in run_together(self.table.spark, reductions).values():
+            batch_no = self.table.batch_count()
+            # Both narrowings happen in the scan, so a small batch shuffles only its own ids' rows.
+            in_range = F.col(self.id).between(ids["low"], ids["high"])
+            stored = self.table.read(batch_no).where(in_range)
+            if ids["count"] <= MAX_BROADCAST_IDS:
+                stored = stored.join(F.broadcast(news.select(self.id)), self.id, "left_semi")
+            self.table.commit(batch_no, self._changes(news, stored))
+        return self
+
+    def merge_month_by_month(self, transactions: DataFrame) -> Self:
+        months = load_months(transactions)
+        return self.merge(*[in_load_month(transactions, month) for month in months])
+
+    def _reduced(self, transactions: DataFrame) -> tuple[DataFrame, dict]:
+        news = self._news(transactions.dropna(subset=self.id))
+        return measured_checkpoint(
+            news, count="count(*)", low=f"min({self.id})", high=f"max({self.id})"
+        )
 
-def _beside_stored(offered: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """Offered rows with the struct ``stored``, which is null for a new key."""
-    return offered.join(stored.select(key, F.struct("*").alias("stored")), key, "left")
+    def _beside_stored(self, news: DataFrame, stored: DataFrame) -> DataFrame:
+        """The news with the struct ``stored``, which is null for a new id."""
+        return news.join(stored.select(self.id, F.struct("*").alias("stored")), self.id, "left")
 
 
 class LatestCustomers(MergedTable):
@@ -62,14 +84,13 @@ class LatestCustomers(MergedTable):
         f"customer_email {_SIGHTING}, first_load date, last_load date"
     )
 
-    def _changes(self, transactions: DataFrame, stored: DataFrame) -> DataFrame:
+    def _news(self, transactions: DataFrame) -> DataFrame:
         def last_sighting(name: str) -> Column:
             sighting = F.struct("load_date", "transaction_date", F.col(name).alias("value"))
-            return F.max(F.when(F.col(name).isNotNull(), sighting)).alias(name)
+            return F.max(F.when(F.isnotnull(name), sighting)).alias(name)
 
-        offered = (
+        return (
             transactions.withColumnsRenamed(CORRECT_SPELLING)
-            .dropna(subset="customer_id")
             .groupBy("customer_id")
             .agg(
                 *map(last_sighting, self._ATTRIBUTES),
@@ -77,7 +98,9 @@ class LatestCustomers(MergedTable):
                 F.max("load_date").alias("last_load"),
             )
         )
-        return _beside_stored(offered, stored, "customer_id").select(
+
+    def _changes(self, news: DataFrame, stored: DataFrame) -> DataFrame:
+        return self._beside_stored(news, stored).select(
             "customer_id",
             *[F.greatest(name, f"stored.{name}").alias(name) for name in self._ATTRIBUTES],
             F.least("first_load", "stored.first_load").alias("first_load"),
@@ -98,21 +121,19 @@ class CorrectedSales(MergedTable):
         f"transaction_id bigint, earliest {_DELIVERY}, latest {_DELIVERY}, load_dates array<date>"
     )
 
-    def _changes(self, transactions: DataFrame, stored: DataFrame) -> DataFrame:
+    def _news(self, transactions: DataFrame) -> DataFrame:
         deciding_columns = TRANSACTIONS.columns[: TRANSACTIONS.columns.index("unit_price") + 1]
-        deliveries = first_per_key(
-            transactions.dropna(subset="transaction_id"),
-            ["transaction_id", "load_date"],
-            deciding_columns,
-        )
+        deliveries = first_per_key(transactions, ["transaction_id", "load_date"], deciding_columns)
         delivery = F.struct("load_date", "product_id", "units", "unit_price")
-        offered = deliveries.groupBy("transaction_id").agg(
+        return deliveries.groupBy("transaction_id").agg(
             F.min(delivery).alias("earliest"),
             F.max(delivery).alias("latest"),
             F.collect_list("load_date").alias("load_dates"),
         )
+
+    def _changes(self, news: DataFrame, stored: DataFrame) -> DataFrame:
         all_dates = F.coalesce(F.array_union("load_dates", "stored.load_dates"), "load_dates")
-        return _beside_stored(offered, stored, "transaction_id").select(
+        return self._beside_stored(news, stored).select(
             "transaction_id",
             F.least("earliest", "stored.earliest").alias("earliest"),
             F.greatest("latest", "stored.latest").alias("latest"),
@@ -120,9 +141,8 @@ class CorrectedSales(MergedTable):
         )
 
     def read(self) -> DataFrame:
-        earliest, latest = F.col("earliest"), F.col("latest")
-        same_units = earliest["units"].eqNullSafe(latest["units"])
-        same_price = earliest["unit_price"].eqNullSafe(latest["unit_price"])
+        same_units = F.equal_null("earliest.units", "latest.units")
+        same_price = F.equal_null("earliest.unit_price", "latest.unit_price")
         return self.table.read().select(
             "transaction_id",
             "latest.product_id",
@@ -141,40 +161,39 @@ class ProductHistory(MergedTable):
     no version. Loads must be merged oldest first; those before the current version are ignored.
     """
 
+    _STATE = ("product_name", "product_category")
+
     keys = ("product_id", "version")
     schema = (
         "product_id bigint, version int, product_name string, product_category string, "
         "valid_from date, valid_to date, is_current boolean"
     )
 
-    def _changes(self, transactions: DataFrame, stored: DataFrame) -> DataFrame:
-        state = ["product_name", "product_category"]
-        votes = (
-            transactions.dropna(subset="product_id")
-            .groupBy("product_id", F.col("load_date").alias("valid_from"), *state)
-            .count()
-        )
-        daily = first_per_key(votes, ["product_id", "valid_from"], [F.desc("count"), *state])
-        current = stored.where("is_current").select("product_id", "valid_from", *state, "version")
+    def _news(self, transactions: DataFrame) -> DataFrame:
+        day = ["product_id", "load_date"]
+        votes = transactions.groupBy(*day, *self._STATE).count()
+        states = first_per_key(votes, day, [F.desc("count"), *self._STATE])
+        return states.drop("count").withColumnRenamed("load_date", "valid_from")
 
+    def _changes(self, news: DataFrame, stored: DataFrame) -> DataFrame:
         # A product has at most one row per load date here, plus its current version.
         product = Window.partitionBy("product_id")
         timeline = product.orderBy("valid_from", F.asc_nulls_last("version"))
-        current_from = F.max(F.when(F.col("version").isNotNull(), F.col("valid_from")))
+        state = F.struct(*self._STATE)
+        current_from = F.max(F.when(F.col("is_current"), F.col("valid_from"))).over(product)
         versions = (
-            daily.unionByName(current, allowMissingColumns=True)
-            .withColumn("_current_from", current_from.over(product))
+            news.unionByName(stored.where("is_current"), allowMissingColumns=True)
+            .withColumn("_current_from", current_from)
             .where(F.col("valid_from") >= F.coalesce("_current_from", "valid_from"))
-            .withColumn("_previous", F.lag(F.struct(*state)).over(timeline))
-            .where(~F.col("_previous").eqNullSafe(F.struct(*state)))
+            .withColumn("_previous", F.lag(state).over(timeline))
+            .where(~F.equal_null("_previous", state))
         )
         first_version = F.coalesce(F.first("version").over(timeline), F.lit(1))
-        numbered = versions.select(
-            "product_id",
-            (first_version + F.row_number().over(timeline) - 1).alias("version"),
-            *state,
-            "valid_from",
-            F.lead("valid_from").over(timeline).alias("valid_to"),
-            F.col("version").isNull().alias("_is_new"),
-        ).withColumn("is_current", F.col("valid_to").isNull())
-        return numbered.where(F.col("_is_new") | ~F.col("is_current"))
+        numbered = versions.withColumns(
+            {
+                "_is_new": F.isnull("version"),
+                "version": first_version + F.row_number().over(timeline) - 1,
+                "valid_to": F.lead("valid_from").over(timeline),
+            }
+        ).withColumn("is_current", F.isnull("valid_to"))
+        return numbered.where("_is_new OR NOT is_current")

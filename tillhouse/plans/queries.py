@@ -9,7 +9,16 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.dataset import read_agents, read_feeds, read_sales, read_table, read_transactions
+from tillhouse.dataset import (
+    MESSAGES,
+    RAW_DROPS,
+    read_agents,
+    read_feeds,
+    read_sales,
+    read_table,
+    read_transactions,
+    table_path,
+)
 from tillhouse.feeds import AGENTS, BRANCHES, CORRECT_SPELLING, FEEDS, TRANSACTIONS
 from tillhouse.functions.money import (
     FIRST_OFFER_ONLY,
@@ -28,16 +37,20 @@ from tillhouse.operators.star import (
     DIM_SALES,
     FACT_SALES,
     PRODUCT_NAMES,
+    STAR,
     StarTable,
     candidate_rows,
     dimension,
     project,
+    with_offer_and_price,
 )
 from tillhouse.plans import audits, reports
 from tillhouse.plans.ingest import parse_landed_records
 from tillhouse.plans.merges import CorrectedSales, LatestCustomers, ProductHistory
+from tillhouse.plans.upkeep import key_health
 from tillhouse.plans.warehouse import Warehouse, load_month_by_month
 from tillhouse.sources.catalog import Database
+from tillhouse.sources.folders import on_all_cores
 from tillhouse.workspace import checkpoint, new_folder
 
 RUN_DATE = date(2024, 1, 16)
@@ -60,7 +73,8 @@ def _as_double(rows: DataFrame, *amounts: str) -> DataFrame:
 
 def landing_csv_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed transaction records split into columns, with broken ones flagged and quarantined."""
-    records = read_table(spark, data_dir, "landing_records")
+    path = table_path(data_dir, "landing_records")
+    records = on_all_cores(read_table(spark, data_dir, "landing_records"), path, by="record_no")
     return parse_landed_records(TRANSACTIONS, records, new_folder(spark, "quarantine"))
 
 
@@ -74,6 +88,20 @@ def drop_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.column_profile(read_table(spark, data_dir, "drop_transactions"), by="drop_name")
 
 
+def drop_list_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The branches and agents that each raw drop added, removed or changed."""
+    branches, agents = (
+        audits.list_changes(feed, read_table(spark, data_dir, RAW_DROPS[feed]))
+        for feed in (BRANCHES, AGENTS)
+    )
+    return branches.union(agents)
+
+
+def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the archive of the event topic has lost messages, partition by partition."""
+    return audits.offset_gaps(read_table(spark, data_dir, MESSAGES))
+
+
 def conform_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw transactions with their warehouse types, flagged where an id is malformed."""
     typed = with_types(TRANSACTIONS, read_table(spark, data_dir, "drop_transactions"))
@@ -111,6 +139,16 @@ def offer_price(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fact_sales_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed transaction row as a fact row, before one row per sale is chosen."""
+    return project(FACT_SALES, with_offer_and_price(read_transactions(spark, data_dir)))
+
+
+def dim_sales_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed transaction row as a row of sale details, before one per sale is chosen."""
+    return project(DIM_SALES, read_transactions(spark, data_dir))
+
+
 def dim_product_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct rows that the transaction feed offers to the product dimension."""
     return candidate_rows(DIM_PRODUCT, read_transactions(spark, data_dir))
@@ -188,6 +226,11 @@ def row_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def warehouse_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated, missing and unused keys in each table of a freshly loaded warehouse."""
+    return key_health(_warehouse_with(spark, data_dir, *STAR))
+
+
 def dimension_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products, customers, branches and agents that arrived with differing attributes."""
     landed = read_feeds(spark, data_dir, *FEEDS)
@@ -233,13 +276,20 @@ def online_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.online_sales(_warehouse_with(spark, data_dir, FACT_SALES, DIM_SALES).sales())
 
 
-def daily_revenue_dump(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def daily_revenue_dump(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, midnight_only: bool = False
+) -> DataFrame:
     """The file with the previous day's revenue by agent and product."""
     warehouse = _warehouse_with(spark, data_dir, FACT_SALES, DIM_SALES, DIM_PRODUCT, DIM_AGENT)
-    dump = reports.write_daily_dump(warehouse, new_folder(spark, "reports"), run_date)
+    dump = reports.write_daily_dump(warehouse, new_folder(spark, "dump"), run_date, midnight_only)
     return _as_double(dump, "total_revenue")
 
 
+def daily_revenue_midnight(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily revenue file for just the sales that carry a date but no time of day."""
+    return daily_revenue_dump(spark, data_dir, midnight_only=True)
+
+
 def daily_revenue_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily revenue report for all of history, written as one folder per day."""
     folder = new_folder(spark, "daily_revenue")

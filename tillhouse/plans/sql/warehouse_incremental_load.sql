@@ -18,8 +18,9 @@ WITH batch_sales AS (
     SELECT *, load_month = min(load_month) OVER (PARTITION BY table_name, id) AS is_new FROM offers
 ), grid AS (
     SELECT DISTINCT date_trunc('month', load_date)::DATE AS load_month,
-        unnest(['fact_sales', 'dim_sales', 'dim_product', 'dim_customer', 'dim_branch', 'dim_agent'])
-            AS table_name
+        unnest([
+            'fact_sales', 'dim_sales', 'dim_product', 'dim_customer', 'dim_branch', 'dim_agent'
+        ]) AS table_name
     FROM (
         SELECT load_date FROM sales_transactions
         UNION SELECT load_date FROM branches

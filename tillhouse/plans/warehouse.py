@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.feeds import FEEDS, Feed
 from tillhouse.functions.money import DEFAULT_MULTIPLIERS, Multipliers
+from tillhouse.functions.rows import row_digest
 from tillhouse.functions.times import on_days, utc_month
 from tillhouse.operators.conform import USUAL_DIALECT, TillDialect, conform
-from tillhouse.operators.keys import row_digest
 from tillhouse.operators.screening import BY_LOAD_DATE, ScreenedFeed
 from tillhouse.operators.star import (
     DIM_SALES,
@@ -31,7 +31,7 @@ from tillhouse.operators.star import (
 from tillhouse.plans.batches import in_load_month, load_months
 from tillhouse.plans.ingest import read_landed
 from tillhouse.session import literal_table, run_together
-from tillhouse.sources.catalog import PLAIN, Database, Gain, Layout
+from tillhouse.sources.catalog import Database, Gain, Layout
 
 logger = logging.getLogger(__name__)
 
@@ -40,7 +40,7 @@ logger = logging.getLogger(__name__)
 # rest of history.
 SALE_TABLES = (FACT_SALES, DIM_SALES)
 SALE_MONTH = "sale_month"
-SALE_LAYOUT = Layout(bucket_by=FACT_SALES.key, partition_by=(SALE_MONTH,))
+SALE_LAYOUT = Layout(bucket_by=FACT_SALES.key, partition_by=SALE_MONTH)
 
 Batch = Mapping[Feed, ScreenedFeed]
 
@@ -93,6 +93,12 @@ class Warehouse:
 
         return run_together(self.spark, {feed: partial(screened, feed) for feed in landed})
 
+    def unseen_sales(self, batch: Batch) -> DataFrame:
+        """The batch's sales, with offer and paid price, that the fact table does not have yet."""
+        screened = batch[FACT_SALES.feed]
+        sales = with_offer_and_price(screened.accepted, self.multipliers)
+        return self.database.unseen(FACT_SALES.name, sales, [FACT_SALES.key], screened.key_range)
+
     def load_batch(self, batch: Batch) -> dict[str, Gain]:
         """Store a batch's accepted rows and quarantine the others."""
         quarantines = {feed.name: partial(self.quarantine, batch[feed]) for feed in batch}
@@ -115,19 +121,21 @@ class Warehouse:
     def quarantine(self, screened: ScreenedFeed) -> None:
         """Keep a feed's rejected rows, each once, and warn about those without a key."""
         feed = screened.feed
-        if screened.keyless_rows:
-            logger.warning("%s has %d rows without a %s", feed.name, screened.keyless_rows, feed.key)
+        if keyless := screened.keyless_rows:
+            logger.warning("%s has %d rows without a %s", feed.name, keyless, feed.key)
         rejects = screened.rejected().withColumn("row_digest", row_digest())
         self.database.append_unseen(_quarantine_table(feed), rejects, ["row_digest"])
 
     def _store_table(self, table: StarTable, screened: ScreenedFeed) -> Gain:
-        if table in SALE_TABLES:
-            sales = with_offer_and_price(screened.accepted, self.multipliers)
-            sales = sales.withColumn(SALE_MONTH, utc_month("transaction_date"))
-            rows, layout = project(table, sales, SALE_MONTH), SALE_LAYOUT
-        else:
-            rows, layout = dimension(table, screened.accepted, screened.arrival), PLAIN
-        return self.database.append_unseen(table.name, rows, [table.key], layout)
+        if table not in SALE_TABLES:
+            rows = dimension(table, screened.accepted, screened.arrival)
+            return self.database.append_unseen(table.name, rows, [table.key])
+        sales = with_offer_and_price(screened.accepted, self.multipliers)
+        sales = sales.withColumn(SALE_MONTH, utc_month("transaction_date"))
+        rows = project(table, sales, SALE_MONTH)
+        return self.database.append_unseen(
+            table.name, rows, [table.key], SALE_LAYOUT, screened.key_range
+        )
 
 
 def _quarantine_table(feed: Feed) -> str:

@@ -1,12 +1,13 @@
 """Parquet tables in the session's catalog, which may or may not be a Hive metastore."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from typing import NamedTuple
+from dataclasses import dataclass, replace
+from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.rows import computed_once
 from tillhouse.operators.keys import first_per_key
 from tillhouse.workspace import new_folder, unique_name
 
@@ -26,7 +27,7 @@ class Layout:
     """How a table's files are arranged. Every write to a table must give the same layout."""
 
     bucket_by: str | None = None
-    partition_by: tuple[str, ...] = ()
+    partition_by: str | None = None
     location: str | None = None
 
 
@@ -57,7 +58,7 @@ class Database:
         spark.sql(statement, {"name": name, "location": location})
 
     @classmethod
-    def in_workspace(cls, spark: SparkSession) -> "Database":
+    def in_workspace(cls, spark: SparkSession) -> Self:
         """A new, empty database whose files lie in the shared workspace."""
         return cls(spark, unique_name("tillhouse"), new_folder(spark, "database"))
 
@@ -67,30 +68,45 @@ class Database:
     def read(self, table: str) -> DataFrame:
         return self.spark.table(self._qualified(table))
 
+    def bucket_count(self, table: str) -> int:
+        """The number of buckets that a bucketed table has, or will be created with."""
+        if table not in self._bucket_counts:
+            count = int(self._describe(table)["Num Buckets"]) if self.has(table) else self.buckets
+            self._bucket_counts[table] = count
+        return self._bucket_counts[table]
+
     def append(self, table: str, rows: DataFrame, layout: Layout = PLAIN) -> None:
         """Add all rows, matching columns by name.
 
         The first write creates the table. Stored files are never rewritten.
         """
-        self._save(table, self._by_bucket(table, rows, layout), layout)
+        self._insert(table, self._by_bucket(table, rows, layout), layout)
 
-    def unseen(self, table: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def unseen(
+        self, table: str, rows: DataFrame, keys: Sequence[str], within: Column | str = "true"
+    ) -> DataFrame:
         """The rows whose key the table lacks, for rows and tables with unique keys.
 
         Only the key columns are read, and a table that is bucketed by its key is not shuffled.
+        ``within`` is a condition that all the rows' keys meet, by which stored files are skipped.
         """
-        return self._marked(table, rows, keys).where(_IS_NEW).drop(_STORED)
+        return self._marked(table, rows, keys, within).where(_IS_NEW).drop(_STORED)
 
     def append_unseen(
-        self, table: str, rows: DataFrame, keys: Sequence[str], layout: Layout = PLAIN
+        self,
+        table: str,
+        rows: DataFrame,
+        keys: Sequence[str],
+        layout: Layout = PLAIN,
+        within: Column | str = "true",
     ) -> Gain:
-        """Of rows with unique, non-null keys, add those that the table lacks."""
+        """Of rows with unique, non-null keys, add those that are :meth:`unseen`."""
         # Counting in the tasks that write takes no extra pass, and counts a retried task once.
         counts = Observation()
-        counted = self._marked(table, self._by_bucket(table, rows, layout), keys).observe(
+        counted = self._marked(table, self._by_bucket(table, rows, layout), keys, within).observe(
             counts, F.expr("count(*) AS offered"), F.expr(f"count_if({_IS_NEW}) AS inserted")
         )
-        self._save(table, counted.where(_IS_NEW).select(*rows.columns), layout)
+        self._insert(table, counted.where(_IS_NEW).select(*rows.columns), layout)
         return Gain(**counts.get)
 
     def insert_new(
@@ -112,40 +128,73 @@ class Database:
         firsts = first_per_key(rows.dropna(subset=list(keys)), keys, order)
         return self.append_unseen(table, firsts, keys, layout)
 
+    def compact_partition(self, table: str, layout: Layout, value: object) -> None:
+        """Rewrite one partition of a bucketed table as a single file per bucket.
+
+        The copy goes to a new folder and the catalog is then pointed at it, so readers see the old
+        files or the new ones, never a mix. The old files stay for a retention job to expire.
+        """
+        copy = unique_name(table)
+        folder = f"{self.spark.catalog.getDatabase(self.name).locationUri}/{copy}"
+        self._bucket_counts[copy] = self.bucket_count(table)
+        rows = self.read(table).where(F.col(layout.partition_by) == value)
+        # If the planner recognised the bucket column, it would drop the shuffle and then also drop
+        # the bucketed scan, which leaves as many files as before.
+        rows = rows.withColumn(layout.bucket_by, computed_once(F.col(layout.bucket_by)))
+        self.append(copy, rows, replace(layout, location=folder))
+
+        partition = f"PARTITION ({layout.partition_by} = :value)"
+        location = self._describe(copy, partition, value=str(value))["Location"]
+        move = f"ALTER TABLE IDENTIFIER(:table) {partition} SET LOCATION :location"
+        self._sql(move, table, value=str(value), location=location)
+        # The copy is an external table, so this drops its name and not its files.
+        self._sql("DROP TABLE IDENTIFIER(:table)", copy)
+
     def _qualified(self, table: str) -> str:
         return f"{self.name}.{table}"
 
-    def _marked(self, table: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        if not self.has(table):
-            return rows.withColumn(_STORED, F.lit(None))
-        stored_keys = self.read(table).select(*keys).withColumn(_STORED, F.lit(True))
-        return rows.join(stored_keys, list(keys), "left")
+    def _sql(self, statement: str, table: str, **parameters: object) -> DataFrame:
+        return self.spark.sql(statement, {"table": self._qualified(table), **parameters})
+
+    def _describe(self, table: str, partition: str = "", **parameters: object) -> dict[str, str]:
+        """A table's properties by name; those of the given partition take precedence."""
+        statement = f"DESCRIBE TABLE EXTENDED IDENTIFIER(:table) {partition}"
+        properties = self._sql(statement, table, **parameters).collect()
+        return {row.col_name: row.data_type for row in reversed(properties)}
 
     def _by_bucket(self, table: str, rows: DataFrame, layout: Layout) -> DataFrame:
         """One task per bucket writes one file per bucket, instead of one per task and bucket."""
         if not layout.bucket_by:
             return rows
-        return rows.repartition(self._bucket_count(table), layout.bucket_by)
+        return rows.repartition(self.bucket_count(table), layout.bucket_by)
+
+    def _marked(
+        self, table: str, rows: DataFrame, keys: Sequence[str], within: Column | str
+    ) -> DataFrame:
+        if not self.has(table):
+            return rows.withColumn(_STORED, F.lit(None))
+        stored_keys = self.read(table).select(*keys).where(within).withColumn(_STORED, F.lit(True))
+        return rows.join(stored_keys, list(keys), "left")
 
-    def _save(self, table: str, rows: DataFrame, layout: Layout) -> None:
-        writer = rows.write
-        if layout.bucket_by:
-            buckets = self._bucket_count(table)
-            writer = writer.bucketBy(buckets, layout.bucket_by).sortBy(layout.bucket_by)
+    def _create(self, table: str, rows: DataFrame, layout: Layout) -> None:
+        """Register the empty table. Files of a failed first write then cannot block the retry."""
+        columns = rows.schema.toNullable().toDDL()
+        statement = f"CREATE TABLE IDENTIFIER(:table) ({columns}) USING parquet"
         if layout.partition_by:
-            writer = writer.partitionBy(*layout.partition_by)
+            statement += f" PARTITIONED BY ({layout.partition_by})"
+        if key := layout.bucket_by:
+            buckets = self.bucket_count(table)
+            statement += f" CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS"
         if layout.location:
-            writer = writer.option("path", layout.location)
-        writer.saveAsTable(self._qualified(table), format="parquet", mode="append")
+            statement += " LOCATION :location"
+        self._sql(statement, table, location=layout.location)
+
+    def _insert(self, table: str, rows: DataFrame, layout: Layout) -> None:
+        if not self.has(table):
+            self._create(table, rows, layout)
+        columns = self.read(table).columns
+        if set(columns) != set(rows.columns):
+            raise ValueError(f"{table} has the columns {columns}, not {rows.columns}")
+        rows.select(*columns).write.insertInto(self._qualified(table))
         # The rows of a micro-batch belong to another session, whose writes this one does not see.
         self.spark.catalog.refreshTable(self._qualified(table))
-
-    def _bucket_count(self, table: str) -> int:
-        if table not in self._bucket_counts:
-            properties = {}
-            if self.has(table):
-                describe = "DESCRIBE TABLE EXTENDED IDENTIFIER(:table)"
-                details = self.spark.sql(describe, {"table": self._qualified(table)})
-                properties = {row.col_name: row.data_type for row in details.collect()}
-            self._bucket_counts[table] = int(properties.get("Num Buckets", self.buckets))
-        return self._bucket_counts[table]

@@ -1,10 +1,13 @@
 """Looking into folders on any file system that the session can reach."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# By default, Spark gives a scan at most one task for this many bytes.
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
 
 
@@ -27,6 +30,20 @@ def visible_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def on_all_cores(rows: DataFrame, path: str, by: str) -> DataFrame:
+    """Deal the rows of one small file to all cores, ahead of costly parsing. Others stay in place.
+
+    Text compresses so well that a file of too few bytes to be split can still take long to parse.
+    """
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    file_system, location = _locate(spark, path)
+    if not file_system.isFile(location):
+        return rows
+    is_small = file_system.getFileStatus(location).getLen() < cores * _SMALLEST_SPLIT_BYTES
+    return rows.repartition(cores, by) if is_small else rows
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, and fail if there is one already."""
     file_system, location = _locate(spark, path)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from tillhouse.sources.folders import exists, is_folder
+from tillhouse.sources.folders import exists, is_folder, on_all_cores
 
 MESSAGE_SCHEMA = "message_offset bigint, partition_id bigint, broker_time timestamp, payload binary"
 BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
@@ -49,14 +49,14 @@ class FolderTopic:
     def publisher(self, messages: DataFrame) -> DataStreamWriter:
         return self._outgoing(messages).writeStream.format("parquet").option("path", self.path)
 
-    @staticmethod
-    def _placed(files: DataFrame) -> DataFrame:
-        return files.select(
+    def _placed(self, files: DataFrame) -> DataFrame:
+        messages = files.select(
             F.coalesce("message_offset", "_metadata.row_index").alias("message_offset"),
             F.coalesce("partition_id", F.xxhash64("_metadata.file_name")).alias("partition_id"),
             "broker_time",
             "payload",
         )
+        return on_all_cores(messages, self.path, by="message_offset")
 
     @staticmethod
     def _outgoing(messages: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql.types import StructType
 
 from tillhouse.operators.keys import first_per_key
 from tillhouse.session import literal_table
-from tillhouse.sources.folders import create_marker, exists
+from tillhouse.sources.folders import create_marker, visible_names
+from tillhouse.workspace import unique_name
 
 FAN_IN = 8
 _BATCH = "_batch"
@@ -19,8 +20,8 @@ _REMOVED = "_removed"
 class UpsertTable:
     """A folder with one subfolder of changed rows per batch; a key's latest row counts.
 
-    Batches are numbered from 0 without gaps, as a stream numbers them. A batch shows only once
-    its marker file exists, and committed files are never touched again. So a failed write leaves
+    Batches are numbered from 0 without gaps, as a stream numbers them. Each attempt at a batch
+    writes a new subfolder, which shows only once a marker file names it. So a failed write leaves
     the table as it was, and a batch that is replayed is recognised by its number.
 
     A batch writes only what it changes. Every 8th batch also takes over the 7 before it, every
@@ -36,7 +37,7 @@ class UpsertTable:
         self._stored_schema = f"{schema}, {_BATCH} bigint, {_REMOVED} boolean"
 
     def has_batch(self, batch_no: int) -> bool:
-        return exists(self.spark, self._marker(batch_no))
+        return bool(self._committed_attempts(batch_no))
 
     def batch_count(self) -> int:
         """How many batches are committed, found by bisection instead of listing them all."""
@@ -74,17 +75,21 @@ class UpsertTable:
         if taken_over := list(_covering(batch_no + 1 - _span(batch_no), batch_no)):
             parts.append(self._stored(taken_over))
         rows = self._latest(reduce(DataFrame.union, parts)) if len(parts) > 1 else parts[0]
-        rows.write.parquet(self._path(batch_no), mode="overwrite")
-        create_marker(self.spark, self._marker(batch_no))
+        attempt = unique_name(f"batch_{batch_no}")
+        rows.write.parquet(f"{self.folder}/{attempt}")
+        create_marker(self.spark, f"{self._marker_folder(batch_no)}/{attempt}")
 
     def live_folders(self) -> list[str]:
-        """The folders that hold the current rows. A retention job may expire the others' data."""
+        """The batch folders that hold the current rows. A retention job may expire the others."""
         return [self._path(batch_no) for batch_no in _covering(0, self.batch_count())]
 
     def _path(self, batch_no: int) -> str:
-        return f"{self.folder}/batch-{batch_no:010d}"
+        return f"{self.folder}/{self._committed_attempts(batch_no)[0]}"
 
-    def _marker(self, batch_no: int) -> str:
+    def _committed_attempts(self, batch_no: int) -> list[str]:
+        return visible_names(self.spark, self._marker_folder(batch_no))
+
+    def _marker_folder(self, batch_no: int) -> str:
         return f"{self.folder}/_commits/{batch_no}"
 
     def _stored(self, batches: Sequence[int]) -> DataFrame:

@@ -3,27 +3,23 @@
 Each batch reworks only the stretches of time that it touches, for only the customers in it.
 """
 
+from abc import abstractmethod
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import finite, in_cents
+from tillhouse.functions.rows import row_digest
 from tillhouse.functions.times import period_number, shifted
 from tillhouse.operators.events import ADD_TO_CART, PURCHASE, VIEW, events_of_type
 from tillhouse.operators.joins import lookup, mark_followed
-from tillhouse.operators.keys import row_digest
 from tillhouse.session import cached
+from tillhouse.sources.upserts import UpsertTable
 from tillhouse.streaming.jobs import MergeJob
 
 
-def _near(stored: DataFrame, batch: DataFrame, keys: list[str], offsets: list[int]) -> DataFrame:
-    """The stored rows whose ``period`` is one of ``offsets`` away from a batch row's of that key."""
-    periods = F.explode(F.array(*[F.col("period") + offset for offset in offsets]))
-    wanted = batch.select(*keys, periods.alias("period")).distinct()
-    return lookup(stored, wanted, [*keys, "period"], "left_semi")
-
-
 class Sessions(MergeJob):
     """Each customer's visits: runs of events with no gap of more than half an hour."""
 
@@ -36,28 +32,32 @@ class Sessions(MergeJob):
     )
 
     def _prepared(self, events: DataFrame) -> DataFrame:
-        return events.select("customer_id", "event_time", "event_type").dropna(
-            subset=["customer_id", "event_time"]
-        )
+        timed = events.dropna(subset=["customer_id", "event_time"])
+        return timed.select("customer_id", "event_time", "event_type")
 
     def _merge(self, events: DataFrame, batch_no: int) -> None:
-        # Events in the same half hour always share a visit, so even a crawler shrinks to 48 pieces
-        # a day before anything is shuffled.
-        fresh = events.groupBy("customer_id", period_number("event_time", self.GAP)).agg(
-            F.min("event_time").alias("session_start"),
-            F.max("event_time").alias("session_end"),
-            F.count("*").alias("events"),
-            F.count_if(F.col("event_type") == VIEW).alias("views"),
-            F.count_if(F.col("event_type") == PURCHASE).alias("purchases"),
-        )
-        fresh = fresh.select(*self.table.columns)
+        fresh = self._pieces(events)
         with cached(fresh):
-            earliest = fresh.agg(F.min(F.unix_micros("session_start"))).first()[0]
+            (earliest,) = fresh.agg(F.min(F.unix_micros("session_start"))).first()
             reach = shifted(F.timestamp_micros(F.lit(earliest)), -self.GAP)
             recent = self.table.read(batch_no).where(F.col("session_end") >= reach)
             reopened = lookup(recent, fresh, ["customer_id"], "left_semi")
             self.table.commit(batch_no, self._joined_up(fresh.union(reopened)), removed=reopened)
 
+    def _pieces(self, events: DataFrame) -> DataFrame:
+        """Events of one half hour always share a visit, so even a crawler is 48 pieces a day."""
+        return (
+            events.groupBy("customer_id", period_number("event_time", self.GAP))
+            .agg(
+                F.min("event_time").alias("session_start"),
+                F.max("event_time").alias("session_end"),
+                F.count("*").alias("events"),
+                F.count_if(F.col("event_type") == VIEW).alias("views"),
+                F.count_if(F.col("event_type") == PURCHASE).alias("purchases"),
+            )
+            .select(*self.table.columns)
+        )
+
     def _joined_up(self, pieces: DataFrame) -> DataFrame:
         in_order = Window.partitionBy("customer_id").orderBy("session_start", "session_end")
         busy_until = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -73,129 +73,127 @@ class Sessions(MergeJob):
         )
 
 
-class PurchaseBursts(MergeJob):
+class _NearbyEventsJob(MergeJob):
+    """A job whose verdict on an event depends on the events within a fixed ``SPAN`` of it.
+
+    Time is cut into periods of that length. The job keeps the distinct events that matter to it,
+    and reworks only the periods that a batch falls in or next to.
+    """
+
+    SPAN: timedelta
+    subject: tuple[str, ...]
+
+    @abstractmethod
+    def _verdicts(self, fresh: DataFrame, recent: DataFrame) -> DataFrame:
+        """The table rows that fresh events change, given all recent ones, themselves included."""
+
+    def _merge(self, events: DataFrame, batch_no: int) -> None:
+        fresh = events.distinct().withColumn("period", period_number("event_time", self.SPAN))
+        known = self._table("events", fresh.schema.toNullable().toDDL(), keys=fresh.columns)
+        with cached(fresh):
+            known.commit(batch_no, fresh)
+            (earliest,) = fresh.agg(F.min("period") - 1).first()
+            recent = known.read(batch_no + 1).where(F.col("period") >= earliest)
+            self.table.commit(batch_no, self._verdicts(fresh, recent))
+
+    def _near(self, rows: DataFrame, fresh: DataFrame, steps: Sequence[int]) -> DataFrame:
+        """The rows that lie any of ``steps`` periods after a fresh event of the same subject."""
+        periods = F.explode(F.array(*[F.col("period") + step for step in steps]))
+        wanted = fresh.select(*self.subject, periods.alias("period")).distinct()
+        return lookup(rows, wanted, wanted.columns, "left_semi")
+
+
+class PurchaseBursts(_NearbyEventsJob):
     """An alert for each time at which a customer has made three purchases within ten minutes."""
 
     SPAN = timedelta(minutes=10)
     MIN_PURCHASES = 3
 
+    subject = ("customer_id",)
     keys = ("customer_id", "alert_time")
     schema = "customer_id bigint, alert_time timestamp, purchases bigint, amount double"
 
     def _prepared(self, events: DataFrame) -> DataFrame:
         return events_of_type(events, PURCHASE, "customer_id", "event_time").select(
             "customer_id",
-            period_number("event_time", self.SPAN).alias("period"),
             "event_time",
-            row_digest().alias("digest"),
             finite(F.col("total_amount")).alias("amount"),
+            row_digest().alias("digest"),
         )
 
-    def _merge(self, batch: DataFrame, batch_no: int) -> None:
-        purchases = self._table(
-            "purchases",
-            "customer_id bigint, period bigint, event_time timestamp, digest binary, amount double",
-            keys=("customer_id", "period", "event_time", "digest"),
+    def _verdicts(self, fresh: DataFrame, recent: DataFrame) -> DataFrame:
+        instants = (
+            self._near(recent, fresh, steps=(-1, 0, 1))
+            .groupBy("customer_id", "event_time")
+            .agg(F.count("*").alias("purchases"), F.sum("amount").alias("amount"))
         )
-        fresh = batch.distinct()
-        with cached(fresh):
-            purchases.commit(batch_no, fresh)
-            earliest = F.lit(fresh.agg(F.min("period")).first()[0])
-            recent = purchases.read(batch_no + 1).where(F.col("period") >= earliest - 1)
-            instants = (
-                _near(recent, fresh, ["customer_id"], [-1, 0, 1])
-                .groupBy("customer_id", "period", "event_time")
-                .agg(F.count("*").alias("purchases"), F.sum("amount").alias("amount"))
-            )
-            self.table.commit(batch_no, _near(self._alerts(instants), fresh, ["customer_id"], [0, 1]))
+        alerts = self._trailing_totals(instants).where(F.col("purchases") >= self.MIN_PURCHASES)
+        return self._near(alerts, fresh, steps=(0, 1))
 
-    def _alerts(self, instants: DataFrame) -> DataFrame:
-        """Trailing totals as the head of a ten-minute period plus the tail of the one before.
+    def _trailing_totals(self, instants: DataFrame) -> DataFrame:
+        """The last ten minutes, as the head of an instant's period plus the tail of the one before.
 
-        A copy of each instant is moved one period ahead, to where it stops counting. Both parts
-        are then running totals within a single period, so no task holds a customer's whole past.
+        A copy of each instant is placed where it expires, one period on. Head and tail are then
+        running totals within a single period, so no task holds a customer's whole past.
         """
-        expiring = instants.withColumns(
-            {"period": F.col("period") + 1, "event_time": shifted("event_time", self.SPAN)}
-        )
-        timeline = instants.withColumn("is_own", F.lit(True)).union(
-            expiring.withColumn("is_own", F.lit(False))
-        )
+        times = F.array("event_time", shifted("event_time", self.SPAN))
         period = Window.partitionBy("customer_id", "period")
+        is_copy = F.col("copy") == 1
 
         def trailing(name: str) -> Column:
-            head = F.sum(F.when(F.col("is_own"), F.col(name)).otherwise(0))
-            tail = F.sum(F.when(~F.col("is_own"), F.col(name)).otherwise(0))
-            return F.zeroifnull(head.over(period.orderBy("event_time"))) + F.zeroifnull(
-                tail.over(period.orderBy(F.desc("event_time")))
-            )
+            head = F.sum(F.when(~is_copy, F.col(name))).over(period.orderBy("alert_time"))
+            tail = F.sum(F.when(is_copy, F.col(name))).over(period.orderBy(F.desc("alert_time")))
+            return F.zeroifnull(head) + F.zeroifnull(tail)
 
+        totals = {"purchases": trailing("purchases"), "amount": in_cents(trailing("amount"))}
         return (
-            timeline.withColumns({name: trailing(name) for name in ("purchases", "amount")})
-            .where(F.col("is_own") & (F.col("purchases") >= self.MIN_PURCHASES))
-            .withColumns({"alert_time": F.col("event_time"), "amount": in_cents(F.col("amount"))})
+            instants.select("*", F.posexplode(times).alias("copy", "alert_time"))
+            .withColumn("period", period_number("alert_time", self.SPAN))
+            .withColumns(totals)
+            .where(~is_copy)
         )
 
 
-class AbandonedCarts(MergeJob):
+class AbandonedCarts(_NearbyEventsJob):
     """Cart additions that no purchase of the product follows within a day.
 
     An addition is undecided until some event shows that its day is over, and a purchase that
     arrives late withdraws it again.
     """
 
-    PATIENCE = timedelta(hours=24)
+    SPAN = timedelta(hours=24)
 
-    keys = ("customer_id", "product_id", "added_at")
+    subject = ("customer_id", "product_id")
+    keys = (*subject, "added_at")
     schema = (
         "customer_id bigint, product_id bigint, added_at timestamp, quantity int, bought boolean"
     )
 
-    _ITEM = ["customer_id", "product_id"]
-    _ACTIVITY = {
-        "customer_id": "bigint",
-        "product_id": "bigint",
-        "period": "bigint",
-        "event_time": "timestamp",
-        "event_type": "string",
-        "quantity": "int",
-    }
-
     @property
-    def _clock(self):
-        return self._table("clock", "latest_event timestamp", keys=("latest_event",))
+    def _clock(self) -> UpsertTable:
+        return self._table("clock", "latest_event timestamp", keys=["latest_event"])
 
     def _prepared(self, events: DataFrame) -> DataFrame:
-        period = period_number("event_time", self.PATIENCE)
-        return events.dropna(subset="event_time").withColumn("period", period).select(*self._ACTIVITY)
+        timed = events.dropna(subset="event_time")
+        return timed.select(*self.subject, "event_time", "event_type", "quantity")
 
     def _merge(self, events: DataFrame, batch_no: int) -> None:
-        latest = events.agg(F.max("event_time").alias("latest_event"))
-        fresh = (
-            events.where(F.col("event_type").isin(ADD_TO_CART, PURCHASE))
-            .dropna(subset=self._ITEM)
-            .distinct()
-        )
-        columns = ", ".join(f"{name} {kind}" for name, kind in self._ACTIVITY.items())
-        activity = self._table("activity", columns, keys=tuple(self._ACTIVITY))
-        with cached(fresh):
-            activity.commit(batch_no, fresh)
-            earliest = F.lit(fresh.agg(F.min("period")).first()[0])
-            recent = activity.read(batch_no + 1).where(F.col("period") >= earliest - 1)
-            additions = (
-                _near(events_of_type(recent, ADD_TO_CART), fresh, self._ITEM, [-1, 0])
-                .groupBy(*self._ITEM, "event_time")
-                .agg(F.max("quantity").alias("quantity"))
-            )
-            purchases = events_of_type(recent, PURCHASE)
-            judged = mark_followed(
-                additions, purchases, self._ITEM, "event_time", self.PATIENCE, "bought"
-            )
-            self.table.commit(batch_no, judged.withColumnRenamed("event_time", "added_at"))
+        steps = events.where(F.col("event_type").isin(ADD_TO_CART, PURCHASE))
+        super()._merge(steps.dropna(subset=self.subject), batch_no)
         # The clock moves last, so that no addition counts as decided before its purchases are in.
-        self._clock.commit(batch_no, latest)
+        self._clock.commit(batch_no, events.agg(F.max("event_time").alias("latest_event")))
+
+    def _verdicts(self, fresh: DataFrame, recent: DataFrame) -> DataFrame:
+        additions = (
+            self._near(events_of_type(recent, ADD_TO_CART), fresh, steps=(-1, 0))
+            .groupBy(*self.subject, "event_time")
+            .agg(F.max("quantity").alias("quantity"))
+        )
+        bought = events_of_type(recent, PURCHASE)
+        marked = mark_followed(additions, bought, self.subject, "event_time", self.SPAN, "bought")
+        return marked.withColumnRenamed("event_time", "added_at")
 
     def result(self) -> DataFrame:
         now = self._clock.read().agg(F.max("latest_event")).scalar()
-        is_decided = shifted("added_at", self.PATIENCE) < now
+        is_decided = shifted("added_at", self.SPAN) < now
         return self.table.read().where(is_decided & ~F.col("bought")).drop("bought")

@@ -2,17 +2,17 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import finite, in_cents
 from tillhouse.functions.times import utc_day
 from tillhouse.operators.events import PURCHASE, VIEW, decode_messages, events_of_type
 from tillhouse.operators.keys import top_per_key
-from tillhouse.streaming.jobs import TotalsJob
+from tillhouse.streaming.jobs import TotalsJob, WindowedTotalsJob
 
 
-class HourlyTotals(TotalsJob):
+class HourlyTotals(WindowedTotalsJob):
     """Events, quantities and amounts per hour and event type, from topic messages."""
 
     keys = ("hour_start", "eventType")
@@ -20,13 +20,14 @@ class HourlyTotals(TotalsJob):
 
     def _totals(self, messages: DataFrame) -> DataFrame:
         return (
-            decode_messages(messages)
-            .groupBy(F.window("event_time", "1 hour")["start"].alias("hour_start"), "eventType")
+            self._watermarked(decode_messages(messages))
+            .groupBy(F.window("event_time", "1 hour"), "eventType")
             .agg(
                 F.count("*").alias("events"),
                 F.zeroifnull(F.sum("quantity")).alias("quantity"),
                 in_cents(F.sum("totalAmount")).alias("amount"),
             )
+            .withColumn("hour_start", F.col("window.start"))
         )
 
 
@@ -57,7 +58,7 @@ class DelayMonitor(TotalsJob):
         )
 
 
-class TrendingProducts(TotalsJob):
+class TrendingProducts(WindowedTotalsJob):
     """The most viewed products of every hour-long period that starts on a quarter hour."""
 
     PLACES = 5
@@ -66,11 +67,11 @@ class TrendingProducts(TotalsJob):
     schema = "period_start timestamp, position int, product_id bigint, views bigint"
 
     def _totals(self, events: DataFrame) -> DataFrame:
-        period_start = F.window("event_time", "1 hour", "15 minutes")["start"]
         return (
-            events_of_type(events, VIEW, "product_id", "event_time")
-            .groupBy(period_start.alias("period_start"), "product_id")
+            self._watermarked(events_of_type(events, VIEW, "product_id", "event_time"))
+            .groupBy(F.window("event_time", "1 hour", "15 minutes"), "product_id")
             .agg(F.count("*").alias("views"))
+            .select(F.col("window.start").alias("period_start"), "product_id", "views")
         )
 
     def _table_rows(self, changed: DataFrame, batch_no: int) -> DataFrame:
@@ -130,7 +131,7 @@ class ActiveVisitors(TotalsJob):
     schema = "event_day date, day_visitors bigint, week_visitors bigint"
 
     def _totals(self, events: DataFrame) -> DataFrame:
-        def visitors(customer):
+        def visitors(customer: Column) -> Column:
             return F.hll_sketch_estimate(F.hll_sketch_agg(customer, self.SKETCH_PRECISION))
 
         days_back = F.explode(F.sequence(F.lit(0), F.lit(6)))

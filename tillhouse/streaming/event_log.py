@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,11 +16,11 @@ from tillhouse.operators.events import (
     log_rows,
 )
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.ordered import spread_in_order
 from tillhouse.sources.folders import exists
 from tillhouse.sources.topics import MESSAGE_SCHEMA, Topic
 from tillhouse.streaming.jobs import AppendJob, start_query
 
+_READERS_PER_WRITER = 8
 _REPEAT_SALTS = 256
 
 
@@ -53,8 +53,11 @@ class EventLog(AppendJob):
     partition_by = ("event_date", "event_hour")
 
     def _rows(self, messages: DataFrame) -> DataFrame:
-        # Without this, every task would write a tiny file for each hour that it has late events of.
-        return spread_in_order(log_rows(messages), "timestamp", "customerId", "productId")
+        # Alone, every reading task would write a tiny file for each hour that it has late events
+        # of. All together, one task would write the whole current hour. So a few share a writer.
+        readers = F.floor(F.spark_partition_id() / _READERS_PER_WRITER)
+        writers = self.spark.sparkContext.defaultParallelism
+        return log_rows(messages).repartition(writers, *self.partition_by, readers)
 
 
 class DeadLetters(AppendJob):
@@ -135,5 +138,6 @@ def read_log(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(LOG_SCHEMA).parquet(folder)
 
 
-def _by_date(rows: DataFrame):
+def _by_date(rows: DataFrame) -> DataFrameWriter:
+    """Rebalancing gives a small date one file, and shares a large one between tasks."""
     return rows.hint("rebalance", "event_date").write.partitionBy("event_date")

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import finite
@@ -41,72 +41,68 @@ class FraudScores(MergeJob):
     @property
     def habits(self) -> UpsertTable:
         columns = "customer_id bigint, amounts bigint, amount_sum double, last_purchase timestamp"
-        return self._table("habits", columns, keys=("customer_id",))
+        return self._table("habits", columns, keys=["customer_id"])
 
     @property
     def model(self) -> UpsertTable:
         columns = "signal string, weight double, total double, squares double"
-        return self._table("model", columns, keys=("signal",))
+        return self._table("model", columns, keys=["signal"])
 
     def _prepared(self, messages: DataFrame) -> DataFrame:
+        amount = F.log1p(F.abs(finite(F.col("total_amount"))))
         return purchase_events(messages).select(
             *self.keys,
             "customer_id",
             "broker_time",
             "total_amount",
-            F.log1p(F.abs(finite(F.col("total_amount")))).alias("amount"),
+            amount.alias("amount"),
+            amount.isNotNull().cast("int").alias("has_amount"),
             F.log1p(F.abs(F.col("quantity").cast("double"))).alias("bulk"),
         )
 
     def _merge(self, purchases: DataFrame, batch_no: int) -> None:
         with cached(purchases):
-            observed = self._with_habits(purchases, self.habits.read(batch_no))
+            observed = _with_personal_signals(self._with_habits(purchases, batch_no))
         with cached(observed):
-            self.model.commit(batch_no, self._updated_model(observed, self.model.read(batch_no)))
-            scores = self._scored(observed, self.model.read(batch_no + 1))
+            self.model.commit(batch_no, self._updated_model(observed, batch_no))
+            scores = self._scored(observed, self.model.read(batch_no + 1).collect())
             commits = {
                 "scores": partial(self.table.commit, batch_no, scores),
-                "habits": partial(self.habits.commit, batch_no, self._updated_habits(observed)),
+                "habits": partial(self.habits.commit, batch_no, self._final_habits(observed)),
             }
             run_together(self.spark, commits)
 
-    def _with_habits(self, purchases: DataFrame, habits: DataFrame) -> DataFrame:
-        """Add the stored habits, and the signals that compare a purchase with those before it."""
+    def _with_habits(self, purchases: DataFrame, batch_no: int) -> DataFrame:
+        """Add the customer's habits as they were just before each purchase."""
         in_batch = with_preceding(
-            purchases.withColumn("has_amount", F.col("amount").isNotNull().cast("int")),
+            purchases,
             ["customer_id"],
             ["broker_time", *self.keys],
-            sums={"batch_amounts": "has_amount", "batch_sum": "amount"},
-            maxima={"batch_last": "broker_time"},
+            sums={"new_amounts": "has_amount", "new_sum": "amount"},
+            maxima={"new_last": "broker_time"},
         )
-        is_known = F.col("customer_id").isNotNull()
-        seen = F.zeroifnull("amounts") + F.col("batch_amounts")
-        usual = F.try_divide(F.zeroifnull("amount_sum") + F.col("batch_sum"), seen)
-        previous = F.greatest("last_purchase", "batch_last")
-        pause = F.abs(F.unix_seconds("broker_time") - F.unix_seconds(previous))
-        return lookup(in_batch, habits, ["customer_id"], "left").withColumns(
+        return lookup(in_batch, self.habits.read(batch_no), ["customer_id"], "left").withColumns(
             {
-                # A mean of few purchases is itself uncertain, which the square root allows for.
-                "overspend": F.when(is_known, (F.col("amount") - usual) * F.sqrt(seen / (seen + 1))),
-                "haste": F.when(is_known, -F.log1p(pause)),
+                "amounts": F.zeroifnull("amounts") + F.col("new_amounts"),
+                "amount_sum": F.zeroifnull("amount_sum") + F.col("new_sum"),
+                "last_purchase": F.greatest("last_purchase", "new_last"),
             }
         )
 
-    @staticmethod
-    def _updated_habits(observed: DataFrame) -> DataFrame:
+    def _final_habits(self, observed: DataFrame) -> DataFrame:
+        after_purchase = F.struct(
+            (F.col("amounts") + F.col("has_amount")).alias("amounts"),
+            (F.col("amount_sum") + F.zeroifnull("amount")).alias("amount_sum"),
+            F.greatest("last_purchase", "broker_time").alias("last_purchase"),
+        )
         return (
             observed.dropna(subset="customer_id")
             .groupBy("customer_id")
-            .agg(
-                (F.zeroifnull(F.max("amounts")) + F.count("amount")).alias("amounts"),
-                (F.zeroifnull(F.max("amount_sum")) + F.zeroifnull(F.sum("amount"))).alias(
-                    "amount_sum"
-                ),
-                F.max(F.greatest("last_purchase", "broker_time")).alias("last_purchase"),
-            )
+            .agg(F.max_by(after_purchase, F.struct("broker_time", *self.keys)).alias("habits"))
+            .select("customer_id", "habits.*")
         )
 
-    def _updated_model(self, observed: DataFrame, model: DataFrame) -> DataFrame:
+    def _updated_model(self, observed: DataFrame, batch_no: int) -> DataFrame:
         value = F.col("value")
         moments = {"weight": F.count(value), "total": F.sum(value), "squares": F.sum(value * value)}
         news = (
@@ -116,24 +112,36 @@ class FraudScores(MergeJob):
             .agg(*[moment.alias(f"new_{name}") for name, moment in moments.items()])
         )
         fade = F.pow(0.5, F.col("new_weight") / self.HALF_LIFE_PURCHASES)
-        return news.join(model, "signal", "left").withColumns(
+        return news.join(self.model.read(batch_no), "signal", "left").withColumns(
             {name: F.zeroifnull(name) * fade + F.col(f"new_{name}") for name in moments}
         )
 
-    def _scored(self, observed: DataFrame, model: DataFrame) -> DataFrame:
-        excesses = {}
-        for signal, weight, total, squares in sorted(model.collect()):
-            mean = total / weight
-            deviation = max(squares / weight - mean**2, self.MIN_DEVIATION**2) ** 0.5
-            excesses[signal] = F.greatest((F.col(signal) - mean) / deviation, F.lit(0.0))
-        distance = sum((excess * excess for excess in excesses.values()), F.lit(0.0))
-        ranked = [
-            F.struct(excess.alias("excess"), F.when(excess > 0, signal).alias("signal"))
-            for signal, excess in [("none", F.lit(0.0)), *excesses.items()]
-        ]
-        return observed.withColumns(
-            {
-                "score": 1 - F.exp(-distance / 2),
-                "strongest_signal": F.array_max(F.array(*ranked))["signal"],
-            }
-        ).withColumn("alert", F.col("score") >= self.ALERT_SCORE)
+    def _scored(self, observed: DataFrame, model: list[Row]) -> DataFrame:
+        excesses = dict.fromkeys(SIGNALS, F.lit(0.0))
+        excesses |= {moments.signal: self._excess(moments) for moments in model}
+        distance = sum(F.col(signal) ** 2 for signal in SIGNALS)
+        highest = F.nullif(F.greatest(*SIGNALS), F.lit(0.0))
+        strongest = F.coalesce(*[F.when(F.col(signal) == highest, signal) for signal in SIGNALS])
+        return (
+            observed.withColumns(excesses)
+            .withColumns({"score": 1 - F.exp(-distance / 2), "strongest_signal": strongest})
+            .withColumn("alert", F.col("score") >= self.ALERT_SCORE)
+        )
+
+    def _excess(self, moments: Row) -> Column:
+        """Standard deviations above the mean; 0 for a signal that is lower or unknown."""
+        mean = moments.total / moments.weight
+        variance = max(moments.squares / moments.weight - mean**2, self.MIN_DEVIATION**2)
+        return F.greatest((F.col(moments.signal) - mean) / variance**0.5, F.lit(0.0))
+
+
+def _with_personal_signals(purchases: DataFrame) -> DataFrame:
+    """Compare purchases with their customer's habits. Anonymous buyers have none."""
+    seen = F.col("amounts")
+    # A mean of few purchases is itself uncertain, which the square root allows for.
+    overspend = (F.col("amount") - F.try_divide("amount_sum", seen)) * F.sqrt(seen / (seen + 1))
+    haste = -F.log1p(F.abs(F.unix_seconds("broker_time") - F.unix_seconds("last_purchase")))
+    is_known = F.isnotnull("customer_id")
+    return purchases.withColumns(
+        {"overspend": F.when(is_known, overspend), "haste": F.when(is_known, haste)}
+    )

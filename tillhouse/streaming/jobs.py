@@ -1,6 +1,8 @@
 """The three shapes of a streaming job: append rows, keep totals, or merge batch by batch."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
+from datetime import timedelta
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,7 +73,7 @@ class TableJob(StreamJob):
     def table(self) -> UpsertTable:
         return self._table("table", self.schema, self.keys)
 
-    def _table(self, name: str, schema: str, keys: tuple[str, ...]) -> UpsertTable:
+    def _table(self, name: str, schema: str, keys: Sequence[str]) -> UpsertTable:
         return UpsertTable(self.spark, f"{self.folder}/{name}", schema, keys)
 
     def result(self) -> DataFrame:
@@ -81,7 +83,7 @@ class TableJob(StreamJob):
 class TotalsJob(TableJob):
     """Aggregates in Spark's state store and upserts the totals that each batch changes.
 
-    No event is too late to count, so state is never dropped. It holds one row per result group.
+    No event is too late to count, so state is never dropped. It holds one row per group.
     """
 
     @abstractmethod
@@ -102,6 +104,30 @@ class TotalsJob(TableJob):
             self.table.commit(batch_no, self._table_rows(changed, batch_no))
 
 
+class WindowedTotalsJob(TotalsJob):
+    """Totals per time window, whose state can be bounded if exactness matters less.
+
+    With ``lateness``, windows that are that far behind the newest event leave the state and no
+    longer change. A sender's clock that runs ahead then shuts out everyone else's events for a
+    while, which is why there is no limit by default.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        checkpoint: str | None = None,
+        lateness: timedelta | None = None,
+    ):
+        super().__init__(spark, folder, checkpoint)
+        self.lateness = lateness
+
+    def _watermarked(self, events: DataFrame) -> DataFrame:
+        if self.lateness is None:
+            return events
+        return events.withWatermark("event_time", f"{self.lateness.total_seconds()} seconds")
+
+
 class MergeJob(TableJob):
     """Merges each batch into stored tables with batch operators.
 

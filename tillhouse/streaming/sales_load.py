@@ -7,7 +7,6 @@ from tillhouse.feeds import TRANSACTIONS
 from tillhouse.functions.money import PAID
 from tillhouse.functions.times import utc_day
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.star import FACT_SALES, with_offer_and_price
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.streaming.jobs import MergeJob
 
@@ -28,16 +27,13 @@ class SalesLoad(MergeJob):
 
     def _merge(self, transactions: DataFrame, batch_no: int) -> None:
         batch = self.warehouse.screen({TRANSACTIONS: transactions})
-        sales = batch[TRANSACTIONS].accepted
-        unseen = self.warehouse.database.unseen(FACT_SALES.name, sales, [FACT_SALES.key])
+        unseen = self.warehouse.unseen_sales(batch)
         self.table.commit(batch_no, self._new_totals(unseen, self.table.read(batch_no)))
         self.warehouse.load_batch(batch)
 
     def _new_totals(self, unseen: DataFrame, stored: DataFrame) -> DataFrame:
-        added = (
-            with_offer_and_price(unseen, self.warehouse.multipliers)
-            .groupBy(utc_day("transaction_date").alias("sale_day"), "branch_id")
-            .agg(F.count("*").alias("sales"), F.sum(PAID).alias("revenue"))
+        added = unseen.groupBy(utc_day("transaction_date").alias("sale_day"), "branch_id").agg(
+            F.count("*").alias("sales"), F.sum(PAID).alias("revenue")
         )
         revenue, so_far = F.col("revenue"), F.col("total_revenue")
         return lookup(added, stored, self.keys, "left").withColumns(

@@ -6,7 +6,8 @@ SELECT partition_id, message_offset,
             OR json_type(body, '$.metadata') NOT IN ('NULL', 'OBJECT') THEN 'bad_field'
         WHEN event_time IS NULL THEN 'bad_time'
         WHEN coalesce(eventType, '')
-            NOT IN ('productView', 'addToCart', 'purchase', 'recommendationClick') THEN 'unknown_type'
+            NOT IN ('productView', 'addToCart', 'purchase', 'recommendationClick')
+            THEN 'unknown_type'
     END AS reason
 FROM messages
 WHERE reason IS NOT NULL

@@ -4,7 +4,8 @@ WITH gaps AS (
     FROM visits
     WHERE customer_id IS NOT NULL AND event_time IS NOT NULL
 ), numbered AS (
-    SELECT *, count(*) FILTER (after_gap) OVER (PARTITION BY customer_id ORDER BY event_time) AS visit
+    SELECT *,
+        count(*) FILTER (after_gap) OVER (PARTITION BY customer_id ORDER BY event_time) AS visit
     FROM gaps
 )
 SELECT customer_id, min(event_time) AS session_start, max(event_time) AS session_end,

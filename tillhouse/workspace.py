@@ -41,6 +41,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def measured_checkpoint(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
+    """A checkpoint, with named SQL aggregates over its rows that cost no second pass."""
+    measures = Observation()
+    expressions = [F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()]
+    return checkpoint(rows.observe(measures, *expressions)), measures.get
+
+
 def snapshot(rows: DataFrame, counting: str = "true") -> tuple[DataFrame, int]:
     """Write rows as a table; return it with the number of rows that satisfy ``counting``.
 
