@@ -8,13 +8,14 @@ from tests.support import assert_same_rows, rows_of, table, utc
 from tillhouse.dataset import EVENTS, SCHEMAS, read_events
 from tillhouse.operators.events import decode_events, decode_messages, faulty_messages, log_rows
 from tillhouse.sources.topics import (
+    MESSAGE_SCHEMA,
     FolderTopic,
     KafkaTopic,
     kafka_messages,
     sasl_plain_options,
     stream_parquet,
 )
-from tillhouse.streaming.event_log import publish_events
+from tillhouse.streaming.event_log import publish_events, purchase_events
 from tillhouse.streaming.queries import event_publish
 
 SOUND = '"eventType": "purchase", "timestamp": "2024-05-01T10:00:00"'
@@ -65,6 +66,13 @@ def test_a_mistyped_field_leaves_the_others_intact(spark):
     ]
 
 
+def test_a_purchase_is_found_however_its_type_is_spelt(spark):
+    payloads = [rb'{"eventType": "purch\u0061se"}', b'{"eventType": "purchase"}', b'["purchase"]']
+    rows = [(offset, 0, None, payload) for offset, payload in enumerate(payloads)]
+    purchases = purchase_events(table(spark, MESSAGE_SCHEMA, rows))
+    assert rows_of(purchases.select("message_offset")) == [(0,), (1,)]
+
+
 def test_a_filter_does_not_repeat_the_parse(spark, awkward):
     decoded = decode_messages(spark.read.parquet(f"{awkward}/topic_messages.parquet"))
     filtered = decoded.where("eventType = 'purchase' AND event_time IS NOT NULL")

@@ -207,4 +207,5 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
             subcommand.add_argument(argument, **_ARGUMENTS[argument])
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    args.run(spark or build_session(f"tillhouse {args.command}"), args)
+    spark = spark or build_session(f"tillhouse {args.command}", with_metastore="database" in args)
+    args.run(spark, args)

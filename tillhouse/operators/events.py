@@ -110,9 +110,9 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def log_rows(messages: DataFrame) -> DataFrame:
-    """One flat event log row per message, unreadable and repeated ones included."""
-    events = decode_messages(messages.select("payload")).fillna(LOG_DEFAULTS)
+def log_rows(messages: DataFrame, *also: str) -> DataFrame:
+    """One flat event log row per message, however unreadable, with its columns in ``also``."""
+    events = decode_messages(messages.select("payload", *also)).fillna(LOG_DEFAULTS)
     timed = events.withColumns(
         {
             "timestamp": F.col("event_time"),
@@ -120,7 +120,7 @@ def log_rows(messages: DataFrame) -> DataFrame:
             "event_hour": utc_hour("event_time"),
         }
     )
-    return timed.select(*[F.col(name).cast(kind) for name, kind in LOG_COLUMNS.items()])
+    return timed.select(*[F.col(name).cast(kind) for name, kind in LOG_COLUMNS.items()], *also)
 
 
 def faulty_messages(messages: DataFrame) -> DataFrame:

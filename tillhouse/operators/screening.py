@@ -59,10 +59,14 @@ class ScreenedFeed:
             keyless=f"count_if({feed.key} IS NULL AND _place = 1)",
             lowest=f"min({feed.key})",
             highest=f"max({feed.key})",
+            first_load="min(unix_date(load_date))",
         )
         self._has_crowded_keys = seen["most_rivals"] == CROWDED_KEY_ROWS
         self.keyless_rows = seen["keyless"]
+        # Two conditions that all rows meet, by which scans of stored rows can skip files.
         self.key_range = F.col(feed.key).between(seen["lowest"], seen["highest"])
+        first_load = F.date_from_unix_date(F.lit(seen["first_load"]))
+        self.load_range = (F.col("load_date") >= first_load) | F.isnull("load_date")
         self.accepted = self._winners().drop(MALFORMED_IDS, "_apart", "_place", "_rivals")
 
     def rejected(self) -> DataFrame:

@@ -20,6 +20,8 @@ from tillhouse.functions.times import on_days, utc_month
 from tillhouse.operators.conform import USUAL_DIALECT, TillDialect, conform
 from tillhouse.operators.screening import BY_LOAD_DATE, ScreenedFeed
 from tillhouse.operators.star import (
+    DIM_CUSTOMER,
+    DIM_PRODUCT,
     DIM_SALES,
     FACT_SALES,
     STAR,
@@ -41,6 +43,8 @@ logger = logging.getLogger(__name__)
 SALE_TABLES = (FACT_SALES, DIM_SALES)
 SALE_MONTH = "sale_month"
 SALE_LAYOUT = Layout(bucket_by=FACT_SALES.key, partition_by=SALE_MONTH)
+# These grow with the business, so they too are bucketed for the check for new keys.
+GROWING_DIMENSIONS = (DIM_PRODUCT, DIM_CUSTOMER)
 
 Batch = Mapping[Feed, ScreenedFeed]
 
@@ -124,12 +128,15 @@ class Warehouse:
         if keyless := screened.keyless_rows:
             logger.warning("%s has %d rows without a %s", feed.name, keyless, feed.key)
         rejects = screened.rejected().withColumn("row_digest", row_digest())
-        self.database.append_unseen(_quarantine_table(feed), rejects, ["row_digest"])
+        self.database.append_unseen(
+            _quarantine_table(feed), rejects, ["row_digest"], within=screened.load_range
+        )
 
     def _store_table(self, table: StarTable, screened: ScreenedFeed) -> Gain:
         if table not in SALE_TABLES:
             rows = dimension(table, screened.accepted, screened.arrival)
-            return self.database.append_unseen(table.name, rows, [table.key])
+            layout = Layout(bucket_by=table.key if table in GROWING_DIMENSIONS else None)
+            return self.database.append_unseen(table.name, rows, [table.key], layout)
         sales = with_offer_and_price(screened.accepted, self.multipliers)
         sales = sales.withColumn(SALE_MONTH, utc_month("transaction_date"))
         rows = project(table, sales, SALE_MONTH)
@@ -150,10 +157,14 @@ def load_month_by_month(warehouse: Warehouse, landed: Mapping[Feed, DataFrame])
     """
     database = warehouse.database
     stored = {t.name: warehouse.read(t).count() if database.has(t.name) else 0 for t in STAR}
+
+    def screened(month: date) -> Batch:
+        return warehouse.screen({feed: in_load_month(rows, month) for feed, rows in landed.items()})
+
+    screenings = {month: partial(screened, month) for month in load_months(*landed.values())}
     report = []
-    for month in load_months(*landed.values()):
-        batch = {feed: in_load_month(rows, month) for feed, rows in landed.items()}
-        for name, gain in warehouse.load(batch).items():
+    for month, batch in run_together(warehouse.spark, screenings).items():
+        for name, gain in warehouse.load_batch(batch).items():
             stored[name] += gain.inserted
             report.append((month, name, *gain, stored[name]))
     columns = "load_month date, table_name string, offered bigint, inserted bigint, stored bigint"

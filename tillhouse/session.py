@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -34,9 +34,16 @@ RECOMMENDED_SETTINGS = {
 MAX_CONCURRENT_ACTIONS = 12
 
 
-def build_session(app_name: str) -> SparkSession:
-    """A session with the recommended settings wherever ``spark-submit`` was not given others."""
+def build_session(app_name: str, with_metastore: bool = False) -> SparkSession:
+    """A session with the recommended settings wherever ``spark-submit`` was not given others.
+
+    Jobs that use the warehouse need a metastore, so that its tables outlive the run.
+    """
+    # Until the JVM is attached, a SparkConf does not see what was submitted.
+    SparkContext._ensure_initialized()
     conf = SparkConf()
+    if with_metastore:
+        conf.setIfMissing("spark.sql.catalogImplementation", "hive")
     for name, value in RECOMMENDED_SETTINGS.items():
         conf.setIfMissing(name, value)
     return SparkSession.builder.config(conf=conf).appName(app_name).getOrCreate()

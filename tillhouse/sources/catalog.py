@@ -88,7 +88,7 @@ class Database:
         """The rows whose key the table lacks, for rows and tables with unique keys.
 
         Only the key columns are read, and a table that is bucketed by its key is not shuffled.
-        ``within`` is a condition that all the rows' keys meet, by which stored files are skipped.
+        ``within`` is a condition that every stored match would meet, by which files are skipped.
         """
         return self._marked(table, rows, keys, within).where(_IS_NEW).drop(_STORED)
 
@@ -173,7 +173,7 @@ class Database:
     ) -> DataFrame:
         if not self.has(table):
             return rows.withColumn(_STORED, F.lit(None))
-        stored_keys = self.read(table).select(*keys).where(within).withColumn(_STORED, F.lit(True))
+        stored_keys = self.read(table).where(within).select(*keys).withColumn(_STORED, F.lit(True))
         return rows.join(stored_keys, list(keys), "left")
 
     def _create(self, table: str, rows: DataFrame, layout: Layout) -> None:

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -42,7 +42,10 @@ def publish_events(
 
 def purchase_events(messages: DataFrame) -> DataFrame:
     """The purchases among messages, each with its place in the topic and its time of arrival."""
-    events = decode_events(messages, "partition_id", "message_offset", "broker_time")
+    # Most messages need no parsing: a purchase holds that word, or an escape that could spell it.
+    text = F.col("payload").cast("string")
+    possible = messages.where(text.contains(PURCHASE) | text.contains("\\u00"))
+    events = decode_events(possible, "partition_id", "message_offset", "broker_time")
     return events_of_type(events, PURCHASE)
 
 
@@ -80,7 +83,7 @@ class UniqueEvents(AppendJob):
         # across many tasks, before the second pass brings its last copies together.
         return (
             messages.where(F.length("payload") > 0)
-            .withColumns({"digest": F.unhex(F.sha2("payload", 256)), "salt": salt})
+            .withColumns({"digest": _payload_digest(), "salt": salt})
             .dropDuplicates(["digest", "salt"])
             .dropDuplicates(["digest"])
             .select("payload", "partition_id", "message_offset")
@@ -129,8 +132,9 @@ def rebuild_log_days(messages: DataFrame, folder: str, first_day: date, last_day
     """
     if exists(messages.sparkSession, f"{folder}/_spark_metadata"):
         raise ValueError(f"{folder} is written by a stream, whose file list would go stale")
-    rows = log_rows(messages.select("payload").distinct())
-    rebuilt = _by_date(rows.where(F.col("event_date").between(first_day, last_day)))
+    rows = log_rows(messages.withColumn("digest", _payload_digest()), "digest")
+    in_range = rows.where(F.col("event_date").between(first_day, last_day))
+    rebuilt = _by_date(in_range.distinct().drop("digest"))
     rebuilt.option("partitionOverwriteMode", "dynamic").parquet(folder, mode="overwrite")
 
 
@@ -138,6 +142,10 @@ def read_log(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(LOG_SCHEMA).parquet(folder)
 
 
+def _payload_digest() -> Column:
+    return F.unhex(F.sha2("payload", 256))
+
+
 def _by_date(rows: DataFrame) -> DataFrameWriter:
     """Rebalancing gives a small date one file, and shares a large one between tasks."""
     return rows.hint("rebalance", "event_date").write.partitionBy("event_date")
