@@ -57,6 +57,21 @@ def test_published_events_feed_the_streaming_jobs(spark, run, tmp_path):
     assert_meets_specification(sessions, QUERIES["stream_sessions"], data_dir)
 
 
+def test_the_other_warehouse_commands_share_its_tables(spark, run, landed, warehouse, tmp_path):
+    database = f"--database {warehouse.database.name}"
+    folders = f"--drops {tmp_path}/drops --landing {tmp_path}/landing --run-time 2024-07-01"
+    run(f"hourly {folders} --output {tmp_path}/reports {database}")
+    write_drop(tmp_path / "drops/drop2", sales_transactions=[raw_sale(2, product_id=1000)])
+    run(f"backfill {folders} {database}")
+    run(f"upkeep --max-files-per-bucket 0 {database}")
+    assert warehouse.sales().count() == 2
+
+    topic = table_path(dataset("sf0.01"), "topic_messages")
+    run(f"stream-purchases --topic {topic} --output {tmp_path}/purchases --once {database}")
+    named = spark.read.parquet(str(tmp_path / "purchases")).select("product_id", "product_name")
+    assert rows_of(named.dropna().distinct()) == [(1000, "Kettle")]
+
+
 def test_a_query_is_run_by_name(spark, run, awkward, tmp_path):
     run(f"query offer_price --data {awkward} --output {tmp_path}/result")
     result = spark.read.parquet(str(tmp_path / "result"))

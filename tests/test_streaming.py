@@ -192,10 +192,15 @@ def test_streamed_sales_count_once_wherever_a_batch_fails(spark, warehouse, awkw
     )
 
 
-def test_a_rebuild_touches_only_its_days_and_can_be_repeated(spark, awkward, tmp_path):
-    messages, folder = event_topic(awkward).read(spark), tmp_path / "log"
-    event_log.write_daily_log(messages, str(folder))
-    outside = set(folder.glob("event_date=2024-05-21/*.parquet"))
+@pytest.mark.parametrize("streamed", [False, True])
+def test_a_rebuild_touches_only_its_days_and_can_be_repeated(spark, awkward, tmp_path, streamed):
+    topic, folder = event_topic(awkward), tmp_path / "log"
+    messages = topic.read(spark)
+    if streamed:
+        event_log.EventLog(spark, str(folder)).catch_up(topic.stream(spark))
+    else:
+        event_log.write_daily_log(messages, str(folder))
+    outside = set(folder.glob("event_date=2024-05-21/**/*.parquet"))
     for _ in range(2):
         event_log.rebuild_log_days(messages, str(folder), date(2024, 5, 10), date(2024, 5, 20))
     totals = (
@@ -204,11 +209,4 @@ def test_a_rebuild_touches_only_its_days_and_can_be_repeated(spark, awkward, tmp
         .agg(F.count("*").alias("events"), F.sum("quantity").alias("quantity"))
     )
     assert_meets_specification(totals, queries.event_log_rebuild, awkward)
-    assert outside and outside == set(folder.glob("event_date=2024-05-21/*.parquet"))
-
-
-def test_a_rebuild_refuses_the_folder_of_a_stream(spark, awkward, tmp_path):
-    topic = event_topic(awkward)
-    event_log.EventLog(spark, str(tmp_path)).catch_up(topic.stream(spark))
-    with pytest.raises(ValueError, match="written by a stream"):
-        event_log.rebuild_log_days(topic.read(spark), str(tmp_path), date.min, date.max)
+    assert outside and outside == set(folder.glob("event_date=2024-05-21/**/*.parquet"))

@@ -69,6 +69,11 @@ def test_a_table_keeps_its_buckets_when_the_cluster_changes(spark, database):
     assert len(database.read("ids").inputFiles()) <= 2 * 3
 
 
+def test_an_existing_table_without_buckets_still_takes_new_keys(spark, database):
+    database.append("ids", spark.range(5))
+    assert database.append_unseen("ids", spark.range(8), ["id"], Layout("id")) == Gain(8, 3)
+
+
 def test_upserts_agree_with_a_dictionary(spark, names, monkeypatch):
     monkeypatch.setattr(upserts, "FAN_IN", 3)
     random, states = Random(0), [{}]
@@ -103,6 +108,13 @@ def test_a_failed_commit_leaves_the_table_as_it_was(spark, names):
     assert_same_rows(names.read(), [(1, "kept"), (2, "retried")])
 
 
+def test_a_stream_that_lost_its_checkpoint_is_refused(spark, names):
+    for batch_no in range(2):
+        names.commit(batch_no, table(spark, SCHEMA, []))
+    with pytest.raises(ValueError, match="already past batch 0"):
+        names.commit(0, table(spark, SCHEMA, []))
+
+
 def test_a_gap_in_the_batch_numbers_is_refused(spark, names):
     with pytest.raises(ValueError, match="lacks batch 0"):
         names.commit(1, table(spark, SCHEMA, []))

@@ -18,6 +18,7 @@ from tillhouse.functions.times import as_utc
 from tillhouse.models import queries as model_queries
 from tillhouse.operators.conform import TillDialect
 from tillhouse.operators.events import decode_events
+from tillhouse.operators.star import DIM_CUSTOMER, DIM_PRODUCT
 from tillhouse.plans import queries as batch_queries
 from tillhouse.plans.backfill import backfill_drops
 from tillhouse.plans.hourly import run_hourly
@@ -165,6 +166,16 @@ def stream_sales(spark: SparkSession, args: Namespace) -> None:
     job.start(landed, continuous=not args.once).awaitTermination()
 
 
+def stream_purchases(spark: SparkSession, args: Namespace) -> None:
+    """Attach the warehouse's product details to purchase events as they arrive."""
+    warehouse = _warehouse(spark, args)
+    products, customers = warehouse.read(DIM_PRODUCT), warehouse.read(DIM_CUSTOMER)
+    job = event_log.EnrichedPurchases(
+        spark, args.output, args.checkpoint, products=products, customers=customers
+    )
+    job.start(_topic(args).stream(spark), continuous=not args.once).awaitTermination()
+
+
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Publish a table of shop events to the event topic."""
     event_log.publish_events(spark.read.parquet(args.events), _topic(args))
@@ -191,6 +202,7 @@ _COMMANDS = {
     upkeep: ("--max-files-per-bucket", *_WAREHOUSE),
     stream: ("job", *_TOPIC, *_STREAM),
     stream_sales: ("--landing", *_STREAM, *_WAREHOUSE),
+    stream_purchases: (*_TOPIC, *_STREAM, *_WAREHOUSE),
     publish: ("--events", *_TOPIC),
     rebuild_log: ("--output", "--first-day", "--last-day", *_TOPIC),
     query: ("name", "--data", "--output"),

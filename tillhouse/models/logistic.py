@@ -40,15 +40,20 @@ class LogisticModel:
 
     @classmethod
     def fit(cls, examples: DataFrame, numbers: Sequence[str], texts: Sequence[str] = ()) -> Self:
-        """Learn the boolean ``label`` from numeric and text features, any of which may be null."""
-        examples = checkpoint(examples.select(F.col("label").cast("bigint"), *numbers, *texts))
-        terms = [Term(name) for name in numbers] + _common_levels(examples, texts)
+        """Learn the boolean ``label`` from logarithmic numbers and texts; any may be null.
+
+        The numbers are rounded to one decimal and equal examples are counted. The data is thus read
+        once, and the solver iterates over a table of cases that soon stops growing with it.
+        """
+        rounded = [F.round(name, 1).alias(name) for name in numbers]
+        cases = checkpoint(examples.groupBy(F.col("label").cast("int"), *rounded, *texts).count())
+        terms = [Term(name) for name in numbers] + _common_levels(cases, texts)
         # One blank example of each kind keeps the fit defined when the history has few or none.
-        blanks = examples.sparkSession.range(2, numPartitions=1).toDF("label")
-        training = examples.unionByName(blanks, allowMissingColumns=True).select(
-            "label", array_to_vector(F.array(*[term.value() for term in terms])).alias("features")
-        )
-        fitted = LogisticRegression(regParam=0.005, tol=1e-4).fit(training)
+        blanks = literal_table(cases.sparkSession, [(0, 1), (1, 1)], "label int, count bigint")
+        features = array_to_vector(F.array(*[term.value() for term in terms]))
+        training = cases.unionByName(blanks, allowMissingColumns=True)
+        regression = LogisticRegression(weightCol="count", regParam=0.005, tol=1e-4)
+        fitted = regression.fit(training.withColumn("features", features))
         weights = zip(terms, fitted.coefficients.toArray().tolist(), strict=True)
         return cls({Term(): fitted.intercept, **dict(weights)})
 
@@ -67,10 +72,10 @@ class LogisticModel:
         return F.round(1 / (1 + F.exp(-log_odds)), 6)
 
 
-def _common_levels(examples: DataFrame, texts: Sequence[str]) -> list[Term]:
+def _common_levels(cases: DataFrame, texts: Sequence[str]) -> list[Term]:
     if not texts:
         return []
-    levels = examples.unpivot([], list(texts), "feature", "level").dropna()
-    counts = levels.groupBy("feature", "level").count()
+    levels = cases.unpivot("count", list(texts), "feature", "level").dropna()
+    counts = levels.groupBy("feature", "level").agg(F.sum("count").alias("count"))
     common = top_per_key(counts, ["feature"], [F.desc("count"), "level"], LEVELS_PER_FEATURE)
     return sorted(Term(row.feature, row.level) for row in common.collect())

@@ -80,6 +80,7 @@ class Baskets:
         )
 
     def _mine_pairs(self, items: DataFrame, threshold: int) -> DataFrame:
+        """A product meets at most ``LONG_BASKET`` others, or else long baskets are tiled."""
         if self._long_count:
             items = lookup(items, self.sizes, ["basket"])
         lower = items.withColumnRenamed("product_id", "lower")

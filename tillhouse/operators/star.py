@@ -43,12 +43,21 @@ class StarTable:
         return replace(self, attributes=self.attributes[: self.attributes.index(attribute) + 1])
 
 
+# The six tables, under the names and with the columns that their readers rely on.
 FACT_SALES = StarTable(
     "fact_sales",
     TRANSACTIONS,
     "transaction_id",
-    ("customer_id", "sales_agent_id", "branch_id", "product_id")
-    + ("offer", "units", "unit_price", PAID),
+    (
+        "customer_id",
+        "sales_agent_id",
+        "branch_id",
+        "product_id",
+        "offer",
+        "units",
+        "unit_price",
+        PAID,
+    ),
 )
 DIM_SALES = StarTable(
     "dim_sales",

@@ -119,7 +119,6 @@ class Warehouse:
         gains = run_together(self.spark, writes)
         if write_fact:
             gains[FACT_SALES.name] = write_fact()
-        logger.info("loaded %s: %s", self.database.name, gains)
         return gains
 
     def quarantine(self, screened: ScreenedFeed) -> None:

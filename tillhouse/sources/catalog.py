@@ -1,5 +1,6 @@
 """Parquet tables in the session's catalog, which may or may not be a Hive metastore."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple, Self
@@ -11,6 +12,8 @@ from tillhouse.functions.rows import computed_once
 from tillhouse.operators.keys import first_per_key
 from tillhouse.workspace import new_folder, unique_name
 
+logger = logging.getLogger(__name__)
+
 _STORED = "_stored"
 _IS_NEW = f"{_STORED} IS NULL"
 
@@ -24,7 +27,7 @@ class Gain(NamedTuple):
 
 @dataclass(frozen=True)
 class Layout:
-    """How a table's files are arranged. Every write to a table must give the same layout."""
+    """How a table's files are arranged. A table that exists already keeps its own layout."""
 
     bucket_by: str | None = None
     partition_by: str | None = None
@@ -69,10 +72,10 @@ class Database:
         return self.spark.table(self._qualified(table))
 
     def bucket_count(self, table: str) -> int:
-        """The number of buckets that a bucketed table has, or will be created with."""
+        """The buckets that a table has, possibly none, or that a new bucketed table would get."""
         if table not in self._bucket_counts:
-            count = int(self._describe(table)["Num Buckets"]) if self.has(table) else self.buckets
-            self._bucket_counts[table] = count
+            count = self._describe(table).get("Num Buckets", 0) if self.has(table) else self.buckets
+            self._bucket_counts[table] = int(count)
         return self._bucket_counts[table]
 
     def append(self, table: str, rows: DataFrame, layout: Layout = PLAIN) -> None:
@@ -107,7 +110,9 @@ class Database:
             counts, F.expr("count(*) AS offered"), F.expr(f"count_if({_IS_NEW}) AS inserted")
         )
         self._insert(table, counted.where(_IS_NEW).select(*rows.columns), layout)
-        return Gain(**counts.get)
+        gain = Gain(**counts.get)
+        logger.info("%s: %d of %d keys were new", table, gain.inserted, gain.offered)
+        return gain
 
     def insert_new(
         self,
@@ -164,9 +169,8 @@ class Database:
 
     def _by_bucket(self, table: str, rows: DataFrame, layout: Layout) -> DataFrame:
         """One task per bucket writes one file per bucket, instead of one per task and bucket."""
-        if not layout.bucket_by:
-            return rows
-        return rows.repartition(self.bucket_count(table), layout.bucket_by)
+        buckets = self.bucket_count(table) if layout.bucket_by else 0
+        return rows.repartition(buckets, layout.bucket_by) if buckets else rows
 
     def _marked(
         self, table: str, rows: DataFrame, keys: Sequence[str], within: Column | str

@@ -36,17 +36,25 @@ class UpsertTable:
         self.columns = StructType.fromDDL(schema).names
         self._stored_schema = f"{schema}, {_BATCH} bigint, {_REMOVED} boolean"
 
-    def has_batch(self, batch_no: int) -> bool:
+    def is_replay(self, batch_no: int) -> bool:
+        """Whether a batch is the last committed one rather than the next. Any other is an error.
+
+        It means that a stream's checkpoint and this table do not belong together.
+        """
+        if self._committed_attempts(batch_no + 1):
+            raise ValueError(f"{self.folder} is already past batch {batch_no}")
+        if batch_no > 0 and not self._committed_attempts(batch_no - 1):
+            raise ValueError(f"{self.folder} lacks batch {batch_no - 1}")
         return bool(self._committed_attempts(batch_no))
 
     def batch_count(self) -> int:
         """How many batches are committed, found by bisection instead of listing them all."""
         low, high = 0, 0
-        while self.has_batch(high):
+        while self._committed_attempts(high):
             low, high = high + 1, 2 * high + 1
         while low < high:
             middle = (low + high) // 2
-            low, high = (middle + 1, high) if self.has_batch(middle) else (low, middle)
+            low, high = (middle + 1, high) if self._committed_attempts(middle) else (low, middle)
         return low
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -65,16 +73,17 @@ class UpsertTable:
 
         Nothing happens, and nothing is computed, if the batch is committed already.
         """
-        if self.has_batch(batch_no):
+        if self.is_replay(batch_no):
             return
-        if batch_no > 0 and not self.has_batch(batch_no - 1):
-            raise ValueError(f"{self.folder} lacks batch {batch_no - 1}")
         parts = [self._stamped(changed, batch_no, removed=False)]
         if removed is not None:
             parts.append(self._stamped(removed, batch_no, removed=True))
-        if taken_over := list(_covering(batch_no + 1 - _span(batch_no), batch_no)):
+        first_covered = batch_no + 1 - _span(batch_no)
+        if taken_over := list(_covering(first_covered, batch_no)):
             parts.append(self._stored(taken_over))
         rows = self._latest(reduce(DataFrame.union, parts)) if len(parts) > 1 else parts[0]
+        if first_covered == 0:
+            rows = rows.where(~F.col(_REMOVED))
         attempt = unique_name(f"batch_{batch_no}")
         rows.write.parquet(f"{self.folder}/{attempt}")
         create_marker(self.spark, f"{self._marker_folder(batch_no)}/{attempt}")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.operators.events import (
+    LOG_COLUMNS,
     LOG_SCHEMA,
     PURCHASE,
     decode_events,
@@ -16,12 +17,13 @@ from tillhouse.operators.events import (
     log_rows,
 )
 from tillhouse.operators.joins import lookup
-from tillhouse.sources.folders import exists
+from tillhouse.sources.folders import exists, visible_names
 from tillhouse.sources.topics import MESSAGE_SCHEMA, Topic
 from tillhouse.streaming.jobs import AppendJob, start_query
 
 _READERS_PER_WRITER = 8
 _REPEAT_SALTS = 256
+_REBUILT_DAYS = "_rebuilt/days"
 
 
 def publish_events(
@@ -62,6 +64,9 @@ class EventLog(AppendJob):
         writers = self.spark.sparkContext.defaultParallelism
         return log_rows(messages).repartition(writers, *self.partition_by, readers)
 
+    def result(self) -> DataFrame:
+        return read_log(self.spark, self.folder)
+
 
 class DeadLetters(AppendJob):
     """The messages that the event log cannot read in full, with their payload and a reason."""
@@ -91,7 +96,11 @@ class UniqueEvents(AppendJob):
 
 
 class EnrichedPurchases(AppendJob):
-    """Purchases with their product's details, and whether the warehouse knows the buyer."""
+    """Purchases with their product's details, and whether the warehouse knows the buyer.
+
+    The two dimensions are the tables as they were when the stream started; restart it to pick up
+    later loads.
+    """
 
     schema = (
         "partition_id bigint, message_offset bigint, customer_id bigint, product_id bigint, "
@@ -126,12 +135,16 @@ def write_daily_log(messages: DataFrame, folder: str) -> None:
 
 
 def rebuild_log_days(messages: DataFrame, folder: str, first_day: date, last_day: date) -> None:
-    """Replace a range of a daily log's dates with one row per distinct retained message.
+    """Replace a range of a log's dates with one row per distinct retained message.
 
     Other dates are not touched, and neither is a date of which no message is retained any more.
+
+    A stream keeps a list of its files, which must stay as they are. In its log, the new days are
+    put beside the old ones and :func:`read_log` prefers them, so the stream can keep running. An
+    event that arrives for such a day afterwards shows once the day is rebuilt again.
     """
     if exists(messages.sparkSession, f"{folder}/_spark_metadata"):
-        raise ValueError(f"{folder} is written by a stream, whose file list would go stale")
+        folder = f"{folder}/{_REBUILT_DAYS}"
     rows = log_rows(messages.withColumn("digest", _payload_digest()), "digest")
     in_range = rows.where(F.col("event_date").between(first_day, last_day))
     rebuilt = _by_date(in_range.distinct().drop("digest"))
@@ -139,7 +152,14 @@ def rebuild_log_days(messages: DataFrame, folder: str, first_day: date, last_day
 
 
 def read_log(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(LOG_SCHEMA).parquet(folder)
+    """An event log with its rebuilt days, whether a stream or a batch job wrote it."""
+    log = spark.read.schema(LOG_SCHEMA).parquet(folder).select(*LOG_COLUMNS)
+    rebuilt = f"{folder}/{_REBUILT_DAYS}"
+    days = [date.fromisoformat(name.partition("=")[2]) for name in visible_names(spark, rebuilt)]
+    if not days:
+        return log
+    other_days = log.where(F.isnull("event_date") | ~F.col("event_date").isin(days))
+    return other_days.union(read_log(spark, rebuilt))
 
 
 def _payload_digest() -> Column:

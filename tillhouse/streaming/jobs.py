@@ -97,7 +97,7 @@ class TotalsJob(TableJob):
         return self._totals(stream).writeStream.outputMode("update").foreachBatch(self._store)
 
     def _store(self, changed: DataFrame, batch_no: int) -> None:
-        if self.table.has_batch(batch_no):
+        if self.table.is_replay(batch_no):
             # The table has this replayed batch, but the state only advances if the batch is read.
             changed.write.save(format="noop", mode="append")
         else:

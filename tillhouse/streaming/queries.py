@@ -8,9 +8,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.dataset import event_topic, read_events, read_sales, stream_events
+from tillhouse.dataset import (
+    EVENTS,
+    event_topic,
+    read_events,
+    read_sales,
+    stream_events,
+    table_path,
+)
 from tillhouse.operators.events import LOG_COLUMNS, decode_messages
 from tillhouse.operators.star import DIM_PRODUCT, dimension
+from tillhouse.sources.folders import on_all_cores
 from tillhouse.sources.topics import FolderTopic
 from tillhouse.streaming import behaviour, dashboards, event_log
 from tillhouse.streaming.jobs import StreamJob
@@ -25,7 +33,8 @@ def _run(job: type[StreamJob], stream: DataFrame, **settings) -> DataFrame:
 def event_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shop's events as published messages, each with its field names and decoded values."""
     topic = FolderTopic(new_folder(spark, "topic"))
-    event_log.publish_events(read_events(spark, data_dir), topic)
+    events = on_all_cores(read_events(spark, data_dir), table_path(data_dir, EVENTS), "event_time")
+    event_log.publish_events(events, topic)
     payload = F.col("payload").cast("string")
     return decode_messages(topic.read(spark)).select(
         payload.alias("payload"),
