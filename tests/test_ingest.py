@@ -5,15 +5,15 @@ from py4j.protocol import Py4JJavaError
 
 from tests.support import csv_rows, utc, write_drop
 from tillhouse.feeds import BRANCHES
-from tillhouse.plans.ingest import ingest_latest_drop
+from tillhouse.plans.ingest import USUAL_SENDER, Sender, ingest_latest_drop
 from tillhouse.sources.drops import list_drops
 
 RUN_TIME = utc("2024-07-01 13:30")
 
 
-def ingest_branches(spark, folder: Path) -> Path:
+def ingest_branches(spark, folder: Path, sender: Sender = USUAL_SENDER) -> Path:
     drops, landing = str(folder / "drops"), str(folder / "landing")
-    return Path(ingest_latest_drop(spark, drops, landing, RUN_TIME, [BRANCHES]))
+    return Path(ingest_latest_drop(spark, drops, landing, RUN_TIME, [BRANCHES], sender))
 
 
 def test_the_highest_number_is_the_newest_drop(spark, tmp_path):
@@ -64,12 +64,21 @@ def test_a_failed_write_fails_the_job(spark, tmp_path):
         ingest_branches(spark, tmp_path)
 
 
-def test_records_of_the_wrong_width_are_set_aside(spark, tmp_path, caplog):
+def test_a_large_file_without_line_breaks_is_split_between_tasks(spark, tmp_path):
+    rows = [{"branch_id": number, "location": "x" * 1000} for number in range(10_000)]
+    write_drop(tmp_path / "drops/drop1", branches=rows)
+    slot = ingest_branches(spark, tmp_path, Sender("north", line_breaks_in_values=False))
+    assert len(list(slot.glob("branches/*.csv"))) > 1
+    assert [row[-1] for row in csv_rows(slot / "branches")] == ["north"] * len(rows)
+
+
+@pytest.mark.parametrize("line_breaks", [True, False])
+def test_records_of_the_wrong_width_are_set_aside(spark, tmp_path, caplog, line_breaks):
     (tmp_path / "drops/drop1").mkdir(parents=True)
     # The cut-off and the over-long record are made up for the test.
     lines = [",".join(BRANCHES.columns), "1,Ayr,2020-01-01,A", "2,Cut of", "3,Ayr,,B,extra"]
     (tmp_path / "drops/drop1/branches.csv").write_text("\n".join(lines))
-    slot = ingest_branches(spark, tmp_path)
+    slot = ingest_branches(spark, tmp_path, Sender(line_breaks_in_values=line_breaks))
     assert [row[0] for row in csv_rows(slot / "branches")] == ["1"]
     assert [row[-1] for row in csv_rows(slot / "malformed/branches")] == lines[2:]
     assert "2 malformed records" in caplog.text

@@ -8,7 +8,17 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, final_plan, rows_of, table, utc
+from tests.support import (
+    assert_meets_specification,
+    assert_same_rows,
+    final_plan,
+    rows_of,
+    table,
+    utc,
+)
+from tillhouse.analytics.customers import spend_history
+from tillhouse.analytics.queries import customer_spend_history
+from tillhouse.dataset import read_sales
 from tillhouse.operators import joins, ordered
 from tillhouse.operators.keys import first_per_key
 
@@ -95,6 +105,13 @@ def test_one_group_is_ranked_by_many_tasks(spark):
     assert max(Counter(task for *_, task in rows).values()) < 20_000 / 2
 
 
+@pytest.mark.parametrize("busy_from", [1, 50])
+def test_busy_accounts_get_the_same_spend_history(spark, awkward, busy_from):
+    history = spend_history(read_sales(spark, awkward), busy_from)
+    assert "Union" in final_plan(history) or busy_from == 1
+    assert_meets_specification(history, customer_spend_history, awkward)
+
+
 def test_medians_are_exact(spark):
     random, values = Random(0), defaultdict(list)
     for _ in range(400):

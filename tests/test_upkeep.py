@@ -30,14 +30,12 @@ def test_compaction_keeps_rows_and_buckets_and_later_loads_work(spark, warehouse
     warehouse.load(sales(spark, range(200, 201), day="2024-02-01"))
     before, buckets = rows_of(warehouse.sales()), warehouse.database.buckets
 
-    assert_same_rows(
-        compact_sales(warehouse).drop("files_before"),
-        [("fact_sales", date(2024, 1, 1)), ("dim_sales", date(2024, 1, 1))],
-    )
+    january = date(2024, 1, 1)
+    assert compact_sales(warehouse) == [("dim_sales", january), ("fact_sales", january)]
     assert warehouse.read(FACT_SALES).select(F.input_file_name()).distinct().count() <= buckets + 1
     assert_same_rows(warehouse.sales(), before)
     assert "Exchange" not in final_plan(warehouse.sales())
-    assert compact_sales(warehouse).isEmpty()
+    assert compact_sales(warehouse) == []
 
     assert warehouse.load(sales(spark, range(150, 250)))["fact_sales"].inserted == 49
     assert warehouse.sales().count() == 250

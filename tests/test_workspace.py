@@ -2,7 +2,9 @@ from unittest.mock import Mock
 
 import pytest
 
-from tests.support import rows_of
+from tests.support import assert_meets_specification, rows_of
+from tillhouse.analytics.queries import linked_accounts, purchase_attribution
+from tillhouse.plans.queries import load_rejects
 from tillhouse.session import literal_table, run_together
 from tillhouse.workspace import snapshot, workspace_root
 
@@ -44,3 +46,14 @@ def test_literal_tables_take_the_given_types(spark, rows):
     frame = literal_table(spark, rows, "name string, size bigint")
     assert frame.dtypes == [("name", "string"), ("size", "bigint")]
     assert rows_of(frame) == rows
+
+
+@pytest.mark.parametrize("query", [purchase_attribution, linked_accounts, load_rejects])
+def test_results_survive_losing_all_that_executors_hold(spark, awkward, cluster_sized, query):
+    result = query(spark, awkward)
+    result.collect()
+    executor = spark._jvm.org.apache.spark.SparkEnv.get()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    for blocks in spark.sparkContext._jsc.getPersistentRDDs().values():
+        blocks.unpersist(True)
+    assert_meets_specification(result, query, awkward)

@@ -8,15 +8,14 @@ from pyspark.sql import functions as F
 from tillhouse.feeds import CORRECT_SPELLING
 from tillhouse.functions.money import gross
 from tillhouse.functions.parsing import folded
-from tillhouse.functions.times import before, shifted, utc_day, utc_month
+from tillhouse.functions.sketches import distinct_sketch
+from tillhouse.functions.times import MICROSECOND, before, shifted, utc_day, utc_month
 from tillhouse.operators.graphs import connected_components
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import value_ranks, with_preceding
-from tillhouse.workspace import checkpoint
+from tillhouse.workspace import checkpoint, snapshot
 
 TRAILING_PERIOD = timedelta(days=30)
-# Sketches with 2^14 registers are within 1% of the true count most of the time.
-SKETCH_PRECISION = 14
 
 
 def value_scores(sales: DataFrame, as_of: date, levels: int = 5) -> DataFrame:
@@ -77,43 +76,77 @@ def cohort_retention(sales: DataFrame, since: date) -> DataFrame:
     )
 
 
-def spend_history(sales: DataFrame) -> DataFrame:
+def spend_history(sales: DataFrame, busy_from: int = 100_000) -> DataFrame:
     """Each sale's number in its customer's history, with lifetime and trailing 30-day gross.
 
-    The trailing sum is a running total too. Each sale is booked into the period just after its own
-    instant and out again just after 30 days, so no window has to hold a month of a busy account.
+    An ordinary account's history is one window. Accounts with ``busy_from`` sales or more, like
+    the walk-in account, take a longer way that shares each of them between tasks.
+    """
+    lines = checkpoint(
+        sales.dropna(subset=["customer_id", "transaction_date"]).select(
+            "transaction_id", "customer_id", "transaction_date", gross().alias("gross")
+        )
+    )
+    sizes = lines.groupBy("customer_id").count()
+    busy, busy_count = snapshot(sizes.where(F.col("count") >= busy_from))
+    history = _history_by_window(lookup(lines, busy, ["customer_id"], "left_anti"))
+    if busy_count:
+        busy_lines = lookup(lines, busy, ["customer_id"], "left_semi")
+        history = history.unionByName(_history_by_ledger(busy_lines))
+    amounts = ("gross_to_date", "gross_prior_30_days")
+    return history.withColumns({name: F.col(name).cast("double") for name in amounts})
+
+
+def _history_by_window(lines: DataFrame) -> DataFrame:
+    account = Window.partitionBy("customer_id")
+    in_order = account.orderBy("micros", "transaction_id")
+
+    def gross_older_than(age: timedelta) -> Column:
+        newest = -(age // MICROSECOND) - 1
+        older = account.orderBy("micros").rangeBetween(Window.unboundedPreceding, newest)
+        return F.zeroifnull(F.sum("gross").over(older))
+
+    trailing_gross = gross_older_than(timedelta()) - gross_older_than(TRAILING_PERIOD)
+    return lines.withColumn("micros", F.unix_micros("transaction_date")).select(
+        "transaction_id",
+        "customer_id",
+        F.row_number().over(in_order).cast("bigint").alias("sale_no"),
+        F.sum("gross").over(in_order).alias("gross_to_date"),
+        trailing_gross.alias("gross_prior_30_days"),
+        F.lag("transaction_date").over(in_order).alias("previous_sale_at"),
+    )
+
+
+def _history_by_ledger(lines: DataFrame) -> DataFrame:
+    """The same history from running totals alone, which can be carried from task to task.
+
+    Each sale is booked into the trailing period just after its own instant, and out again just
+    after 30 days.
     """
-    time = F.col("transaction_date")
 
     def booking(at: Column, sale: int, trailing: Column) -> Column:
         return F.struct(at.alias("at"), F.lit(sale).alias("sale"), trailing.alias("trailing"))
 
+    time, amount, is_sale = F.col("transaction_date"), F.col("gross"), F.col("sale") == 1
     bookings = F.array(
         booking(time, 1, F.lit(None)),
-        booking(time, 0, F.col("gross")),
-        booking(shifted(time, TRAILING_PERIOD), 0, -F.col("gross")),
-    )
-    is_sale = F.col("sale") == 1
-    dated = sales.dropna(subset=["customer_id", "transaction_date"])
-    ledger = (
-        checkpoint(dated.select("transaction_id", "customer_id", time, gross().alias("gross")))
-        .select("transaction_id", "customer_id", "gross", F.inline(bookings))
-        .withColumn("gross", F.when(is_sale, F.col("gross")))
-        .withColumn("sold", F.when(is_sale, F.col("at")))
+        booking(time, 0, amount),
+        booking(shifted(time, TRAILING_PERIOD), 0, -amount),
     )
+    ledger = lines.select("transaction_id", "customer_id", "gross", F.inline(bookings))
     totals = with_preceding(
-        ledger,
+        ledger.withColumns({"gross": F.when(is_sale, amount), "sold": F.when(is_sale, ledger.at)}),
         ["customer_id"],
         ["at", F.desc("sale"), "transaction_id"],
-        sums={"sales_before": "sale", "gross_before": "gross", "trailing_gross": "trailing"},
+        sums={"sales_before": "sale", "gross_before": "gross", "gross_prior_30_days": "trailing"},
         maxima={"previous_sale_at": "sold"},
     )
     return totals.where(is_sale).select(
         "transaction_id",
         "customer_id",
         (F.col("sales_before") + 1).alias("sale_no"),
-        (F.col("gross_before") + F.col("gross")).cast("double").alias("gross_to_date"),
-        F.col("trailing_gross").cast("double").alias("gross_prior_30_days"),
+        (F.col("gross_before") + amount).alias("gross_to_date"),
+        "gross_prior_30_days",
         "previous_sale_at",
     )
 
@@ -160,7 +193,7 @@ def distinct_by_branch(transactions: DataFrame) -> DataFrame:
     cells = (
         transactions.dropna(subset=["customer_id", "branch_id", "transaction_date"])
         .groupBy("branch_id", utc_month("transaction_date").alias("sale_month"))
-        .agg(F.hll_sketch_agg("customer_id", SKETCH_PRECISION).alias("sketch"))
+        .agg(distinct_sketch("customer_id").alias("sketch"))
     )
     customers = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
     return cells.cube("branch_id", "sale_month").agg(customers.alias("customers"))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import finite, in_cents
+from tillhouse.functions.sketches import frequency_sketch, most_frequent
 from tillhouse.functions.times import DAY, on_days, utc_day
 from tillhouse.operators.events import (
     ADD_TO_CART,
@@ -19,9 +20,6 @@ from tillhouse.operators.joins import lookup, mark_followed
 from tillhouse.operators.ordered import as_of_join
 
 _INTEREST = ["customer_id", "product_id"]
-
-# A frequent-items sketch of this size is off by less than 0.03% of the rows.
-_TRACKED_IDS = 10_000
 _SKETCH_MERGERS = 64
 
 
@@ -149,16 +147,13 @@ def heavy_hitters(events: DataFrame, min_share: float = 0.0045) -> DataFrame:
     that grows with the number of ids is shuffled.
     """
     ids = events.select("customer_id", "product_id").toDF("customer", "product")
-    sketch = F.call_function("approx_top_k_accumulate", F.col("entity_id"), F.lit(_TRACKED_IDS))
-    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(_TRACKED_IDS))
-    top = F.call_function("approx_top_k_estimate", merged, F.lit(int(2 / min_share)))
     return (
         ids.unpivot([], None, "kind", "entity_id")
         .dropna(subset="entity_id")
         .groupBy("kind", F.spark_partition_id() % _SKETCH_MERGERS)
-        .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
+        .agg(frequency_sketch("entity_id").alias("sketch"), F.count("*").alias("rows"))
         .groupBy("kind")
-        .agg(top.alias("top"), F.sum("rows").alias("rows"))
+        .agg(most_frequent("sketch", int(2 / min_share)).alias("top"), F.sum("rows").alias("rows"))
         .select("kind", "rows", F.inline("top").alias("entity_id", "events"))
         .where(F.col("events") >= min_share * F.col("rows"))
         .drop("rows")

@@ -12,7 +12,7 @@ from types import ModuleType
 from pyspark.sql import SparkSession
 
 from tillhouse.analytics import queries as analytics_queries
-from tillhouse.feeds import FEEDS, TRANSACTIONS
+from tillhouse.feeds import DEFAULT_LOAD_SOURCE, FEEDS, TRANSACTIONS
 from tillhouse.functions.money import DEFAULT_MULTIPLIERS, OfferRule
 from tillhouse.functions.times import as_utc
 from tillhouse.models import queries as model_queries
@@ -22,7 +22,7 @@ from tillhouse.operators.star import DIM_CUSTOMER, DIM_PRODUCT
 from tillhouse.plans import queries as batch_queries
 from tillhouse.plans.backfill import backfill_drops
 from tillhouse.plans.hourly import run_hourly
-from tillhouse.plans.ingest import ingest_latest_drop, stream_landed
+from tillhouse.plans.ingest import Sender, ingest_latest_drop, stream_landed
 from tillhouse.plans.reports import write_daily_dump, write_marketing_reports
 from tillhouse.plans.upkeep import compact_sales, key_health
 from tillhouse.plans.warehouse import Warehouse
@@ -75,6 +75,8 @@ _ARGUMENTS = {
     "--events": {"required": True, "help": "Parquet table of shop events"},
     "--feed": {"choices": [feed.name for feed in FEEDS], "help": "default: all three"},
     "--run-time": {"type": datetime.fromisoformat, "help": "UTC date or time; default: now"},
+    "--load-source": {"default": DEFAULT_LOAD_SOURCE, "help": "lineage stamp of the sender"},
+    "--single-line": {"action": "store_true", "help": "no line breaks in values; split big files"},
     "--first-day": {"type": date.fromisoformat, "required": True},
     "--last-day": {"type": date.fromisoformat, "required": True},
     "--database": {"required": True, "help": "catalog database of the warehouse"},
@@ -89,6 +91,7 @@ _ARGUMENTS = {
     "--checkpoint": {"help": "default: inside the output folder"},
     "--once": {"action": "store_true", "help": "stop after what has arrived so far"},
 }
+_LANDING = ("--drops", "--landing", "--run-time", "--load-source", "--single-line")
 _WAREHOUSE = ("--database", "--location", "--buckets", "--offer-rule", "--multipliers")
 _TOPIC = ("--topic", "--servers", "--broker-options")
 _STREAM = ("--output", "--checkpoint", "--once")
@@ -110,10 +113,19 @@ def _run_time(args: Namespace) -> datetime:
     return as_utc(args.run_time or datetime.now(UTC))
 
 
+def _landing(args: Namespace) -> dict:
+    return {
+        "drop_folder": args.drops,
+        "landing_folder": args.landing,
+        "run_time": _run_time(args),
+        "sender": Sender(args.load_source, line_breaks_in_values=not args.single_line),
+    }
+
+
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Land the newest raw drop in the hour's slot."""
     feeds = [feed for feed in FEEDS if args.feed in (None, feed.name)]
-    print(ingest_latest_drop(spark, args.drops, args.landing, _run_time(args), feeds))
+    print(ingest_latest_drop(spark, feeds=feeds, **_landing(args)))
 
 
 def load(spark: SparkSession, args: Namespace) -> None:
@@ -134,20 +146,20 @@ def marketing(spark: SparkSession, args: Namespace) -> None:
 
 def hourly(spark: SparkSession, args: Namespace) -> None:
     """Ingest, load and report in one run."""
-    warehouse = _warehouse(spark, args)
-    run_hourly(warehouse, args.drops, args.landing, args.output, _run_time(args)).show()
+    run_hourly(_warehouse(spark, args), report_folder=args.output, **_landing(args)).show()
 
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Land and load the transactions of all waiting drops."""
-    added = backfill_drops(_warehouse(spark, args), args.drops, args.landing, _run_time(args))
+    added = backfill_drops(_warehouse(spark, args), **_landing(args))
     print(f"{added.count()} sales come from these drops")
 
 
 def upkeep(spark: SparkSession, args: Namespace) -> None:
     """Merge the warehouse's small files and check its keys."""
     warehouse = _warehouse(spark, args)
-    compact_sales(warehouse, args.max_files_per_bucket).show(truncate=False)
+    for table, month in compact_sales(warehouse, args.max_files_per_bucket):
+        print(f"{table}: merged the files of {month:%Y-%m}")
     key_health(warehouse).show()
 
 
@@ -193,12 +205,12 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 
 _COMMANDS = {
-    ingest: ("--drops", "--landing", "--feed", "--run-time"),
+    ingest: (*_LANDING, "--feed"),
     load: ("--slot", *_WAREHOUSE),
     daily_dump: ("--output", "--run-time", *_WAREHOUSE),
     marketing: ("--output", "--run-time", *_WAREHOUSE),
-    hourly: ("--drops", "--landing", "--output", "--run-time", *_WAREHOUSE),
-    backfill: ("--drops", "--landing", "--run-time", *_WAREHOUSE),
+    hourly: (*_LANDING, "--output", *_WAREHOUSE),
+    backfill: (*_LANDING, *_WAREHOUSE),
     upkeep: ("--max-files-per-bucket", *_WAREHOUSE),
     stream: ("job", *_TOPIC, *_STREAM),
     stream_sales: ("--landing", *_STREAM, *_WAREHOUSE),

@@ -5,6 +5,7 @@ from datetime import UTC, date, datetime, time, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MICROSECOND = timedelta(microseconds=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
@@ -32,7 +33,7 @@ def on_days(timestamp: str, first_day: date, last_day: date) -> Column:
 
 def shifted(timestamp: Column | str, by: timedelta) -> Column:
     """A timestamp moved by an exact length of time, unaffected by daylight saving."""
-    return F.timestamp_micros(F.unix_micros(timestamp) + by // timedelta(microseconds=1))
+    return F.timestamp_micros(F.unix_micros(timestamp) + by // MICROSECOND)
 
 
 def period_number(timestamp: Column | str, length: timedelta) -> Column:
@@ -61,7 +62,7 @@ def utc_midnight(day: Column | str) -> Column:
 
 def is_midnight(timestamp: Column | str) -> Column:
     """Whether a timestamp has no time of day, as when a till sends only the date."""
-    return F.unix_micros(timestamp) % (DAY // timedelta(microseconds=1)) == 0
+    return F.unix_micros(timestamp) % (DAY // MICROSECOND) == 0
 
 
 def each_day(first_day: date, last_day: date) -> Column:

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.feeds import LINEAGE, Feed
@@ -151,26 +151,20 @@ def list_changes(feed: Feed, raw_lists: DataFrame) -> DataFrame:
     the one place where a closed branch, a departure or a new name shows.
     """
     numbered = with_types(feed, raw_lists).withColumn("drop_no", drop_number("drop_name"))
-    drops = numbered.select("drop_no").dropna().distinct().collect()
-    sequence = F.lit(sorted(row.drop_no for row in drops)).cast("array<bigint>")
-    attributes = F.struct(*[name for name in feed.columns if name != feed.key])
-
-    # An entry is what its own drop lists, and what the next drop is compared with.
-    place = F.array_position(sequence, F.col("drop_no")).cast("int")
-    entries = numbered.dropna(subset=["drop_no", feed.key]).select(
+    drops, in_order = numbered.select("drop_no").dropna().distinct(), Window.orderBy("drop_no")
+    # A drop's list is the new side of its own comparison, if it has one, and the old of the next.
+    own = F.when(F.lag("drop_no").over(in_order).isNotNull(), F.col("drop_no"))
+    drops = drops.withColumn("comparisons", F.array(own, F.lead("drop_no").over(in_order)))
+    entries = lookup(numbered, drops, ["drop_no"]).select(
         F.col(feed.key).alias("key_id"),
-        attributes.alias("entry"),
-        F.posexplode(F.array(place, place + 1)).alias("age", "place"),
+        F.struct(*[name for name in feed.columns if name != feed.key]).alias("entry"),
+        F.posexplode("comparisons").alias("side", "drop_no"),
     )
-    new, old = (F.min(F.when(F.col("age") == age, F.col("entry"))) for age in (0, 1))
+    new, old = (F.min(F.when(F.col("side") == side, F.col("entry"))) for side in (0, 1))
     change = F.when(old.isNull(), "added").when(new.isNull(), "removed").when(new != old, "changed")
     return (
-        entries.where(F.col("place").between(2, len(drops)))
-        .groupBy(
-            F.lit(feed.name).alias("feed"),
-            F.element_at(sequence, F.col("place")).alias("drop_no"),
-            "key_id",
-        )
+        entries.dropna(subset=["drop_no", "key_id"])
+        .groupBy(F.lit(feed.name).alias("feed"), "drop_no", "key_id")
         .agg(change.alias("change"))
         .dropna(subset="change")
     )

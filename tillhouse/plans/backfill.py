@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.feeds import TRANSACTIONS
 from tillhouse.functions.slots import slot_for_run
 from tillhouse.operators.screening import BY_LOAD_DATE, is_loadable
-from tillhouse.plans.ingest import land_feed, read_landed
+from tillhouse.plans.ingest import USUAL_SENDER, Sender, land_feed, read_landed
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.session import literal_table, run_together
 from tillhouse.sources.drops import list_drops
@@ -18,7 +18,11 @@ LEDGER = "backfilled_sales"
 
 
 def backfill_drops(
-    warehouse: Warehouse, drop_folder: str, landing_folder: str, run_time: datetime
+    warehouse: Warehouse,
+    drop_folder: str,
+    landing_folder: str,
+    run_time: datetime,
+    sender: Sender = USUAL_SENDER,
 ) -> DataFrame:
     """Land every drop's transactions in a slot of its own and load them, lower numbers first.
 
@@ -36,7 +40,7 @@ def backfill_drops(
     }
     if not slots:
         return literal_table(spark, [], f"{key} bigint, drop_no bigint, deliveries bigint")
-    land = partial(land_feed, spark, TRANSACTIONS, run_time=run_time)
+    land = partial(land_feed, spark, TRANSACTIONS, run_time=run_time, sender=sender)
     run_together(
         spark,
         {slot: partial(land, drop.feed_paths(TRANSACTIONS), slot) for slot, drop in slots.items()},

@@ -11,7 +11,7 @@ from tillhouse.functions.times import as_utc
 from tillhouse.operators.conform import with_types
 from tillhouse.operators.screening import is_loadable
 from tillhouse.operators.star import DIM_AGENT, DIM_BRANCH, FACT_SALES
-from tillhouse.plans.ingest import ingest_latest_drop, read_landed
+from tillhouse.plans.ingest import USUAL_SENDER, Sender, ingest_latest_drop, read_landed
 from tillhouse.plans.reports import write_daily_dump, write_marketing_reports
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.session import run_together
@@ -23,6 +23,7 @@ def run_hourly(
     landing_folder: str,
     report_folder: str,
     run_time: datetime,
+    sender: Sender = USUAL_SENDER,
 ) -> DataFrame:
     """Run the chain once and return, for each feed, what became of its rows.
 
@@ -31,7 +32,7 @@ def run_hourly(
     run time.
     """
     spark = warehouse.spark
-    slot_folder = ingest_latest_drop(spark, drop_folder, landing_folder, run_time)
+    slot_folder = ingest_latest_drop(spark, drop_folder, landing_folder, run_time, sender=sender)
     gains = warehouse.load_slot(slot_folder)
     run_date = as_utc(run_time).date()
     run_together(

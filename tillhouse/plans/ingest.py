@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
@@ -21,9 +22,21 @@ logger = logging.getLogger(__name__)
 RECORD_TEXT = "record_text"
 
 
-def with_lineage(
-    rows: DataFrame, run_time: datetime, load_source: str = DEFAULT_LOAD_SOURCE
-) -> DataFrame:
+@dataclass(frozen=True)
+class Sender:
+    """Who delivers the drops: the ``load_source`` to stamp, and what their files are like.
+
+    If their values never hold line breaks, one large file can be split between tasks.
+    """
+
+    load_source: str = DEFAULT_LOAD_SOURCE
+    line_breaks_in_values: bool = True
+
+
+USUAL_SENDER = Sender()
+
+
+def with_lineage(rows: DataFrame, run_time: datetime, load_source: str) -> DataFrame:
     load_date = as_utc(run_time).date()
     return rows.withColumns({"load_date": F.lit(load_date), "load_source": F.lit(load_source)})
 
@@ -34,7 +47,7 @@ def land_feed(
     raw_paths: list[str],
     slot_folder: str,
     run_time: datetime,
-    load_source: str = DEFAULT_LOAD_SOURCE,
+    sender: Sender = USUAL_SENDER,
 ) -> None:
     """Copy a feed's raw files to ``<slot>/<feed>``, replacing what an earlier run put there.
 
@@ -42,11 +55,17 @@ def land_feed(
     trusted in any column, so its text goes to ``<slot>/malformed/<feed>`` instead.
     """
     schema = f"{feed.raw_schema}, {RECORD_TEXT} string"
-    records = read_csv(spark, raw_paths, schema, malformed_column=RECORD_TEXT)
+    records = read_csv(
+        spark,
+        raw_paths,
+        schema,
+        multi_line=sender.line_breaks_in_values,
+        malformed_column=RECORD_TEXT,
+    )
     is_malformed = F.col(RECORD_TEXT).isNotNull()
     seen = Observation()
     rows = records.observe(seen, F.count_if(is_malformed).alias("malformed")).where(~is_malformed)
-    landed = with_lineage(rows.select(*feed.columns), run_time, load_source)
+    landed = with_lineage(rows.select(*feed.columns), run_time, sender.load_source)
     write_csv(landed, f"{slot_folder}/{feed.name}", replace=True)
     if malformed := seen.get["malformed"]:
         logger.warning("%s: %d malformed records were set aside", feed.name, malformed)
@@ -59,7 +78,7 @@ def ingest_latest_drop(
     landing_folder: str,
     run_time: datetime,
     feeds: Sequence[Feed] = FEEDS,
-    load_source: str = DEFAULT_LOAD_SOURCE,
+    sender: Sender = USUAL_SENDER,
 ) -> str:
     """Land feeds of the newest drop in the run time's slot, and return the slot's folder.
 
@@ -67,7 +86,7 @@ def ingest_latest_drop(
     """
     drop = latest_drop(spark, drop_folder)
     slot_folder = f"{landing_folder}/{slot_for_run(run_time)}"
-    land = partial(land_feed, slot_folder=slot_folder, run_time=run_time, load_source=load_source)
+    land = partial(land_feed, slot_folder=slot_folder, run_time=run_time, sender=sender)
     run_together(spark, {feed: partial(land, spark, feed, drop.feed_paths(feed)) for feed in feeds})
     return slot_folder
 

@@ -1,5 +1,6 @@
 """Looking after a warehouse that is loaded every hour: checking it, and merging its files."""
 
+from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -15,7 +16,9 @@ from tillhouse.operators.star import (
     StarTable,
 )
 from tillhouse.plans.warehouse import SALE_LAYOUT, SALE_MONTH, SALE_TABLES, Warehouse
-from tillhouse.session import literal_table, run_together
+from tillhouse.session import run_together
+
+_BUCKET_IN_FILE_NAME = r"_([0-9]+)\."
 
 # Each table, and the table and column that refer to its key.
 _REFERRERS = {
@@ -54,27 +57,33 @@ def key_health(warehouse: Warehouse) -> DataFrame:
     return reduce(DataFrame.union, (health(table, *user) for table, user in _REFERRERS.items()))
 
 
-def compact_sales(warehouse: Warehouse, max_files_per_bucket: int = 1) -> DataFrame:
-    """Rewrite the months of the two sale tables that loads have split into too many files.
-
-    Every load adds a file per bucket to each month that it has sales of. Returns the rewritten
-    months with their files before. No load may run at the same time.
-    """
+def sale_files(warehouse: Warehouse) -> DataFrame:
+    """The rows of each month of the two sale tables, and the most files that a bucket of it has."""
 
-    def compact(table: StarTable) -> list[tuple]:
-        database = warehouse.database
-        files = database.read(table.name).select(SALE_MONTH, F.input_file_name()).distinct()
-        fragmented = (
-            files.dropna()
-            .groupBy(SALE_MONTH)
+    def months(table: StarTable) -> DataFrame:
+        return (
+            warehouse.database.read(table.name)
+            .dropna(subset=SALE_MONTH)
+            .groupBy(SALE_MONTH, "_metadata.file_name")
             .count()
-            .where(F.col("count") > max_files_per_bucket * database.bucket_count(table.name))
-            .collect()
+            .groupBy(SALE_MONTH, F.regexp_extract("file_name", _BUCKET_IN_FILE_NAME, 1))
+            .agg(F.sum("count").alias("rows"), F.count("*").alias("files"))
+            .groupBy(F.lit(table.name).alias("table_name"), SALE_MONTH)
+            .agg(F.sum("rows").alias("row_count"), F.max("files").alias("files_per_bucket"))
         )
-        rewrite = partial(database.compact_partition, table.name, SALE_LAYOUT)
-        run_together(warehouse.spark, {month: partial(rewrite, month) for month, _ in fragmented})
-        return [(table.name, *row) for row in fragmented]
 
-    rewritten = [row for table in SALE_TABLES for row in compact(table)]
-    columns = f"table_name string, {SALE_MONTH} date, files_before bigint"
-    return literal_table(warehouse.spark, rewritten, columns)
+    return reduce(DataFrame.union, map(months, SALE_TABLES))
+
+
+def compact_sales(warehouse: Warehouse, max_files_per_bucket: int = 1) -> list[tuple[str, date]]:
+    """Rewrite the months that loads have split into too many files; return tables and months.
+
+    Every load adds a file per bucket to each month that it has sales of. No load may run meanwhile.
+    """
+    fragmented = sale_files(warehouse).where(F.col("files_per_bucket") > max_files_per_bucket)
+    rewrite = warehouse.database.compact_partition
+    rewrites = {
+        (table, month): partial(rewrite, table, SALE_LAYOUT, month.isoformat())
+        for table, month, *_ in fragmented.collect()
+    }
+    return sorted(run_together(warehouse.spark, rewrites))

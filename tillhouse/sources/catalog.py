@@ -133,7 +133,7 @@ class Database:
         firsts = first_per_key(rows.dropna(subset=list(keys)), keys, order)
         return self.append_unseen(table, firsts, keys, layout)
 
-    def compact_partition(self, table: str, layout: Layout, value: object) -> None:
+    def compact_partition(self, table: str, layout: Layout, value: str) -> None:
         """Rewrite one partition of a bucketed table as a single file per bucket.
 
         The copy goes to a new folder and the catalog is then pointed at it, so readers see the old
@@ -149,9 +149,9 @@ class Database:
         self.append(copy, rows, replace(layout, location=folder))
 
         partition = f"PARTITION ({layout.partition_by} = :value)"
-        location = self._describe(copy, partition, value=str(value))["Location"]
+        location = self._describe(copy, partition, value=value)["Location"]
         move = f"ALTER TABLE IDENTIFIER(:table) {partition} SET LOCATION :location"
-        self._sql(move, table, value=str(value), location=location)
+        self._sql(move, table, value=value, location=location)
         # The copy is an external table, so this drops its name and not its files.
         self._sql("DROP TABLE IDENTIFIER(:table)", copy)
 

@@ -2,10 +2,11 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import finite, in_cents
+from tillhouse.functions.sketches import distinct_sketch
 from tillhouse.functions.times import utc_day
 from tillhouse.operators.events import PURCHASE, VIEW, decode_messages, events_of_type
 from tillhouse.operators.keys import top_per_key
@@ -125,24 +126,18 @@ class ActiveVisitors(TotalsJob):
     The state is two sketches per day, each within about 1% of the true count.
     """
 
-    SKETCH_PRECISION = 14
-
     keys = ("event_day",)
     schema = "event_day date, day_visitors bigint, week_visitors bigint"
 
     def _totals(self, events: DataFrame) -> DataFrame:
-        def visitors(customer: Column) -> Column:
-            return F.hll_sketch_estimate(F.hll_sketch_agg(customer, self.SKETCH_PRECISION))
-
-        days_back = F.explode(F.sequence(F.lit(0), F.lit(6)))
-        customer = F.col("customer_id")
+        on_the_day = F.when(F.col("days_later") == 0, F.col("customer_id"))
         return (
             events.dropna(subset=["customer_id", "event_time"])
-            .withColumn("days_back", days_back)
-            .groupBy(F.date_add(utc_day("event_time"), "days_back").alias("event_day"))
+            .withColumn("days_later", F.explode(F.sequence(F.lit(0), F.lit(6))))
+            .groupBy(F.date_add(utc_day("event_time"), "days_later").alias("event_day"))
             .agg(
-                visitors(F.when(F.col("days_back") == 0, customer)).alias("day_visitors"),
-                visitors(customer).alias("week_visitors"),
+                F.hll_sketch_estimate(distinct_sketch(on_the_day)).alias("day_visitors"),
+                F.hll_sketch_estimate(distinct_sketch("customer_id")).alias("week_visitors"),
             )
             .where(F.col("day_visitors") > 0)
         )
