@@ -1,12 +1,19 @@
 import json
 import math
 from datetime import date
+from random import Random
 
 import pytest
 
 from tests.support import assert_same_rows, rows_of, table, utc
 from tillhouse.dataset import EVENTS, SCHEMAS, read_events
-from tillhouse.operators.events import decode_events, decode_messages, faulty_messages, log_rows
+from tillhouse.operators.events import (
+    decode_events,
+    decode_messages,
+    faulty_messages,
+    log_rows,
+    purchase_events,
+)
 from tillhouse.sources.topics import (
     MESSAGE_SCHEMA,
     FolderTopic,
@@ -15,7 +22,7 @@ from tillhouse.sources.topics import (
     sasl_plain_options,
     stream_parquet,
 )
-from tillhouse.streaming.event_log import publish_events, purchase_events
+from tillhouse.streaming.event_log import publish_events
 from tillhouse.streaming.queries import event_publish
 
 SOUND = '"eventType": "purchase", "timestamp": "2024-05-01T10:00:00"'
@@ -66,6 +73,25 @@ def test_a_mistyped_field_leaves_the_others_intact(spark):
     ]
 
 
+def is_json_object(payload: bytes) -> bool:
+    try:
+        return isinstance(json.loads(payload.decode()), dict)
+    except ValueError:
+        return False
+
+
+def test_damaged_payloads_are_readable_exactly_if_they_are_still_json(spark):
+    # The damage is made up for the test.
+    random = Random(0)
+    whole = f'{{{SOUND}, "metadata": {{"source": [1]}}, "quantity": 12, "x": "a\\"b"}}'.encode()
+    damaged = set()
+    for _ in range(5000):
+        place, insert = random.randrange(len(whole)), random.choice(b"{}[]\",:\\' \n\x00\xc3-.e0")
+        damaged.add(whole[:place] + bytes([insert]) + whole[place + random.randrange(3) :])
+    decoded = decode_messages(messages(spark, *damaged)).select("payload", "readable")
+    assert_same_rows(decoded, [(payload, is_json_object(payload)) for payload in damaged])
+
+
 def test_a_purchase_is_found_however_its_type_is_spelt(spark):
     payloads = [rb'{"eventType": "purch\u0061se"}', b'{"eventType": "purchase"}', b'["purchase"]']
     rows = [(offset, 0, None, payload) for offset, payload in enumerate(payloads)]

@@ -57,6 +57,13 @@ def test_an_older_drop_does_not_stand_in_for_a_missing_feed(spark, tmp_path):
     assert not (tmp_path / "landing").exists()
 
 
+def test_a_drop_with_a_wrong_header_fails(spark, tmp_path):
+    (tmp_path / "drops/drop1").mkdir(parents=True)
+    (tmp_path / "drops/drop1/branches.csv").write_text("location,branch_id,a,b\nAyr,1,,\n")
+    with pytest.raises(Py4JJavaError, match="CSV header does not conform"):
+        ingest_branches(spark, tmp_path)
+
+
 def test_a_failed_write_fails_the_job(spark, tmp_path):
     write_drop(tmp_path / "drops/drop1", branches=[{"branch_id": 1}])
     (tmp_path / "landing").write_text("a file where the folder should be")

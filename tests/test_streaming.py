@@ -1,6 +1,7 @@
 """Streams give the same result however their input is cut up, and whenever they are stopped."""
 
 from datetime import date, timedelta
+from functools import partial
 from pathlib import Path
 from random import Random
 
@@ -12,15 +13,16 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.support import assert_meets_specification, assert_same_rows, exact_rows, rows_of, utc
-from tillhouse.dataset import event_topic, read_sales, table_path
-from tillhouse.operators.star import DIM_CUSTOMER, DIM_PRODUCT, dimension
+from tillhouse.dataset import EVENTS, MESSAGES, event_topic, read_sales, table_path
+from tillhouse.operators import joins
+from tillhouse.operators.star import dimension
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.sources.topics import stream_parquet
 from tillhouse.sources.upserts import UpsertTable
 from tillhouse.streaming import behaviour, dashboards, event_log, queries
+from tillhouse.streaming.enrichment import EnrichedPurchases
 from tillhouse.streaming.sales_load import SalesLoad
 
-MESSAGES, EVENTS = "topic_messages", "shop_events"
 TABLE_JOBS = {
     dashboards.HourlyTotals: (MESSAGES, queries.stream_hourly_dashboard),
     dashboards.DelayMonitor: (MESSAGES, queries.stream_delay_monitor),
@@ -145,16 +147,20 @@ def test_dead_letters_keep_their_payload(spark, awkward, tmp_path):
     assert letters.drop("reason").exceptAll(event_topic(awkward).read(spark)).isEmpty()
 
 
-def test_enrichment_resumes_without_repeats(spark, awkward, tmp_path):
+@pytest.mark.parametrize("broadcast_limit", [0, joins.MAX_BROADCAST_IDS])
+def test_enrichment_survives_restarts_and_replays(
+    spark, awkward, tmp_path, monkeypatch, broadcast_limit
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_IDS", broadcast_limit)
     sales = read_sales(spark, awkward, through="load_source")
-    job = event_log.EnrichedPurchases(
-        spark,
-        str(tmp_path / "job"),
-        products=dimension(DIM_PRODUCT, sales),
-        customers=dimension(DIM_CUSTOMER, sales),
-    )
-    enriched = run_in_pieces(spark, job, awkward, MESSAGES, tmp_path)
-    assert_meets_specification(enriched, queries.stream_enrich_purchases, awkward)
+    read_dimension = partial(dimension, rows=sales)
+    job = EnrichedPurchases(spark, str(tmp_path / "job"), read_dimension=read_dimension)
+    for place, piece in enumerate(shuffled_pieces(awkward, MESSAGES)):
+        stream = deliver(spark, tmp_path, piece)
+        if place == 1:
+            crash_after(EnrichedPurchases, "_append", job, stream)
+        job.catch_up(stream)
+    assert_meets_specification(job.result(), queries.stream_enrich_purchases, awkward)
 
 
 def test_repeats_are_left_out_in_one_run_and_across_restarts(spark, awkward, tmp_path):

@@ -5,7 +5,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, table
+from tests.support import assert_same_rows, final_plan, table
+from tillhouse.operators.joins import narrowing_to
 from tillhouse.sources import upserts
 from tillhouse.sources.catalog import Database, Gain, Layout
 from tillhouse.sources.upserts import UpsertTable
@@ -92,6 +93,16 @@ def test_upserts_agree_with_a_dictionary(spark, names, monkeypatch):
     assert [int(folder.split("_")[-2]) for folder in names.live_folders()] == [13, 12, 11, 8]
 
 
+def test_narrowing_to_a_batch_happens_before_the_table_is_shuffled(spark, names, cluster_sized):
+    for batch_no in range(2):
+        names.commit(batch_no, table(spark, SCHEMA, [(n, f"v{batch_no}") for n in range(50)]))
+    narrowed = names.read(narrowing=narrowing_to(table(spark, SCHEMA, [(3,), (7,)]), "id"))
+    assert_same_rows(narrowed, [(3, "v1"), (7, "v1")])
+    plan = final_plan(narrowed)
+    assert plan.index("Exchange hashpartitioning") < plan.index("LeftSemi")
+    assert "LessThanOrEqual(id,7)" in plan
+
+
 def test_a_committed_batch_is_not_applied_again(spark, names):
     names.commit(0, table(spark, SCHEMA, [(1, "first")]))
     names.commit(0, table(spark, SCHEMA, [(1, "replayed")]))

@@ -18,7 +18,6 @@ from tillhouse.functions.times import as_utc
 from tillhouse.models import queries as model_queries
 from tillhouse.operators.conform import TillDialect
 from tillhouse.operators.events import decode_events
-from tillhouse.operators.star import DIM_CUSTOMER, DIM_PRODUCT
 from tillhouse.plans import queries as batch_queries
 from tillhouse.plans.backfill import backfill_drops
 from tillhouse.plans.hourly import run_hourly
@@ -31,6 +30,7 @@ from tillhouse.sources.catalog import Database
 from tillhouse.sources.topics import FolderTopic, KafkaTopic, Topic
 from tillhouse.streaming import behaviour, dashboards, event_log
 from tillhouse.streaming import queries as streaming_queries
+from tillhouse.streaming.enrichment import EnrichedPurchases
 from tillhouse.streaming.fraud import FraudScores
 from tillhouse.streaming.sales_load import SalesLoad
 
@@ -180,11 +180,8 @@ def stream_sales(spark: SparkSession, args: Namespace) -> None:
 
 def stream_purchases(spark: SparkSession, args: Namespace) -> None:
     """Attach the warehouse's product details to purchase events as they arrive."""
-    warehouse = _warehouse(spark, args)
-    products, customers = warehouse.read(DIM_PRODUCT), warehouse.read(DIM_CUSTOMER)
-    job = event_log.EnrichedPurchases(
-        spark, args.output, args.checkpoint, products=products, customers=customers
-    )
+    read_dimension = _warehouse(spark, args).read_latest
+    job = EnrichedPurchases(spark, args.output, args.checkpoint, read_dimension=read_dimension)
     job.start(_topic(args).stream(spark), continuous=not args.once).awaitTermination()
 
 

@@ -1,6 +1,6 @@
 """Joins in which the left side may be piled on a few keys."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.times import period_number, shifted
 
+MAX_BROADCAST_IDS = 2_000_000
 ROWS_PER_TILE = 64
 
+Narrowing = Callable[[DataFrame], DataFrame]
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to a table with the same key columns. A null key matches a null key.
@@ -29,6 +32,23 @@ def unseen_rows(incoming: DataFrame, stored: DataFrame, keys: Sequence[str]) ->
     return lookup(incoming, stored.select(*keys).dropna().distinct(), keys, "left_anti")
 
 
+def narrowing_to(batch: DataFrame, key: str) -> Narrowing:
+    """A transform that drops, in the scan, rows of a large table that cannot join a cached batch.
+
+    The batch's range of ids skips files. If it has few enough ids, they are also broadcast, so the
+    join shuffles only the table's matching rows.
+    """
+    lowest, highest, count = batch.agg(F.min(key), F.max(key), F.count(key)).first()
+
+    def narrowed(table: DataFrame) -> DataFrame:
+        in_range = table.where(F.col(key).between(lowest, highest))
+        if count > MAX_BROADCAST_IDS:
+            return in_range
+        return in_range.join(F.broadcast(batch.select(key)), key, "left_semi")
+
+    return narrowed
+
+
 def tiled_join(
     rows: DataFrame, members: DataFrame, key: str, member: str, group_size: str
 ) -> DataFrame:

@@ -13,13 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.feeds import CORRECT_SPELLING, TRANSACTIONS
+from tillhouse.operators.joins import Narrowing, narrowing_to
 from tillhouse.operators.keys import first_per_key
 from tillhouse.plans.batches import in_load_month, load_months
 from tillhouse.session import run_together
 from tillhouse.sources.upserts import UpsertTable
-from tillhouse.workspace import measured_checkpoint
-
-MAX_BROADCAST_IDS = 2_000_000
+from tillhouse.workspace import checkpoint
 
 
 class MergedTable(ABC):
@@ -46,13 +45,9 @@ class MergedTable(ABC):
     def merge(self, *batches: DataFrame) -> Self:
         """Merge batches in the given order, each in a commit of its own."""
         reductions = {place: partial(self._reduced, batch) for place, batch in enumerate(batches)}
-        for news, ids in run_together(self.table.spark, reductions).values():
+        for news, narrowing in run_together(self.table.spark, reductions).values():
             batch_no = self.table.batch_count()
-            # Both narrowings happen in the scan, so a small batch shuffles only its own ids' rows.
-            in_range = F.col(self.id).between(ids["low"], ids["high"])
-            stored = self.table.read(batch_no).where(in_range)
-            if ids["count"] <= MAX_BROADCAST_IDS:
-                stored = stored.join(F.broadcast(news.select(self.id)), self.id, "left_semi")
+            stored = self.table.read(batch_no, narrowing)
             self.table.commit(batch_no, self._changes(news, stored))
         return self
 
@@ -60,11 +55,9 @@ class MergedTable(ABC):
         months = load_months(transactions)
         return self.merge(*[in_load_month(transactions, month) for month in months])
 
-    def _reduced(self, transactions: DataFrame) -> tuple[DataFrame, dict]:
-        news = self._news(transactions.dropna(subset=self.id))
-        return measured_checkpoint(
-            news, count="count(*)", low=f"min({self.id})", high=f"max({self.id})"
-        )
+    def _reduced(self, transactions: DataFrame) -> tuple[DataFrame, Narrowing]:
+        news = checkpoint(self._news(transactions.dropna(subset=self.id)))
+        return news, narrowing_to(news, self.id)
 
     def _beside_stored(self, news: DataFrame, stored: DataFrame) -> DataFrame:
         """The news with the struct ``stored``, which is null for a new id."""

@@ -66,6 +66,11 @@ class Warehouse:
     def read(self, table: StarTable) -> DataFrame:
         return self.database.read(table.name).select(*table.columns)
 
+    def read_latest(self, table: StarTable) -> DataFrame:
+        """A table with what other jobs have loaded since this session last looked at it."""
+        self.database.refresh(table.name)
+        return self.read(table)
+
     def sales(self, day: date | None = None) -> DataFrame:
         """Full sale records, ``dim_sales`` joined with the fact: all of them, or one UTC day's."""
         details, fact = self.database.read(DIM_SALES.name), self.database.read(FACT_SALES.name)

@@ -71,6 +71,10 @@ class Database:
     def read(self, table: str) -> DataFrame:
         return self.spark.table(self._qualified(table))
 
+    def refresh(self, table: str) -> None:
+        """Forget the table's list of files, which the session otherwise keeps."""
+        self.spark.catalog.refreshTable(self._qualified(table))
+
     def bucket_count(self, table: str) -> int:
         """The buckets that a table has, possibly none, or that a new bucketed table would get."""
         if table not in self._bucket_counts:
@@ -201,4 +205,4 @@ class Database:
             raise ValueError(f"{table} has the columns {columns}, not {rows.columns}")
         rows.select(*columns).write.insertInto(self._qualified(table))
         # The rows of a micro-batch belong to another session, whose writes this one does not see.
-        self.spark.catalog.refreshTable(self._qualified(table))
+        self.refresh(table)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.operators.joins import Narrowing
 from tillhouse.operators.keys import first_per_key
 from tillhouse.session import literal_table
 from tillhouse.sources.folders import create_marker, visible_names
@@ -57,13 +58,16 @@ class UpsertTable:
             low, high = (middle + 1, high) if self._committed_attempts(middle) else (low, middle)
         return low
 
-    def read(self, before: int | None = None) -> DataFrame:
+    def read(self, before: int | None = None, narrowing: Narrowing | None = None) -> DataFrame:
         """The current rows, or the rows as they were just before the given batch.
 
-        Filters on key columns reach the files; all others apply after the latest row is chosen.
+        Filters on key columns, and a ``narrowing`` by one, apply before the shuffle that chooses
+        each key's latest row. All other conditions apply after it.
         """
         batches = list(_covering(0, self.batch_count() if before is None else before))
         rows = self._stored(batches)
+        if narrowing:
+            rows = narrowing(rows)
         if len(batches) > 1:
             rows = self._latest(rows)
         return rows.where(~F.col(_REMOVED)).select(*self.columns)

@@ -14,7 +14,7 @@ from tillhouse.functions.money import finite, in_cents
 from tillhouse.functions.rows import row_digest
 from tillhouse.functions.times import period_number, shifted
 from tillhouse.operators.events import ADD_TO_CART, PURCHASE, VIEW, events_of_type
-from tillhouse.operators.joins import lookup, mark_followed
+from tillhouse.operators.joins import lookup, mark_followed, narrowing_to
 from tillhouse.session import cached
 from tillhouse.sources.upserts import UpsertTable
 from tillhouse.streaming.jobs import MergeJob
@@ -40,7 +40,8 @@ class Sessions(MergeJob):
         with cached(fresh):
             (earliest,) = fresh.agg(F.min(F.unix_micros("session_start"))).first()
             reach = shifted(F.timestamp_micros(F.lit(earliest)), -self.GAP)
-            recent = self.table.read(batch_no).where(F.col("session_end") >= reach)
+            stored = self.table.read(batch_no, narrowing_to(fresh, "customer_id"))
+            recent = stored.where(F.col("session_end") >= reach)
             reopened = lookup(recent, fresh, ["customer_id"], "left_semi")
             self.table.commit(batch_no, self._joined_up(fresh.union(reopened)), removed=reopened)
 
@@ -93,7 +94,8 @@ class _NearbyEventsJob(MergeJob):
         with cached(fresh):
             known.commit(batch_no, fresh)
             (earliest,) = fresh.agg(F.min("period") - 1).first()
-            recent = known.read(batch_no + 1).where(F.col("period") >= earliest)
+            narrowing = narrowing_to(fresh, "customer_id") if batch_no > 0 else None
+            recent = known.read(batch_no + 1, narrowing).where(F.col("period") >= earliest)
             self.table.commit(batch_no, self._verdicts(fresh, recent))
 
     def _near(self, rows: DataFrame, fresh: DataFrame, steps: Sequence[int]) -> DataFrame:

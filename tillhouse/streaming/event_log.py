@@ -9,14 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.operators.events import (
     LOG_COLUMNS,
     LOG_SCHEMA,
-    PURCHASE,
-    decode_events,
     encode_events,
-    events_of_type,
     faulty_messages,
     log_rows,
 )
-from tillhouse.operators.joins import lookup
 from tillhouse.sources.folders import exists, visible_names
 from tillhouse.sources.topics import MESSAGE_SCHEMA, Topic
 from tillhouse.streaming.jobs import AppendJob, start_query
@@ -42,15 +38,6 @@ def publish_events(
     return start_query(topic.publisher(messages), checkpoint, continuous)
 
 
-def purchase_events(messages: DataFrame) -> DataFrame:
-    """The purchases among messages, each with its place in the topic and its time of arrival."""
-    # Most messages need no parsing: a purchase holds that word, or an escape that could spell it.
-    text = F.col("payload").cast("string")
-    possible = messages.where(text.contains(PURCHASE) | text.contains("\\u00"))
-    events = decode_events(possible, "partition_id", "message_offset", "broker_time")
-    return events_of_type(events, PURCHASE)
-
-
 class EventLog(AppendJob):
     """One flat row per message, partitioned by the date and hour of the event."""
 
@@ -95,40 +82,6 @@ class UniqueEvents(AppendJob):
         )
 
 
-class EnrichedPurchases(AppendJob):
-    """Purchases with their product's details, and whether the warehouse knows the buyer.
-
-    The two dimensions are the tables as they were when the stream started; restart it to pick up
-    later loads.
-    """
-
-    schema = (
-        "partition_id bigint, message_offset bigint, customer_id bigint, product_id bigint, "
-        "total_amount double, product_name string, product_category string, known_customer boolean"
-    )
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        checkpoint: str | None = None,
-        *,
-        products: DataFrame,
-        customers: DataFrame,
-    ):
-        super().__init__(spark, folder, checkpoint)
-        self.products = products.select("product_id", "product_name", "product_category")
-        self.customers = customers.select("customer_id", F.lit(True).alias("known_customer"))
-
-    def _rows(self, messages: DataFrame) -> DataFrame:
-        purchases = purchase_events(messages).select(
-            "partition_id", "message_offset", "customer_id", "product_id", "total_amount"
-        )
-        with_product = lookup(purchases, self.products, ["product_id"], "left")
-        with_customer = lookup(with_product, self.customers, ["customer_id"], "left")
-        return with_customer.fillna({"known_customer": False})
-
-
 def write_daily_log(messages: DataFrame, folder: str) -> None:
     """Write retained messages as a new event log with one partition per date."""
     _by_date(log_rows(messages)).parquet(folder)
@@ -138,6 +91,7 @@ def rebuild_log_days(messages: DataFrame, folder: str, first_day: date, last_day
     """Replace a range of a log's dates with one row per distinct retained message.
 
     Other dates are not touched, and neither is a date of which no message is retained any more.
+    Leave out a date that the topic has only partly retained.
 
     A stream keeps a list of its files, which must stay as they are. In its log, the new days are
     put beside the old ones and :func:`read_log` prefers them, so the stream can keep running. An

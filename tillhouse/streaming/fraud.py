@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import finite
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.events import purchase_events
+from tillhouse.operators.joins import lookup, narrowing_to
 from tillhouse.operators.ordered import with_preceding
 from tillhouse.session import cached, run_together
 from tillhouse.sources.upserts import UpsertTable
-from tillhouse.streaming.event_log import purchase_events
 from tillhouse.streaming.jobs import MergeJob
 
 # A high amount, a high amount for this customer, little time since their last purchase, many units.
@@ -81,7 +81,8 @@ class FraudScores(MergeJob):
             sums={"new_amounts": "has_amount", "new_sum": "amount"},
             maxima={"new_last": "broker_time"},
         )
-        return lookup(in_batch, self.habits.read(batch_no), ["customer_id"], "left").withColumns(
+        stored = self.habits.read(batch_no, narrowing_to(purchases, "customer_id"))
+        return lookup(in_batch, stored, ["customer_id"], "left").withColumns(
             {
                 "amounts": F.zeroifnull("amounts") + F.col("new_amounts"),
                 "amount_sum": F.zeroifnull("amount_sum") + F.col("new_sum"),

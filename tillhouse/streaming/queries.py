@@ -17,10 +17,11 @@ from tillhouse.dataset import (
     table_path,
 )
 from tillhouse.operators.events import LOG_COLUMNS, decode_messages
-from tillhouse.operators.star import DIM_PRODUCT, dimension
+from tillhouse.operators.star import DIM_CUSTOMER, DIM_PRODUCT, dimension
 from tillhouse.sources.folders import on_all_cores
 from tillhouse.sources.topics import FolderTopic
 from tillhouse.streaming import behaviour, dashboards, event_log
+from tillhouse.streaming.enrichment import EnrichedPurchases
 from tillhouse.streaming.jobs import StreamJob
 from tillhouse.workspace import checkpoint, new_folder
 
@@ -81,13 +82,12 @@ def stream_enrich_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     product_details = DIM_PRODUCT.through("product_category")
     sales = read_sales(spark, data_dir, through="product_category")
     sales = checkpoint(sales.select("customer_id", *product_details.columns, "load_date"))
-    # A stream runs the static side of a join anew for every batch, so both are computed up front.
-    return _run(
-        event_log.EnrichedPurchases,
-        event_topic(data_dir).stream(spark),
-        products=checkpoint(dimension(product_details, sales)),
-        customers=checkpoint(sales.select("customer_id").dropna().distinct()),
-    )
+    dimensions = {
+        DIM_PRODUCT: checkpoint(dimension(product_details, sales)),
+        DIM_CUSTOMER: checkpoint(sales.select("customer_id").dropna().distinct()),
+    }
+    messages = event_topic(data_dir).stream(spark)
+    return _run(EnrichedPurchases, messages, read_dimension=dimensions.get)
 
 
 def stream_hourly_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
