@@ -44,6 +44,12 @@ def test_a_giant_basket_counts_without_being_paired_up(spark):
     assert_same_rows(as_baskets(spark, baskets).pairs(3), [(1, 2, 3, 1.0)])
 
 
+def test_many_giant_baskets_that_hardly_overlap_are_not_paired_up_either(spark):
+    baskets = [{-1, -2, *range(10_000 * n, 10_000 * (n + 2))} for n in range(8)]
+    assert_same_rows(as_baskets(spark, baskets).pairs(3), [(-2, -1, 8, 1.0)])
+    assert_same_rows(as_baskets(spark, baskets).bundles(4, Fraction(0)), [("-2,-1", 2, 8, 1.0)])
+
+
 @pytest.mark.parametrize("giant", [[], [set(range(0, 6000, 2))]])
 def test_bundles_of_any_size_reach_both_thresholds(spark, giant):
     small = small_baskets() + [{2, 4, 10, 12, 20}] * 3

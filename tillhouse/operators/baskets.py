@@ -9,28 +9,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup, tiled_join
+from tillhouse.operators.keys import top_per_key
 from tillhouse.workspace import checkpoint
 
 LONG_BASKET = 200
-# Further long baskets are mined with the rest. That is just as exact, only slower.
+# A product's further long baskets are mined with the rest. That is just as exact, only slower.
 MAX_SET_ASIDE = 16
 
+_IS_LONG = f"basket_size > {LONG_BASKET}"
+_ITEM = ["basket", "product_id"]
+
 
 class Baskets:
     """Exact counts of the baskets that contain a set of products.
 
     A broken till can put a large part of all sales into one basket, and the work to mine a basket
-    grows at least with the square of its length. So the longest few are set aside. A set that is
-    in ``n`` baskets is still in ``n - k`` once ``k`` are gone; mining the rest at that lower
-    threshold misses nothing, and the sets found are then looked up in the long baskets.
+    grows at least with the square of its length. So each product is taken out of the ``k`` longest
+    of its long baskets. Since all products rank baskets alike, a set that is in ``n`` baskets stays
+    whole in ``n - k``. Mining at that lower threshold thus misses nothing, and the sets found are
+    then looked up in the baskets that they were taken out of.
     """
 
     def __init__(self, items: DataFrame):
         self.items = checkpoint(items)
-        self.sizes = self.items.groupBy("basket").agg(F.count("*").alias("basket_size"))
         self.frequencies = self.items.groupBy("product_id").agg(F.count("*").alias("frequency"))
-        is_long = F.col("basket_size") > LONG_BASKET
-        self.count, self._long_count = self.sizes.agg(F.count("*"), F.count_if(is_long)).first()
+        totals = _sizes(self.items).agg(F.count("*"), F.count_if(F.expr(_IS_LONG)))
+        self.count, self._long_count = totals.first()
 
     def pairs(self, min_baskets: int) -> DataFrame:
         """Pairs of products in at least ``min_baskets`` baskets, with their lift over chance."""
@@ -62,18 +66,21 @@ class Baskets:
         set_aside = min(set_aside, self._long_count, MAX_SET_ASIDE)
         if not set_aside:
             return mine(self.items, threshold)
-        longest = checkpoint(self.sizes.orderBy(F.desc("basket_size"), "basket").limit(set_aside))
-        others = lookup(self.items, longest, ["basket"], "left_anti")
-        found = checkpoint(mine(others, threshold - set_aside))
-        members = found.select("products", F.explode("products").alias("product_id"))
-        in_longest = (
-            lookup(members, lookup(self.items, longest, ["basket"], "left_semi"), ["product_id"])
+        long_items = lookup(self.items, _sizes(self.items).where(_IS_LONG), ["basket"])
+        longest_first = [F.desc("basket_size"), "basket"]
+        aside = checkpoint(top_per_key(long_items, ["product_id"], longest_first, set_aside))
+        kept = checkpoint(self.items.join(aside, _ITEM, "left_anti"))
+        found = checkpoint(mine(kept, threshold - set_aside))
+
+        broken_up = lookup(_members(found), aside, ["product_id"]).select("products", "basket")
+        uncounted = (
+            lookup(_members(broken_up.distinct()), long_items, _ITEM, "left_semi")
             .groupBy("products", "basket")
             .count()
             .where(F.col("count") == F.size("products"))
         )
         return (
-            found.union(in_longest.select("products", F.lit(1)))
+            found.union(uncounted.select("products", F.lit(1)))
             .groupBy("products")
             .agg(F.sum("baskets").alias("baskets"))
             .where(F.col("baskets") >= threshold)
@@ -82,7 +89,7 @@ class Baskets:
     def _mine_pairs(self, items: DataFrame, threshold: int) -> DataFrame:
         """A product meets at most ``LONG_BASKET`` others, or else long baskets are tiled."""
         if self._long_count:
-            items = lookup(items, self.sizes, ["basket"])
+            items = lookup(items, _sizes(items), ["basket"])
         lower = items.withColumnRenamed("product_id", "lower")
         higher = items.withColumnRenamed("product_id", "higher")
         if self._long_count:
@@ -114,3 +121,11 @@ class Baskets:
         return sets.where((F.size("items") > 1) & (F.col("freq") >= threshold)).select(
             F.sort_array("items").alias("products"), F.col("freq").alias("baskets")
         )
+
+
+def _sizes(items: DataFrame) -> DataFrame:
+    return items.groupBy("basket").agg(F.count("*").alias("basket_size"))
+
+
+def _members(sets: DataFrame) -> DataFrame:
+    return sets.withColumn("product_id", F.explode("products"))
