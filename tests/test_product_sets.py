@@ -50,6 +50,19 @@ def test_many_giant_baskets_that_hardly_overlap_are_not_paired_up_either(spark):
     assert_same_rows(as_baskets(spark, baskets).bundles(4, Fraction(0)), [("-2,-1", 2, 8, 1.0)])
 
 
+@pytest.mark.parametrize("also_sold_singly", [0, 2])
+def test_an_unrelated_long_basket_does_not_add_to_the_sets_mined(
+    spark, monkeypatch, also_sold_singly
+):
+    long_basket = set(range(100, 101 + LONG_BASKET))
+    singles = [{product} for product in long_basket] * also_sold_singly
+    mine, mined = Baskets._mine_sets, []
+    monkeypatch.setattr(Baskets, "_mine_sets", lambda *args: mined.append(mine(*args)) or mined[-1])
+    baskets = as_baskets(spark, [set(range(18))] * 2 + [long_basket] + singles)
+    assert baskets.bundles(3, Fraction(0)).isEmpty()
+    assert mined and all(sets.isEmpty() for sets in mined)
+
+
 @pytest.mark.parametrize("giant", [[], [set(range(0, 6000, 2))]])
 def test_bundles_of_any_size_reach_both_thresholds(spark, giant):
     small = small_baskets() + [{2, 4, 10, 12, 20}] * 3

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup, tiled_join
 from tillhouse.operators.keys import top_per_key
+from tillhouse.session import shuffle_partitions
 from tillhouse.workspace import checkpoint
 
 LONG_BASKET = 200
@@ -19,6 +20,9 @@ MAX_SET_ASIDE = 16
 _IS_LONG = f"basket_size > {LONG_BASKET}"
 _ITEM = ["basket", "product_id"]
 
+# Finds the sets that reach a threshold, in items that know their ``basket_size``.
+Miner = Callable[[DataFrame, int], DataFrame]
+
 
 class Baskets:
     """Exact counts of the baskets that contain a set of products.
@@ -28,13 +32,15 @@ class Baskets:
     of its long baskets. Since all products rank baskets alike, a set that is in ``n`` baskets stays
     whole in ``n - k``. Mining at that lower threshold thus misses nothing, and the sets found are
     then looked up in the baskets that they were taken out of.
+
+    Products below the threshold are dropped first, so they make no basket long. The lower threshold
+    applies only to sets whose products all occur in long baskets.
     """
 
     def __init__(self, items: DataFrame):
         self.items = checkpoint(items)
         self.frequencies = self.items.groupBy("product_id").agg(F.count("*").alias("frequency"))
-        totals = _sizes(self.items).agg(F.count("*"), F.count_if(F.expr(_IS_LONG)))
-        self.count, self._long_count = totals.first()
+        self.count = _sizes(self.items).count()
 
     def pairs(self, min_baskets: int) -> DataFrame:
         """Pairs of products in at least ``min_baskets`` baskets, with their lift over chance."""
@@ -60,16 +66,32 @@ class Baskets:
             (F.col("baskets") / self.count).alias("support"),
         )
 
-    def _frequent(
-        self, mine: Callable[[DataFrame, int], DataFrame], threshold: int, set_aside: int
+    def _frequent(self, mine: Miner, threshold: int, set_aside: int) -> DataFrame:
+        """Sets with a product that no long basket has are mined from the short baskets alone."""
+        frequent = self.frequencies.where(F.col("frequency") >= threshold)
+        items = lookup(self.items, frequent, ["product_id"], "left_semi")
+        items = checkpoint(lookup(items, _sizes(items), ["basket"]))
+        in_short_baskets = mine(items.where(f"NOT {_IS_LONG}"), threshold)
+        long_items = items.where(_IS_LONG)
+        long_count = long_items.select("basket").distinct().count()
+        if not long_count:
+            return in_short_baskets
+        affected = lookup(items, long_items.select("product_id").distinct(), ["product_id"])
+        set_aside = min(set_aside, long_count, MAX_SET_ASIDE)
+        return (
+            in_short_baskets.union(self._with_long_baskets(mine, affected, threshold, set_aside))
+            .groupBy("products")
+            .agg(F.max("baskets").alias("baskets"))
+        )
+
+    def _with_long_baskets(
+        self, mine: Miner, items: DataFrame, threshold: int, set_aside: int
     ) -> DataFrame:
-        set_aside = min(set_aside, self._long_count, MAX_SET_ASIDE)
-        if not set_aside:
-            return mine(self.items, threshold)
-        long_items = lookup(self.items, _sizes(self.items).where(_IS_LONG), ["basket"])
+        long_items = items.where(_IS_LONG)
         longest_first = [F.desc("basket_size"), "basket"]
         aside = checkpoint(top_per_key(long_items, ["product_id"], longest_first, set_aside))
-        kept = checkpoint(self.items.join(aside, _ITEM, "left_anti"))
+        kept = items.select(*_ITEM).join(aside, _ITEM, "left_anti")
+        kept = checkpoint(lookup(kept, _sizes(kept), ["basket"]))
         found = checkpoint(mine(kept, threshold - set_aside))
 
         broken_up = lookup(_members(found), aside, ["product_id"]).select("products", "basket")
@@ -87,15 +109,9 @@ class Baskets:
         )
 
     def _mine_pairs(self, items: DataFrame, threshold: int) -> DataFrame:
-        """A product meets at most ``LONG_BASKET`` others, or else long baskets are tiled."""
-        if self._long_count:
-            items = lookup(items, _sizes(items), ["basket"])
         lower = items.withColumnRenamed("product_id", "lower")
         higher = items.withColumnRenamed("product_id", "higher")
-        if self._long_count:
-            together = tiled_join(lower, higher, "basket", "higher", "basket_size")
-        else:
-            together = lower.join(higher, "basket")
+        together = tiled_join(lower, higher, "basket", "higher", "basket_size")
         return (
             together.where(F.col("lower") < F.col("higher"))
             .groupBy("lower", "higher")
@@ -106,17 +122,15 @@ class Baskets:
 
     def _mine_sets(self, items: DataFrame, threshold: int) -> DataFrame:
         # A share of all baskets bounds the frequent products, and with them every basket's array.
-        frequent = self.frequencies.where(F.col("frequency") >= threshold)
         baskets = checkpoint(
-            lookup(items, frequent, ["product_id"], "left_semi")
-            .groupBy("basket")
+            items.groupBy("basket")
             .agg(F.collect_list("product_id").alias("items"))
             .where(F.size("items") > 1)
             .select("items")
         )
         # FP-growth rounds share times baskets up; half a basket less guards against float error.
         share = (threshold - 0.5) / max(baskets.count(), threshold)
-        partitions = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = shuffle_partitions(baskets.sparkSession)
         sets = FPGrowth(minSupport=share, numPartitions=partitions).fit(baskets).freqItemsets
         return sets.where((F.size("items") > 1) & (F.col("freq") >= threshold)).select(
             F.sort_array("items").alias("products"), F.col("freq").alias("baskets")

@@ -46,16 +46,18 @@ def _candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """
     uses = sets.select("set_id", F.explode("words").alias("word"))
     frequencies = uses.groupBy("word").count()
-    by_rarity = (
+    by_rarity = checkpoint(
         lookup(uses, frequencies, ["word"])
         .groupBy("set_id")
         .agg(F.sort_array(F.collect_list(F.struct("count", "word")))["word"].alias("words"))
     )
     smaller = _signatures(by_rarity, 2 * threshold / (1 + threshold), "a")
     larger = _signatures(by_rarity, threshold, "b")
+    holders = larger.groupBy("signature").count()
+    smaller, larger = (lookup(side, holders, ["signature"]) for side in (smaller, larger))
     size_a, size_b = F.col("size_a"), F.col("size_b")
     return (
-        smaller.join(larger, "signature")
+        tiled_join(smaller, larger, "signature", "set_b", "count")
         .where((size_a < size_b) | ((size_a == size_b) & (F.col("set_a") < F.col("set_b"))))
         .where(_reaches(size_a, size_b, threshold))
         .select("set_a", "set_b")

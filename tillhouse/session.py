@@ -49,6 +49,10 @@ def build_session(app_name: str, with_metastore: bool = False) -> SparkSession:
     return SparkSession.builder.config(conf=conf).appName(app_name).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def run_together(
     spark: SparkSession, actions: Mapping[Key, Callable[[], Result]]
 ) -> dict[Key, Result]:

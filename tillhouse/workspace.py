@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def workspace_root(spark: SparkSession) -> str:
     """This application's part of the shared folder.
 
@@ -20,7 +24,7 @@ def workspace_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         shared_folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not shared_folder and not context.master.startswith("local"):
+        if not shared_folder and not is_single_machine(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         context.setCheckpointDir(shared_folder or tempfile.mkdtemp(prefix="tillhouse-"))
     return context.getCheckpointDir()
