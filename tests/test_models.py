@@ -68,6 +68,14 @@ def test_a_model_can_be_fitted_to_a_history_without_positive_cases(spark, labels
     assert 0 <= probability <= 0.5
 
 
+def test_fraud_in_a_rare_category_raises_its_risk(spark):
+    schema = "label boolean, kind string"
+    rows = [(rank == 39, f"kind {rank}") for rank in range(50) for _ in range(80 - rank)]
+    model = LogisticModel.fit(table(spark, schema, rows), [], ["kind"])
+    risks = dict(rows_of(table(spark, schema, set(rows)).select("kind", model.probability())))
+    assert risks.pop("kind 39") > 0.5 > 10 * max(risks.values())
+
+
 def test_lapse_risk_ranks_the_customers_who_stay_away_high(spark, history):
     in_may = "SELECT customer_id FROM sales WHERE sale_day BETWEEN '2024-05-01' AND '2024-05-30'"
     returned = column(history, in_may)

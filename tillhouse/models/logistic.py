@@ -1,35 +1,59 @@
-"""Logistic regression whose fitted model is a short, readable table of weights."""
+"""Logistic regression whose fitted model is a plain table of weights."""
 
+import json
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.keys import top_per_key
 from tillhouse.session import literal_table
 from tillhouse.workspace import checkpoint
 
-# A text feature gets a weight for each of its commonest values; rarer ones share the baseline.
-LEVELS_PER_FEATURE = 30
+# Every value of a text feature is hashed to one of these, so all count and the model stays small.
+SLOTS_PER_FEATURE = 1 << 13
 
-_WEIGHTS_SCHEMA = "feature string, level string, weight double"
+_WEIGHTS_SCHEMA = "feature string, slot int, weight double"
 
 
 class Term(NamedTuple):
-    """A numeric feature, one ``level`` of a text feature, or, with neither, the intercept."""
+    """A numeric feature, one ``slot`` of a text feature, or, with neither, the intercept."""
 
     feature: str | None = None
-    level: str | None = None
+    slot: int | None = None
 
-    def value(self) -> Column:
-        if self.feature is None:
-            return F.lit(1.0)
-        value = F.col(self.feature) if self.level is None else F.col(self.feature) == self.level
-        return F.coalesce(value.cast("double"), F.lit(0.0))
+
+def _number(name: str) -> Column:
+    """Numbers are logarithmic, so one decimal is precise enough, in training and in scoring."""
+    return F.zeroifnull(F.round(F.col(name).cast("double"), 1))
+
+
+def _slot(name: str) -> Column:
+    return F.pmod(F.xxhash64(name), F.lit(SLOTS_PER_FEATURE)).cast("int")
+
+
+def _constant(values: list, element_type: str) -> Column:
+    """A long list as one literal, which ``lit`` would build from an expression per element."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
+
+
+def _with_indicators(cases: DataFrame, texts: list[str]) -> tuple[DataFrame, list[Term]]:
+    """Add a sparse vector ``<text>_is`` per text feature, and list what their elements mean."""
+    if not texts:
+        return cases, []
+    places, vectors = ([f"{name}_{suffix}" for name in texts] for suffix in ("place", "is"))
+    # The place that the indexer keeps for unseen slots is the one that the encoder drops.
+    indexer = StringIndexer(
+        inputCols=texts, outputCols=places, stringOrderType="alphabetAsc", handleInvalid="keep"
+    ).fit(cases)
+    indexed = indexer.transform(cases)
+    encoded = OneHotEncoder(inputCols=places, outputCols=vectors).fit(indexed).transform(indexed)
+    used_slots = zip(texts, indexer.labelsArray, strict=True)
+    return encoded, [Term(name, int(slot)) for name, slots in used_slots for slot in slots]
 
 
 @dataclass(frozen=True)
@@ -42,40 +66,42 @@ class LogisticModel:
     def fit(cls, examples: DataFrame, numbers: Sequence[str], texts: Sequence[str] = ()) -> Self:
         """Learn the boolean ``label`` from logarithmic numbers and texts; any may be null.
 
-        The numbers are rounded to one decimal and equal examples are counted. The data is thus read
-        once, and the solver iterates over a table of cases that soon stops growing with it.
+        Equal examples are counted. The data is thus read once, and the solver iterates over a table
+        of cases that soon stops growing with it.
         """
-        rounded = [F.round(name, 1).alias(name) for name in numbers]
-        cases = checkpoint(examples.groupBy(F.col("label").cast("int"), *rounded, *texts).count())
-        terms = [Term(name) for name in numbers] + _common_levels(cases, texts)
         # One blank example of each kind keeps the fit defined when the history has few or none.
-        blanks = literal_table(cases.sparkSession, [(0, 1), (1, 1)], "label int, count bigint")
-        features = array_to_vector(F.array(*[term.value() for term in terms]))
-        training = cases.unionByName(blanks, allowMissingColumns=True)
-        regression = LogisticRegression(weightCol="count", regParam=0.005, tol=1e-4)
-        fitted = regression.fit(training.withColumn("features", features))
+        blanks = literal_table(examples.sparkSession, [(False,), (True,)], "label boolean")
+        traits = [_number(name).alias(name) for name in numbers]
+        traits += [_slot(name).alias(name) for name in texts]
+        with_blanks = examples.unionByName(blanks, allowMissingColumns=True)
+        cases = checkpoint(with_blanks.groupBy(F.col("label").cast("int"), *traits).count())
+
+        encoded, slots = _with_indicators(cases, list(texts))
+        inputs = [*numbers, *(f"{name}_is" for name in texts)]
+        training = VectorAssembler(inputCols=inputs, outputCol="features").transform(encoded)
+        fitted = LogisticRegression(weightCol="count", regParam=0.005, tol=1e-4).fit(training)
+        terms = [*map(Term, numbers), *slots]
         weights = zip(terms, fitted.coefficients.toArray().tolist(), strict=True)
         return cls({Term(): fitted.intercept, **dict(weights)})
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         rows = spark.read.schema(_WEIGHTS_SCHEMA).json(folder, mode="FAILFAST").collect()
-        return cls({Term(row.feature, row.level): row.weight for row in rows})
+        return cls({Term(row.feature, row.slot): row.weight for row in rows})
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        rows = [(*term, weight) for term, weight in self.weights.items()]
-        literal_table(spark, rows, _WEIGHTS_SCHEMA).write.json(folder)
+        rows = [term._asdict() | {"weight": weight} for term, weight in self.weights.items()]
+        table = F.inline(_constant(rows, f"struct<{_WEIGHTS_SCHEMA}>"))
+        spark.range(1, numPartitions=1).select(table).write.json(folder)
 
     def probability(self) -> Column:
-        log_odds = sum(term.value() * weight for term, weight in self.weights.items())
+        log_odds, by_slot = F.lit(0.0), defaultdict(lambda: [0.0] * SLOTS_PER_FEATURE)
+        for (feature, slot), weight in self.weights.items():
+            if slot is not None:
+                by_slot[feature][slot] = weight
+            else:
+                log_odds += weight if feature is None else _number(feature) * weight
+        for feature, weights in by_slot.items():
+            log_odds += _constant(weights, "double")[_slot(feature)]
         # Digits beyond these only reflect the order in which tasks added up the gradient.
         return F.round(1 / (1 + F.exp(-log_odds)), 6)
-
-
-def _common_levels(cases: DataFrame, texts: Sequence[str]) -> list[Term]:
-    if not texts:
-        return []
-    levels = cases.unpivot("count", list(texts), "feature", "level").dropna()
-    counts = levels.groupBy("feature", "level").agg(F.sum("count").alias("count"))
-    common = top_per_key(counts, ["feature"], [F.desc("count"), "level"], LEVELS_PER_FEATURE)
-    return sorted(Term(row.feature, row.level) for row in common.collect())
