@@ -49,6 +49,8 @@ def test_iso_times_are_utc_unless_they_name_an_offset(spark):
     noon = ["T12:00", " 12:00:00", "T12:00Z", "T14:00:00+02:00", "T10:30:00-0130", "T13:00+01"]
     valid = {f"2024-05-01{clock}": utc("2024-05-01 12:00") for clock in noon}
     valid["2024-05-01T12:00:00.1234567"] = utc("2024-05-01 12:00:00.123456")
+    valid["2024-05-01T12:00:00,5"] = utc("2024-05-01 12:00:00.5")
+    valid |= dict.fromkeys(["20240501T120000Z", "20240501T1400+0200"], utc("2024-05-01 12:00"))
     invalid = ["", "soon", "2024", "2024-13-01T00:00:00", "2024-05-01T12:00:00 CET", "2024-05-01Z"]
     assert_maps(spark, parsing.parse_iso_time, valid | dict.fromkeys(invalid))
 

@@ -16,6 +16,13 @@ _FEED_TIME = _DATE + r"([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?"
 _ISO_CLOCK = r"[ T][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?"
 _ISO_ZONE = r"(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)"
 _ZERO_TIME = "0000-00-00 00:00:00"
+_BASIC_DATE = "^([0-9]{4})([0-9]{2})([0-9]{2})"
+_BASIC_TO_EXTENDED = {
+    _BASIC_DATE + "T([0-9]{2})([0-9]{2})([0-9]{2})": "$1-$2-$3T$4:$5:$6",
+    _BASIC_DATE + "T([0-9]{2})([0-9]{2})": "$1-$2-$3T$4:$5",
+    _BASIC_DATE + r"\z": "$1-$2-$3",
+    ",": ".",
+}
 
 # The words that tills use for a flag, in any case.
 _TRUE_WORDS = "(?i)true|t|yes|y|1"
@@ -70,7 +77,15 @@ def parse_feed_time(text: Column) -> Column:
 
 
 def parse_iso_time(text: Column) -> Column:
-    """An ISO 8601 time in the extended format, taken as UTC unless it names an offset."""
+    """An ISO 8601 calendar time, basic or extended, taken as UTC unless it names an offset."""
+    extended = text
+    for basic, spelt_out in _BASIC_TO_EXTENDED.items():
+        extended = F.regexp_replace(extended, basic, spelt_out)
+    is_usual = (F.substring(text, 5, 1) == "-") & ~text.contains(",")
+    return F.when(is_usual, _parse_extended(text)).otherwise(_parse_extended(extended))
+
+
+def _parse_extended(text: Column) -> Column:
     with_seconds = F.regexp_replace(text, "^(.{16})(?=[Z+-])", "$1:00")
     return F.when(text.rlike(rf"^{_DATE}(?:{_ISO_CLOCK})?\z"), _in_utc(text)).when(
         text.rlike(rf"^{_DATE}{_ISO_CLOCK}{_ISO_ZONE}\z"), with_seconds.try_cast("timestamp")

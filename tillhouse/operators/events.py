@@ -67,7 +67,8 @@ def _with_wire_fields(messages: DataFrame) -> DataFrame:
     ``from_json`` ignores whatever follows the first value. So the payload is parsed inside an
     array, ahead of a closing element that carries its checksum, and counts only if that element
     comes out second. ``from_json`` also steps over a faulty field, be it mistyped or not JSON at
-    all; ``_faulty`` marks these few payloads, and only they get a second look.
+    all. Only these few payloads get a second look, which also finds the last of repeated
+    ``metadata`` fields. ``_faulty`` marks those in which a field that counts is mistyped.
     """
     text = F.col("payload").cast("string")
     seal = F.hash("payload").cast("string")
@@ -78,8 +79,17 @@ def _with_wire_fields(messages: DataFrame) -> DataFrame:
     elements, faulty = F.col("_parsed.all"), F.isnotnull("_parsed.fault")
     is_whole = (F.size(elements) == 2) & (F.get(elements, 1)["eventType"] == seal)
     is_json = ~faulty | F.json_object_keys(text).isNotNull()
-    return messages.withColumn("_parsed", computed_once(parsed)).withColumns(
-        {"_wire": F.when(is_whole & is_json, F.get(elements, 0)), "_faulty": faulty}
+    last_metadata = F.from_json(text, "metadata variant", _STRICT_JSON)["metadata"]
+    metadata_type = F.when(faulty, F.schema_of_variant(last_metadata))
+    return (
+        messages.withColumn("_parsed", computed_once(parsed))
+        .withColumn("_sound_metadata", computed_once(metadata_type.rlike("^(OBJECT|VOID)")))
+        .withColumns(
+            {
+                "_wire": F.when(is_whole & is_json, F.get(elements, 0)),
+                "_faulty": faulty & F.expr("_sound_metadata IS NOT TRUE"),
+            }
+        )
     )
 
 
@@ -90,6 +100,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     null, and so are ``mistyped`` ones, except that a text field keeps any value as JSON text.
     """
     wire = F.col("_wire")
+    metadata = F.when(F.expr("_sound_metadata IS NOT FALSE"), wire["metadata"])
     numbers, mistyped = [], F.col("_faulty")
     for name, json_types, target in (
         ("quantity", "BIGINT", "int"),
@@ -104,7 +115,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
         wire.isNotNull().alias("readable"),
         mistyped.alias("mistyped"),
         *[f"_wire.{name}" for name, kind in WIRE_FIELDS.items() if kind == "string"],
-        "_wire.metadata.*",
+        *[metadata[name].alias(name) for name in ("category", "source")],
         *numbers,
         computed_once(parse_iso_time(wire["timestamp"])).alias("event_time"),
     )
