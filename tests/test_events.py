@@ -45,6 +45,9 @@ FAULTS = {
     b'{"quantity": 1, "quantity": "two"}': "bad_field",
     b'{"totalAmount": "NaN"}': "bad_field",
     b'{"metadata": "{}"}': "bad_field",
+    b'{"metadata": {}, "metadata": 5}': "bad_field",
+    b'{"metadata": 5, "metadata": {}}': "bad_time",
+    b'{"metadata": 5, "metadata": null}': "bad_time",
     b'{"quantity": null, "metadata": null}': "bad_time",
     b'{"timestamp": "2024-05-01T10:00:00", "EventType": "purchase"}': "unknown_type",
 }
@@ -73,6 +76,12 @@ def test_a_mistyped_field_leaves_the_others_intact(spark):
     ]
 
 
+def test_the_last_of_repeated_metadata_counts(spark):
+    sound, other = '"metadata": {"category": "a"}', '"metadata": 5'
+    payloads = [f"{{{sound}, {other}}}".encode(), f"{{{other}, {sound}}}".encode()]
+    assert rows_of(log_rows(messages(spark, *payloads)).select("category")) == [(None,), ("a",)]
+
+
 def is_json_object(payload: bytes) -> bool:
     try:
         return isinstance(json.loads(payload.decode()), dict)
@@ -102,7 +111,7 @@ def test_a_purchase_is_found_however_its_type_is_spelt(spark):
 def test_a_filter_does_not_repeat_the_parse(spark, awkward):
     decoded = decode_messages(spark.read.parquet(f"{awkward}/topic_messages.parquet"))
     filtered = decoded.where("eventType = 'purchase' AND event_time IS NOT NULL")
-    assert filtered._jdf.queryExecution().executedPlan().toString().count("from_json(") == 1
+    assert filtered._jdf.queryExecution().executedPlan().toString().count('{"all":[') == 1
 
 
 def wire_event(event: tuple) -> dict:
@@ -151,11 +160,31 @@ def test_a_stream_is_published_once_and_decodes_to_its_events(spark, tmp_path):
     assert places.dropna().distinct().count() == 3
 
 
+@pytest.mark.parametrize("publishers", ["stream table", "table stream", "stream other"])
+def test_a_folder_refuses_messages_that_it_would_hide(spark, tmp_path, publishers):
+    events = table(spark, SCHEMAS[EVENTS], [("purchase",)])
+    events.write.parquet(str(tmp_path / "events"))
+    topic = FolderTopic(str(tmp_path / "topic"))
+
+    def publish(name: str) -> None:
+        stream = stream_parquet(spark, str(tmp_path / "events"), SCHEMAS[EVENTS])
+        source = events if name == "table" else stream
+        if query := publish_events(source, topic, str(tmp_path / name), continuous=False):
+            query.awaitTermination()
+
+    first, second = publishers.split()
+    publish(first)
+    with pytest.raises(ValueError, match="other messages"):
+        publish(second)
+    assert topic.read(spark).count() == 1
+
+
 def test_kafka_settings_come_from_the_caller():
     # The broker and its credentials are made up for the test.
     topic = KafkaTopic("broker.example:9092", "clicks", sasl_plain_options("shop", 'pa"ss\\'))
     assert topic.read_options["subscribe"] == topic.write_options["topic"] == "clicks"
     assert topic.read_options["startingOffsets"] == "earliest"
+    assert int(topic.stream_options["maxOffsetsPerTrigger"]) > 0
     for options in (topic.read_options, topic.write_options):
         assert options["kafka.bootstrap.servers"] == "broker.example:9092"
         assert options["kafka.security.protocol"] == "SASL_SSL"

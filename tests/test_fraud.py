@@ -40,7 +40,7 @@ def test_a_spree_on_a_frugal_account_outscores_the_usual_spending_of_a_rich_one(
 
 
 def test_the_model_gets_used_to_new_prices(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(FraudScores, "HALF_LIFE_PURCHASES", 20)
+    monkeypatch.setattr(FraudScores, "MEMORY_HOURS", 50)
     cheap = [purchase(n, n, n, 10.0) for n in range(100)]
     dear = [purchase(n, n, n, 1000.0) for n in range(100, 202)]
     job = score(spark, tmp_path, cheap + dear[:1], dear[1:-1], dear[-1:])
@@ -49,11 +49,21 @@ def test_the_model_gets_used_to_new_prices(spark, tmp_path, monkeypatch):
     assert scores[201] < 0.1
 
 
-def test_habits_do_not_depend_on_where_batches_are_cut(spark, tmp_path):
-    purchases = [purchase(n, n, n % 3, 5.0 * n) for n in range(30)]
+def test_habits_and_scores_do_not_depend_on_later_purchases_or_cuts(spark, tmp_path):
+    purchases = [purchase(n, n, n % 3, 5.0 * n) for n in range(60)]
     whole = score(spark, tmp_path / "whole", purchases)
-    cut = score(spark, tmp_path / "cut", purchases[:10], purchases[10:])
+    cut = score(spark, tmp_path / "cut", purchases[:40], purchases[40:])
     assert_same_rows(cut.habits.read(), rows_of(whole.habits.read()))
+    assert_same_rows(cut.result(), rows_of(whole.result()))
+    assert whole.result().where("score > 0 AND message_offset < 40").count() == 20
+
+
+def test_a_wave_of_fraud_does_not_hide_itself(spark, tmp_path):
+    # The purchases are made up for the test.
+    usual = [purchase(n, n, n, 10.0 + n % 5) for n in range(200)]
+    wave = [purchase(n, 200 + n / 1000, n, 5000.0) for n in range(200, 240)]
+    alerts = score(spark, tmp_path, usual + wave).result().where("alert")
+    assert_same_rows(alerts.select("message_offset"), [(n,) for n in range(200, 240)])
 
 
 def test_every_purchase_gets_one_score_whatever_it_lacks(spark, awkward, tmp_path):

@@ -1,3 +1,5 @@
+from unittest.mock import Mock
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -6,6 +8,7 @@ from tests.support import assert_meets_specification, assert_same_rows, rows_of
 from tillhouse.dataset import read_transactions
 from tillhouse.plans import queries
 from tillhouse.plans.merges import CorrectedSales, LatestCustomers, ProductHistory
+from tillhouse.sources import upserts
 
 MERGES = {
     LatestCustomers: queries.customer_upsert,
@@ -39,9 +42,16 @@ def test_the_latest_load_wins_even_if_it_is_merged_first(spark, awkward, tmp_pat
 
 
 @pytest.mark.parametrize("kind", MERGES)
-def test_a_failed_merge_leaves_the_previous_table(spark, tmp_path, loads, kind):
+def test_a_failed_merge_leaves_the_previous_table(spark, awkward, tmp_path, loads, kind):
     merged = kind(spark, str(tmp_path)).merge(loads[0])
     before = rows_of(merged.read())
     with pytest.raises(PySparkException, match="lost task"):
         merged.merge(loads[1].withColumn("load_date", F.raise_error("lost task").cast("date")))
     assert_same_rows(merged.read(), before)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(upserts, "create_marker", Mock(side_effect=ConnectionError))
+        merged.merge(loads[1])
+    assert list(tmp_path.glob("batch_1_*/*.parquet"))
+    assert_same_rows(merged.read(), before)
+    assert_meets_specification(merged.merge(*loads[1:]).read(), MERGES[kind], awkward)

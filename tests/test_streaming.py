@@ -216,3 +216,30 @@ def test_a_rebuild_touches_only_its_days_and_can_be_repeated(spark, awkward, tmp
     )
     assert_meets_specification(totals, queries.event_log_rebuild, awkward)
     assert outside and outside == set(folder.glob("event_date=2024-05-21/**/*.parquet"))
+
+
+def purchases_at(*offsets: int) -> pa.Table:
+    payload = '{"eventType": "purchase", "timestamp": "2024-05-10T10:00:00", "quantity": %d}'
+    return pa.table(
+        {
+            "message_offset": offsets,
+            "partition_id": [0] * len(offsets),
+            "payload": [(payload % offset).encode() for offset in offsets],
+        }
+    )
+
+
+def test_messages_logged_after_a_rebuild_show_exactly_once(spark, tmp_path):
+    log, day = event_log.EventLog(spark, str(tmp_path / "log")), date(2024, 5, 10)
+    log.catch_up(deliver(spark, tmp_path, purchases_at(0)))
+    deliver(spark, tmp_path, purchases_at(1))
+    event_log.rebuild_log_days(spark.read.parquet(str(tmp_path / "arrivals")), log.folder, day, day)
+    log.catch_up(deliver(spark, tmp_path, purchases_at(2)))
+    assert_same_rows(log.result().select("quantity"), [(0,), (1,), (2,)])
+
+
+def test_a_busy_hour_is_written_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(event_log, "OFFSETS_PER_FILE", 10)
+    stream = deliver(spark, tmp_path, purchases_at(*range(200)))
+    assert event_log.EventLog(spark, str(tmp_path / "log")).catch_up(stream).result().count() == 200
+    assert len(list(tmp_path.glob("log/event_date=2024-05-10/event_hour=10/*.parquet"))) > 4

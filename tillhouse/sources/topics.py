@@ -11,10 +11,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from tillhouse.sources.folders import exists, is_folder, on_all_cores
+from tillhouse.sources.folders import exists, is_folder, visible_names
 
 MESSAGE_SCHEMA = "message_offset bigint, partition_id bigint, broker_time timestamp, payload binary"
 BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
+# Paces a stream that starts far behind. Later messages wait for the next batch; none is dropped.
+MESSAGES_PER_BATCH = 10_000_000
+
+
+def is_stream_sink(spark: SparkSession, folder: str) -> bool:
+    return exists(spark, f"{folder}/_spark_metadata")
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -33,6 +39,9 @@ class FolderTopic:
 
     Messages that were published straight into the folder have no place in a partition. Their file
     serves as their partition, and their row in it as their offset.
+
+    A folder takes messages either from tables or from one stream. A stream keeps a list of its
+    files, and readers would not see any others, so a mix is refused.
     """
 
     path: str
@@ -44,19 +53,24 @@ class FolderTopic:
         return self._placed(spark.read.schema(MESSAGE_SCHEMA).parquet(self.path))
 
     def publish(self, messages: DataFrame) -> None:
+        if is_stream_sink(messages.sparkSession, self.path):
+            raise ValueError(f"{self.path} belongs to a stream and takes no other messages")
         self._outgoing(messages).write.parquet(self.path, mode="append")
 
-    def publisher(self, messages: DataFrame) -> DataStreamWriter:
+    def publisher(self, messages: DataFrame, checkpoint: str) -> DataStreamWriter:
+        spark = messages.sparkSession
+        resumes = is_stream_sink(spark, self.path) and visible_names(spark, f"{checkpoint}/offsets")
+        if visible_names(spark, self.path) and not resumes:
+            raise ValueError(f"{self.path} holds other messages, which a new stream would hide")
         return self._outgoing(messages).writeStream.format("parquet").option("path", self.path)
 
     def _placed(self, files: DataFrame) -> DataFrame:
-        messages = files.select(
+        return files.select(
             F.coalesce("message_offset", "_metadata.row_index").alias("message_offset"),
             F.coalesce("partition_id", F.xxhash64("_metadata.file_name")).alias("partition_id"),
             "broker_time",
             "payload",
         )
-        return on_all_cores(messages, self.path, by="message_offset")
 
     @staticmethod
     def _outgoing(messages: DataFrame) -> DataFrame:
@@ -85,12 +99,16 @@ class KafkaTopic:
             **self.options,
         }
 
+    @property
+    def stream_options(self) -> dict[str, str]:
+        return {"maxOffsetsPerTrigger": str(MESSAGES_PER_BATCH), **self.read_options}
+
     @property
     def write_options(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return kafka_messages(spark.readStream.load(format="kafka", **self.read_options))
+        return kafka_messages(spark.readStream.load(format="kafka", **self.stream_options))
 
     def read(self, spark: SparkSession) -> DataFrame:
         return kafka_messages(spark.read.load(format="kafka", **self.read_options))
@@ -98,7 +116,8 @@ class KafkaTopic:
     def publish(self, messages: DataFrame) -> None:
         self._outgoing(messages).write.save(format="kafka", mode="append", **self.write_options)
 
-    def publisher(self, messages: DataFrame) -> DataStreamWriter:
+    def publisher(self, messages: DataFrame, checkpoint: str) -> DataStreamWriter:
+        """A broker takes any number of publishers, so the checkpoint needs no check."""
         return self._outgoing(messages).writeStream.format("kafka").options(**self.write_options)
 
     @staticmethod

@@ -28,12 +28,23 @@ class UpsertTable:
     A batch writes only what it changes. Every 8th batch also takes over the 7 before it, every
     64th the 63 before it, and so on, so that the folders to read and the times that a row is
     rewritten both grow with the logarithm of the number of batches.
+
+    ``cluster_by`` names a key column, such as a time, that reads filter on. Files are sorted by it,
+    and the files of a merged folder hold one range of it each, so that such reads skip old rows.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        keys: Sequence[str],
+        cluster_by: str | None = None,
+    ):
         self.spark = spark
         self.folder = folder
         self.keys = list(keys)
+        self.cluster_by = cluster_by
         self.columns = StructType.fromDDL(schema).names
         self._stored_schema = f"{schema}, {_BATCH} bigint, {_REMOVED} boolean"
 
@@ -88,6 +99,9 @@ class UpsertTable:
         rows = self._latest(reduce(DataFrame.union, parts)) if len(parts) > 1 else parts[0]
         if first_covered == 0:
             rows = rows.where(~F.col(_REMOVED))
+        if self.cluster_by:
+            ranged = rows.repartitionByRange(self.cluster_by, *self.keys) if taken_over else rows
+            rows = ranged.sortWithinPartitions(self.cluster_by)
         attempt = unique_name(f"batch_{batch_no}")
         rows.write.parquet(f"{self.folder}/{attempt}")
         create_marker(self.spark, f"{self._marker_folder(batch_no)}/{attempt}")

@@ -26,6 +26,7 @@ class Sessions(MergeJob):
     GAP = timedelta(minutes=30)
 
     keys = ("customer_id", "session_end")
+    cluster_by = "session_end"
     schema = (
         "customer_id bigint, session_start timestamp, session_end timestamp, "
         "events bigint, views bigint, purchases bigint"
@@ -90,7 +91,7 @@ class _NearbyEventsJob(MergeJob):
 
     def _merge(self, events: DataFrame, batch_no: int) -> None:
         fresh = events.distinct().withColumn("period", period_number("event_time", self.SPAN))
-        known = self._table("events", fresh.schema.toNullable().toDDL(), keys=fresh.columns)
+        known = self._table("events", fresh.schema.toNullable().toDDL(), fresh.columns, "period")
         with cached(fresh):
             known.commit(batch_no, fresh)
             (earliest,) = fresh.agg(F.min("period") - 1).first()

@@ -10,10 +10,10 @@ from tillhouse.operators.events import purchase_events
 from tillhouse.operators.joins import lookup, narrowing_to
 from tillhouse.operators.star import DIM_CUSTOMER, DIM_PRODUCT, StarTable
 from tillhouse.session import cached
-from tillhouse.streaming.jobs import StreamJob
+from tillhouse.streaming.jobs import BatchAppendJob
 
 
-class EnrichedPurchases(StreamJob):
+class EnrichedPurchases(BatchAppendJob):
     """Appends purchases with their product's details, and whether the warehouse knows the buyer.
 
     ``read_dimension``, such as ``Warehouse.read_latest``, is called for every batch, so new loads
@@ -37,9 +37,6 @@ class EnrichedPurchases(StreamJob):
         super().__init__(spark, folder, checkpoint)
         self.read_dimension = read_dimension
 
-    def result(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.folder).drop("batch")
-
     def _writer(self, messages: DataFrame) -> DataStreamWriter:
         purchases = purchase_events(messages).select(
             "partition_id", "message_offset", "customer_id", "product_id", "total_amount"
@@ -52,10 +49,8 @@ class EnrichedPurchases(StreamJob):
             DIM_CUSTOMER: [F.lit(True).alias("known_customer")],
         }
         with cached(purchases):
-            enriched = purchases.withColumn("batch", F.lit(batch_no))
+            enriched = purchases
             for table, columns in details.items():
                 known = self.read_dimension(table).transform(narrowing_to(purchases, table.key))
                 enriched = lookup(enriched, known.select(table.key, *columns), [table.key], "left")
-            # Each batch has a partition of its own, which a replay replaces instead of doubling.
-            writer = enriched.fillna({"known_customer": False}).write.partitionBy("batch")
-            writer.option("partitionOverwriteMode", "dynamic").parquet(self.folder, "overwrite")
+            self._store(enriched.fillna({"known_customer": False}), batch_no)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse import workspace
 from tillhouse.operators.events import (
     LOG_COLUMNS,
     LOG_SCHEMA,
@@ -13,11 +14,14 @@ from tillhouse.operators.events import (
     faulty_messages,
     log_rows,
 )
-from tillhouse.sources.folders import exists, visible_names
-from tillhouse.sources.topics import MESSAGE_SCHEMA, Topic
+from tillhouse.session import shuffle_partitions
+from tillhouse.sources.folders import visible_names
+from tillhouse.sources.topics import MESSAGE_SCHEMA, Topic, is_stream_sink
 from tillhouse.streaming.jobs import AppendJob, start_query
 
-_READERS_PER_WRITER = 8
+OFFSETS_PER_FILE = 500_000
+
+_PLACE = ("partition_id", "message_offset")
 _REPEAT_SALTS = 256
 _REBUILT_DAYS = "_rebuilt/days"
 
@@ -35,21 +39,23 @@ def publish_events(
         return None
     if checkpoint is None:
         raise ValueError("publishing a stream needs a checkpoint folder")
-    return start_query(topic.publisher(messages), checkpoint, continuous)
+    return start_query(topic.publisher(messages, checkpoint), checkpoint, continuous)
 
 
 class EventLog(AppendJob):
-    """One flat row per message, partitioned by the date and hour of the event."""
+    """One flat row per message, partitioned by the date and hour of the event.
+
+    The files also hold each message's place in the topic, which a rebuild of their day needs.
+    """
 
     schema = LOG_SCHEMA
     partition_by = ("event_date", "event_hour")
 
     def _rows(self, messages: DataFrame) -> DataFrame:
-        # Alone, every reading task would write a tiny file for each hour that it has late events
-        # of. All together, one task would write the whole current hour. So a few share a writer.
-        readers = F.floor(F.spark_partition_id() / _READERS_PER_WRITER)
-        writers = self.spark.sparkContext.defaultParallelism
-        return log_rows(messages).repartition(writers, *self.partition_by, readers)
+        # Live events nearly all share one hour, so an hour is divided by reader and by offset.
+        share = F.spark_partition_id(), F.floor(F.col("message_offset") / OFFSETS_PER_FILE)
+        writers = shuffle_partitions(self.spark)
+        return log_rows(messages, *_PLACE).repartition(writers, *self.partition_by, *share)
 
     def result(self) -> DataFrame:
         return read_log(self.spark, self.folder)
@@ -94,26 +100,39 @@ def rebuild_log_days(messages: DataFrame, folder: str, first_day: date, last_day
     Leave out a date that the topic has only partly retained.
 
     A stream keeps a list of its files, which must stay as they are. In its log, the new days are
-    put beside the old ones and :func:`read_log` prefers them, so the stream can keep running. An
-    event that arrives for such a day afterwards shows once the day is rebuilt again.
+    put beside the old ones, each with the highest offset per topic partition that it stands for.
+    :func:`read_log` hides the streamed rows up to those, so the stream can keep running, and a
+    message that it logs before or after the rebuild shows exactly once.
     """
-    if exists(messages.sparkSession, f"{folder}/_spark_metadata"):
-        folder = f"{folder}/{_REBUILT_DAYS}"
-    rows = log_rows(messages.withColumn("digest", _payload_digest()), "digest")
+    rows = log_rows(messages.withColumn("digest", _payload_digest()), "digest", *_PLACE)
     in_range = rows.where(F.col("event_date").between(first_day, last_day))
-    rebuilt = _by_date(in_range.distinct().drop("digest"))
-    rebuilt.option("partitionOverwriteMode", "dynamic").parquet(folder, mode="overwrite")
+    if is_stream_sink(messages.sparkSession, folder):
+        # The topic grows, so the rows and their offsets must come from one reading of it.
+        folder, in_range = f"{folder}/{_REBUILT_DAYS}", workspace.checkpoint(in_range)
+        highest = F.max("message_offset").alias("message_offset")
+        marks = in_range.groupBy("event_date", "partition_id").agg(highest)
+        rebuilt = _without_repeats(in_range).unionByName(marks, allowMissingColumns=True)
+    else:
+        rebuilt = _without_repeats(in_range)
+    _by_date(rebuilt).option("partitionOverwriteMode", "dynamic").parquet(folder, mode="overwrite")
 
 
 def read_log(spark: SparkSession, folder: str) -> DataFrame:
     """An event log with its rebuilt days, whether a stream or a batch job wrote it."""
-    log = spark.read.schema(LOG_SCHEMA).parquet(folder).select(*LOG_COLUMNS)
-    rebuilt = f"{folder}/{_REBUILT_DAYS}"
-    days = [date.fromisoformat(name.partition("=")[2]) for name in visible_names(spark, rebuilt)]
-    if not days:
-        return log
-    other_days = log.where(F.isnull("event_date") | ~F.col("event_date").isin(days))
-    return other_days.union(read_log(spark, rebuilt))
+    reader = spark.read.schema(f"{LOG_SCHEMA}, partition_id bigint, message_offset bigint")
+    log = reader.parquet(folder)
+    if not visible_names(spark, f"{folder}/{_REBUILT_DAYS}"):
+        return log.select(*LOG_COLUMNS)
+    rebuilt, is_mark = reader.parquet(f"{folder}/{_REBUILT_DAYS}"), F.isnotnull("partition_id")
+    day = ["event_date", "partition_id"]
+    # There is one mark per rebuilt day and topic partition.
+    marks = F.broadcast(rebuilt.where(is_mark).selectExpr(*day, "message_offset AS highest"))
+    newer = log.join(marks, day, "left").where("highest IS NULL OR message_offset > highest")
+    return newer.select(*LOG_COLUMNS).union(rebuilt.where(~is_mark).select(*LOG_COLUMNS))
+
+
+def _without_repeats(rows: DataFrame) -> DataFrame:
+    return rows.drop(*_PLACE).distinct().drop("digest")
 
 
 def _payload_digest() -> Column:

@@ -2,32 +2,40 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.functions.money import finite
+from tillhouse.functions.times import HOUR, period_number
 from tillhouse.operators.events import purchase_events
 from tillhouse.operators.joins import lookup, narrowing_to
 from tillhouse.operators.ordered import with_preceding
 from tillhouse.session import cached, run_together
 from tillhouse.sources.upserts import UpsertTable
-from tillhouse.streaming.jobs import MergeJob
+from tillhouse.streaming.jobs import BatchAppendJob
 
 # A high amount, a high amount for this customer, little time since their last purchase, many units.
 SIGNALS = ("amount", "overspend", "haste", "bulk")
+# Each signal's count, sum and sum of squares, as column names with their signal and power.
+_MOMENTS = {f"{signal}_{power}": (signal, power) for signal in SIGNALS for power in range(3)}
 
 
-class FraudScores(MergeJob):
+class FraudScores(BatchAppendJob):
     """Gives every purchase a ``score`` from 0 to 1, its strongest signal, and an ``alert`` flag.
 
-    Two things are learned as events arrive. Each customer's habits, their usual amount and their
-    last purchase, move with every purchase in order of arrival, also within a batch. The model is
-    the mean and variance of each signal over all customers; every batch updates it, and older
-    purchases fade, so it follows price changes and sales seasons. The score grows with how many
-    standard deviations the signals lie above their means.
+    The score grows with how many standard deviations the signals lie above their means. It uses
+    only what was known before the purchase arrived, so later purchases never change it, and a wave
+    of fraud cannot make itself look normal.
+
+    Two things are learned. Each customer's habits, their usual amount and their last purchase, move
+    with every purchase. The model is the mean and variance of each signal over all customers in the
+    ``MEMORY_HOURS`` before the current hour, so it follows price changes and sales seasons. At a
+    cold start, a signal counts as 0 until those hours hold ``MIN_HISTORY`` values of it.
     """
 
-    HALF_LIFE_PURCHASES = 100_000
+    MEMORY_HOURS = 14 * 24
+    MIN_HISTORY = 20
     ALERT_SCORE = 0.999
     # Keeps a signal that has hardly varied yet from turning every wobble into an alert.
     MIN_DEVIATION = 0.1
@@ -41,12 +49,16 @@ class FraudScores(MergeJob):
     @property
     def habits(self) -> UpsertTable:
         columns = "customer_id bigint, amounts bigint, amount_sum double, last_purchase timestamp"
-        return self._table("habits", columns, keys=["customer_id"])
+        return UpsertTable(self.spark, f"{self.folder}/_habits", columns, ["customer_id"])
 
     @property
     def model(self) -> UpsertTable:
-        columns = "signal string, weight double, total double, squares double"
-        return self._table("model", columns, keys=["signal"])
+        """The moments of the signals, with one row per hour of arrival."""
+        columns = ", ".join(["hour bigint", *(f"{name} double" for name in _MOMENTS)])
+        return UpsertTable(self.spark, f"{self.folder}/_model", columns, ["hour"])
+
+    def _writer(self, messages: DataFrame) -> DataStreamWriter:
+        return self._prepared(messages).writeStream.foreachBatch(self._append)
 
     def _prepared(self, messages: DataFrame) -> DataFrame:
         amount = F.log1p(F.abs(finite(F.col("total_amount"))))
@@ -55,19 +67,20 @@ class FraudScores(MergeJob):
             "customer_id",
             "broker_time",
             "total_amount",
+            period_number("broker_time", HOUR).alias("hour"),
             amount.alias("amount"),
             amount.isNotNull().cast("int").alias("has_amount"),
             F.log1p(F.abs(F.col("quantity").cast("double"))).alias("bulk"),
         )
 
-    def _merge(self, purchases: DataFrame, batch_no: int) -> None:
+    def _append(self, purchases: DataFrame, batch_no: int) -> None:
         with cached(purchases):
             observed = _with_personal_signals(self._with_habits(purchases, batch_no))
         with cached(observed):
-            self.model.commit(batch_no, self._updated_model(observed, batch_no))
-            scores = self._scored(observed, self.model.read(batch_no + 1).collect())
+            self.model.commit(batch_no, self._updated_hours(observed, batch_no))
+            scores = self._scored(observed, self.model.read(batch_no + 1))
             commits = {
-                "scores": partial(self.table.commit, batch_no, scores),
+                "scores": partial(self._store, scores, batch_no),
                 "habits": partial(self.habits.commit, batch_no, self._final_habits(observed)),
             }
             run_together(self.spark, commits)
@@ -103,37 +116,36 @@ class FraudScores(MergeJob):
             .select("customer_id", "habits.*")
         )
 
-    def _updated_model(self, observed: DataFrame, batch_no: int) -> DataFrame:
-        value = F.col("value")
-        moments = {"weight": F.count(value), "total": F.sum(value), "squares": F.sum(value * value)}
-        news = (
-            observed.unpivot([], list(SIGNALS), "signal", "value")
-            .dropna()
-            .groupBy("signal")
-            .agg(*[moment.alias(f"new_{name}") for name, moment in moments.items()])
-        )
-        fade = F.pow(0.5, F.col("new_weight") / self.HALF_LIFE_PURCHASES)
-        return news.join(self.model.read(batch_no), "signal", "left").withColumns(
-            {name: F.zeroifnull(name) * fade + F.col(f"new_{name}") for name in moments}
+    def _updated_hours(self, observed: DataFrame, batch_no: int) -> DataFrame:
+        powers = [F.pow(*moment).alias(name) for name, moment in _MOMENTS.items()]
+        news = observed.select("hour", *powers, F.lit(True).alias("changed"))
+        return (
+            news.unionByName(self.model.read(batch_no), allowMissingColumns=True)
+            .groupBy("hour")
+            .agg(F.max("changed").alias("changed"), *[F.sum(name).alias(name) for name in _MOMENTS])
+            .where("changed")
         )
 
-    def _scored(self, observed: DataFrame, model: list[Row]) -> DataFrame:
-        excesses = dict.fromkeys(SIGNALS, F.lit(0.0))
-        excesses |= {moments.signal: self._excess(moments) for moments in model}
+    def _scored(self, observed: DataFrame, hours: DataFrame) -> DataFrame:
+        memory = Window.partitionBy(F.lit(0)).orderBy("hour").rangeBetween(-self.MEMORY_HOURS, -1)
+        known_before = hours.withColumns({name: F.sum(name).over(memory) for name in _MOMENTS})
         distance = sum(F.col(signal) ** 2 for signal in SIGNALS)
         highest = F.nullif(F.greatest(*SIGNALS), F.lit(0.0))
         strongest = F.coalesce(*[F.when(F.col(signal) == highest, signal) for signal in SIGNALS])
+        # The calendar bounds the model's rows.
         return (
-            observed.withColumns(excesses)
+            observed.join(F.broadcast(known_before), "hour", "left")
+            .withColumns({signal: self._excess(signal) for signal in SIGNALS})
             .withColumns({"score": 1 - F.exp(-distance / 2), "strongest_signal": strongest})
             .withColumn("alert", F.col("score") >= self.ALERT_SCORE)
         )
 
-    def _excess(self, moments: Row) -> Column:
-        """Standard deviations above the mean; 0 for a signal that is lower or unknown."""
-        mean = moments.total / moments.weight
-        variance = max(moments.squares / moments.weight - mean**2, self.MIN_DEVIATION**2)
-        return F.greatest((F.col(moments.signal) - mean) / variance**0.5, F.lit(0.0))
+    def _excess(self, signal: str) -> Column:
+        """Standard deviations above the mean; 0 for a signal that is lower, unknown or too new."""
+        count = F.when(F.col(f"{signal}_0") >= self.MIN_HISTORY, F.col(f"{signal}_0"))
+        mean = F.col(f"{signal}_1") / count
+        variance = F.greatest(F.col(f"{signal}_2") / count - mean**2, F.lit(self.MIN_DEVIATION**2))
+        return F.greatest((F.col(signal) - mean) / F.sqrt(variance), F.lit(0.0))
 
 
 def _with_personal_signals(purchases: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The three shapes of a streaming job: append rows, keep totals, or merge batch by batch."""
+"""The shapes of a streaming job: append rows, keep totals, or merge batch by batch."""
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
@@ -6,7 +6,9 @@ from datetime import timedelta
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from tillhouse.sources.upserts import UpsertTable
 
@@ -64,17 +66,35 @@ class AppendJob(StreamJob):
         return self.spark.read.schema(self.schema).parquet(self.folder)
 
 
+class BatchAppendJob(StreamJob):
+    """Appends rows that take batch operators to compute.
+
+    Each batch has a partition of its own, which a replay replaces instead of doubling.
+    """
+
+    def _store(self, rows: DataFrame, batch_no: int) -> None:
+        stamped = rows.to(StructType.fromDDL(self.schema)).withColumn("batch", F.lit(batch_no))
+        writer = stamped.write.partitionBy("batch").option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.folder, "overwrite")
+
+    def result(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self.folder).drop("batch")
+
+
 class TableJob(StreamJob):
     """Keeps a keyed table current."""
 
     keys: tuple[str, ...]
+    cluster_by: str | None = None
 
     @property
     def table(self) -> UpsertTable:
-        return self._table("table", self.schema, self.keys)
+        return self._table("table", self.schema, self.keys, self.cluster_by)
 
-    def _table(self, name: str, schema: str, keys: Sequence[str]) -> UpsertTable:
-        return UpsertTable(self.spark, f"{self.folder}/{name}", schema, keys)
+    def _table(
+        self, name: str, schema: str, keys: Sequence[str], cluster_by: str | None = None
+    ) -> UpsertTable:
+        return UpsertTable(self.spark, f"{self.folder}/{name}", schema, keys, cluster_by)
 
     def result(self) -> DataFrame:
         return self.table.read()

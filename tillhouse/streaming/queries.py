@@ -8,17 +8,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.dataset import (
-    EVENTS,
-    event_topic,
-    read_events,
-    read_sales,
-    stream_events,
-    table_path,
-)
+from tillhouse.dataset import event_topic, read_events, read_sales, stream_events
 from tillhouse.operators.events import LOG_COLUMNS, decode_messages
 from tillhouse.operators.star import DIM_CUSTOMER, DIM_PRODUCT, dimension
-from tillhouse.sources.folders import on_all_cores
 from tillhouse.sources.topics import FolderTopic
 from tillhouse.streaming import behaviour, dashboards, event_log
 from tillhouse.streaming.enrichment import EnrichedPurchases
@@ -34,8 +26,7 @@ def _run(job: type[StreamJob], stream: DataFrame, **settings) -> DataFrame:
 def event_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shop's events as published messages, each with its field names and decoded values."""
     topic = FolderTopic(new_folder(spark, "topic"))
-    events = on_all_cores(read_events(spark, data_dir), table_path(data_dir, EVENTS), "event_time")
-    event_log.publish_events(events, topic)
+    event_log.publish_events(read_events(spark, data_dir), topic)
     payload = F.col("payload").cast("string")
     return decode_messages(topic.read(spark)).select(
         payload.alias("payload"),
@@ -62,9 +53,9 @@ def event_log_rebuild(
     last_day: date = date(2024, 5, 20),
 ) -> DataFrame:
     """Daily totals of an event log in which a range of days was rebuilt without repeats."""
-    messages, folder = event_topic(data_dir).read(spark), new_folder(spark, "event_log")
-    event_log.write_daily_log(messages, folder)
-    event_log.rebuild_log_days(messages, folder, first_day, last_day)
+    topic, folder = event_topic(data_dir), new_folder(spark, "event_log")
+    event_log.EventLog(spark, folder).catch_up(topic.stream(spark))
+    event_log.rebuild_log_days(topic.read(spark), folder, first_day, last_day)
     return (
         event_log.read_log(spark, folder)
         .groupBy("event_date", "eventType")
