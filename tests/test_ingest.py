@@ -4,22 +4,21 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from tests.support import csv_rows, utc, write_drop
-from tillhouse.feeds import BRANCHES
-from tillhouse.plans.ingest import USUAL_SENDER, Sender, ingest_latest_drop
+from tillhouse.feeds import BRANCHES, TRANSACTIONS
+from tillhouse.plans.ingest import MALFORMED_FOLDER, ingest_latest_drop
 from tillhouse.sources.drops import list_drops
 
 RUN_TIME = utc("2024-07-01 13:30")
 
 
-def ingest_branches(spark, folder: Path, sender: Sender = USUAL_SENDER) -> Path:
+def ingest_branches(spark, folder: Path, load_source: str = "source1") -> Path:
     drops, landing = str(folder / "drops"), str(folder / "landing")
-    return Path(ingest_latest_drop(spark, drops, landing, RUN_TIME, [BRANCHES], sender))
+    return Path(ingest_latest_drop(spark, drops, landing, RUN_TIME, [BRANCHES], load_source).folder)
 
 
 def test_the_highest_number_is_the_newest_drop(spark, tmp_path):
     for name in ("drop2", "drop10", "drop99-old"):
         write_drop(tmp_path / "drops" / name, branches=[{"branch_id": "7.0", "location": name}])
-    write_drop(tmp_path / "drops" / "drop11")
     assert [drop.number for drop in list_drops(spark, str(tmp_path / "drops"))] == [2, 10]
 
     slot = ingest_branches(spark, tmp_path)
@@ -27,6 +26,13 @@ def test_the_highest_number_is_the_newest_drop(spark, tmp_path):
     assert csv_rows(slot / "branches") == [["7.0", "drop10", "", "", "2024-07-01", "source1"]]
 
 
+def test_an_empty_newest_drop_fails(spark, tmp_path):
+    write_drop(tmp_path / "drops/drop1", branches=[{"branch_id": 1}])
+    write_drop(tmp_path / "drops/drop2")
+    with pytest.raises(FileNotFoundError, match="drop 2 has no branches"):
+        ingest_branches(spark, tmp_path)
+
+
 def test_values_land_as_they_were_sent(spark, tmp_path):
     location = ' "Old" town,\nback\\slash é '
     write_drop(tmp_path / "drops/drop1", branches=[{"branch_id": "x", "location": location}] * 2)
@@ -60,7 +66,7 @@ def test_an_older_drop_does_not_stand_in_for_a_missing_feed(spark, tmp_path):
 def test_a_drop_with_a_wrong_header_fails(spark, tmp_path):
     (tmp_path / "drops/drop1").mkdir(parents=True)
     (tmp_path / "drops/drop1/branches.csv").write_text("location,branch_id,a,b\nAyr,1,,\n")
-    with pytest.raises(Py4JJavaError, match="CSV header does not conform"):
+    with pytest.raises(ValueError, match="header of .*branches.csv"):
         ingest_branches(spark, tmp_path)
 
 
@@ -71,21 +77,35 @@ def test_a_failed_write_fails_the_job(spark, tmp_path):
         ingest_branches(spark, tmp_path)
 
 
-def test_a_large_file_without_line_breaks_is_split_between_tasks(spark, tmp_path):
-    rows = [{"branch_id": number, "location": "x" * 1000} for number in range(10_000)]
+def test_a_large_file_with_line_breaks_in_its_values_is_split_between_tasks(spark, tmp_path):
+    rows = [{"branch_id": number, "location": "x" * 999 + "\n,y"} for number in range(10_000)]
     write_drop(tmp_path / "drops/drop1", branches=rows)
-    slot = ingest_branches(spark, tmp_path, Sender("north", line_breaks_in_values=False))
+    slot = ingest_branches(spark, tmp_path, "north")
     assert len(list(slot.glob("branches/*.csv"))) > 1
-    assert [row[-1] for row in csv_rows(slot / "branches")] == ["north"] * len(rows)
+    landed = sorted((int(row[0]), row[1], row[-1]) for row in csv_rows(slot / "branches"))
+    assert landed == [(*row.values(), "north") for row in rows]
 
 
-@pytest.mark.parametrize("line_breaks", [True, False])
-def test_records_of_the_wrong_width_are_set_aside(spark, tmp_path, caplog, line_breaks):
+def test_damage_costs_only_its_own_lines_until_a_clean_rerun(spark, tmp_path, caplog):
     (tmp_path / "drops/drop1").mkdir(parents=True)
-    # The cut-off and the over-long record are made up for the test.
-    lines = [",".join(BRANCHES.columns), "1,Ayr,2020-01-01,A", "2,Cut of", "3,Ayr,,B,extra"]
+    # The cut-off and the over-long records are made up for the test.
+    broken = ['2,"Cut', "3,Cut of", "4,Ayr,,B,extra"]
+    whole = [f"{number},Ayr,2020-01-01,A" for number in range(5, 1000)]
+    lines = [",".join(BRANCHES.columns), *broken, *whole]
     (tmp_path / "drops/drop1/branches.csv").write_text("\n".join(lines))
-    slot = ingest_branches(spark, tmp_path, Sender(line_breaks_in_values=line_breaks))
-    assert [row[0] for row in csv_rows(slot / "branches")] == ["1"]
-    assert [row[-1] for row in csv_rows(slot / "malformed/branches")] == lines[2:]
-    assert "2 malformed records" in caplog.text
+    folder = ingest_branches(spark, tmp_path) / "branches"
+    assert [",".join(row[:4]) for row in csv_rows(folder)] == whole
+    assert [row[-1] for row in csv_rows(folder / MALFORMED_FOLDER)] == broken
+    assert "3 malformed records" in caplog.text
+
+    write_drop(tmp_path / "drops/drop2", branches=[{"branch_id": 1}])
+    ingest_branches(spark, tmp_path)
+    assert csv_rows(folder / MALFORMED_FOLDER) == []
+
+
+def test_the_customer_columns_may_be_spelt_correctly(spark, tmp_path):
+    (tmp_path / "drop1").mkdir()
+    header = ",".join(TRANSACTIONS.columns).replace("cusomter", "customer")
+    (tmp_path / "drop1/sales_transactions.csv").write_text(f"{header}\n,7{',' * 19}\n")
+    slot = ingest_latest_drop(spark, str(tmp_path), str(tmp_path / "in"), RUN_TIME, [TRANSACTIONS])
+    assert slot.receipts == {TRANSACTIONS: (1, 0)}

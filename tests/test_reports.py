@@ -1,11 +1,21 @@
 from datetime import date
 from decimal import Decimal
 
-from tests.support import assert_same_rows, csv_rows, dataset, table, transaction, transactions, utc
+from tests.support import (
+    assert_same_rows,
+    csv_rows,
+    dataset,
+    final_plan,
+    table,
+    transaction,
+    transactions,
+    utc,
+)
 from tillhouse.dataset import read_feeds
 from tillhouse.feeds import AGENTS, TRANSACTIONS
 from tillhouse.functions.money import PAID
 from tillhouse.plans import reports
+from tillhouse.workspace import checkpoint
 
 RUN_DATE = date(2024, 1, 16)
 
@@ -57,3 +67,14 @@ def test_the_revenue_history_replaces_only_the_days_that_it_writes(spark, tmp_pa
         write(("2024-01-02 08:00", 5)).drop("sales_agent_name", "product_name"),
         [(date(2024, 1, 1), 1, 1), (date(2024, 1, 2), 5, None)],
     )
+
+
+def test_null_keys_match_nothing_and_are_not_shuffled(spark, cluster_sized):
+    rows = [transaction(1), transaction(2, sales_agent_id=None), transaction(3, product_id=None)]
+    sales = transactions(spark, *rows).withColumnRenamed("unit_price", PAID)
+    agents = table(spark, "sales_person_id long, sales_agent_name string", [(1, "A"), (None, "B")])
+    products = table(spark, "product_id long, product_name string", [(1, "Pan"), (None, "Wok")])
+    named = reports.named_sales(checkpoint(sales), products, agents)
+    assert_same_rows(named.select("transaction_id"), [(1,)])
+    plan = final_plan(named)
+    assert plan.index("Exchange") < plan.index("isnotnull(sales_agent_id")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, final_plan, table
 from tillhouse.operators.joins import narrowing_to
-from tillhouse.sources import upserts
+from tillhouse.sources import catalog, upserts
 from tillhouse.sources.catalog import Database, Gain, Layout
 from tillhouse.sources.upserts import UpsertTable
 
@@ -70,6 +70,35 @@ def test_a_table_keeps_its_buckets_when_the_cluster_changes(spark, database):
     assert len(database.read("ids").inputFiles()) <= 2 * 3
 
 
+def test_a_cluster_must_say_how_many_buckets_a_new_table_has(spark, database, monkeypatch):
+    monkeypatch.setattr(catalog, "is_single_machine", lambda spark: False)
+    with pytest.raises(ValueError, match="how many buckets"):
+        Database(spark, database.name).append("ids", spark.range(5), Layout("id"))
+    Database(spark, database.name, buckets=2).append("ids", spark.range(5), Layout("id"))
+    Database(spark, database.name).append("ids", spark.range(5), Layout("id"))
+
+
+def test_a_large_load_has_several_writers_per_bucket(spark, database, monkeypatch, cluster_sized):
+    monkeypatch.setattr(catalog, "ROWS_PER_WRITER", 100)
+    small = Database(spark, database.name, buckets=2)
+    small.append("ids", spark.range(100), Layout("id"))
+    gain = small.append_unseen("ids", spark.range(900), ["id"], Layout("id"), expected_rows=900)
+    assert gain == Gain(900, 800)
+    assert len(small.read("ids").inputFiles()) > 2 * 2
+    assert small.unseen("ids", spark.range(901), ["id"]).count() == 1
+
+
+def test_a_read_of_recent_rows_skips_old_state_files(spark, tmp_path, monkeypatch, cluster_sized):
+    monkeypatch.setattr(upserts, "FAN_IN", 2)
+    state = UpsertTable(spark, str(tmp_path), "id bigint, day bigint", ["id", "day"], "day")
+    for batch_no in range(2):
+        state.commit(batch_no, spark.range(batch_no, 8000, 2).withColumn("day", F.col("id") % 100))
+    recent = state.read().where("day = 99")
+    assert len(recent.collect()) == 80
+    scan = recent._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 2000
+
+
 def test_an_existing_table_without_buckets_still_takes_new_keys(spark, database):
     database.append("ids", spark.range(5))
     assert database.append_unseen("ids", spark.range(8), ["id"], Layout("id")) == Gain(8, 3)

@@ -13,10 +13,10 @@ from tests.support import (
     utc,
 )
 from tillhouse.dataset import read_feeds
-from tillhouse.feeds import FEEDS, TRANSACTIONS
+from tillhouse.feeds import AGENTS, FEEDS, TRANSACTIONS
 from tillhouse.operators.star import DIM_PRODUCT, DIM_SALES, FACT_SALES
 from tillhouse.plans.audits import offset_gaps
-from tillhouse.plans.upkeep import compact_sales, key_health
+from tillhouse.plans.upkeep import compact_sales, join_health, key_health, sale_files
 
 
 def sales(spark, ids: range, day: str = "2024-01-15") -> dict:
@@ -41,6 +41,32 @@ def test_compaction_keeps_rows_and_buckets_and_later_loads_work(spark, warehouse
     assert warehouse.sales().count() == 250
 
 
+def test_undated_sales_are_compacted_and_reported(spark, warehouse):
+    for first in (0, 50, 100):
+        rows = [transaction(first + number, transaction_date=None) for number in range(50)]
+        warehouse.load({TRANSACTIONS: transactions(spark, *rows)})
+    assert compact_sales(warehouse) == [("dim_sales", None), ("fact_sales", None)]
+    expected = [(stored.name, None, 150, 1) for stored in (FACT_SALES, DIM_SALES)]
+    assert_same_rows(sale_files(warehouse), expected)
+
+
+def test_the_join_audit_shows_which_table_loses_or_multiplies_sales(spark, warehouse):
+    rows = [transaction(1), transaction(2, product_id=2), transaction(3, sales_agent_id=None)]
+    agents = table(spark, AGENTS.landed_schema, [("1", "Ann", "", "2024-01-01", "s")])
+    warehouse.load({TRANSACTIONS: transactions(spark, *rows), AGENTS: agents})
+    warehouse.database.append(DIM_PRODUCT.name, warehouse.read(DIM_PRODUCT).where("product_id = 1"))
+    assert_same_rows(
+        join_health(warehouse),
+        [
+            ("fact_sales", 3, 0, 0),
+            ("dim_sales", 3, 0, 0),
+            ("dim_product", 3, 0, 2),
+            ("dim_agent", 1, 1, 0),
+            ("star_join", 3, 1, 1),
+        ],
+    )
+
+
 def test_the_key_check_shows_a_stopped_load_and_a_doubled_row(spark, warehouse):
     warehouse.load(read_feeds(spark, dataset("sf0.001"), *FEEDS))
     warehouse.store(warehouse.screen(sales(spark, range(-3, 0))), [DIM_SALES])

@@ -1,13 +1,18 @@
+from datetime import date, timedelta
+
 import pytest
 
-from tests.support import assert_same_rows, csv_rows, raw_sale, utc, write_drop
-from tillhouse.feeds import TRANSACTIONS
-from tillhouse.operators.star import DIM_PRODUCT, FACT_SALES
+from tests.support import assert_same_rows, csv_rows, raw_sale, rows_of, table, utc, write_drop
+from tillhouse.feeds import FEEDS, TRANSACTIONS
+from tillhouse.operators.star import DIM_CUSTOMER, DIM_PRODUCT, DIM_SALES, FACT_SALES
 from tillhouse.plans import hourly
 from tillhouse.plans.backfill import backfill_drops
+from tillhouse.plans.replay import BROKEN_LINES, replay_landing_zone
 from tillhouse.plans.warehouse import Warehouse
+from tillhouse.sources.catalog import Database
 
 RUN_TIME = utc("2024-07-01 13:30")
+LINEAGE = {"load_date": "2024-07-01", "load_source": "source1"}
 LISTS = {
     "branches": [{"branch_id": "1"}, {"branch_id": "01"}],
     "sales_agents": [{"sales_person_id": "1", "name": "Ann"}, {"name": "Nobody"}],
@@ -23,8 +28,8 @@ def run_hourly(warehouse, folder):
     return hourly.run_hourly(warehouse, *folders, RUN_TIME)
 
 
-def backfill(warehouse, folder):
-    return backfill_drops(warehouse, str(folder / "drops"), str(folder / "landing"), RUN_TIME)
+def backfill(warehouse, folder, run_time=RUN_TIME):
+    return backfill_drops(warehouse, str(folder / "drops"), str(folder / "landing"), run_time)
 
 
 @pytest.mark.parametrize(
@@ -79,3 +84,88 @@ def test_a_backfill_prefers_lower_drops_and_continues_after_a_stop(warehouse, tm
 
 def test_a_backfill_without_waiting_drops_adds_nothing(warehouse, tmp_path):
     assert backfill(warehouse, tmp_path).isEmpty()
+
+
+def test_a_backfill_equals_one_load_per_drop_and_lands_nothing_twice(spark, warehouse, tmp_path):
+    drops = [
+        [raw_sale(1), raw_sale(1, units=5), raw_sale("x")],
+        [raw_sale(1, product_id=2, customer_id=2), raw_sale(2, product_name="Apple")],
+    ]
+    in_turn = Warehouse(Database.in_workspace(spark))
+    for number, sales in enumerate(drops):
+        write_drop(tmp_path / f"drops/drop{number}", sales_transactions=sales)
+        rows = [{name: str(value) for name, value in sale.items()} | LINEAGE for sale in sales]
+        in_turn.load({TRANSACTIONS: table(spark, TRANSACTIONS.landed_schema, rows)})
+    for run_time in (RUN_TIME, RUN_TIME + timedelta(days=1)):
+        assert_same_rows(backfill(warehouse, tmp_path, run_time), [(1, 0, 3), (2, 1, 1)])
+    for stored in (FACT_SALES, DIM_SALES, DIM_PRODUCT, DIM_CUSTOMER):
+        assert_same_rows(warehouse.read(stored), rows_of(in_turn.read(stored)))
+    assert_same_rows(warehouse.rejects(TRANSACTIONS), rows_of(in_turn.rejects(TRANSACTIONS)))
+    assert [day.name for day in (tmp_path / "landing/2024").iterdir()] == ["day183"]
+
+
+def test_the_hourly_account_includes_broken_lines(warehouse, tmp_path):
+    write_drop(tmp_path / "drops/drop1", sales_transactions=[raw_sale(1)], **LISTS)
+    with open(tmp_path / "drops/drop1/branches_raw.csv", "a") as file:
+        # The cut-off record is made up for the test.
+        file.write('2,"Cut\n3,Ayr,,A\n')
+    assert rows_of(run_hourly(warehouse, tmp_path))[0] == ("branches", 4, 1, 1, 2)
+
+
+def landed_line(feed, row: dict) -> str:
+    return ",".join(str((LINEAGE | row).get(name, "")) for name in feed.landed_columns)
+
+
+def test_another_programs_tables_and_slot_are_taken_over(spark, warehouse, tmp_path):
+    fact = """transaction_id bigint, customer_id bigint, sales_agent_id bigint, branch_id bigint,
+        product_id bigint, offer string, units int, unit_price double,
+        total_paid_price_after_discount double"""
+    details = """transaction_id bigint, transaction_date timestamp, is_online boolean,
+        payment_method string, shipping_address string, load_date timestamp, load_source string"""
+    customers = """customer_id bigint, customer_fname string, cusomter_lname string,
+        cusomter_email string, load_date timestamp, load_source string"""
+    foreign = {FACT_SALES: fact, DIM_SALES: details, DIM_CUSTOMER: customers}
+    for stored, schema in foreign.items():
+        warehouse.database.append(stored.name, table(spark, schema, [(1,), (1,), (None,)]))
+    sales = [raw_sale(1), raw_sale(2, customer_id=2, cusomter_lname="Lee", offer_1="true")]
+    for feed in FEEDS:
+        header = ",".join(feed.landed_columns).replace("cusomter_l", "customer_l")
+        lines = [landed_line(feed, row) for row in LISTS.get(feed.name, sales)]
+        (tmp_path / f"{feed.name}.csv").write_text("\n".join([header, *lines]))
+
+    for gain in ((2, 1), (2, 0)):
+        gains = hourly.load_and_report(warehouse, str(tmp_path), str(tmp_path), date(2024, 7, 1))
+        assert gains[FACT_SALES.name] == gain
+    for stored, schema in foreign.items():
+        assert warehouse.database.read(stored.name).dtypes == table(spark, schema, []).dtypes
+        assert_same_rows(warehouse.read(stored).select(stored.key), [(1,), (1,), (None,), (2,)])
+    assert rows_of(warehouse.read(DIM_CUSTOMER).select("customer_lname").dropna()) == [("Lee",)]
+    assert csv_rows(tmp_path / "daily_dump_2024-07-01") == [["Ann", "Kettle", "15.0"]]
+
+
+def test_a_replay_saves_every_whole_record_and_can_be_stopped(warehouse, tmp_path):
+    def line(*arguments, **changes) -> str:
+        return landed_line(TRANSACTIONS, raw_sale(*arguments, **changes))
+
+    # The damage is made up for the test.
+    cut_off, header = ',7,"Cut', ",".join(TRANSACTIONS.landed_columns)
+    files = {
+        "hour9/sales_transactions/a.csv": [header, cut_off, line(1, units=9), "", cut_off],
+        "hour9/sales_transactions/b.csv": [line("7x"), line(2, shipping_address='"a,\nb"')],
+        "hour10/sales_transactions.csv": [header, line("+01", units=2), line(3), line(3)],
+        "hour11/sales_transactions.csv": [header],
+    }
+    for name, lines in files.items():
+        (tmp_path / "2024/day001" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "2024/day001" / name).write_text("\n".join(lines))
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Warehouse, "quarantine", fail)
+        replay_landing_zone(warehouse, str(tmp_path))
+
+    counts = {9: (3, 2, 1, 2), 10: (3, 0, 0, 1), 11: (0, 0, 0, 0)}
+    accounts = replay_landing_zone(warehouse, str(tmp_path))
+    assert_same_rows(accounts, [(f"2024/day001/hour{hour}", *own) for hour, own in counts.items()])
+    stored = warehouse.sales().select("transaction_id", "units", "shipping_address")
+    assert_same_rows(stored, [(1, 9, None), (2, 1, "a,\nb"), (3, 1, None)])
+    assert_same_rows(warehouse.database.read(BROKEN_LINES).drop("file"), [(cut_off, 2)])
+    assert_same_rows(warehouse.rejects(TRANSACTIONS).select("reason"), [("bad_id",)])

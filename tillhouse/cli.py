@@ -20,10 +20,11 @@ from tillhouse.operators.conform import TillDialect
 from tillhouse.operators.events import decode_events
 from tillhouse.plans import queries as batch_queries
 from tillhouse.plans.backfill import backfill_drops
-from tillhouse.plans.hourly import run_hourly
-from tillhouse.plans.ingest import Sender, ingest_latest_drop, stream_landed
+from tillhouse.plans.hourly import load_and_report, run_hourly
+from tillhouse.plans.ingest import ingest_latest_drop, stream_landed
+from tillhouse.plans.replay import replay_landing_zone
 from tillhouse.plans.reports import write_daily_dump, write_marketing_reports
-from tillhouse.plans.upkeep import compact_sales, key_health
+from tillhouse.plans.upkeep import compact_sales, join_health, key_health
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.session import build_session
 from tillhouse.sources.catalog import Database
@@ -76,12 +77,11 @@ _ARGUMENTS = {
     "--feed": {"choices": [feed.name for feed in FEEDS], "help": "default: all three"},
     "--run-time": {"type": datetime.fromisoformat, "help": "UTC date or time; default: now"},
     "--load-source": {"default": DEFAULT_LOAD_SOURCE, "help": "lineage stamp of the sender"},
-    "--single-line": {"action": "store_true", "help": "no line breaks in values; split big files"},
     "--first-day": {"type": date.fromisoformat, "required": True},
     "--last-day": {"type": date.fromisoformat, "required": True},
     "--database": {"required": True, "help": "catalog database of the warehouse"},
     "--location": {"help": "where a new database keeps its files"},
-    "--buckets": {"type": int, "help": "buckets of new sale tables; default: one per core"},
+    "--buckets": {"type": int, "help": "buckets of new sale tables; required on a cluster"},
     "--max-files-per-bucket": {"type": int, "default": 24, "help": "per month; default: 24"},
     "--offer-rule": {"type": OfferRule, "choices": list(OfferRule), "default": OfferRule.TRUE},
     "--multipliers": {"type": json.loads, "default": DEFAULT_MULTIPLIERS, "help": '{"1": 0.85}'},
@@ -91,7 +91,7 @@ _ARGUMENTS = {
     "--checkpoint": {"help": "default: inside the output folder"},
     "--once": {"action": "store_true", "help": "stop after what has arrived so far"},
 }
-_LANDING = ("--drops", "--landing", "--run-time", "--load-source", "--single-line")
+_LANDING = ("--drops", "--landing", "--run-time", "--load-source")
 _WAREHOUSE = ("--database", "--location", "--buckets", "--offer-rule", "--multipliers")
 _TOPIC = ("--topic", "--servers", "--broker-options")
 _STREAM = ("--output", "--checkpoint", "--once")
@@ -118,14 +118,14 @@ def _landing(args: Namespace) -> dict:
         "drop_folder": args.drops,
         "landing_folder": args.landing,
         "run_time": _run_time(args),
-        "sender": Sender(args.load_source, line_breaks_in_values=not args.single_line),
+        "load_source": args.load_source,
     }
 
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Land the newest raw drop in the hour's slot."""
     feeds = [feed for feed in FEEDS if args.feed in (None, feed.name)]
-    print(ingest_latest_drop(spark, feeds=feeds, **_landing(args)))
+    print(ingest_latest_drop(spark, feeds=feeds, **_landing(args)).folder)
 
 
 def load(spark: SparkSession, args: Namespace) -> None:
@@ -149,17 +149,34 @@ def hourly(spark: SparkSession, args: Namespace) -> None:
     run_hourly(_warehouse(spark, args), report_folder=args.output, **_landing(args)).show()
 
 
+def take_over(spark: SparkSession, args: Namespace) -> None:
+    """Load a slot into existing tables, whoever made either, and write the reports."""
+    load_and_report(_warehouse(spark, args), args.slot, args.output, _run_time(args).date())
+
+
+def replay(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild a lost warehouse from the landing zone's transaction files."""
+    accounts = replay_landing_zone(_warehouse(spark, args), args.landing)
+    for account in accounts.orderBy("slot").collect():
+        print(account.asDict())
+
+
+def audit(spark: SparkSession, args: Namespace) -> None:
+    """Count the stored tables and their join, and show which loses or multiplies sales."""
+    join_health(_warehouse(spark, args)).show()
+
+
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Land and load the transactions of all waiting drops."""
     added = backfill_drops(_warehouse(spark, args), **_landing(args))
-    print(f"{added.count()} sales come from these drops")
+    print(f"{added.count()} sales come from backfilled drops")
 
 
 def upkeep(spark: SparkSession, args: Namespace) -> None:
     """Merge the warehouse's small files and check its keys."""
     warehouse = _warehouse(spark, args)
     for table, month in compact_sales(warehouse, args.max_files_per_bucket):
-        print(f"{table}: merged the files of {month:%Y-%m}")
+        print(f"{table}: merged the files of {month or 'undated sales'}")
     key_health(warehouse).show()
 
 
@@ -207,6 +224,9 @@ _COMMANDS = {
     daily_dump: ("--output", "--run-time", *_WAREHOUSE),
     marketing: ("--output", "--run-time", *_WAREHOUSE),
     hourly: (*_LANDING, "--output", *_WAREHOUSE),
+    take_over: ("--slot", "--output", "--run-time", *_WAREHOUSE),
+    replay: ("--landing", *_WAREHOUSE),
+    audit: _WAREHOUSE,
     backfill: (*_LANDING, *_WAREHOUSE),
     upkeep: ("--max-files-per-bucket", *_WAREHOUSE),
     stream: ("job", *_TOPIC, *_STREAM),

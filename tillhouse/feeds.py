@@ -1,5 +1,6 @@
 """The three CSV feeds that the shops send, and the lineage that landing adds to them."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 LINEAGE = ("load_date", "load_source")
@@ -26,15 +27,15 @@ class Feed:
     @property
     def raw_schema(self) -> str:
         """The feed as it lies in a drop: every value is still text."""
-        return _text_schema(self.columns)
+        return text_schema(self.columns)
 
     @property
     def landed_schema(self) -> str:
         """The feed as it lies in a landing slot: text, followed by lineage."""
-        return _text_schema(self.landed_columns)
+        return text_schema(self.landed_columns)
 
 
-def _text_schema(columns: tuple[str, ...]) -> str:
+def text_schema(columns: Sequence[str]) -> str:
     return ", ".join(f"{name} string" for name in columns)
 
 

@@ -53,6 +53,14 @@ def _malformed_ids(ids: list[str]) -> Column:
     return empty_as_null(F.concat_ws("; ", *notes))
 
 
+def has_loadable_ids(feed: Feed) -> Column:
+    """Whether a row that is still text has a valid key, and only ids that are valid or blank."""
+    verdict = parse_id(F.col(feed.key)).isNotNull()
+    for name in feed.ids:
+        verdict &= parse_id(F.col(name)).isNotNull() | empty_as_null(F.trim(name)).isNull()
+    return verdict
+
+
 def with_types(feed: Feed, rows: DataFrame, dialect: TillDialect = USUAL_DIALECT) -> DataFrame:
     """Type a feed's ids, numbers, times and channel flag wherever they are still text.
 

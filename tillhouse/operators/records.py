@@ -7,10 +7,29 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.parsing import empty_as_null
 
-# A comma and the field after it. Quotes count only at the start of a field, and one that is never
-# closed runs to the end of the record. Possessive matching keeps long values off the stack.
-_FIELD = r',((?:"(?:[^"]++|"")*+"?)?[^,]*+)'
-_QUOTED = r'^"((?:[^"]++|"")*+)"?'
+RECORD_TEXT = "record_text"
+
+# Quotes count only at the start of a field. Possessive matching keeps long values off the stack.
+_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+_SOUND_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!")[^,]*+)'
+# A comma and the field after it. A quote that is never closed runs to the end of the record.
+_ANY_FIELD = rf',((?:"{_INSIDE_QUOTES}"?)?[^,]*+)'
+_QUOTED = rf'^"({_INSIDE_QUOTES})"?'
+
+
+def is_complete(text: Column) -> Column:
+    """Whether every field that opens with a quote ends at its closing quote."""
+    return ~text.contains('"') | text.rlike(rf"^(?:{_SOUND_FIELD},)*+{_SOUND_FIELD}\z")
+
+
+def ends_in_quotes(text: Column) -> Column:
+    """Whether the last field's quote is still open, after fields that are all sound."""
+    return text.contains('"') & text.rlike(rf'^(?:{_SOUND_FIELD},)*+"{_INSIDE_QUOTES}\z')
+
+
+def separators(text: Column) -> Column:
+    """The number of commas that follow sound fields, from the start on."""
+    return F.regexp_count(text, F.lit(rf"\G{_SOUND_FIELD},"))
 
 
 def _unquoted(field: Column) -> Column:
@@ -18,24 +37,29 @@ def _unquoted(field: Column) -> Column:
     return F.when(field.startswith('"'), inner).otherwise(field)
 
 
+def fields_of(record: Column) -> Column:
+    """``from_csv`` is not used because it misreads a record that is cut off just after a quote."""
+    raw_fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_ANY_FIELD))
+    return F.when(record.contains('"'), F.transform(raw_fields, _unquoted)).otherwise(
+        F.split(record, ",")
+    )
+
+
+def field_columns(fields: Column, columns: Sequence[str]) -> list[Column]:
+    return [empty_as_null(F.get(fields, place)).alias(name) for place, name in enumerate(columns)]
+
+
 def split_records(records: DataFrame, text: str, columns: Sequence[str]) -> DataFrame:
     """Add ``malformed`` and a text column per field, skipping empty records and headers.
 
     A record is malformed unless it has one field for each column; all its fields are then null.
-    ``from_csv`` is not used because it misreads a record that is cut off just after a quote.
     """
     record = F.col(text)
-    raw_fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD))
-    fields = F.when(record.contains('"'), F.transform(raw_fields, _unquoted)).otherwise(
-        F.split(record, ",")
-    )
     well_formed = F.size("_fields") == len(columns)
-    values = [
-        empty_as_null(F.get("_whole", place)).alias(name) for place, name in enumerate(columns)
-    ]
+    values = field_columns(F.col("_whole"), columns)
     return (
         records.where(~record.isin("", ",".join(columns)))
-        .withColumn("_fields", fields)
+        .withColumn("_fields", fields_of(record))
         .withColumn("_whole", F.when(well_formed, F.col("_fields")))
         .select(*records.columns, (~well_formed).alias("malformed"), *values)
     )

@@ -21,53 +21,60 @@ def is_loadable(feed: Feed) -> Column:
     return F.expr(f"{feed.key} IS NOT NULL AND {MALFORMED_IDS} IS NULL")
 
 
-def _precedence(feed: Feed, conformed: DataFrame, arrival: Sequence[str]) -> list[str]:
+def _precedence(feed: Feed, conformed: DataFrame) -> list[str]:
     """Since every column takes part, the winner does not depend on how rows were partitioned."""
-    undecided = set(conformed.columns) - {feed.key, *arrival}
-    return [*arrival, *(name for name in feed.landed_columns if name in undecided)]
+    undecided = set(conformed.columns) - {feed.key, *BY_LOAD_DATE}
+    return [*BY_LOAD_DATE, *(name for name in feed.landed_columns if name in undecided)]
 
 
 def accepted_rows(feed: Feed, conformed: DataFrame) -> DataFrame:
     """The first loadable row of each key: by load date, then by the feed's columns in order."""
     loadable = conformed.where(is_loadable(feed)).drop(MALFORMED_IDS)
-    return first_per_key(loadable, [feed.key], _precedence(feed, conformed, BY_LOAD_DATE))
+    return first_per_key(loadable, [feed.key], _precedence(feed, conformed))
 
 
 class ScreenedFeed:
     """A feed's ``accepted`` and rejected rows, both from one scan and one shuffle.
 
-    Of a key's loadable rows, the first by the ``arrival`` columns and then by the feed's own is
+    Of a key's loadable rows, the first by load date and then by the feed's other columns is
     accepted. The shuffle carries only each key's first hundred rows, so that a till which repeats
     one id cannot swamp a task. If a key has that many, a second scan fetches all of its rejects.
+
+    The rows may be several loads in one, told apart and ordered by the ``delivery`` columns. Each
+    load then has its own ``winners`` and rejects, and of a key's winners the earliest is accepted.
     """
 
-    def __init__(self, feed: Feed, conformed: DataFrame, arrival: Sequence[str] = BY_LOAD_DATE):
+    def __init__(self, feed: Feed, conformed: DataFrame, delivery: Sequence[str] = ()):
         self.feed = feed
         self.conformed = conformed
-        self.arrival = tuple(arrival)
+        self.arrival = (*delivery, *BY_LOAD_DATE)
+        self._delivery = list(delivery)
         # Rows that cannot be loaded compete with no others, so they are spread by their content.
         apart = computed_once(F.when(~is_loadable(feed), F.xxhash64("*")))
-        self._group = [feed.key, "_apart"]
+        self._group = [feed.key, *delivery, "_apart"]
         self._grouped = conformed.withColumn("_apart", apart)
 
-        order = _precedence(feed, conformed, arrival)
+        order = _precedence(feed, conformed)
         ranked = top_per_key(self._grouped, self._group, order, CROWDED_KEY_ROWS, "_place")
         sized = ranked.withColumn("_rivals", F.max("_place").over(Window.partitionBy(*self._group)))
         self._ranked, seen = measured_checkpoint(
             sized,
             most_rivals="max(_place)",
+            winners="count_if(_place = 1 AND _apart IS NULL)",
             keyless=f"count_if({feed.key} IS NULL AND _place = 1)",
             lowest=f"min({feed.key})",
             highest=f"max({feed.key})",
             first_load="min(unix_date(load_date))",
         )
         self._has_crowded_keys = seen["most_rivals"] == CROWDED_KEY_ROWS
-        self.keyless_rows = seen["keyless"]
+        self.keyless_rows, self.winner_count = seen["keyless"], seen["winners"]
         # Two conditions that all rows meet, by which scans of stored rows can skip files.
         self.key_range = F.col(feed.key).between(seen["lowest"], seen["highest"])
         first_load = F.date_from_unix_date(F.lit(seen["first_load"]))
         self.load_range = (F.col("load_date") >= first_load) | F.isnull("load_date")
-        self.accepted = self._winners().drop(MALFORMED_IDS, "_apart", "_place", "_rivals")
+        winners = self._winners().drop(MALFORMED_IDS, "_apart", "_place", "_rivals")
+        self.winners = winners
+        self.accepted = first_per_key(winners, [feed.key], delivery) if delivery else winners
 
     def rejected(self) -> DataFrame:
         """The distinct rows that were not accepted, each with a ``reason``.
@@ -76,22 +83,23 @@ class ScreenedFeed:
         row of that key says something else. ``resent``: only the lineage differs from it.
         """
         key, columns = self.feed.key, [*self.feed.landed_columns, MALFORMED_IDS]
-        losers = self._ranked.where("_place > 1 OR _apart IS NOT NULL").selectExpr(*columns)
+        contest, carried = [key, *self._delivery], [*columns, *self._delivery]
+        losers = self._ranked.where("_place > 1 OR _apart IS NOT NULL").selectExpr(*carried)
         if self._has_crowded_keys:
             crowded = self._ranked.where(f"_place = {CROWDED_KEY_ROWS}").select(*self._group)
             in_crowds = lookup(self._grouped, crowded, self._group, "left_semi")
-            losers = losers.union(in_crowds.selectExpr(*columns))
+            losers = losers.union(in_crowds.selectExpr(*carried))
 
         content, lineage = (f"struct({', '.join(part)})" for part in (self.feed.columns, LINEAGE))
         winners = self._winners().where("_rivals > 1")
-        winners = winners.selectExpr(key, f"{content} AS _content", f"{lineage} AS _lineage")
+        winners = winners.selectExpr(*contest, f"{content} AS _content", f"{lineage} AS _lineage")
         reason = f"""CASE
             WHEN {MALFORMED_IDS} IS NOT NULL THEN 'bad_id'
             WHEN {key} IS NULL THEN 'null_key'
             WHEN {content} != _content THEN 'conflict'
             WHEN {lineage} != _lineage THEN 'resent'
         END AS reason"""
-        checked = lookup(losers, winners, [key], "left").selectExpr(*columns, reason)
+        checked = lookup(losers, winners, contest, "left").selectExpr(*columns, reason)
         return checked.where("reason IS NOT NULL").distinct()
 
     def _winners(self) -> DataFrame:

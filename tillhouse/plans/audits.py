@@ -44,14 +44,6 @@ def null_keys(landed: Mapping[Feed, DataFrame]) -> DataFrame:
     return audit
 
 
-def row_counts(relations: Mapping[str, DataFrame]) -> DataFrame:
-    """Count named relations side by side, to show where a join loses or multiplies rows."""
-    return _stacked(
-        rows.agg(F.lit(name).alias("relation"), F.count("*").alias("row_count"))
-        for name, rows in relations.items()
-    )
-
-
 def conflicting_keys(landed: Mapping[StarTable, DataFrame]) -> DataFrame:
     """Dimension keys that arrived in several versions, of which the warehouse keeps only one."""
 

@@ -6,15 +6,44 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.feeds import TRANSACTIONS
+from tillhouse.feeds import DEFAULT_LOAD_SOURCE, TRANSACTIONS
 from tillhouse.functions.slots import slot_for_run
-from tillhouse.operators.screening import BY_LOAD_DATE, is_loadable
-from tillhouse.plans.ingest import USUAL_SENDER, Sender, land_feed, read_landed
+from tillhouse.operators.screening import is_loadable
+from tillhouse.plans.ingest import land_feed, read_landed
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.session import literal_table, run_together
-from tillhouse.sources.drops import list_drops
+from tillhouse.sources.catalog import Database
+from tillhouse.sources.drops import Drop, list_drops
 
-LEDGER = "backfilled_sales"
+STARTED, FINISHED, LEDGER = "backfills_started", "backfills_finished", "backfilled_deliveries"
+_KEY = TRANSACTIONS.key
+
+
+def _noted(database: Database, table: str) -> dict[int, datetime]:
+    """The drops in one of the two progress tables, each with its run time."""
+    rows = database.read(table).collect() if database.has(table) else []
+    return {number: datetime.fromisoformat(run_time) for number, run_time in rows}
+
+
+def _note(database: Database, table: str, run_times: dict[Drop, datetime]) -> None:
+    rows = [(drop.number, run_time.isoformat()) for drop, run_time in run_times.items()]
+    notes = literal_table(database.spark, rows, "drop_no bigint, run_time string")
+    database.append_unseen(table, notes, ["drop_no"])
+
+
+def _load(warehouse: Warehouse, slots: list[str]) -> None:
+    """Note what each drop delivered, and which sales are new, before any of them is stored."""
+    drop_no = F.regexp_extract("_metadata.file_path", r"/drop([0-9]+)/[^/]+/[^/]+\z", 1)
+    landed = read_landed(warehouse.spark, TRANSACTIONS, *slots)
+    numbered = landed.withColumn("drop_no", drop_no.cast("bigint"))
+    batch = warehouse.screen({TRANSACTIONS: numbered}, delivery=["drop_no"])
+
+    delivery = [_KEY, "drop_no"]
+    delivered = batch[TRANSACTIONS].conformed.where(is_loadable(TRANSACTIONS))
+    added = warehouse.unseen_sales(batch).select(*delivery, F.lit(True).alias("added"))
+    entries = delivered.groupBy(*delivery).count().join(added, delivery, "left")
+    warehouse.database.append_unseen(LEDGER, entries, delivery)
+    warehouse.load_batch(batch)
 
 
 def backfill_drops(
@@ -22,36 +51,41 @@ def backfill_drops(
     drop_folder: str,
     landing_folder: str,
     run_time: datetime,
-    sender: Sender = USUAL_SENDER,
+    load_source: str = DEFAULT_LOAD_SOURCE,
 ) -> DataFrame:
-    """Land every drop's transactions in a slot of its own and load them, lower numbers first.
+    """Land each waiting drop's transactions in a slot of its own, and load them in order.
 
-    All drops go in as one batch in which the lower drop number wins. That stores the same sales
-    as one load per drop, but checks the warehouse's history for known keys only once.
+    The tables end as if the drops had been loaded one by one, but the warehouse's history is
+    checked for known keys only once. Finished drops are skipped, and a drop whose backfill was
+    stopped keeps the run time of that attempt, so running again never doubles anything.
 
-    Returns the sales that backfilling has added from these drops, each with the first drop that
-    delivered it and its number of deliveries. They are noted in a ledger table before they are
-    loaded, so a backfill that stopped at any point gives the same result when it is run again.
+    Returns the sales that backfilling has added, each with the first drop that delivered it and
+    its number of deliveries.
     """
-    spark, database, key = warehouse.spark, warehouse.database, TRANSACTIONS.key
-    slots = {
-        f"{landing_folder}/{slot_for_run(run_time)}/drop{drop.number}": drop
+    spark, database = warehouse.spark, warehouse.database
+    started, finished = _noted(database, STARTED), _noted(database, FINISHED)
+    waiting = {
+        drop: started.get(drop.number, run_time)
         for drop in list_drops(spark, drop_folder)
+        if drop.number not in finished
     }
-    if not slots:
-        return literal_table(spark, [], f"{key} bigint, drop_no bigint, deliveries bigint")
-    land = partial(land_feed, spark, TRANSACTIONS, run_time=run_time, sender=sender)
-    run_together(
-        spark,
-        {slot: partial(land, drop.feed_paths(TRANSACTIONS), slot) for slot, drop in slots.items()},
+    if waiting:
+        landings = {}
+        for drop, time in waiting.items():
+            slot = f"{landing_folder}/{slot_for_run(time)}/drop{drop.number}"
+            paths = drop.feed_paths(TRANSACTIONS)
+            landings[slot] = partial(land_feed, spark, TRANSACTIONS, paths, slot, time, load_source)
+        _note(database, STARTED, waiting)
+        _load(warehouse, list(run_together(spark, landings)))
+        _note(database, FINISHED, waiting)
+    if not database.has(LEDGER):
+        return literal_table(spark, [], f"{_KEY} bigint, drop_no bigint, deliveries bigint")
+    return (
+        database.read(LEDGER)
+        .groupBy(_KEY)
+        .agg(
+            F.min(F.when(F.col("added"), F.col("drop_no"))).alias("drop_no"),
+            F.sum("count").alias("deliveries"),
+        )
+        .dropna(subset="drop_no")
     )
-
-    drop_no = F.regexp_extract("_metadata.file_path", r"/drop([0-9]+)/[^/]+/[^/]+\z", 1)
-    landed = read_landed(spark, TRANSACTIONS, *slots).withColumn("drop_no", drop_no.cast("bigint"))
-    batch = warehouse.screen({TRANSACTIONS: landed}, arrival=("drop_no", *BY_LOAD_DATE))
-    database.append_unseen(LEDGER, warehouse.unseen_sales(batch).select(key, "drop_no"), [key])
-    warehouse.load_batch(batch)
-
-    delivered = batch[TRANSACTIONS].conformed.where(is_loadable(TRANSACTIONS))
-    deliveries = delivered.groupBy(key).agg(F.count("*").alias("deliveries"))
-    return database.read(LEDGER).join(deliveries, key)

@@ -1,20 +1,37 @@
 """The hourly chain: land the newest drop, load it, write the reports, account for every row."""
 
-from datetime import datetime
-from functools import reduce
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tillhouse.feeds import FEEDS, Feed
+from tillhouse.feeds import DEFAULT_LOAD_SOURCE, FEEDS
 from tillhouse.functions.times import as_utc
-from tillhouse.operators.conform import with_types
-from tillhouse.operators.screening import is_loadable
 from tillhouse.operators.star import DIM_AGENT, DIM_BRANCH, FACT_SALES
-from tillhouse.plans.ingest import USUAL_SENDER, Sender, ingest_latest_drop, read_landed
+from tillhouse.plans.ingest import ingest_latest_drop
 from tillhouse.plans.reports import write_daily_dump, write_marketing_reports
 from tillhouse.plans.warehouse import Warehouse
-from tillhouse.session import run_together
+from tillhouse.session import literal_table, run_together
+from tillhouse.sources.catalog import Gain
+
+_ACCOUNT = (
+    "feed string, landed_rows bigint, invalid_rows bigint, repeated_rows bigint, stored_rows bigint"
+)
+
+
+def load_and_report(
+    warehouse: Warehouse, slot_folder: str, report_folder: str, run_date: date
+) -> dict[str, Gain]:
+    """Load a slot, write the daily dump and the marketing reports, and return the tables' gains.
+
+    Slot and tables may be another program's, so this also takes over an existing warehouse.
+    """
+    gains = warehouse.load_slot(slot_folder)
+    reports = {
+        "dump": lambda: write_daily_dump(warehouse, report_folder, run_date),
+        "marketing": lambda: write_marketing_reports(warehouse, report_folder, run_date),
+    }
+    run_together(warehouse.spark, reports)
+    return gains
 
 
 def run_hourly(
@@ -23,38 +40,23 @@ def run_hourly(
     landing_folder: str,
     report_folder: str,
     run_time: datetime,
-    sender: Sender = USUAL_SENDER,
+    load_source: str = DEFAULT_LOAD_SOURCE,
 ) -> DataFrame:
     """Run the chain once and return, for each feed, what became of its rows.
 
+    Every row is invalid, stands for a stored key, or repeats such a key. A broken line counts as
+    an invalid row.
+
     Each stage starts only when the one before has succeeded, and each either replaces its output
     or adds just what is missing. So after any failure the whole run can be repeated with the same
     run time.
     """
     spark = warehouse.spark
-    slot_folder = ingest_latest_drop(spark, drop_folder, landing_folder, run_time, sender=sender)
-    gains = warehouse.load_slot(slot_folder)
-    run_date = as_utc(run_time).date()
-    run_together(
-        spark,
-        {
-            "dump": lambda: write_daily_dump(warehouse, report_folder, run_date),
-            "marketing": lambda: write_marketing_reports(warehouse, report_folder, run_date),
-        },
-    )
+    slot = ingest_latest_drop(spark, drop_folder, landing_folder, run_time, FEEDS, load_source)
+    gains = load_and_report(warehouse, slot.folder, report_folder, as_utc(run_time).date())
     stored = {t.feed: gains[t.name].offered for t in (DIM_BRANCH, DIM_AGENT, FACT_SALES)}
     accounts = [
-        _account(feed, read_landed(spark, feed, slot_folder), stored[feed]) for feed in FEEDS
+        (feed.name, rows, invalid, rows - invalid - stored[feed], stored[feed])
+        for feed, (rows, invalid) in slot.receipts.items()
     ]
-    return reduce(DataFrame.union, accounts)
-
-
-def _account(feed: Feed, landed: DataFrame, stored_rows: int) -> DataFrame:
-    """Every landed row is invalid, stands for a stored key, or repeats such a key."""
-    return with_types(feed, landed).agg(
-        F.lit(feed.name).alias("feed"),
-        F.count("*").alias("landed_rows"),
-        F.count_if(~is_loadable(feed)).alias("invalid_rows"),
-        (F.count_if(is_loadable(feed)) - stored_rows).alias("repeated_rows"),
-        F.lit(stored_rows).cast("bigint").alias("stored_rows"),
-    )
+    return literal_table(spark, accounts, _ACCOUNT)

@@ -2,38 +2,50 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.feeds import DEFAULT_LOAD_SOURCE, FEEDS, Feed
+from tillhouse.feeds import CORRECT_SPELLING, DEFAULT_LOAD_SOURCE, FEEDS, Feed, text_schema
 from tillhouse.functions.slots import slot_for_run
 from tillhouse.functions.times import as_utc
-from tillhouse.operators.records import split_records
+from tillhouse.operators.conform import has_loadable_ids
+from tillhouse.operators.records import RECORD_TEXT, split_records
 from tillhouse.session import run_together
 from tillhouse.sources.csv_files import DIALECT, read_csv, write_csv
+from tillhouse.sources.csv_lines import CsvLines
 from tillhouse.sources.drops import latest_drop
+from tillhouse.sources.folders import exists
 
 logger = logging.getLogger(__name__)
 
-RECORD_TEXT = "record_text"
+# Inside a feed's folder, where readers of the feed skip it and a rerun replaces it with the rest.
+MALFORMED_FOLDER = "_malformed/lines"
 
 
-@dataclass(frozen=True)
-class Sender:
-    """Who delivers the drops: the ``load_source`` to stamp, and what their files are like.
+class Receipt(NamedTuple):
+    """How many rows a feed delivered, and how many cannot be loaded. Broken lines count in both."""
+
+    rows: int
+    invalid: int
 
-    If their values never hold line breaks, one large file can be split between tasks.
-    """
 
-    load_source: str = DEFAULT_LOAD_SOURCE
-    line_breaks_in_values: bool = True
+class Slot(NamedTuple):
+    folder: str
+    receipts: dict[Feed, Receipt]
 
 
-USUAL_SENDER = Sender()
+def read_records(spark: SparkSession, paths: list[str], columns: Sequence[str]) -> DataFrame:
+    """The records and broken lines of files whose header names the columns, in either spelling."""
+    lines = CsvLines(spark, paths)
+    names = [f'"?(?:{name}|{CORRECT_SPELLING.get(name, name)})"?' for name in columns]
+    header = rf"(?i)^{','.join(names)}\z"
+    if wrong := lines.first_lines().where(~F.col("text").rlike(header)).first():
+        raise ValueError(f"the header of {wrong.file} is not {','.join(columns)}: {wrong.text}")
+    return lines.records(columns).where(~F.col(RECORD_TEXT).rlike(header))
 
 
 def with_lineage(rows: DataFrame, run_time: datetime, load_source: str) -> DataFrame:
@@ -47,29 +59,28 @@ def land_feed(
     raw_paths: list[str],
     slot_folder: str,
     run_time: datetime,
-    sender: Sender = USUAL_SENDER,
-) -> None:
+    load_source: str = DEFAULT_LOAD_SOURCE,
+) -> Receipt:
     """Copy a feed's raw files to ``<slot>/<feed>``, replacing what an earlier run put there.
 
-    Values stay as sent, bad ones included. A record with too few or too many fields cannot be
-    trusted in any column, so its text goes to ``<slot>/malformed/<feed>`` instead.
+    Values stay as sent, bad ones included. A line that is part of no whole record cannot be trusted
+    in any column, so its text goes to ``<slot>/<feed>/_malformed/lines`` instead.
     """
-    schema = f"{feed.raw_schema}, {RECORD_TEXT} string"
-    records = read_csv(
-        spark,
-        raw_paths,
-        schema,
-        multi_line=sender.line_breaks_in_values,
-        malformed_column=RECORD_TEXT,
-    )
-    is_malformed = F.col(RECORD_TEXT).isNotNull()
+    records, is_malformed = read_records(spark, raw_paths, feed.columns), F.col("malformed")
     seen = Observation()
-    rows = records.observe(seen, F.count_if(is_malformed).alias("malformed")).where(~is_malformed)
-    landed = with_lineage(rows.select(*feed.columns), run_time, sender.load_source)
-    write_csv(landed, f"{slot_folder}/{feed.name}", replace=True)
+    counted = records.observe(
+        seen,
+        F.count("*").alias("rows"),
+        F.count_if(~has_loadable_ids(feed)).alias("invalid"),
+        F.count_if(is_malformed).alias("malformed"),
+    )
+    rows, folder = counted.where(~is_malformed).select(*feed.columns), f"{slot_folder}/{feed.name}"
+    write_csv(with_lineage(rows, run_time, load_source), folder, replace=True)
     if malformed := seen.get["malformed"]:
         logger.warning("%s: %d malformed records were set aside", feed.name, malformed)
-        write_csv(records.where(is_malformed), f"{slot_folder}/malformed/{feed.name}", replace=True)
+        broken = records.where(is_malformed).select("file", RECORD_TEXT)
+        write_csv(broken, f"{folder}/{MALFORMED_FOLDER}")
+    return Receipt(seen.get["rows"], seen.get["invalid"])
 
 
 def ingest_latest_drop(
@@ -78,22 +89,41 @@ def ingest_latest_drop(
     landing_folder: str,
     run_time: datetime,
     feeds: Sequence[Feed] = FEEDS,
-    sender: Sender = USUAL_SENDER,
-) -> str:
-    """Land feeds of the newest drop in the run time's slot, and return the slot's folder.
+    load_source: str = DEFAULT_LOAD_SOURCE,
+) -> Slot:
+    """Land feeds of the newest drop in the run time's slot.
 
     Fails before anything is written if there is no drop, or the newest one lacks a feed.
     """
     drop = latest_drop(spark, drop_folder)
-    slot_folder = f"{landing_folder}/{slot_for_run(run_time)}"
-    land = partial(land_feed, slot_folder=slot_folder, run_time=run_time, sender=sender)
-    run_together(spark, {feed: partial(land, spark, feed, drop.feed_paths(feed)) for feed in feeds})
-    return slot_folder
+    folder = f"{landing_folder}/{slot_for_run(run_time)}"
+    land = partial(land_feed, spark, slot_folder=folder, run_time=run_time, load_source=load_source)
+    landings = {feed: partial(land, feed, drop.feed_paths(feed)) for feed in feeds}
+    return Slot(folder, run_together(spark, landings))
+
+
+def landed_path(spark: SparkSession, feed: Feed, slot_folder: str) -> str:
+    """A feed's folder in a slot, or else the single ``<feed>.csv`` that other programs land."""
+    folder = f"{slot_folder}/{feed.name}"
+    return folder if exists(spark, folder) else f"{folder}.csv"
 
 
 def read_landed(spark: SparkSession, feed: Feed, *slot_folders: str) -> DataFrame:
-    """A feed's rows in one or more slots, as text. A wrong header fails the read."""
-    return read_csv(spark, [f"{slot}/{feed.name}" for slot in slot_folders], feed.landed_schema)
+    """A feed's rows in one or more slots, as text. A wrong header or a broken line fails the read.
+
+    Landing writes small files, which Spark reads side by side. A single file may be of any size,
+    so it is read by lines.
+    """
+    paths, columns = [landed_path(spark, feed, slot) for slot in slot_folders], feed.landed_columns
+    if any(path.endswith(".csv") for path in paths):
+        complaint = F.format_string("%s has a broken line: %s", "file", RECORD_TEXT)
+        is_whole = F.assert_true(~F.col("malformed"), complaint).isNull()
+        return read_records(spark, paths, columns).where(is_whole).select(*columns)
+    spelt = {}
+    if CORRECT_SPELLING.keys() & set(columns) and (header := spark.read.text(paths[0]).first()):
+        spelt = {name: other for name, other in CORRECT_SPELLING.items() if other in header.value}
+    rows = read_csv(spark, paths, text_schema([spelt.get(name, name) for name in columns]))
+    return rows.withColumnsRenamed({other: name for name, other in spelt.items()})
 
 
 def stream_landed(spark: SparkSession, feed: Feed, landing_folder: str) -> DataFrame:

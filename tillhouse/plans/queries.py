@@ -17,11 +17,11 @@ from tillhouse.dataset import (
     read_sales,
     read_table,
     read_transactions,
-    table_path,
 )
 from tillhouse.feeds import AGENTS, BRANCHES, CORRECT_SPELLING, FEEDS, TRANSACTIONS
 from tillhouse.functions.money import (
     FIRST_OFFER_ONLY,
+    PAID,
     PERCENT_OFF,
     OfferRule,
     paid_price,
@@ -47,10 +47,9 @@ from tillhouse.operators.star import (
 from tillhouse.plans import audits, reports
 from tillhouse.plans.ingest import parse_landed_records
 from tillhouse.plans.merges import CorrectedSales, LatestCustomers, ProductHistory
-from tillhouse.plans.upkeep import key_health
+from tillhouse.plans.upkeep import join_health, key_health
 from tillhouse.plans.warehouse import Warehouse, load_month_by_month
 from tillhouse.sources.catalog import Database
-from tillhouse.sources.folders import on_all_cores
 from tillhouse.workspace import checkpoint, new_folder
 
 RUN_DATE = date(2024, 1, 16)
@@ -73,8 +72,7 @@ def _as_double(rows: DataFrame, *amounts: str) -> DataFrame:
 
 def landing_csv_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed transaction records split into columns, with broken ones flagged and quarantined."""
-    path = table_path(data_dir, "landing_records")
-    records = on_all_cores(read_table(spark, data_dir, "landing_records"), path, by="record_no")
+    records = read_table(spark, data_dir, "landing_records")
     return parse_landed_records(TRANSACTIONS, records, new_folder(spark, "quarantine"))
 
 
@@ -211,19 +209,8 @@ def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def row_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sizes of the tables behind the daily report, and how many sales their join keeps."""
-    sales = read_sales(spark, data_dir, through="product_id")
-    sales = checkpoint(sales.select("sales_agent_id", "product_id"))
-    with_product = sales.dropna(subset="product_id")
-    agents = read_agents(spark, data_dir)
-    return audits.row_counts(
-        {
-            FACT_SALES.name: sales,
-            DIM_SALES.name: sales,
-            DIM_PRODUCT.name: with_product.select("product_id").distinct(),
-            DIM_AGENT.name: agents,
-            "star_join": reports.with_agent_name(with_product, agents),
-        }
-    )
+    warehouse = _warehouse_with(spark, data_dir, FACT_SALES, DIM_SALES, DIM_PRODUCT, DIM_AGENT)
+    return join_health(warehouse).select("relation", "row_count")
 
 
 def warehouse_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -267,7 +254,8 @@ def fact_corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sale by a listed agent, with the names of agent and product and the price paid."""
-    sales = read_sales(spark, data_dir)
+    needed = ["transaction_id", "transaction_date", "sales_agent_id", PAID, "load_date"]
+    sales = checkpoint(read_sales(spark, data_dir).select(*needed, *PRODUCT_NAMES.columns))
     return reports.named_sales(sales, dimension(PRODUCT_NAMES, sales), read_agents(spark, data_dir))
 
 
@@ -320,20 +308,22 @@ def most_selling_products(
 ) -> DataFrame:
     """The report of all products by gross sales."""
     sales = read_sales(spark, data_dir, through="load_source")
-    report = reports.most_selling_products(sales, dimension(DIM_PRODUCT, sales))
+    totals = reports.offer_totals(sales)
+    report = reports.most_selling_products(totals, dimension(DIM_PRODUCT, sales))
     return _as_double(_published(report, reports.BEST_SELLERS, run_date), "total_sales_amount")
 
 
 def best_sellers_shortlist(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
     """Only the best-selling products."""
     sales = read_sales(spark, data_dir)
-    shortlist = reports.best_sellers(sales, dimension(PRODUCT_NAMES, sales), count)
+    totals = reports.offer_totals(sales)
+    shortlist = reports.best_sellers(totals, dimension(PRODUCT_NAMES, sales), count)
     return _as_double(shortlist, "total_sales_amount")
 
 
 def offer_redemptions(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The report of how often each offer was redeemed."""
-    report = reports.offer_redemptions(read_sales(spark, data_dir))
+    report = reports.offer_redemptions(reports.offer_totals(read_sales(spark, data_dir)))
     return _published(report, reports.OFFERS, run_date)
 
 
@@ -342,7 +332,8 @@ def offer_redemptions_by_product(
 ) -> DataFrame:
     """The report of redemptions for every product and offer."""
     sales = read_sales(spark, data_dir, through="load_source")
-    report = reports.offer_redemptions_by_product(sales, dimension(DIM_PRODUCT, sales))
+    totals = reports.offer_totals(sales)
+    report = reports.offer_redemptions_by_product(totals, dimension(DIM_PRODUCT, sales))
     return _published(report, reports.OFFERS_PER_PRODUCT, run_date)
 
 

@@ -18,6 +18,7 @@ from tillhouse.operators.star import DIM_AGENT, DIM_PRODUCT, FACT_SALES
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.session import run_together
 from tillhouse.sources.csv_files import read_csv, write_csv, write_single_csv
+from tillhouse.workspace import snapshot
 
 # The folder names that the reports' readers look for, each followed by the run date.
 DAILY_DUMP = "daily_dump"
@@ -30,14 +31,14 @@ _NAMES = ("sales_agent_name", "product_name")
 
 
 def with_agent_name(sales: DataFrame, agents: DataFrame) -> DataFrame:
-    """The sales of listed agents, with the agent's name."""
+    """The sales of listed agents, with the agent's name. A null id matches nothing."""
     names = agents.select(F.col(DIM_AGENT.key).alias("sales_agent_id"), "sales_agent_name")
-    return lookup(sales, names, ["sales_agent_id"])
+    return lookup(sales.where("sales_agent_id IS NOT NULL"), names, ["sales_agent_id"])
 
 
 def named_sales(sales: DataFrame, products: DataFrame, agents: DataFrame) -> DataFrame:
     """The star join: sales with their agent's and product's name, if they have both."""
-    with_agent = with_agent_name(sales.drop("product_name"), agents)
+    with_agent = with_agent_name(sales.drop("product_name").where("product_id IS NOT NULL"), agents)
     product_names = products.select("product_id", "product_name")
     joined = lookup(with_agent, product_names, ["product_id"])
     return joined.select("transaction_id", *_NAMES, PAID, "transaction_date")
@@ -60,35 +61,38 @@ def revenue_by_day(named: DataFrame) -> DataFrame:
     )
 
 
-def most_selling_products(fact: DataFrame, products: DataFrame) -> DataFrame:
+def offer_totals(fact: DataFrame) -> DataFrame:
+    """Gross sales and redemptions per product and offer: the ``totals`` behind three reports."""
+    return fact.groupBy("product_id", "offer").agg(
+        F.sum(line_amount()).alias("amount"), F.count("offer").alias("total_redemptions")
+    )
+
+
+def most_selling_products(totals: DataFrame, products: DataFrame) -> DataFrame:
     """All products with their attributes, by gross sales from the highest down."""
-    amounts = fact.groupBy("product_id").agg(F.sum(line_amount()).alias("total_sales_amount"))
+    amounts = totals.groupBy("product_id").agg(F.sum("amount").alias("total_sales_amount"))
     return amounts.join(products, "product_id").orderBy(F.desc("total_sales_amount"), "product_id")
 
 
-def best_sellers(fact: DataFrame, products: DataFrame, count: int) -> DataFrame:
+def best_sellers(totals: DataFrame, products: DataFrame, count: int) -> DataFrame:
     """The head of the best-seller list, numbered from 1. Only those rows are sorted together."""
     order = (F.desc("total_sales_amount"), "product_id")
-    ranking = most_selling_products(fact, products).dropna(subset="total_sales_amount")
+    ranking = most_selling_products(totals, products).dropna(subset="total_sales_amount")
     position = F.row_number().over(Window.orderBy(*order)).alias("position")
     head = ranking.orderBy(*order).limit(count)
     return head.select(position, "product_id", "product_name", "total_sales_amount")
 
 
-def offer_redemptions(fact: DataFrame) -> DataFrame:
+def offer_redemptions(totals: DataFrame) -> DataFrame:
     """Offers from the most redeemed down. Sales without one show as the null offer with 0."""
-    redemptions = fact.groupBy("offer").agg(F.count("offer").alias("total_redemptions"))
+    redemptions = totals.groupBy("offer").agg(F.sum("total_redemptions").alias("total_redemptions"))
     return redemptions.orderBy(F.desc("total_redemptions"), "offer")
 
 
-def offer_redemptions_by_product(fact: DataFrame, products: DataFrame) -> DataFrame:
+def offer_redemptions_by_product(totals: DataFrame, products: DataFrame) -> DataFrame:
     """Every product and offer that occur together, from the most redeemed down."""
-    return (
-        fact.groupBy("product_id", "offer")
-        .agg(F.count("offer").alias("total_redemptions"))
-        .join(products, "product_id")
-        .orderBy(F.desc("total_redemptions"), "product_id", "offer")
-    )
+    with_products = totals.drop("amount").join(products, "product_id")
+    return with_products.orderBy(F.desc("total_redemptions"), "product_id", "offer")
 
 
 def online_sales(sales: DataFrame) -> DataFrame:
@@ -119,11 +123,12 @@ def write_marketing_reports(
     warehouse: Warehouse, output_folder: str, run_date: date
 ) -> dict[str, DataFrame]:
     """Write the four marketing reports, replacing that day's earlier ones; return them by name."""
-    fact, products = warehouse.read(FACT_SALES), warehouse.read(DIM_PRODUCT)
+    totals, _ = snapshot(offer_totals(warehouse.read(FACT_SALES)))
+    products = warehouse.read(DIM_PRODUCT)
     reports = {
-        BEST_SELLERS: most_selling_products(fact, products),
-        OFFERS: offer_redemptions(fact),
-        OFFERS_PER_PRODUCT: offer_redemptions_by_product(fact, products),
+        BEST_SELLERS: most_selling_products(totals, products),
+        OFFERS: offer_redemptions(totals),
+        OFFERS_PER_PRODUCT: offer_redemptions_by_product(totals, products),
         LOWEST_ONLINE: lowest_online_sales(warehouse.sales()),
     }
     writes = {

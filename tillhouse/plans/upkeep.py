@@ -1,11 +1,13 @@
 """Looking after a warehouse that is loaded every hour: checking it, and merging its files."""
 
+import math
 from datetime import date
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.star import (
     DIM_AGENT,
     DIM_BRANCH,
@@ -57,13 +59,49 @@ def key_health(warehouse: Warehouse) -> DataFrame:
     return reduce(DataFrame.union, (health(table, *user) for table, user in _REFERRERS.items()))
 
 
+def join_health(warehouse: Warehouse) -> DataFrame:
+    """The rows of the daily report's tables and of their join, and the fact rows that go astray.
+
+    A fact row is lost if it has no match in a relation, and multiplied if it has several. Matches
+    are counted per key and multiplied, so the join itself, which may be huge, is never formed.
+    """
+    references = {table: _REFERRERS[table][1] for table in (DIM_SALES, DIM_PRODUCT, DIM_AGENT)}
+    facts = warehouse.database.read(FACT_SALES.name).select(*references.values())
+    sizes = []
+    for table, column in references.items():
+        keys = warehouse.database.read(table.name).select(F.col(table.key).alias(column))
+        matches = keys.dropna().groupBy(column).agg(F.count("*").alias(table.name))
+        facts = lookup(facts, matches, [column], "left").drop(column)
+        sizes.append(keys.agg(F.lit(table.name), F.count("*"), F.lit(0), F.lit(0)))
+
+    def account(relation: str, matches: Column, rows: Column) -> Column:
+        return F.struct(
+            F.lit(relation).alias("relation"),
+            F.zeroifnull(F.sum(rows)).alias("row_count"),
+            F.count_if(matches == 0).alias("facts_lost"),
+            F.count_if(matches > 1).alias("facts_multiplied"),
+        )
+
+    counts = {table.name: F.zeroifnull(table.name) for table in references}
+    accounts = [
+        account(FACT_SALES.name, F.lit(1), F.lit(1)),
+        *[account(name, count, F.lit(0)) for name, count in counts.items()],
+        account("star_join", math.prod(counts.values()), math.prod(counts.values())),
+    ]
+    of_facts = facts.agg(F.array(*accounts).alias("all")).select(F.inline("all"))
+    totals = [F.sum(name).alias(name) for name in of_facts.columns[1:]]
+    return reduce(DataFrame.union, sizes, of_facts).groupBy("relation").agg(*totals)
+
+
 def sale_files(warehouse: Warehouse) -> DataFrame:
-    """The rows of each month of the two sale tables, and the most files that a bucket of it has."""
+    """The rows of each month of the two sale tables, and the most files that a bucket of it has.
+
+    Undated sales form the null month.
+    """
 
     def months(table: StarTable) -> DataFrame:
         return (
             warehouse.database.read(table.name)
-            .dropna(subset=SALE_MONTH)
             .groupBy(SALE_MONTH, "_metadata.file_name")
             .count()
             .groupBy(SALE_MONTH, F.regexp_extract("file_name", _BUCKET_IN_FILE_NAME, 1))
@@ -75,15 +113,20 @@ def sale_files(warehouse: Warehouse) -> DataFrame:
     return reduce(DataFrame.union, map(months, SALE_TABLES))
 
 
-def compact_sales(warehouse: Warehouse, max_files_per_bucket: int = 1) -> list[tuple[str, date]]:
+def compact_sales(
+    warehouse: Warehouse, max_files_per_bucket: int = 1
+) -> list[tuple[str, date | None]]:
     """Rewrite the months that loads have split into too many files; return tables and months.
 
     Every load adds a file per bucket to each month that it has sales of. No load may run meanwhile.
+    Tables that were taken over without month partitions are left alone.
     """
+    if any(SALE_MONTH not in warehouse.database.read(table.name).columns for table in SALE_TABLES):
+        return []
     fragmented = sale_files(warehouse).where(F.col("files_per_bucket") > max_files_per_bucket)
     rewrite = warehouse.database.compact_partition
     rewrites = {
-        (table, month): partial(rewrite, table, SALE_LAYOUT, month.isoformat())
-        for table, month, *_ in fragmented.collect()
+        (table, month): partial(rewrite, table, SALE_LAYOUT, month and month.isoformat())
+        for table, month, *_ in fragmented.orderBy("table_name", SALE_MONTH).collect()
     }
-    return sorted(run_together(warehouse.spark, rewrites))
+    return list(run_together(warehouse.spark, rewrites))

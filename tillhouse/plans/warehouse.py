@@ -3,6 +3,9 @@
 Plain tables have no commit that spans several of them. Instead, each table only ever gains keys
 that it lacks, and the fact is written last. A load that stopped half-way therefore shows no sale
 without its dimensions, and running it again completes it without storing anything twice.
+
+Tables that another program created are used as they are: without buckets or month partitions,
+with their own types, and with either spelling of the customer columns.
 """
 
 import logging
@@ -13,12 +16,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.feeds import FEEDS, Feed
+from tillhouse.feeds import CORRECT_SPELLING, FEEDS, Feed
 from tillhouse.functions.money import DEFAULT_MULTIPLIERS, Multipliers
 from tillhouse.functions.rows import row_digest
 from tillhouse.functions.times import on_days, utc_month
 from tillhouse.operators.conform import USUAL_DIALECT, TillDialect, conform
-from tillhouse.operators.screening import BY_LOAD_DATE, ScreenedFeed
+from tillhouse.operators.screening import ScreenedFeed
 from tillhouse.operators.star import (
     DIM_CUSTOMER,
     DIM_PRODUCT,
@@ -64,7 +67,8 @@ class Warehouse:
         self.dialect = dialect
 
     def read(self, table: StarTable) -> DataFrame:
-        return self.database.read(table.name).select(*table.columns)
+        stored = self.database.read(table.name)
+        return stored.withColumnsRenamed(CORRECT_SPELLING).select(*table.columns)
 
     def read_latest(self, table: StarTable) -> DataFrame:
         """A table with what other jobs have loaded since this session last looked at it."""
@@ -75,9 +79,8 @@ class Warehouse:
         """Full sale records, ``dim_sales`` joined with the fact: all of them, or one UTC day's."""
         details, fact = self.database.read(DIM_SALES.name), self.database.read(FACT_SALES.name)
         if day is not None:
-            in_month = F.col(SALE_MONTH) == day.replace(day=1)
-            details = details.where(in_month & on_days("transaction_date", day, day))
-            fact = fact.where(in_month)
+            details = _pruned_to_month(details, day).where(on_days("transaction_date", day, day))
+            fact = _pruned_to_month(fact, day)
         return details.drop(SALE_MONTH).join(fact.drop(SALE_MONTH), FACT_SALES.key)
 
     def rejects(self, feed: Feed) -> DataFrame:
@@ -86,19 +89,18 @@ class Warehouse:
 
     def load_slot(self, slot_folder: str) -> dict[str, Gain]:
         """Load the three CSV feeds of a landing slot."""
-        return self.load({feed: read_landed(self.spark, feed, slot_folder) for feed in FEEDS})
+        reads = {feed: partial(read_landed, self.spark, feed, slot_folder) for feed in FEEDS}
+        return self.load(run_together(self.spark, reads))
 
     def load(self, landed: Mapping[Feed, DataFrame]) -> dict[str, Gain]:
         """Load landed rows, text or typed, and return what each table gained."""
         return self.load_batch(self.screen(landed))
 
-    def screen(
-        self, landed: Mapping[Feed, DataFrame], arrival: Sequence[str] = BY_LOAD_DATE
-    ) -> Batch:
-        """Prepare feeds for loading. Of a key's rows, the first by the ``arrival`` columns wins."""
+    def screen(self, landed: Mapping[Feed, DataFrame], delivery: Sequence[str] = ()) -> Batch:
+        """Prepare feeds for loading, as one load or as one for each value of ``delivery``."""
 
         def screened(feed: Feed) -> ScreenedFeed:
-            return ScreenedFeed(feed, conform(feed, landed[feed], self.dialect), arrival)
+            return ScreenedFeed(feed, conform(feed, landed[feed], self.dialect), delivery)
 
         return run_together(self.spark, {feed: partial(screened, feed) for feed in landed})
 
@@ -138,16 +140,29 @@ class Warehouse:
 
     def _store_table(self, table: StarTable, screened: ScreenedFeed) -> Gain:
         if table not in SALE_TABLES:
-            rows = dimension(table, screened.accepted, screened.arrival)
+            rows = self._as_stored(table, dimension(table, screened.winners, screened.arrival))
             layout = Layout(bucket_by=table.key if table in GROWING_DIMENSIONS else None)
             return self.database.append_unseen(table.name, rows, [table.key], layout)
         sales = with_offer_and_price(screened.accepted, self.multipliers)
         sales = sales.withColumn(SALE_MONTH, utc_month("transaction_date"))
-        rows = project(table, sales, SALE_MONTH)
+        rows = self._as_stored(table, project(table, sales, SALE_MONTH))
         return self.database.append_unseen(
-            table.name, rows, [table.key], SALE_LAYOUT, screened.key_range
+            table.name, rows, [table.key], SALE_LAYOUT, screened.key_range, screened.winner_count
         )
 
+    def _as_stored(self, table: StarTable, rows: DataFrame) -> DataFrame:
+        """Rows with the spelling of an existing table, and without a month that it lacks."""
+        if not self.database.has(table.name):
+            return rows
+        stored = self.database.read(table.name).columns
+        spelling = {right: wrong for wrong, right in CORRECT_SPELLING.items() if wrong in stored}
+        return rows.withColumnsRenamed(spelling).drop(*{SALE_MONTH}.difference(stored))
+
+
+def _pruned_to_month(stored: DataFrame, day: date) -> DataFrame:
+    in_month = F.col(SALE_MONTH) == day.replace(day=1)
+    return stored.where(in_month) if SALE_MONTH in stored.columns else stored
+
 
 def _quarantine_table(feed: Feed) -> str:
     return f"rejected_{feed.name}"

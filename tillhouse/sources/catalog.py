@@ -1,7 +1,7 @@
 """Parquet tables in the session's catalog, which may or may not be a Hive metastore."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple, Self
 
@@ -10,13 +10,19 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.rows import computed_once
 from tillhouse.operators.keys import first_per_key
-from tillhouse.workspace import new_folder, unique_name
+from tillhouse.session import shuffle_partitions
+from tillhouse.workspace import is_single_machine, new_folder, unique_name
 
 logger = logging.getLogger(__name__)
 
+SINGLE_MACHINE_BUCKETS = 8
+ROWS_PER_WRITER = 2_000_000
+
 _STORED = "_stored"
 _IS_NEW = f"{_STORED} IS NULL"
 
+Dealing = Callable[[DataFrame], DataFrame]
+
 
 class Gain(NamedTuple):
     """How many keys were offered to a table, and how many of them were new."""
@@ -40,8 +46,8 @@ PLAIN = Layout()
 class Database:
     """A catalog database, created if it is missing. One job at a time may write to a table.
 
-    ``buckets`` is the number of buckets that new bucketed tables get, by default one for each core
-    of the cluster. Existing tables keep the number that they were created with.
+    ``buckets`` is the number of buckets that new bucketed tables get. A table keeps that number for
+    life, so on a cluster it has no default: allow about one bucket per gigabyte of a month's sales.
     """
 
     def __init__(
@@ -53,7 +59,7 @@ class Database:
     ):
         self.spark = spark
         self.name = name
-        self.buckets = buckets or spark.sparkContext.defaultParallelism
+        self.buckets = buckets or (SINGLE_MACHINE_BUCKETS if is_single_machine(spark) else None)
         self._bucket_counts: dict[str, int] = {}
         statement = "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)"
         if location:
@@ -62,8 +68,9 @@ class Database:
 
     @classmethod
     def in_workspace(cls, spark: SparkSession) -> Self:
-        """A new, empty database whose files lie in the shared workspace."""
-        return cls(spark, unique_name("tillhouse"), new_folder(spark, "database"))
+        """A new, empty database in the shared workspace, sized like the session's shuffles."""
+        buckets = None if is_single_machine(spark) else shuffle_partitions(spark)
+        return cls(spark, unique_name("tillhouse"), new_folder(spark, "database"), buckets)
 
     def has(self, table: str) -> bool:
         return self.spark.catalog.tableExists(self._qualified(table))
@@ -79,6 +86,8 @@ class Database:
         """The buckets that a table has, possibly none, or that a new bucketed table would get."""
         if table not in self._bucket_counts:
             count = self._describe(table).get("Num Buckets", 0) if self.has(table) else self.buckets
+            if count is None:
+                raise ValueError(f"say how many buckets the new table {table} is to have")
             self._bucket_counts[table] = int(count)
         return self._bucket_counts[table]
 
@@ -87,12 +96,12 @@ class Database:
 
         The first write creates the table. Stored files are never rewritten.
         """
-        self._insert(table, self._by_bucket(table, rows, layout), layout)
+        self._insert(table, self._by_bucket(table, layout)(rows), layout)
 
     def unseen(
         self, table: str, rows: DataFrame, keys: Sequence[str], within: Column | str = "true"
     ) -> DataFrame:
-        """The rows whose key the table lacks, for rows and tables with unique keys.
+        """The rows whose key the table lacks, for rows with unique keys.
 
         Only the key columns are read, and a table that is bucketed by its key is not shuffled.
         ``within`` is a condition that every stored match would meet, by which files are skipped.
@@ -106,11 +115,16 @@ class Database:
         keys: Sequence[str],
         layout: Layout = PLAIN,
         within: Column | str = "true",
+        expected_rows: int = 0,
     ) -> Gain:
-        """Of rows with unique, non-null keys, add those that are :meth:`unseen`."""
+        """Of rows with unique, non-null keys, add those that are :meth:`unseen`.
+
+        With many ``expected_rows``, several tasks check and write each bucket.
+        """
+        deal = self._by_bucket(table, layout, expected_rows)
         # Counting in the tasks that write takes no extra pass, and counts a retried task once.
         counts = Observation()
-        counted = self._marked(table, self._by_bucket(table, rows, layout), keys, within).observe(
+        counted = self._marked(table, deal(rows), keys, within, deal).observe(
             counts, F.expr("count(*) AS offered"), F.expr(f"count_if({_IS_NEW}) AS inserted")
         )
         self._insert(table, counted.where(_IS_NEW).select(*rows.columns), layout)
@@ -137,7 +151,7 @@ class Database:
         firsts = first_per_key(rows.dropna(subset=list(keys)), keys, order)
         return self.append_unseen(table, firsts, keys, layout)
 
-    def compact_partition(self, table: str, layout: Layout, value: str) -> None:
+    def compact_partition(self, table: str, layout: Layout, value: str | None) -> None:
         """Rewrite one partition of a bucketed table as a single file per bucket.
 
         The copy goes to a new folder and the catalog is then pointed at it, so readers see the old
@@ -146,7 +160,7 @@ class Database:
         copy = unique_name(table)
         folder = f"{self.spark.catalog.getDatabase(self.name).locationUri}/{copy}"
         self._bucket_counts[copy] = self.bucket_count(table)
-        rows = self.read(table).where(F.col(layout.partition_by) == value)
+        rows = self.read(table).where(F.col(layout.partition_by).eqNullSafe(value))
         # If the planner recognised the bucket column, it would drop the shuffle and then also drop
         # the bucketed scan, which leaves as many files as before.
         rows = rows.withColumn(layout.bucket_by, computed_once(F.col(layout.bucket_by)))
@@ -171,18 +185,27 @@ class Database:
         properties = self._sql(statement, table, **parameters).collect()
         return {row.col_name: row.data_type for row in reversed(properties)}
 
-    def _by_bucket(self, table: str, rows: DataFrame, layout: Layout) -> DataFrame:
-        """One task per bucket writes one file per bucket, instead of one per task and bucket."""
+    def _by_bucket(self, table: str, layout: Layout, expected_rows: int = 0) -> Dealing:
+        """With a whole number of tasks per bucket, each task has one bucket and writes one file."""
         buckets = self.bucket_count(table) if layout.bucket_by else 0
-        return rows.repartition(buckets, layout.bucket_by) if buckets else rows
+        if not buckets:
+            return lambda rows: rows
+        writers_per_bucket = expected_rows // (buckets * ROWS_PER_WRITER) + 1
+        return lambda rows: rows.repartition(buckets * writers_per_bucket, layout.bucket_by)
 
     def _marked(
-        self, table: str, rows: DataFrame, keys: Sequence[str], within: Column | str
+        self,
+        table: str,
+        rows: DataFrame,
+        keys: Sequence[str],
+        within: Column | str,
+        deal: Dealing = lambda rows: rows,
     ) -> DataFrame:
+        """Stored keys are dealt like the rows, or the join would go back to one task per bucket."""
         if not self.has(table):
             return rows.withColumn(_STORED, F.lit(None))
-        stored_keys = self.read(table).where(within).select(*keys).withColumn(_STORED, F.lit(True))
-        return rows.join(stored_keys, list(keys), "left")
+        stored_keys = deal(self.read(table).where(within).select(*keys).distinct())
+        return rows.join(stored_keys.withColumn(_STORED, F.lit(True)), list(keys), "left")
 
     def _create(self, table: str, rows: DataFrame, layout: Layout) -> None:
         """Register the empty table. Files of a failed first write then cannot block the retry."""
