@@ -70,7 +70,3 @@ def counted(rows: DataFrame) -> tuple[DataFrame, int]:
 def stored(rows: DataFrame) -> DataFrame:
     """The table of :func:`counted` alone."""
     return counted(rows)[0]
-
-
-def shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -25,18 +25,10 @@ from xxhash import xxh3_64_intdigest
 
 from tillhouse.llm.arrays import GOLDEN, chunks, lengths_of, offsets_of, opens_run, ranges
 from tillhouse.llm.burrows_wheeler import MAX_BLOCK_BYTES, occurrences
-from tillhouse.llm.frames import (
-    ROW_KEY,
-    let,
-    packed,
-    row_key,
-    shuffle_partitions,
-    stored,
-    unpacked,
-    utf8,
-)
+from tillhouse.llm.frames import ROW_KEY, let, packed, row_key, stored, unpacked, utf8
 from tillhouse.llm.tasks import in_chunks, per_partition, per_text
 from tillhouse.operators.joins import lookup
+from tillhouse.session import shuffle_partitions
 
 # Arrays over this many bytes stay in the processor's cache.
 _SCAN_BYTES = 1 << 16
@@ -186,7 +178,7 @@ def _repeated_windows(texts: DataFrame, windows: _Windows) -> DataFrame:
     crowded = stored(distinct.groupBy("anchor").count().where(too_many))
     blocks = (
         lookup(distinct, crowded, ["anchor"], "left_anti")
-        .repartition(shuffle_partitions(texts), "anchor")
+        .repartition(shuffle_partitions(texts.sparkSession), "anchor")
         .sortWithinPartitions("anchor")
     )
     runs = per_partition(

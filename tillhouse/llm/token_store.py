@@ -34,11 +34,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import chunks, lengths_of, offsets_of
-from tillhouse.llm.frames import counted, shuffle_partitions, stored, utf8
+from tillhouse.llm.frames import counted, stored, utf8
 from tillhouse.llm.perfect_hash import PerfectHash
 from tillhouse.llm.tasks import CHUNK_BYTES, in_chunks, per_partition
 from tillhouse.llm.tokenizing import PackingTokenizer
 from tillhouse.operators.joins import lookup
+from tillhouse.session import shuffle_partitions
 from tillhouse.sources.folders import exists, qualified
 
 # Offset and length count ids within the shard; start counts the ids before it in the whole store.
@@ -170,7 +171,8 @@ class TokenStore:
             ", ".join(f"{name} long" for name in [*_KEY, *_PLACE]),
         )
         # The rows are small but what they point to is not, so their tasks must not be merged.
-        dealt = located.repartition(shuffle_partitions(keys), F.floor(F.col("start") / CHUNK_BYTES))
+        stretch = F.floor(F.col("start") / CHUNK_BYTES)
+        dealt = located.repartition(shuffle_partitions(keys.sparkSession), stretch)
         return per_partition(
             dealt.sortWithinPartitions("start"),
             self._load,
@@ -274,7 +276,7 @@ def write_token_store(
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("data")]
     in_order = (
         docs.select(utf8().alias("data"), F.col("doc_id").cast("long"))
-        .repartitionByRange(shuffle_partitions(docs), *order)
+        .repartitionByRange(shuffle_partitions(spark), *order)
         .sortWithinPartitions(*order)
         .withColumn("serial", F.monotonically_increasing_id())
     )
