@@ -65,6 +65,12 @@ def test_known_languages_are_named_and_others_rejected(spark, identifier):
     assert all(row.rejected == (row.score < 0.5) for row in found)
 
 
+def test_a_repeated_foreign_line_does_not_outweigh_the_text(identifier):
+    chance = random.Random(4)
+    text = prose(chance, 40, ALPHABETS["aa"]) + f"\n{prose(chance, 5, ALPHABETS['bb'])}" * 50
+    assert identifier.identify([text.encode()])[0][0] == "aa"
+
+
 def test_odd_rows(spark, identifier):
     docs = with_clashing_columns(documents(spark, [*ODD_DOCUMENTS, (1, "12 ?! ́")]), "score")
     found = identify_languages(docs, identifier)

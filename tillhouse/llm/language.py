@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,33 +28,52 @@ UNDETERMINED = "und"
 _CALIBRATION_FOLDS = 8
 # A short text may miss the limit by this many standard errors of its length.
 _TOLERATED_ERRORS = 4.0
-# Assumed where there is too little to measure: bits that foreign text adds, and their spread.
-_USUAL_GAP, _LEAST_SPREAD = 6.0, 2.0
+# Bits per character that foreign text is taken to add, where there is none to measure.
+_USUAL_GAP = 6.0
+# Corpora with mixed documents make foreign text look familiar, so no text is rejected that is less
+# than twice as perplexing as usual.
+_LEAST_MARGIN, _LEAST_SPREAD = 1.0, 2.0
+# The odds that a usual text belongs to its language, in bits. At the limit they are even.
+_USUAL_ODDS = 8.0
 _PENDING_COUNTS = 500_000
 
 
+class Calibration(NamedTuple):
+    """A language's usual bits per character, how many more it accepts, and their spread."""
+
+    usual: float = np.inf
+    margin: float = _LEAST_MARGIN
+    spread: float = _LEAST_SPREAD
+
+
+def _distinct_lines(text: bytes) -> str:
+    """A line that a text repeats, such as a menu or a footer, is evidence only once."""
+    return decoded(b"\n".join(dict.fromkeys(text.split(b"\n"))))
+
+
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """Per language, a model, the most bits per character that it accepts, and their spread."""
+    """A model per language, and the calibration of those that could be measured."""
 
     order: int
     models: dict[str, CharacterModel]
-    limits: np.ndarray
-    spreads: np.ndarray
+    calibrations: dict[str, Calibration]
 
     def identify(self, data: list[bytes]) -> list[tuple]:
-        texts = list(map(decoded, data))
+        texts = list(map(_distinct_lines, data))
         has_letter = [any(map(str.isalpha, text)) for text in texts]
         if not self.models:
             return [(UNDETERMINED, 0.0, None, not judged) for judged in has_letter]
         grams = Grams.of(texts, self.order)
         entropies = cross_entropies(list(self.models.values()), grams)
         best, lowest = entropies.argmin(axis=1), entropies.min(axis=1)
-        error = self.spreads[best] / np.sqrt(np.maximum(grams.lengths, 1))
-        excess = lowest - self.limits[best] - _TOLERATED_ERRORS * error
-        against_others = 1 / np.exp2((lowest[:, None] - entropies) / error[:, None]).sum(axis=1)
-        scores = against_others / (1 + np.exp2(excess))
         names = list(self.models)
+        settings = np.array([self.calibrations.get(name, Calibration()) for name in names])
+        usual, margin, spread = settings[best].T
+        error = spread / np.sqrt(np.maximum(grams.lengths, 1))
+        excess = (lowest - usual) / (margin + _TOLERATED_ERRORS * error) - 1
+        against_others = 1 / np.exp2((lowest[:, None] - entropies) / error[:, None]).sum(axis=1)
+        scores = against_others / (1 + np.exp2(_USUAL_ODDS * excess))
         verdicts = zip([names[own] for own in best], scores, lowest, excess > 0, strict=True)
         return [
             verdict if judged else (UNDETERMINED, 0.0, None, True)
@@ -74,7 +94,7 @@ def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[list
         in_order = batch.sort_by([("lang", "ascending"), ("set_aside", "ascending")])
         for columns in in_chunks(in_order.columns):
             for (lang, set_aside), rows in groupby(zip(*columns, strict=True), itemgetter(1, 2)):
-                grams = Grams.of([decoded(row[0]) for row in rows], order)
+                grams = Grams.of([_distinct_lines(row[0]) for row in rows], order)
                 size, buffers = len(grams.distinct), [None, pa.py_buffer(grams.distinct.tobytes())]
                 counts = {
                     "lang": pa.repeat(lang, size),
@@ -111,14 +131,14 @@ def _fit(counts: DataFrame, order: int, max_grams: int) -> dict[str, CharacterMo
 
 def _calibrate(
     docs: DataFrame, models: dict[str, CharacterModel], order: int, tolerance: float
-) -> dict[str, tuple[float, float]]:
-    """Each language's limit and spread, from how its model scores unseen own and foreign texts."""
+) -> dict[str, Calibration]:
+    """Measure how each model scores unseen texts of its own language and of the others."""
     if not models:
         return {}
     shared = docs.sparkSession.sparkContext.broadcast(models)
 
     def measure(texts: list[bytes]) -> list[tuple]:
-        grams = Grams.of(list(map(decoded, texts)), order)
+        grams = Grams.of(list(map(_distinct_lines, texts)), order)
         entropies = cross_entropies(list(shared.value.values()), grams)
         # Rounded, the values are few enough for exact percentiles in bounded memory.
         return list(zip(entropies.round(2), np.sqrt(grams.lengths).round(), strict=True))
@@ -139,8 +159,9 @@ def _calibrate(
     )
     calibration = {}
     for lang, (usual, high), foreign, root in summary.collect():
-        gap = _USUAL_GAP if foreign is None else max(foreign - usual, 0.0)
-        calibration[lang] = usual + tolerance * gap, max((high - usual) * root, _LEAST_SPREAD)
+        gap = _USUAL_GAP if foreign is None else foreign - usual
+        spread = max((high - usual) * root, _LEAST_SPREAD)
+        calibration[lang] = Calibration(usual, max(tolerance * gap, _LEAST_MARGIN), spread)
     return calibration
 
 
@@ -169,9 +190,7 @@ def train_language_identifier(
     )
     trial_models = _fit(counts.where("NOT set_aside"), order, max_grams)
     calibration = _calibrate(labelled.where("set_aside"), trial_models, order, tolerance)
-    models = _fit(counts, order, max_grams)
-    settings = [calibration.get(lang, (np.inf, _LEAST_SPREAD)) for lang in models]
-    return LanguageIdentifier(order, models, *np.array(settings).reshape(-1, 2).T)
+    return LanguageIdentifier(order, _fit(counts, order, max_grams), calibration)
 
 
 def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
