@@ -51,6 +51,7 @@ def test_runs_long_words_and_every_block_of_unicode(codec, library):
     chance = random.Random(1)
     texts = [unit * count for unit in ("a", " ", "=", "ab", "0", "é") for count in range(1, 140)]
     texts += ["".join(chance.choices("etaoin", k=50_000)), "<|endoftext|>" * 2 + " <|endoftext"]
+    texts += ["".join(chance.choices("  \n\xa0\u2003'sé1.", k=12)) for _ in range(5000)]
     codes = [*range(1, 0xD800, 7), *range(0xE000, 0x40000, 7)]
     texts += ["".join(f"a{chr(code)}1" for code in codes)]
     assert_like_library(codec, library, texts)

@@ -5,10 +5,11 @@ padding. The vocabulary is broadcast, and no text is shuffled.
 """
 
 import json
+import re
 import unicodedata
 from collections.abc import Callable
 from functools import cached_property
-from itertools import pairwise
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -18,23 +19,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
-from tillhouse.llm.arrays import offsets_of
+from tillhouse.llm.arrays import lengths_of, offsets_of
 from tillhouse.llm.frames import utf8, with_fields
 from tillhouse.llm.merge_rules import MergeRules
-from tillhouse.llm.tasks import WordCache, decoded, per_text
+from tillhouse.llm.pieces import PieceCache
+from tillhouse.llm.tasks import decoded, per_text
 
 # How byte-level vocabularies cut a text into the words within which tokens merge.
 _WORDS = regex.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
-# Their files spell a visible Latin-1 byte as itself, and the others as characters from U+0100 on.
+# Byte-level vocabularies spell a visible Latin-1 byte as itself, and the others from U+0100 on.
 _VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-_HIDDEN = dict(enumerate((byte for byte in range(256) if byte not in _VISIBLE), start=0x100))
+BYTE_OF_CHARACTER = dict(enumerate((byte for byte in range(256) if byte not in _VISIBLE), 0x100))
 _ID_TYPE = np.dtype("<u4")
 
 
 def _spelled(token: str) -> bytes:
-    return token.translate(_HIDDEN).encode("latin-1")
+    return token.translate(BYTE_OF_CHARACTER).encode("latin-1")
 
 
 def _check_supported(definition: dict) -> None:
@@ -52,12 +54,14 @@ def _check_supported(definition: dict) -> None:
         raise ValueError("only plain byte-level BPE tokenizers are supported")
 
 
-def _words(text: str) -> list[str]:
-    if text.isascii() or "Cn" not in map(unicodedata.category, set(text)):
-        return _WORDS.findall(text)
+def _words(piece: bytes) -> list[bytes]:
+    if piece.removeprefix(b" ").isalpha():
+        return [piece]
+    text = decoded(piece)
+    if text.isprintable() or "Cn" not in map(unicodedata.category, text):
+        return [word.encode() for word in _WORDS.findall(text)]
     # Engines disagree on which of the newest characters are letters, so the library's decides.
-    pieces = ByteLevel(add_prefix_space=False).pre_tokenize_str(text)
-    return [text[start:end] for _, (start, end) in pieces]
+    return [_spelled(word) for word, _ in ByteLevel(add_prefix_space=False).pre_tokenize_str(text)]
 
 
 class BytePairCodec:
@@ -67,35 +71,34 @@ class BytePairCodec:
         definition = json.loads(Path(path).read_text(encoding="utf-8"))
         _check_supported(definition)
         model = definition["model"]
-        self._added = {token["content"]: token["id"] for token in definition["added_tokens"]}
-        longest_first = "|".join(map(regex.escape, sorted(self._added, key=len, reverse=True)))
-        self._added_pattern = regex.compile(f"({longest_first or '(?!)'})")
+        self._added = {own["content"].encode(): own["id"] for own in definition["added_tokens"]}
+        longest_first = b"|".join(map(re.escape, sorted(self._added, key=len, reverse=True)))
+        self._added_pattern = re.compile(b"(%b)" % (longest_first or b"(?!)"))
 
         merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
         self.rules = MergeRules([(_spelled(left), _spelled(right)) for left, right in merges])
-        ordinary = model["vocab"].keys() - self._added.keys()
-        ids = {_spelled(token): model["vocab"][token] for token in ordinary}
-        ids |= {token.encode(): id for token, id in self._added.items()}
+        ordinary = model["vocab"].keys() - map(decoded, self._added)
+        ids = {_spelled(token): model["vocab"][token] for token in ordinary} | self._added
         self._ids = np.array([ids[token] for token in self.rules.tokens], _ID_TYPE)
         spellings = {id: token for token, id in ids.items()}
         self._spellings = pa.array([spellings.get(id, b"") for id in range(max(spellings) + 2)])
 
     @cached_property
-    def _cache(self) -> WordCache:
-        return WordCache(self._encode_words)
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        tokens, counts = self.rules.encode([word.encode() for word in words])
-        data, edges = self._ids[tokens].tobytes(), offsets_of(counts) * _ID_TYPE.itemsize
+    def _cache(self) -> PieceCache:
+        return PieceCache(self._encode_pieces, pa.binary())
+
+    def _encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
+        word_lists = list(map(_words, pieces))
+        tokens, counts = self.rules.encode(list(chain.from_iterable(word_lists)))
+        edges = offsets_of(counts)[offsets_of(lengths_of(word_lists))] * _ID_TYPE.itemsize
+        data = self._ids[tokens].tobytes()
         return [data[start:end] for start, end in pairwise(edges.tolist())]
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
         # Ordinary stretches alternate with added tokens, such as the one that ends a text.
-        splits = [self._added_pattern.split(decoded(text)) for text in texts]
-        word_lists = [_words(stretch) for parts in splits for stretch in parts[::2]]
-        ids_of = self._cache.covering(word_lists).__getitem__
-        stretches = (b"".join(map(ids_of, words)) for words in word_lists)
+        splits = list(map(self._added_pattern.split, texts))
+        stretches = iter(self._cache.joined([own for parts in splits for own in parts[::2]]))
         for parts in splits:
             parts[::2] = [next(stretches) for _ in parts[::2]]
             parts[1::2] = [self._added[token].to_bytes(4, "little") for token in parts[1::2]]

@@ -6,21 +6,24 @@ match in a text is weighed by the words around it: less within quotation marks o
 reporting, more near a "you". A logistic model turns the sums into a probability.
 """
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field, replace
 from functools import cached_property
-from itertools import compress, count
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.llm.arrays import lengths_of, offsets_of
 from tillhouse.llm.frames import stored, utf8, with_fields
 from tillhouse.llm.lexicon import MAX_TERM_LENGTH, NO_MATCH, Lexicon
-from tillhouse.llm.tasks import WordCache, decoded, in_chunks, per_partition, per_text
+from tillhouse.llm.pieces import PieceCache
+from tillhouse.llm.tasks import decoded, in_chunks, per_partition, per_text
 from tillhouse.operators.keys import first_per_key
 
 # Words, with the symbols that mask a letter inside them, then quotation marks and line ends.
@@ -88,31 +91,34 @@ class ToxicityModel:
     weights: tuple[float, ...] = _PRIOR_WEIGHTS
 
     @cached_property
-    def _cache(self) -> WordCache:
-        return WordCache(self._closeness)
+    def _cache(self) -> PieceCache:
+        return PieceCache(self._closeness, pa.binary(), word_ends=b".,;:?\n")
 
-    def _closeness(self, words: list[str]) -> list[int]:
-        """For each word, 0 if it is no term, and otherwise one more than its edits."""
+    def _closeness(self, pieces: list[bytes]) -> list[bytes]:
+        """One byte for each token of a piece: 0 if it is no term, or one more than its edits."""
+        token_lists = list(map(_tokens, pieces))
+        words = list(chain.from_iterable(token_lists))
         edits = self.lexicon.distances(list(map(_unmasked, words)))
-        edits[[word in self.harmless for word in words]] = NO_MATCH
-        return (edits + 1).tolist()
+        edits[[at for at in np.flatnonzero(edits > 0) if words[at] in self.harmless]] = NO_MATCH
+        data, edges = (edits + 1).astype(np.uint8).tobytes(), offsets_of(lengths_of(token_lists))
+        return [data[start:end] for start, end in pairwise(edges.tolist())]
 
     def evidence(self, texts: list[bytes]) -> Iterator[tuple[list[float], list[tuple]]]:
         """Each text's features, and its matches as (word, position, edits, weight)."""
-        token_lists = list(map(_tokens, texts))
-        closeness = self._cache.covering(token_lists).__getitem__
-        for tokens in token_lists:
-            places = list(compress(count(), map(closeness, tokens)))
-            quoted = _quoted(tokens) if places else ()
+        lowered = [text.lower() for text in texts]
+        for text, closeness in zip(texts, self._cache.joined(lowered), strict=True):
             matches, amounts = [], [0.0, 0.0]
-            for at in places:
-                edits, weight = closeness(tokens[at]) - 1, _context_weight(tokens, at, quoted[at])
-                matches.append((tokens[at], at, edits, weight))
-                amounts[edits > 0] += weight
+            if places := np.flatnonzero(np.frombuffer(closeness, np.uint8)).tolist():
+                tokens = _tokens(text)
+                quoted = _quoted(tokens)
+                for at in places:
+                    edits, weight = closeness[at] - 1, _context_weight(tokens, at, quoted[at])
+                    matches.append((tokens[at], at, edits, weight))
+                    amounts[edits > 0] += weight
             features = [1.0]
             for amount in amounts:
-                density = min(amount, amount**0.5) * (100 / (len(tokens) + 4)) ** 0.5
-                features += [np.log1p(amount), density]
+                density = min(amount, amount**0.5) * (100 / (len(closeness) + 4)) ** 0.5
+                features += [math.log1p(amount), density]
             yield features, matches
 
     def score(self, texts: list[bytes]) -> list[tuple]:
