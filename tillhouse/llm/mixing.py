@@ -119,14 +119,19 @@ def mix_sources(
     ranked = lookup(measured, plans.where("wanted > 0"), ["source"]).select(
         "source", "size", "wanted", _pareto_rank().alias("rank")
     )
+    is_taken = F.expr("before + size / 2 < wanted")
     cutoffs = (
         with_preceding(ranked, ["source"], ["rank"], sums={"before": "size"})
-        .where("before + size / 2 < wanted")
         .groupBy("source")
-        .agg(F.max("rank").alias("cutoff"))
+        .agg(
+            F.max(F.when(is_taken, F.col("rank"))).alias("last"),
+            F.min(F.when(~is_taken, F.col("rank"))).alias("next"),
+        )
     )
     decided = lookup(rows, stored(lookup(plans, cutoffs, ["source"], "left")), ["source"])
-    drawn = F.when(_pareto_rank() <= F.col("cutoff"), 1).otherwise(0)
+    # Serial numbers follow the way in which files are split, so they may only divide a tie.
+    serial = F.expr("if(last.draw = next.draw, last.serial, serial)")
+    drawn = F.when(_pareto_rank() <= F.col("last").withField("serial", serial), 1).otherwise(0)
     results = {name: F.col(name) for name in ("size", "source_size", "target")}
     return unpacked(decided, results | {"copies": (F.col("certain") + drawn).cast("int")})
 
