@@ -64,10 +64,12 @@ def hops_from(starts: DataFrame, links: DataFrame) -> DataFrame:
     depth = 0
     while at_frontier:
         frontier = reached.where(F.col("hops") == depth).select(F.col("node").alias("source"))
+        visited = reached.select(F.col("node").alias("source"))
         for _ in range(STEPS_PER_CHECKPOINT):
             depth += 1
             onward = lookup(links, frontier, ["source"], "left_semi")
-            frontier = onward.select(F.col("target").alias("source")).distinct()
+            arrivals = onward.select(F.col("target").alias("source")).distinct()
+            frontier = arrivals.join(visited, "source", "left_anti")
             reached = reached.union(frontier.withColumn("hops", F.lit(depth)))
         nearest = reached.groupBy("node").agg(F.min("hops").alias("hops"))
         reached, at_frontier = snapshot(nearest, counting=f"hops = {depth}")

@@ -80,7 +80,9 @@ class Warehouse:
         details, fact = self.database.read(DIM_SALES.name), self.database.read(FACT_SALES.name)
         if day is not None:
             details = _pruned_to_month(details, day).where(on_days("transaction_date", day, day))
-            fact = _pruned_to_month(fact, day)
+            # The fact has no date, but its files are sorted by id, and ids grow with time.
+            ids = details.agg(F.min(FACT_SALES.key), F.max(FACT_SALES.key)).first()
+            fact = _pruned_to_month(fact, day).where(F.col(FACT_SALES.key).between(*ids))
         return details.drop(SALE_MONTH).join(fact.drop(SALE_MONTH), FACT_SALES.key)
 
     def rejects(self, feed: Feed) -> DataFrame:

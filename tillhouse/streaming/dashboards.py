@@ -123,21 +123,28 @@ class CustomerProfiles(TotalsJob):
 class ActiveVisitors(TotalsJob):
     """Estimated distinct visitors of each day and of the week that ends with it.
 
-    The state is two sketches per day, each within about 1% of the true count.
+    The state is one sketch per day, within about 1% of the true count. A week merges seven.
     """
 
     keys = ("event_day",)
-    schema = "event_day date, day_visitors bigint, week_visitors bigint"
+    schema = "event_day date, sketch binary"
 
     def _totals(self, events: DataFrame) -> DataFrame:
-        on_the_day = F.when(F.col("days_later") == 0, F.col("customer_id"))
         return (
             events.dropna(subset=["customer_id", "event_time"])
+            .groupBy(utc_day("event_time").alias("event_day"))
+            .agg(distinct_sketch("customer_id").alias("sketch"))
+        )
+
+    def result(self) -> DataFrame:
+        on_the_day = F.when(F.col("days_later") == 0, F.hll_sketch_estimate("sketch"))
+        return (
+            self.table.read()
             .withColumn("days_later", F.explode(F.sequence(F.lit(0), F.lit(6))))
-            .groupBy(F.date_add(utc_day("event_time"), "days_later").alias("event_day"))
+            .groupBy(F.date_add("event_day", "days_later").alias("event_day"))
             .agg(
-                F.hll_sketch_estimate(distinct_sketch(on_the_day)).alias("day_visitors"),
-                F.hll_sketch_estimate(distinct_sketch("customer_id")).alias("week_visitors"),
+                F.max(on_the_day).alias("day_visitors"),
+                F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("week_visitors"),
             )
-            .where(F.col("day_visitors") > 0)
+            .dropna(subset="day_visitors")
         )
