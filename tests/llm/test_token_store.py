@@ -3,6 +3,7 @@ import zlib
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -10,7 +11,7 @@ from tests.llm.corpus import ODD_DOCUMENTS, documents, given, prose, with_clashi
 from tests.support import assert_same_rows, dataset, table
 from tillhouse.llm import queries
 from tillhouse.llm.perfect_hash import PerfectHash
-from tillhouse.llm.tasks import WordCache
+from tillhouse.llm.pieces import PieceCache
 from tillhouse.llm.token_store import TokenStore, write_token_store
 from tillhouse.llm.tokenizing import PackingTokenizer, tokenizer_file
 
@@ -38,18 +39,20 @@ def test_the_hash_is_minimal_perfect_and_small(count):
 def test_packed_ids_are_those_of_the_library(name):
     chance = random.Random(1)
     pieces = [*" \t\n\x0b\x1c\x85 ́aAΣİé1.'<", "'s", "'LL", "<|endoftext|>", "the", "🙂"]
+    pieces += ["<|ENDOFTEXT|>", "ß", "í", "×", "\u3000"]
     texts = ["".join(chance.choices(pieces, k=chance.randint(0, 30))) for _ in range(2000)]
+    texts += [f"a{chr(code)}b {chr(code)}! 1{chr(code)}</w>" for code in range(0x180)]
     packed = PackingTokenizer(tokenizer_file(name), 2).encode([text.encode() for text in texts])
     assert [np.frombuffer(ids, "<u2").tolist() for ids in packed] == library_ids(texts, name)
 
 
-def test_the_word_cache_keeps_recent_words_and_stays_bounded():
+def test_the_cache_keeps_recent_words_and_forgets_old_ones():
     computed = []
-    cache = WordCache(lambda words: computed.extend(words) or words, capacity=10)
-    for rare in range(100):
-        known = cache.covering([["common", rare]])
-        assert known[rare] == rare and len(known) <= 12
-    assert computed.count("common") == 1
+    cache = PieceCache(lambda pieces: computed.extend(pieces) or pieces, pa.binary(), capacity=30)
+    for rare in [*range(100), 0]:
+        texts = [b"", b"common %d" % rare]
+        assert cache.joined(texts) == texts
+    assert (computed.count(b"common"), computed.count(b" 0")) == (1, 2)
 
 
 def test_shards_hold_all_ids_in_order_and_the_index_finds_each(spark, tmp_path, tokenizer):

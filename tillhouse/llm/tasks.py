@@ -2,7 +2,6 @@
 
 import os
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import chain, filterfalse
 from pathlib import Path
 
 import pyarrow as pa
@@ -69,23 +68,3 @@ def per_partition(
 
 def decoded(text: bytes) -> str:
     return text.decode("utf-8", "replace")
-
-
-class WordCache:
-    """Remembers a costly result per word, and forgets words that have not come up for a while."""
-
-    def __init__(self, compute: Callable[[list], Iterable], capacity: int = 300_000):
-        self._compute, self._capacity = compute, capacity
-        self._recent, self._older = {}, {}
-
-    def covering(self, word_lists: Iterable[list]) -> dict:
-        """A mapping with the results for all of these words."""
-        if len(self._recent) > self._capacity:
-            self._recent, self._older = {}, self._recent
-        recent, older = self._recent, self._older
-        missing = set(filterfalse(recent.__contains__, chain.from_iterable(word_lists)))
-        new = list(filterfalse(older.__contains__, missing))
-        recent.update((word, older.pop(word)) for word in missing.difference(new))
-        if new:
-            recent.update(zip(new, self._compute(new), strict=True))
-        return recent

@@ -2,18 +2,39 @@
 
 import json
 import os
+import re
+from collections.abc import Iterator
 from functools import cached_property
 from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from tillhouse.llm.arrays import lengths_of, offsets_of
-from tillhouse.llm.tasks import WordCache, decoded
+from tillhouse.llm.bpe import BYTE_OF_CHARACTER
+from tillhouse.llm.pieces import PieceCache
+from tillhouse.llm.tasks import decoded
 
-_STRINGS_AT_ONCE = 1024
-_SPACING_PROBE = " It's  12 345\tof\n\nthe, (most)\r\nÉtudes\x0b\x0c. ! a "
+# The space is left as it is, because it separates the words that go to the model together.
+_CHARACTER_OF_BYTE = {byte: code for code, byte in BYTE_OF_CHARACTER.items() if byte != ord(" ")}
+
+# The steps of a tokenizer that lower-cases text, cuts it into words and drops the white space.
+_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_WORD_STEPS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+    {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+_WORD_END = "</w>"
+# On text of only ASCII and Latin-1 letters, those steps come down to this pattern.
+_LATIN_TEXT = re.compile(r"[\t-\r -~À-ÖØ-öø-ÿ]*")
+_LATIN_WORDS = re.compile(r"[a-zß-ÿ]+|'s|'t|'re|'ve|'m|'ll|'d|[0-9]|[^\sa-zß-ÿ0-9]+")
+_PIECES_AT_ONCE = 512
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -21,17 +42,33 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def _works_by_word(definition: dict) -> bool:
+    normalizer, splitter = definition["normalizer"] or {}, definition["pre_tokenizer"] or {}
+    return (
+        normalizer.get("normalizers", []) + splitter.get("pretokenizers", []) == _WORD_STEPS
+        and definition["model"].get("end_of_word_suffix") == _WORD_END
+        and not any(token["normalized"] for token in definition["added_tokens"])
+    )
+
+
 class PackingTokenizer:
     """Encodes texts as little-endian ids, without added special tokens, truncation or padding.
 
-    The file is read once, where the job starts; executors do not need it.
+    The file is read once, where the job starts; executors do not need it. If the tokenizer works
+    word by word, the library sees each different word once and not every time that it occurs.
     """
 
     def __init__(self, path: str, end_id: int):
         self._definition = Path(path).read_text(encoding="utf-8")
-        highest = max(end_id, *Tokenizer.from_str(self._definition).get_vocab().values())
+        vocabulary = Tokenizer.from_str(self._definition).get_vocab()
+        highest = max(end_id, *vocabulary.values())
         self.id_type = "<u2" if highest < 2**16 else "<u4"
         self._end = np.array([end_id], self.id_type).tobytes()
+        definition = json.loads(self._definition)
+        self._added = [token["content"].encode().lower() for token in definition["added_tokens"]]
+        self._by_word = _works_by_word(definition)
+        self._ends_word = np.zeros(highest + 1, bool)
+        self._ends_word[[id for own, id in vocabulary.items() if own.endswith(_WORD_END)]] = True
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -43,30 +80,41 @@ class PackingTokenizer:
         return tokenizer
 
     @cached_property
-    def _words(self) -> WordCache | None:
-        """A cache of encoded words, if the tokenizer cuts at white space and then drops it."""
-        probe = _SPACING_PROBE.encode()
-        added = [token["content"] for token in json.loads(self._definition)["added_tokens"]]
-        by_word = self._packed([probe]) == [b"".join(self._packed(probe.split()))]
-        if by_word and all(token.split() == [token] for token in added):
-            return WordCache(self._packed)
-        return None
-
-    def _packed(self, strings: list[bytes]) -> list[bytes]:
-        results = []
-        for start in range(0, len(strings), _STRINGS_AT_ONCE):
-            some = list(map(decoded, strings[start : start + _STRINGS_AT_ONCE]))
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            lists = [encoding.ids for encoding in encodings]
-            ids = np.fromiter(chain.from_iterable(lists), self.id_type)
-            data, edges = ids.tobytes(), offsets_of(lengths_of(lists)) * ids.itemsize
-            results += [data[begin:end] for begin, end in pairwise(edges.tolist())]
-        return results
+    def _cache(self) -> PieceCache:
+        return PieceCache(self._encode_pieces, pa.binary())
+
+    @cached_property
+    def _bare_model(self) -> Tokenizer:
+        """The library's model without the steps before it, which cost more than it does."""
+        bare = Tokenizer(self._tokenizer.model)
+        bare.pre_tokenizer = WhitespaceSplit()
+        return bare
+
+    def _encode_whole(self, text: bytes) -> bytes:
+        (encoding,) = self._tokenizer.encode_batch_fast([decoded(text)], add_special_tokens=False)
+        return np.array(encoding.ids, self.id_type).tobytes()
+
+    def _encode_words(self, words: list[str]) -> np.ndarray:
+        spelled = " ".join(words).encode().decode("latin-1").translate(_CHARACTER_OF_BYTE)
+        return np.array(self._bare_model.encode_batch_fast([spelled])[0].ids, self.id_type)
+
+    def _encode_pieces(self, pieces: list[bytes]) -> Iterator[bytes]:
+        for start in range(0, len(pieces), _PIECES_AT_ONCE):
+            some = pieces[start : start + _PIECES_AT_ONCE]
+            word_lists = [
+                _LATIN_WORDS.findall(text.lower()) if _LATIN_TEXT.fullmatch(text) else []
+                for text in map(decoded, some)
+            ]
+            ids = self._encode_words(list(chain.from_iterable(word_lists)))
+            word_edges = np.append(0, np.flatnonzero(self._ends_word[ids]) + 1) * ids.itemsize
+            data, edges = ids.tobytes(), word_edges[offsets_of(lengths_of(word_lists))].tolist()
+            for piece, (begin, end) in zip(some, pairwise(edges), strict=True):
+                yield data[begin:end] or self._encode_whole(piece)
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text, followed by the end id."""
-        if self._words is None:
-            return [ids + self._end for ids in self._packed(texts)]
-        word_lists = [text.split() for text in texts]
-        ids_of = self._words.covering(word_lists).__getitem__
-        return [b"".join(map(ids_of, words)) + self._end for words in word_lists]
+        lowered = {at: text.lower() for at, text in enumerate(texts)} if self._by_word else {}
+        plain = {at: own for at, own in lowered.items() if not any(map(own.count, self._added))}
+        packed = dict(zip(plain, self._cache.joined(list(plain.values())), strict=True))
+        packed |= {at: self._encode_whole(text) for at, text in enumerate(texts) if at not in plain}
+        return [packed[at] + self._end for at in range(len(texts))]
