@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.cover_tree import NO_SCORE, DualTreeSearch
 from tillhouse.llm.frames import counted
-from tillhouse.llm.tasks import expose_package
+from tillhouse.llm.tasks import prepare_workers
 from tillhouse.operators.keys import top_per_key
 
 
@@ -64,7 +64,7 @@ def top_inner_products(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    expose_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     vectors, count = counted(
         rows.select(
             F.col("vec_id").cast("long"),

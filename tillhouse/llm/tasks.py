@@ -15,10 +15,17 @@ import tillhouse
 from tillhouse.llm.arrays import chunks
 
 CHUNK_BYTES = 1 << 20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def expose_package(spark: SparkSession) -> None:
-    """Let Python workers also look for this package in the folder that it was imported from."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Let Python workers find this package where it was imported from, and keep them small.
+
+    Unless the session says otherwise, they get batches of 4 MB. Spark's 64 MB would be held several
+    times over outside the heap, for no gain.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 4 * CHUNK_BYTES)
     environment = spark.sparkContext.environment
     home = str(Path(tillhouse.__file__).resolve().parents[1])
     folders = [folder for folder in environment.get("PYTHONPATH", "").split(os.pathsep) if folder]
@@ -38,7 +45,7 @@ def per_text(function: Callable[..., list], return_type: str) -> Callable[..., C
 
     The first column holds texts, as bytes or as lists of ids, and no nulls.
     """
-    expose_package(SparkSession.active())
+    prepare_workers(SparkSession.active())
     spark_type = DataType.fromDDL(return_type)
     arrow_type = to_arrow_type(spark_type)
 
@@ -55,7 +62,7 @@ def per_partition(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]], schema: str
 ) -> DataFrame:
     """Map each partition's batches to new ones, which ``function`` yields as lists of columns."""
-    expose_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     spark_schema = DataType.fromDDL(schema)
     arrow_schema = to_arrow_schema(spark_schema)
 
