@@ -52,6 +52,7 @@ def model(spark) -> ToxicityModel:
     for id in range(200, 230):
         family = " ".join(f"zorb{ending}" for ending in prose(chance, 3).split())
         rows.append((id, f"{prose(chance, 60)} dunce {family} nincompoop {prose(chance, 9)}"))
+    rows += [(id, f"{rows[200][1]} wombat {id}") for id in range(300, 340)]
     labels = [(id, int(id >= 200)) for id, _ in rows] + [(None, 1), (5, None), (200, 0), (9001, 0)]
     docs = with_clashing_columns(documents(spark, rows + rows[:9] + ODD_DOCUMENTS), "toxic")
     return train_toxicity_model(docs, table(spark, LABELS, labels))
@@ -71,7 +72,7 @@ def test_automata_agree_with_the_edit_distance(terms, stems, words):
 def test_misspelled_masked_and_inflected_terms_are_caught(model):
     insults = ["DUNCE", "dunse", "dnuce", "dunc3", "d*nce", "nincumpop", "zorbz"]
     assert min(scores(model, *[f"you {insult}" for insult in insults])) > 0.5
-    assert max(scores(model, "you dance", "a fine day", "", "z" * 999)) < 0.5
+    assert max(scores(model, "you dance", "a fine wombat", "", "z" * 999)) < 0.5
 
 
 def test_quotation_scores_lower_than_abuse(model):

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.arrays import lengths_of, offsets_of
 from tillhouse.llm.frames import stored, utf8, with_fields
 from tillhouse.llm.lexicon import MAX_TERM_LENGTH, NO_MATCH, Lexicon
+from tillhouse.llm.near_duplicates import MinHash
 from tillhouse.llm.pieces import PieceCache
 from tillhouse.llm.tasks import decoded, in_chunks, per_partition, per_text
 from tillhouse.operators.keys import first_per_key
@@ -127,6 +128,16 @@ class ToxicityModel:
         return list(zip(scores, matches, strict=True))
 
 
+def _without_copies(examples: DataFrame) -> DataFrame:
+    """Leave out examples that resemble an earlier one, or all their words would become terms."""
+    sign = per_text(MinHash().signatures, "node binary, size long, halves array<long>")
+    signed = examples.select("doc_id", sign("data")["halves"].alias("halves"))
+    halves = stored(signed.select("doc_id", F.explode("halves").alias("half")))
+    firsts = halves.groupBy("half").agg(F.min("doc_id").alias("doc_id")).groupBy("doc_id").count()
+    originals = firsts.where(F.col("count") == MinHash().collections)
+    return examples.join(F.broadcast(stored(originals)), "doc_id", "left_semi")
+
+
 def _votes(text: bytes) -> Iterator[tuple[str, int]]:
     """How often a text has each word, and how many different words it has for each stem."""
     words = Counter(filter(str.isalpha, _tokens(text)))
@@ -237,9 +248,9 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the documents whose ``doc_id`` has a ``toxic`` of 0 or 1 in ``labels``.
 
-    At most ``max_examples`` labelled ids are used, chosen by hash, with one text each. An id with
-    both labels counts as toxic, and labels with a null are ignored. ``known_terms`` join the
-    lexicon in any case. Without examples of both kinds, they are all that it holds.
+    At most ``max_examples`` labelled ids are used, chosen by hash, with one text each and without
+    near copies. An id with both labels counts as toxic, and labels with a null are ignored.
+    ``known_terms`` join the lexicon in any case. Without examples of both kinds, it has no others.
     """
     sample = stored(
         labels.dropna(subset=["doc_id", "toxic"])
@@ -249,7 +260,8 @@ def train_toxicity_model(
         .limit(max_examples)
     )
     texts = docs.select("doc_id", utf8().alias("data")).join(F.broadcast(sample), "doc_id")
-    examples = stored(first_per_key(texts, ["doc_id"], ["data"]).select("data", "toxic"))
+    one_each = stored(first_per_key(texts, ["doc_id"], ["data"]))
+    examples = _without_copies(one_each).select("data", "toxic")
     table = stored(_term_table(examples))
     lexicon = Lexicon([*map(str.lower, known_terms), *_telling_terms(table, max_terms)])
     harmless = _harmless_words(table, lexicon, max_harmless_words)
