@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.times import shifted
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.keys import Order
-from tillhouse.workspace import checkpoint
+from tillhouse.workspace import measured_checkpoint
 
 _SLICE = "_slice"
 _EARLIER_ROWS = (Window.unboundedPreceding, -1)
@@ -39,8 +39,8 @@ def with_preceding(
     aggregates |= {name: (F.max, source) for name, source in maxima.items()}
 
     # The cuts come from a sample. The checkpoint makes both passes below see the same ones.
-    ranged = rows.repartitionByRange(*keys, *order)
-    sliced = checkpoint(ranged.withColumn(_SLICE, F.spark_partition_id()))
+    ranged = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
+    sliced, measures = measured_checkpoint(ranged, slices=f"coalesce(max({_SLICE}), 0) + 1")
 
     slices_of_group = Window.partitionBy(*keys or [F.lit(0)]).orderBy(_SLICE)
     earlier_slices = slices_of_group.rowsBetween(*_EARLIER_ROWS)
@@ -60,7 +60,7 @@ def with_preceding(
     )
 
     earlier_rows = Window.partitionBy(*keys, _SLICE).orderBy(*order).rowsBetween(*_EARLIER_ROWS)
-    one_task_each = sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), _SLICE)
+    one_task_each = sliced.repartitionById(measures["slices"], _SLICE)
     local = one_task_each.withColumns(
         {name: combine(source).over(earlier_rows) for name, (combine, source) in aggregates.items()}
     )
