@@ -13,15 +13,19 @@ _WHOLE_NUMBER = r"[+-]?[0-9]+(\.0*)?"
 _DECIMAL_NUMBER = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _FEED_TIME = _DATE + r"([ T][0-9]{2}:[0-9]{2}:[0-9]{2})?"
-_ISO_CLOCK = r"[ T][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?"
+_ISO_TIME = _DATE + r"[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?"
 _ISO_ZONE = r"(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)"
 _ZERO_TIME = "0000-00-00 00:00:00"
 _BASIC_DATE = "^([0-9]{4})([0-9]{2})([0-9]{2})"
-_BASIC_TO_EXTENDED = {
+# Applied in turn, these give an ISO time its separators, its clock, its seconds and a zone.
+_ISO_COMPLETIONS = {
     _BASIC_DATE + "T([0-9]{2})([0-9]{2})([0-9]{2})": "$1-$2-$3T$4:$5:$6",
     _BASIC_DATE + "T([0-9]{2})([0-9]{2})": "$1-$2-$3T$4:$5",
     _BASIC_DATE + r"\z": "$1-$2-$3",
     ",": ".",
+    r"^(.{10})\z": "$1T00:00",
+    r"^(.{16})(?=[Z+-]|\z)": "$1:00",
+    r"^(.{19}(?:\.[0-9]+)?)\z": "$1Z",
 }
 
 # The words that tills use for a flag, in any case.
@@ -78,17 +82,15 @@ def parse_feed_time(text: Column) -> Column:
 
 def parse_iso_time(text: Column) -> Column:
     """An ISO 8601 calendar time, basic or extended, taken as UTC unless it names an offset."""
-    extended = text
-    for basic, spelt_out in _BASIC_TO_EXTENDED.items():
-        extended = F.regexp_replace(extended, basic, spelt_out)
-    is_usual = (F.substring(text, 5, 1) == "-") & ~text.contains(",")
-    return F.when(is_usual, _parse_extended(text)).otherwise(_parse_extended(extended))
-
-
-def _parse_extended(text: Column) -> Column:
-    with_seconds = F.regexp_replace(text, "^(.{16})(?=[Z+-])", "$1:00")
-    return F.when(text.rlike(rf"^{_DATE}(?:{_ISO_CLOCK})?\z"), _in_utc(text)).when(
-        text.rlike(rf"^{_DATE}{_ISO_CLOCK}{_ISO_ZONE}\z"), with_seconds.try_cast("timestamp")
+    full_form, completed = rf"^{_ISO_TIME}{_ISO_ZONE}\z", text
+    for short, spelt_out in _ISO_COMPLETIONS.items():
+        completed = F.regexp_replace(completed, short, spelt_out)
+    # Every use of ``completed`` would repeat all of its steps in the generated code.
+    return (
+        F.when(text.rlike(rf"^{_ISO_TIME}\z"), F.concat(text, F.lit("Z")))
+        .when(text.rlike(full_form), text)
+        .otherwise(F.regexp_extract(completed, full_form, 0))
+        .try_cast("timestamp")
     )
 
 
