@@ -12,12 +12,19 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.support import assert_meets_specification, assert_same_rows, exact_rows, rows_of, utc
+from tests.support import (
+    assert_meets_specification,
+    assert_same_rows,
+    exact_rows,
+    rows_of,
+    table,
+    utc,
+)
 from tillhouse.dataset import EVENTS, MESSAGES, event_topic, read_sales, table_path
 from tillhouse.operators import joins
 from tillhouse.operators.star import dimension
 from tillhouse.plans.warehouse import Warehouse
-from tillhouse.sources.topics import stream_parquet
+from tillhouse.sources.topics import MESSAGE_SCHEMA, FolderTopic, stream_parquet
 from tillhouse.sources.upserts import UpsertTable
 from tillhouse.streaming import behaviour, dashboards, event_log, queries
 from tillhouse.streaming.enrichment import EnrichedPurchases
@@ -243,3 +250,19 @@ def test_a_busy_hour_is_written_by_several_tasks(spark, tmp_path, monkeypatch):
     stream = deliver(spark, tmp_path, purchases_at(*range(200)))
     assert event_log.EventLog(spark, str(tmp_path / "log")).catch_up(stream).result().count() == 200
     assert len(list(tmp_path.glob("log/event_date=2024-05-10/event_hour=10/*.parquet"))) > 4
+
+
+def test_a_quiet_hour_of_many_topic_partitions_is_one_file(spark, tmp_path):
+    payload = b'{"eventType": "purchase", "timestamp": "2024-05-10T10:00:00"}'
+    messages = [(number * 10**9, number, None, payload) for number in range(16)]
+    topic = FolderTopic(str(tmp_path / "archive"))
+    table(spark, MESSAGE_SCHEMA, messages).coalesce(1).write.parquet(topic.path)
+    log = event_log.EventLog(spark, str(tmp_path / "log")).catch_up(topic.stream(spark))
+    assert log.result().count() == 16
+    assert len(list(tmp_path.glob("log/event_date=*/event_hour=*/*.parquet"))) == 1
+
+
+def test_messages_that_come_from_no_file_are_logged(spark, tmp_path):
+    ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=5)
+    stream = ticks.selectExpr("value AS message_offset", "0L AS partition_id", "X'' AS payload")
+    assert event_log.EventLog(spark, str(tmp_path / "log")).catch_up(stream).result().count() == 5

@@ -2,6 +2,7 @@
 
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -52,8 +53,8 @@ class EventLog(AppendJob):
     partition_by = ("event_date", "event_hour")
 
     def _rows(self, messages: DataFrame) -> DataFrame:
-        # Live events nearly all share one hour, so an hour is divided by reader and by offset.
-        share = F.spark_partition_id(), F.floor(F.col("message_offset") / OFFSETS_PER_FILE)
+        # Live events nearly all share one hour, so an hour is divided by reader and position.
+        share = F.spark_partition_id(), F.floor(_read_position(messages) / OFFSETS_PER_FILE)
         writers = shuffle_partitions(self.spark)
         return log_rows(messages, *_PLACE).repartition(writers, *self.partition_by, *share)
 
@@ -131,6 +132,18 @@ def read_log(spark: SparkSession, folder: str) -> DataFrame:
     return newer.select(*LOG_COLUMNS).union(rebuilt.where(~is_mark).select(*LOG_COLUMNS))
 
 
+def _read_position(messages: DataFrame) -> Column:
+    """A message's row in its file, or its offset if it comes from a broker.
+
+    A file interleaves topic partitions whose offsets lie far apart. Dividing by those would give
+    even a quiet hour one file for each of them.
+    """
+    try:
+        return messages.metadataColumn("_metadata")["row_index"]
+    except AnalysisException:
+        return F.col("message_offset")
+
+
 def _without_repeats(rows: DataFrame) -> DataFrame:
     return rows.drop(*_PLACE).distinct().drop("digest")
 
