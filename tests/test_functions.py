@@ -55,6 +55,14 @@ def test_iso_times_are_utc_unless_they_name_an_offset(spark):
     assert_maps(spark, parsing.parse_iso_time, valid | dict.fromkeys(invalid))
 
 
+def test_completing_a_short_iso_time_makes_no_malformed_one_valid(spark):
+    valid = dict.fromkeys(["2024-05-01", "20240501", "20240501T0000"], utc("2024-05-01"))
+    valid["20240501T120000,25+01"] = utc("2024-05-01 11:00:00.25")
+    endings = ["T12", "T12+01", "T12:00.5", "T12:00:00.", "T12:00:00\n", "+01:00", "T25:00"]
+    invalid = [None, "0000-01-01", "yesterday!", *(f"2024-05-01{ending}" for ending in endings)]
+    assert_maps(spark, parsing.parse_iso_time, valid | dict.fromkeys(invalid))
+
+
 def test_city_is_the_second_last_piece(spark):
     cases = {"note, 1 Elm St, flat 2,  ÉVRY , 9": "évry", "a,b,": "b", "a, b": None, "a, , c": None}
     assert_maps(spark, parsing.parse_city, cases)
