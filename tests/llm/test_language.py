@@ -65,6 +65,18 @@ def test_known_languages_are_named_and_others_rejected(spark, identifier):
     assert all(row.rejected == (row.score < 0.5) for row in found)
 
 
+@pytest.mark.parametrize("rare_texts", [1, 2, 5])
+def test_a_rare_label_leaves_foreign_text_rejected(spark, rare_texts):
+    chance, letters = random.Random(5), "abcdefghijklmnopqrstuvwxyz"
+    rows = [(prose(chance, 60, own), lang) for lang, own in ALPHABETS.items() for _ in range(60)]
+    rows += [(prose(chance, 20, letters), "rare") for _ in range(rare_texts)]
+    identifier = train_language_identifier(table(spark, SCHEMA, rows))
+    texts = [prose(chance, 100, own) for own in ("dnpuvxyz", *ALPHABETS.values())]
+    verdicts = identifier.identify([text.encode() for text in [*texts, rows[-1][0]]])
+    assert [verdict[3] for verdict in verdicts] == [True, False, False, False, False]
+    assert np.isfinite([identifier.calibrations[lang] for lang in identifier.models]).all()
+
+
 def test_a_repeated_foreign_line_does_not_outweigh_the_text(identifier):
     chance = random.Random(4)
     text = prose(chance, 40, ALPHABETS["aa"]) + f"\n{prose(chance, 5, ALPHABETS['bb'])}" * 50

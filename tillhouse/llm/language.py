@@ -24,8 +24,10 @@ from tillhouse.llm.tasks import decoded, in_chunks, per_partition, per_text
 from tillhouse.operators.joins import lookup
 
 UNDETERMINED = "und"
-# One text in this many is set aside for calibration. The final models learn from these too.
+# Each fold of the texts is measured by models of the others. The final models learn from all.
 _CALIBRATION_FOLDS = 8
+# The percentiles of fewer texts than this are easily those of a stray one.
+_ENOUGH_TEXTS = 30
 # A short text may miss the limit by this many standard errors of its length.
 _TOLERATED_ERRORS = 4.0
 # Bits per character that foreign text is taken to add, where there is none to measure.
@@ -41,7 +43,7 @@ _PENDING_COUNTS = 500_000
 class Calibration(NamedTuple):
     """A language's usual bits per character, how many more it accepts, and their spread."""
 
-    usual: float = np.inf
+    usual: float
     margin: float = _LEAST_MARGIN
     spread: float = _LEAST_SPREAD
 
@@ -53,7 +55,7 @@ def _distinct_lines(text: bytes) -> str:
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """A model per language, and the calibration of those that could be measured."""
+    """A model and a calibration per language."""
 
     order: int
     models: dict[str, CharacterModel]
@@ -68,7 +70,7 @@ class LanguageIdentifier:
         entropies = cross_entropies(list(self.models.values()), grams)
         best, lowest = entropies.argmin(axis=1), entropies.min(axis=1)
         names = list(self.models)
-        settings = np.array([self.calibrations.get(name, Calibration()) for name in names])
+        settings = np.array([self.calibrations[name] for name in names])
         usual, margin, spread = settings[best].T
         error = spread / np.sqrt(np.maximum(grams.lengths, 1))
         excess = (lowest - usual) / (margin + _TOLERATED_ERRORS * error) - 1
@@ -82,7 +84,7 @@ class LanguageIdentifier:
 
 
 def _summed(counts: list[pa.Table]) -> pa.Table:
-    keys = ["lang", "set_aside", "gram"]
+    keys = ["lang", "fold", "gram"]
     totals = pa.concat_tables(counts).group_by(keys, use_threads=False).aggregate([("n", "sum")])
     return totals.select([*keys, "n_sum"]).rename_columns([*keys, "n"])
 
@@ -91,14 +93,14 @@ def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[list
     """Count a task's grams, and pass the counts on whenever they have become many."""
     pending = []
     for batch in batches:
-        in_order = batch.sort_by([("lang", "ascending"), ("set_aside", "ascending")])
+        in_order = batch.sort_by([("lang", "ascending"), ("fold", "ascending")])
         for columns in in_chunks(in_order.columns):
-            for (lang, set_aside), rows in groupby(zip(*columns, strict=True), itemgetter(1, 2)):
+            for (lang, fold), rows in groupby(zip(*columns, strict=True), itemgetter(1, 2)):
                 grams = Grams.of([_distinct_lines(row[0]) for row in rows], order)
                 size, buffers = len(grams.distinct), [None, pa.py_buffer(grams.distinct.tobytes())]
                 counts = {
                     "lang": pa.repeat(lang, size),
-                    "set_aside": pa.repeat(set_aside, size),
+                    "fold": pa.repeat(fold, size),
                     "gram": pa.Array.from_buffers(pa.binary(4 * order), size, buffers),
                     "n": np.bincount(grams.sequence),
                 }
@@ -129,40 +131,66 @@ def _fit(counts: DataFrame, order: int, max_grams: int) -> dict[str, CharacterMo
     return models
 
 
-def _calibrate(
-    docs: DataFrame, models: dict[str, CharacterModel], order: int, tolerance: float
-) -> dict[str, Calibration]:
-    """Measure how each model scores unseen texts of its own language and of the others."""
-    if not models:
-        return {}
-    shared = docs.sparkSession.sparkContext.broadcast(models)
-
-    def measure(texts: list[bytes]) -> list[tuple]:
-        grams = Grams.of(list(map(_distinct_lines, texts)), order)
-        entropies = cross_entropies(list(shared.value.values()), grams)
-        # Rounded, the values are few enough for exact percentiles in bounded memory.
-        return list(zip(entropies.round(2), np.sqrt(grams.lengths).round(), strict=True))
-
-    measured = with_fields(docs, per_text(measure, "entropies array<double>, root double")("data"))
-    scores = measured.where("root > 0").select("lang", "root", F.posexplode("entropies"))
-    model = F.lit(list(models))[F.col("pos")]
-    is_own, bits = F.col("lang") == F.col("model"), F.col("col")
+def _trial_scores(labelled: DataFrame, trials: dict[int, dict], order: int) -> DataFrame:
+    """The ``bits`` per character of every text by each ``model`` that has not seen its fold."""
+    shared = labelled.sparkSession.sparkContext.broadcast(trials)
+
+    def measure(texts: list[bytes], folds: list[int]) -> list[tuple]:
+        results = [([], [], 0)] * len(texts)
+        for fold in shared.value.keys() & set(folds):
+            models, places = shared.value[fold], np.flatnonzero(np.equal(folds, fold))
+            grams = Grams.of([_distinct_lines(texts[at]) for at in places], order)
+            entropies = cross_entropies(list(models.values()), grams)
+            for at, own, length in zip(places, entropies.tolist(), grams.lengths, strict=True):
+                results[at] = (list(models), own, length)
+        return results
+
+    schema = "model array<string>, bits array<double>, length long"
+    measured = with_fields(labelled, per_text(measure, schema)("data", "fold"))
+    return measured.select("lang", "length", F.inline(F.arrays_zip("model", "bits")))
+
+
+def _calibrate(scores: DataFrame, tolerance: float) -> dict[str, Calibration]:
+    """Set each model's limit by how it scores unseen texts of its own language and the others.
+
+    A rare language takes the pooled spread of all. It takes their usual bits too, unless its model
+    clearly tells its own texts from foreign ones. The gap is always that of its own model, since a
+    small model finds foreign text far less strange than a large one does.
+    """
+    # Rounded, the values are few enough for exact percentiles in bounded memory.
+    bits, root = F.round("bits", 2), F.round(F.sqrt("length"))
+    is_own = F.col("lang") == F.col("model")
     summary = (
-        scores.withColumn("model", model)
+        scores.where("length > 0")
         .groupBy("model")
         .agg(
+            F.count_if(is_own).alias("texts"),
             F.percentile(F.when(is_own, bits), [0.5, 0.84]).alias("own"),
+            F.count_if(~is_own).alias("foreign_texts"),
             F.median(F.when(~is_own, bits)).alias("foreign"),
-            F.median(F.when(is_own, F.col("root"))).alias("root"),
+            F.median(F.when(is_own, root)).alias("root"),
         )
-        .dropna(subset="own")
     )
-    calibration = {}
-    for lang, (usual, high), foreign, root in summary.collect():
-        gap = _USUAL_GAP if foreign is None else foreign - usual
-        spread = max((high - usual) * root, _LEAST_SPREAD)
-        calibration[lang] = Calibration(usual, max(tolerance * gap, _LEAST_MARGIN), spread)
-    return calibration
+    rows = sorted(summary.collect())
+    measured = {
+        row.model: (row.own[0], (row.own[1] - row.own[0]) * row.root) for row in rows if row.texts
+    }
+    if not measured:
+        return {}
+    weights = [row.texts for row in rows if row.texts]
+    pooled_usual, pooled_spread = np.average(list(measured.values()), 0, weights).tolist()
+    calibrations = {}
+    for row in rows:
+        usual, spread = measured.get(row.model, (pooled_usual, pooled_spread))
+        knows_foreign = row.foreign_texts >= np.clip(row.texts, 1, _ENOUGH_TEXTS)
+        if row.texts < _ENOUGH_TEXTS:
+            spread = pooled_spread
+            if knows_foreign and tolerance * (row.foreign - usual) < _LEAST_MARGIN:
+                usual = min(usual, pooled_usual)
+        gap = row.foreign - usual if knows_foreign else _USUAL_GAP
+        margin = max(tolerance * gap, _LEAST_MARGIN)
+        calibrations[row.model] = Calibration(usual, margin, max(spread, _LEAST_SPREAD))
+    return calibrations
 
 
 def train_language_identifier(
@@ -172,25 +200,29 @@ def train_language_identifier(
 
     ``max_grams`` bounds the models, which are broadcast; any rarer grams are left to shorter
     contexts. ``tolerance`` puts the limit for rejection between the median cross-entropy of a
-    language's own texts (0) and that of the other languages' texts (1). A language with too few
-    documents to have one set aside rejects nothing.
+    language's own texts (0) and that of the other languages' texts (1). Every language gets a
+    limit, unless none at all has texts in two folds, so that nothing can be measured.
     """
-    set_aside = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0
+    fold = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS))
     labelled = docs.dropna(subset=["lang", "text"]).select(
-        utf8().alias("data"), "lang", set_aside.alias("set_aside")
+        utf8().alias("data"), "lang", fold.alias("fold")
     )
     counts = stored(
         per_partition(
             labelled,
             partial(_count_grams, order=order),
-            "lang string, set_aside boolean, gram binary, n long",
+            "lang string, fold long, gram binary, n long",
         )
-        .groupBy("lang", "set_aside", "gram")
+        .groupBy("lang", "fold", "gram")
         .agg(F.sum("n").alias("n"))
     )
-    trial_models = _fit(counts.where("NOT set_aside"), order, max_grams)
-    calibration = _calibrate(labelled.where("set_aside"), trial_models, order, tolerance)
-    return LanguageIdentifier(order, _fit(counts, order, max_grams), calibration)
+    models = _fit(counts, order, max_grams)
+    calibrations = dict.fromkeys(models, Calibration(usual=np.inf))
+    folds = [row.fold for row in counts.select("fold").distinct().collect()]
+    if len(folds) > 1:
+        trials = {own: _fit(counts.where(F.col("fold") != own), order, max_grams) for own in folds}
+        calibrations |= _calibrate(_trial_scores(labelled, trials, order), tolerance)
+    return LanguageIdentifier(order, models, calibrations)
 
 
 def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
