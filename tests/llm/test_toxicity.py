@@ -75,6 +75,15 @@ def test_misspelled_masked_and_inflected_terms_are_caught(model):
     assert max(scores(model, "you dance", "a fine wombat", "", "z" * 999)) < 0.5
 
 
+def test_examples_that_only_share_a_passage_are_all_learned_from(spark):
+    chance = random.Random(2)
+    passages = [prose(chance, 60) for _ in range(30)]
+    texts = [f"{own} {prose(chance, 12)}{end}" for end in ("", " dunce") for own in passages]
+    labels = table(spark, LABELS, [(id, int(id >= 30)) for id in range(60)])
+    model = train_toxicity_model(documents(spark, enumerate(texts)), labels)
+    assert model.lexicon.terms == ["dunce"]
+
+
 def test_quotation_scores_lower_than_abuse(model):
     abuse, plain, reported, quoted, unclosed = scores(
         model,

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.arrays import lengths_of, offsets_of
 from tillhouse.llm.frames import stored, utf8, with_fields
 from tillhouse.llm.lexicon import MAX_TERM_LENGTH, NO_MATCH, Lexicon
-from tillhouse.llm.near_duplicates import MinHash
+from tillhouse.llm.near_duplicates import near_duplicate_groups
 from tillhouse.llm.pieces import PieceCache
 from tillhouse.llm.tasks import decoded, in_chunks, per_partition, per_text
 from tillhouse.operators.keys import first_per_key
@@ -129,13 +129,11 @@ class ToxicityModel:
 
 
 def _without_copies(examples: DataFrame) -> DataFrame:
-    """Leave out examples that resemble an earlier one, or all their words would become terms."""
-    sign = per_text(MinHash().signatures, "node binary, size long, halves array<long>")
-    signed = examples.select("doc_id", sign("data")["halves"].alias("halves"))
-    halves = stored(signed.select("doc_id", F.explode("halves").alias("half")))
-    firsts = halves.groupBy("half").agg(F.min("doc_id").alias("doc_id")).groupBy("doc_id").count()
-    originals = firsts.where(F.col("count") == MinHash().collections)
-    return examples.join(F.broadcast(stored(originals)), "doc_id", "left_semi")
+    """One example per label of each group of near copies, or all their words would become terms."""
+    texts = examples.select("doc_id", F.col("data").cast("string").alias("text"))
+    groups = near_duplicate_groups(texts).join(examples.select("doc_id", "toxic"), "doc_id")
+    originals = groups.groupBy("component_id", "toxic").agg(F.min("doc_id").alias("doc_id"))
+    return examples.join(F.broadcast(stored(originals.select("doc_id"))), "doc_id", "left_semi")
 
 
 def _votes(text: bytes) -> Iterator[tuple[str, int]]:
