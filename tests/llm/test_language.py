@@ -77,6 +77,20 @@ def test_a_rare_label_leaves_foreign_text_rejected(spark, rare_texts):
     assert np.isfinite([identifier.calibrations[lang] for lang in identifier.models]).all()
 
 
+def test_models_too_large_to_broadcast_give_the_same_results(spark):
+    chance = random.Random(6)
+    rows = [(prose(chance, 99, ALPHABETS[lang]), lang) for lang in ("aa", "aa", "cc")]
+    texts = [prose(chance, 30, own) for own in ALPHABETS.values()]
+    docs = with_clashing_columns(documents(spark, [*enumerate(texts), *ODD_DOCUMENTS]), "bits")
+    results = []
+    for bound in ({}, {"max_grams": 40}):
+        identifier = train_language_identifier(table(spark, SCHEMA, rows), order=3, **bound)
+        found = identify_languages(docs, identifier).collect()
+        results.append(sorted(map(tuple, found), key=lambda row: repr(row[:2])))
+    for in_memory, from_tables in zip(*results, strict=True):
+        assert from_tables == pytest.approx(in_memory)
+
+
 def test_a_repeated_foreign_line_does_not_outweigh_the_text(identifier):
     chance = random.Random(4)
     text = prose(chance, 40, ALPHABETS["aa"]) + f"\n{prose(chance, 5, ALPHABETS['bb'])}" * 50

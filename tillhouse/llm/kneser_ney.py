@@ -15,7 +15,8 @@ from tillhouse.llm.arrays import GOLDEN, SortedTable, code_points, lengths_of, o
 
 _SPACE = ord(" ")
 # The probability of a character before anything is known.
-_UNIFORM = 2.0**-16
+UNIFORM = 2.0**-16
+DISCOUNT_RANGE = (0.3, 0.95)
 
 
 @cache
@@ -31,7 +32,7 @@ def _folded(text: str) -> np.ndarray:
     return np.concatenate([_folded_page(page) for page in pages]).take(codes)
 
 
-def _hashes(grams: np.ndarray) -> np.ndarray:
+def gram_hashes(grams: np.ndarray) -> np.ndarray:
     hashes = np.zeros(len(grams), np.uint64)
     for column in grams.T:
         hashes += column
@@ -39,6 +40,11 @@ def _hashes(grams: np.ndarray) -> np.ndarray:
     return hashes
 
 
+def gram_rows(column: pa.ChunkedArray, order: int) -> np.ndarray:
+    """The grams of a binary column, which has four bytes for each character."""
+    return np.frombuffer(b"".join(column.to_pylist()), "<u4").reshape(-1, order)
+
+
 class Grams(NamedTuple):
     """The ``distinct`` grams of some texts, their ``sequence`` by number, and each text's share."""
 
@@ -59,7 +65,7 @@ class Grams(NamedTuple):
         windows = np.lib.stride_tricks.sliding_window_view(codes[stays], order)
         places = np.flatnonzero(ends_gram[stays][order - 1 :])
 
-        numbered = pa.array(_hashes(windows)[places]).dictionary_encode()
+        numbered = pa.array(gram_hashes(windows)[places]).dictionary_encode()
         sequence = numbered.indices.to_numpy().astype(np.int64)
         examples = np.empty(len(numbered.dictionary), np.int64)
         examples[sequence] = places
@@ -68,7 +74,7 @@ class Grams(NamedTuple):
 
 def _discount(counts: np.ndarray) -> float:
     once, twice = np.count_nonzero(counts == 1), np.count_nonzero(counts == 2)
-    return float(np.clip(once / max(once + 2 * twice, 1), 0.3, 0.95))
+    return float(np.clip(once / max(once + 2 * twice, 1), *DISCOUNT_RANGE))
 
 
 class CharacterModel:
@@ -82,12 +88,12 @@ class CharacterModel:
     def __init__(self, grams: np.ndarray, counts: np.ndarray):
         self.levels: list[tuple[SortedTable, SortedTable]] = []
         while grams.shape[1]:
-            contexts, context = np.unique(_hashes(grams[:, :-1]), return_inverse=True)
+            contexts, context = np.unique(gram_hashes(grams[:, :-1]), return_inverse=True)
             totals, discount = np.bincount(context, counts), _discount(counts)
-            shares = SortedTable(_hashes(grams), (counts - discount) / totals[context])
+            shares = SortedTable(gram_hashes(grams), (counts - discount) / totals[context])
             leftovers = SortedTable(contexts, discount * np.bincount(context) / totals)
             self.levels.insert(0, (shares, leftovers))
-            shorter = _hashes(grams[:, 1:])
+            shorter = gram_hashes(grams[:, 1:])
             _, first, counts = np.unique(shorter, return_index=True, return_counts=True)
             grams = grams[first, 1:]
 
@@ -96,9 +102,9 @@ def probabilities(models: list[CharacterModel], grams: np.ndarray) -> np.ndarray
     """For each model and gram, the probability of the last character after the others."""
     length = grams.shape[1]
     if not length:
-        return np.full((len(models), len(grams)), _UNIFORM)
-    keys, first, key = np.unique(_hashes(grams), return_index=True, return_inverse=True)
-    contexts, context = np.unique(_hashes(grams[first, :-1]), return_inverse=True)
+        return np.full((len(models), len(grams)), UNIFORM)
+    keys, first, key = np.unique(gram_hashes(grams), return_index=True, return_inverse=True)
+    contexts, context = np.unique(gram_hashes(grams[first, :-1]), return_inverse=True)
     result = probabilities(models, grams[first, 1:])
     for model, own in zip(models, result, strict=True):
         shares, leftovers = model.levels[length - 1]

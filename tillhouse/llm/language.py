@@ -6,8 +6,8 @@ than like its own. Where that line lies is measured on documents that the models
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, replace
+from functools import partial, reduce
 from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
@@ -15,13 +15,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.frames import stored, utf8, with_fields
-from tillhouse.llm.kneser_ney import CharacterModel, Grams, cross_entropies
+from tillhouse.llm.frames import packed, stored, unpacked, utf8, with_fields
+from tillhouse.llm.kneser_ney import CharacterModel, Grams, cross_entropies, gram_rows
+from tillhouse.llm.model_tables import ModelTables
 from tillhouse.llm.tasks import decoded, in_chunks, per_partition, per_text
-from tillhouse.operators.joins import lookup
 
 UNDETERMINED = "und"
 # Each fold of the texts is measured by models of the others. The final models learn from all.
@@ -38,6 +39,9 @@ _LEAST_MARGIN, _LEAST_SPREAD = 1.0, 2.0
 # The odds that a usual text belongs to its language, in bits. At the limit they are even.
 _USUAL_ODDS = 8.0
 _PENDING_COUNTS = 500_000
+_VERDICT = "lang_pred string, score double, cross_entropy double, rejected boolean"
+
+Models = dict[str, CharacterModel] | ModelTables
 
 
 class Calibration(NamedTuple):
@@ -53,33 +57,43 @@ def _distinct_lines(text: bytes) -> str:
     return decoded(b"\n".join(dict.fromkeys(text.split(b"\n"))))
 
 
+def _has_letter(text: bytes) -> bool:
+    return any(map(str.isalpha, decoded(text)))
+
+
+def _grams(data: list[bytes], order: int) -> Grams:
+    return Grams.of(list(map(_distinct_lines, data)), order)
+
+
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """A model and a calibration per language."""
+    """A model and a calibration per language, both in the order of the languages' names."""
 
     order: int
-    models: dict[str, CharacterModel]
+    models: Models
     calibrations: dict[str, Calibration]
 
     def identify(self, data: list[bytes]) -> list[tuple]:
-        texts = list(map(_distinct_lines, data))
-        has_letter = [any(map(str.isalpha, text)) for text in texts]
+        if isinstance(self.models, ModelTables):
+            raise TypeError("models that are kept as tables need identify_languages")
         if not self.models:
-            return [(UNDETERMINED, 0.0, None, not judged) for judged in has_letter]
-        grams = Grams.of(texts, self.order)
-        entropies = cross_entropies(list(self.models.values()), grams)
+            return [(UNDETERMINED, 0.0, None, not _has_letter(text)) for text in data]
+        grams = _grams(data, self.order)
+        return self.judge(data, cross_entropies(list(self.models.values()), grams), grams.lengths)
+
+    def judge(self, data: list[bytes], bits: ArrayLike, lengths: ArrayLike) -> list[tuple]:
+        """The verdicts on texts whose bits per character in each language are known."""
+        entropies, names = np.asarray(bits), list(self.calibrations)
         best, lowest = entropies.argmin(axis=1), entropies.min(axis=1)
-        names = list(self.models)
-        settings = np.array([self.calibrations[name] for name in names])
-        usual, margin, spread = settings[best].T
-        error = spread / np.sqrt(np.maximum(grams.lengths, 1))
+        usual, margin, spread = np.array(list(self.calibrations.values()))[best].T
+        error = spread / np.sqrt(np.maximum(lengths, 1))
         excess = (lowest - usual) / (margin + _TOLERATED_ERRORS * error) - 1
         against_others = 1 / np.exp2((lowest[:, None] - entropies) / error[:, None]).sum(axis=1)
         scores = against_others / (1 + np.exp2(_USUAL_ODDS * excess))
         verdicts = zip([names[own] for own in best], scores, lowest, excess > 0, strict=True)
         return [
             verdict if judged else (UNDETERMINED, 0.0, None, True)
-            for verdict, judged in zip(verdicts, has_letter, strict=True)
+            for verdict, judged in zip(verdicts, map(_has_letter, data), strict=True)
         ]
 
 
@@ -113,40 +127,41 @@ def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[list
         yield from (part.columns for part in _summed(pending).to_batches())
 
 
-def _fit(counts: DataFrame, order: int, max_grams: int) -> dict[str, CharacterModel]:
-    """Models over the ``max_grams`` grams that have the largest shares of their languages."""
+def _fit(counts: DataFrame, order: int, max_grams: int) -> Models:
+    """Models over all grams: in memory if they are at most ``max_grams``, and else as tables."""
     grams = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
-    commonest = (
-        lookup(grams, totals, ["lang"])
-        .orderBy((F.col("n") / F.col("total")).desc(), "lang", "gram")
-        .limit(max_grams)
-        .toArrow()
-    )
+    table = grams.limit(max_grams + 1).toArrow()
+    if len(table) > max_grams:
+        return ModelTables(grams, order, max_grams)
     models = {}
-    for lang in sorted(commonest["lang"].unique().to_pylist()):
-        own = commonest.filter(pc.equal(commonest["lang"], lang))
-        rows = np.frombuffer(b"".join(own["gram"].to_pylist()), "<u4").reshape(-1, order)
-        models[lang] = CharacterModel(rows, own["n"].to_numpy())
+    for lang in sorted(table["lang"].unique().to_pylist()):
+        own = table.filter(pc.equal(table["lang"], lang))
+        models[lang] = CharacterModel(gram_rows(own["gram"], order), own["n"].to_numpy())
     return models
 
 
-def _trial_scores(labelled: DataFrame, trials: dict[int, dict], order: int) -> DataFrame:
+def _trial_scores(labelled: DataFrame, trials: dict[int, Models], order: int) -> DataFrame:
     """The ``bits`` per character of every text by each ``model`` that has not seen its fold."""
-    shared = labelled.sparkSession.sparkContext.broadcast(trials)
+    in_memory = {fold: models for fold, models in trials.items() if isinstance(models, dict)}
+    shared = labelled.sparkSession.sparkContext.broadcast(in_memory)
 
     def measure(texts: list[bytes], folds: list[int]) -> list[tuple]:
         results = [([], [], 0)] * len(texts)
         for fold in shared.value.keys() & set(folds):
             models, places = shared.value[fold], np.flatnonzero(np.equal(folds, fold))
-            grams = Grams.of([_distinct_lines(texts[at]) for at in places], order)
+            grams = _grams([texts[at] for at in places], order)
             entropies = cross_entropies(list(models.values()), grams)
             for at, own, length in zip(places, entropies.tolist(), grams.lengths, strict=True):
                 results[at] = (list(models), own, length)
         return results
 
     schema = "model array<string>, bits array<double>, length long"
-    measured = with_fields(labelled, per_text(measure, schema)("data", "fold"))
+    parts = [with_fields(labelled, per_text(measure, schema)("data", "fold"))] if in_memory else []
+    for fold in trials.keys() - in_memory.keys():
+        own = labelled.where(F.col("fold") == fold)
+        scored = trials[fold].measure(own, F.col("data"), partial(_grams, order=order))
+        parts.append(scored.withColumn("model", F.lit(trials[fold].languages)))
+    measured = reduce(lambda one, other: one.unionByName(other), parts)
     return measured.select("lang", "length", F.inline(F.arrays_zip("model", "bits")))
 
 
@@ -198,8 +213,8 @@ def train_language_identifier(
 ) -> LanguageIdentifier:
     """Learn from the whole ``text`` of all documents that have a ``lang``.
 
-    ``max_grams`` bounds the models, which are broadcast; any rarer grams are left to shorter
-    contexts. ``tolerance`` puts the limit for rejection between the median cross-entropy of a
+    Models of up to ``max_grams`` grams are broadcast, and larger ones stay in tables, with the same
+    results. ``tolerance`` puts the limit for rejection between the median cross-entropy of a
     language's own texts (0) and that of the other languages' texts (1). Every language gets a
     limit, unless none at all has texts in two folds, so that nothing can be measured.
     """
@@ -217,7 +232,8 @@ def train_language_identifier(
         .agg(F.sum("n").alias("n"))
     )
     models = _fit(counts, order, max_grams)
-    calibrations = dict.fromkeys(models, Calibration(usual=np.inf))
+    languages = models.languages if isinstance(models, ModelTables) else list(models)
+    calibrations = dict.fromkeys(languages, Calibration(usual=np.inf))
     folds = [row.fold for row in counts.select("fold").distinct().collect()]
     if len(folds) > 1:
         trials = {own: _fit(counts.where(F.col("fold") != own), order, max_grams) for own in folds}
@@ -233,9 +249,13 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
     is null or has no letter is ``und``, with score 0, and rejected. An identifier that has learned
     no language calls every text ``und`` and rejects only those.
     """
+    if isinstance(identifier.models, ModelTables):
+        data, grams_of = utf8("doc.text"), partial(_grams, order=identifier.order)
+        measured = identifier.models.measure(packed(docs).toDF("doc"), data, grams_of)
+        verdict = per_text(replace(identifier, models={}).judge, _VERDICT)(data, "bits", "length")
+        judged = measured.select(F.col("doc").alias("row"), verdict.alias("verdict"))
+        names = judged.schema["verdict"].dataType.names
+        return unpacked(judged, {name: F.col("verdict")[name] for name in names})
     shared = docs.sparkSession.sparkContext.broadcast(identifier)
-    identify = per_text(
-        lambda texts: shared.value.identify(texts),
-        "lang_pred string, score double, cross_entropy double, rejected boolean",
-    )
+    identify = per_text(lambda texts: shared.value.identify(texts), _VERDICT)
     return with_fields(docs, identify(utf8()))
