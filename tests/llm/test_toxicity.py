@@ -38,6 +38,9 @@ def fewest_edits(word: str, terms: list[str]) -> int:
     distances = {term: edit_distance(word, term) for term in terms}
     allowed = [own for term, own in distances.items() if own <= allowed_edits(term)]
     allowed += [1 for term in terms if term.endswith("*") and word.startswith(term[:-1])]
+    for stem in (term for term in terms if term.endswith("*")):
+        nearest = min(edit_distance(word[:end], stem[:-1]) for end in range(len(word) + 1))
+        allowed += [nearest + 1] * int(nearest <= allowed_edits(stem))
     return min(allowed, default=NO_MATCH)
 
 
@@ -75,6 +78,13 @@ def test_misspelled_masked_and_inflected_terms_are_caught(model):
     assert max(scores(model, "you dance", "a fine wombat", "", "z" * 999)) < 0.5
 
 
+def test_short_terms_and_long_stems_are_caught_misspelled_or_starred():
+    model = ToxicityModel(Lexicon(["zorb", "aes", "blorfen*"]), harmless=frozenset({"sorb"}))
+    insults = ["z*rb", "z**b", "zorbb", "zurb", "a*s", "blurfening", "bl**fens", "so**zorb**"]
+    assert min(scores(model, *[f"you {insult}" for insult in insults])) > 0.5
+    assert max(scores(model, "you sorb", "you aer", "you x**b", "you 4*5", "you ****")) < 0.5
+
+
 def test_examples_that_only_share_a_passage_are_all_learned_from(spark):
     chance = random.Random(2)
     passages = [prose(chance, 60) for _ in range(30)]

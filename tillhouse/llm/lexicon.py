@@ -20,14 +20,18 @@ _MASKS_AT_ONCE = 1 << 18
 
 
 def allowed_edits(term: str) -> int:
-    """Short terms and stems lie close to too many harmless words to allow any."""
-    return 0 if term.endswith("*") or len(term) < 5 else 1 if len(term) < 9 else _MAX_EDITS
+    """The shortest terms and stems lie close to too many harmless words to allow any."""
+    if term.endswith("*"):
+        return 0 if len(term.removesuffix("*")) < 6 else 1
+    return 0 if len(term) < 4 else 1 if len(term) < 9 else _MAX_EDITS
 
 
 class Lexicon:
     """Terms in a trie. An edit inserts, deletes or replaces a character, or swaps two neighbours.
 
-    A term that ends in ``*`` is a stem. It matches whatever begins with it, as if by one edit.
+    A term that ends in ``*`` is a stem. It matches whatever begins with it, as if by one more
+    edit. A ``*`` in a word stands for any one character. A word that is half stars or more says so
+    little that its other characters must be right.
     """
 
     def __init__(self, terms: Iterable[str]):
@@ -48,7 +52,7 @@ class Lexicon:
         self._symbols = SortedTable(alphabet, np.arange(len(alphabet)))
         self._symbol_at = np.append(0, symbols)
 
-        self._is_stem = np.zeros(len(paths), bool)
+        self._stem_edits_at = np.full(len(paths), NO_MATCH)
         self._edits_at = np.full(len(paths), NO_MATCH)
         self._edits_below = np.zeros(len(paths), np.int64)
         for term, spelling in zip(self.terms, spellings, strict=True):
@@ -57,7 +61,7 @@ class Lexicon:
             if term == spelling:
                 self._edits_at[trail[-1]] = allowed_edits(term)
             else:
-                self._is_stem[trail[-1]] = True
+                self._stem_edits_at[trail[-1]] = allowed_edits(term)
 
     def distances(self, words: list[str]) -> np.ndarray:
         """The fewest edits by which each word matches a term, or :data:`NO_MATCH`."""
@@ -68,19 +72,21 @@ class Lexicon:
             fewest[start : start + step] = self._intersect(some)
         return np.where(fewest > _MAX_EDITS, NO_MATCH, fewest)
 
-    def _masks(self, words: list[str], lengths: np.ndarray) -> np.ndarray:
-        """For each word and symbol, a bit for every position, from 1, at which the word has it."""
+    def _masks(self, words: list[str], lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Bits for the positions, from 1, at which each word fits each symbol, and has a star."""
         unknown = len(self._symbols.keys)
-        masks = np.zeros((len(words), unknown + 1), np.int64)
-        word = np.repeat(np.arange(len(words)), lengths)
-        symbol = self._symbols.get(code_points("".join(words)), unknown)
+        masks, stars = np.zeros((len(words), unknown + 1), np.int64), np.zeros(len(words), np.int64)
+        word, codes = np.repeat(np.arange(len(words)), lengths), code_points("".join(words))
+        symbol, is_star = self._symbols.get(codes, unknown), codes == ord("*")
         bits = 1 << ranges(np.ones_like(lengths), lengths)
         np.add.at(masks.ravel(), word * (unknown + 1) + symbol, bits)
-        return masks
+        np.add.at(stars, word[is_star], bits[is_star])
+        return masks | stars[:, None], stars
 
     def _intersect(self, words: list[str]) -> np.ndarray:
         lengths = lengths_of(words)
-        masks, whole_word = self._masks(words, lengths), 1 << lengths
+        (masks, stars), whole_word = self._masks(words, lengths), 1 << lengths
+        most_edits = np.where(2 * np.bitwise_count(stars) < lengths, _MAX_EDITS, 0)
         fewest = np.full(len(words), _MAX_EDITS + 1)
         word, node = np.arange(len(words)), np.zeros(len(words), np.int64)
         rows = np.repeat((2 << np.arange(_MAX_EDITS + 1))[:, None] - 1, len(words), axis=1)
@@ -98,9 +104,12 @@ class Lexicon:
             rows &= 2 * whole_word[word] - 1
             half_swapped = old[:-1] << 2 & mask
 
-            np.minimum.at(fewest, word[self._is_stem[node] & (rows[0] != 0)], 1)
+            at_stem = np.flatnonzero(self._stem_edits_at[node] != NO_MATCH)
+            needed, own = (rows[:, at_stem] == 0).sum(axis=0), word[at_stem]
+            matches = needed <= np.minimum(self._stem_edits_at[node[at_stem]], most_edits[own])
+            np.minimum.at(fewest, own[matches], needed[matches] + 1)
             needed = (rows & whole_word[word] == 0).sum(axis=0)
-            matches = needed <= self._edits_at[node]
+            matches = needed <= np.minimum(self._edits_at[node], most_edits[word])
             np.minimum.at(fewest, word[matches], needed[matches])
             alive = np.flatnonzero(rows[self._edits_below[node], np.arange(len(node))])
             word, node = word[alive], node[alive]

@@ -28,7 +28,8 @@ from tillhouse.llm.tasks import decoded, in_chunks, per_partition, per_text
 from tillhouse.operators.keys import first_per_key
 
 # Words, with the symbols that mask a letter inside them, then quotation marks and line ends.
-_TOKENS = re.compile(r'\w+(?:[@$*!]\w+)*|["“”„«»\n]')
+# Several stars mask letters only after a word's first one or two; further on they mark emphasis.
+_TOKENS = re.compile(r'(?:[^\W\d]{1,2}\*{2,})?\w+(?:[@$*!]\w+)*|["“”„«»\n]')
 _LOOKALIKES = str.maketrans("013457@$!", "oieastasi")
 _CLOSING_MARKS = {'"': '"', "“": "”", "„": "“”", "«": "»", "»": "«"}
 # Cues in English, German, French and Spanish: that a word is talked about, or aimed at someone.
@@ -55,7 +56,8 @@ def _tokens(text: bytes) -> list[str]:
 
 
 def _unmasked(word: str) -> str:
-    return word if word.isdigit() or word.isalpha() else word.translate(_LOOKALIKES)
+    is_plain = word.isalpha() or word.replace("*", "").isdigit()
+    return word if is_plain else word.translate(_LOOKALIKES)
 
 
 def _quoted(tokens: list[str]) -> np.ndarray:
@@ -100,6 +102,11 @@ class ToxicityModel:
         token_lists = list(map(_tokens, pieces))
         words = list(chain.from_iterable(token_lists))
         edits = self.lexicon.distances(list(map(_unmasked, words)))
+        # Stars that mask no term may emphasise the word after them.
+        starred = [at for at, word in enumerate(words) if "**" in word and edits[at] == NO_MATCH]
+        for at in starred:
+            words[at] = words[at].rpartition("**")[2]
+        edits[starred] = self.lexicon.distances([_unmasked(words[at]) for at in starred])
         edits[[at for at in np.flatnonzero(edits > 0) if words[at] in self.harmless]] = NO_MATCH
         data, edges = (edits + 1).astype(np.uint8).tobytes(), offsets_of(lengths_of(token_lists))
         return [data[start:end] for start, end in pairwise(edges.tolist())]
