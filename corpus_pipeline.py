@@ -30,8 +30,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 200 bytes or more that still occurs twice."""
-    return remove_repeated_passages(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Cut out every passage of 200 bytes or more, or of over 50 words, that still occurs twice."""
+    remaining = remove_repeated_passages(docs, min_words=51)
+    return remaining.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

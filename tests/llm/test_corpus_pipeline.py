@@ -3,7 +3,7 @@
 import random
 
 import corpus_pipeline
-from tests.llm.corpus import ODD_DOCUMENTS, prose, with_clashing_columns
+from tests.llm.corpus import ODD_DOCUMENTS, documents, prose, with_clashing_columns
 from tests.support import rows_of, table
 from tillhouse.llm.frames import stored
 
@@ -38,6 +38,16 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert encoded.where("lossless AND length(packed_ids) = 4 * n_tokens").count() == docs.count()
 
 
+def test_a_repeat_of_over_fifty_words_goes_however_short_they_are(spark, tmp_path):
+    chance = random.Random(2)
+    enough, too_few, once = (" ".join(chance.choices("abcdé", k=size)) for size in (51, 50, 70))
+    staying = [f"five {too_few} six", f"seven {too_few} eight", once, "x " * 51, "", None]
+    texts = [f"one {enough} two", f"three {enough} four", "y " * 52 + "end", *staying]
+    docs = documents(spark, enumerate(texts))
+    cut = corpus_pipeline.cut_repeated_passages(spark, docs, str(tmp_path)).orderBy("doc_id")
+    assert [row.text for row in cut.collect()] == ["one  two", "three  four", " end", *staying]
+
+
 def test_an_empty_corpus(spark, tmp_path):
     table(spark, SCHEMA, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

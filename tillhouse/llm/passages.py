@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from tillhouse.llm.arrays import GOLDEN, chunks, lengths_of, offsets_of, opens_run, ranges
 from tillhouse.llm.burrows_wheeler import MAX_BLOCK_BYTES, occurrences
@@ -192,6 +192,47 @@ def _repeated_windows(texts: DataFrame, windows: _Windows) -> DataFrame:
     )
 
 
+def _short_word_windows(text: bytes, words: int, length: int) -> Iterator[tuple]:
+    """The stretches of ``words`` words that have fewer than ``length`` bytes.
+
+    Each is a digest, a start, an end and a number of copies, with overlapping copies joined.
+    """
+    codes = np.frombuffer(b" " + text + b" ", np.uint8)
+    is_space = (codes == 32) | ((codes >= 9) & (codes <= 13))
+    edges = np.flatnonzero(is_space[1:] != is_space[:-1])
+    ends = edges[2 * words - 1 :: 2]
+    starts = edges[::2][: len(ends)]
+    short, latest = ends - starts < length, {}
+    for start, end in zip(starts[short].tolist(), ends[short].tolist(), strict=True):
+        digest = xxh3_128_digest(text[start:end])
+        if digest in latest and latest[digest][1] < start:
+            yield digest, *latest.pop(digest)
+        first, _, copies = latest.get(digest, (start, end, 0))
+        latest[digest] = (first, end, copies + 1)
+    yield from ((digest, *rest) for digest, rest in latest.items())
+
+
+def _repeated_short_words(texts: DataFrame, words: int, length: int) -> DataFrame:
+    """Repeats of ``words`` words that fill no window, as runs that cover just their bytes."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for batch in batches:
+            for columns in in_chunks(batch.columns, _BLOCK_BYTES):
+                found = [
+                    (*key, *window)
+                    for text, *key in zip(*columns, strict=True)
+                    for window in _short_word_windows(text, words, length)
+                ]
+                if found:
+                    yield list(map(list, zip(*found, strict=True)))
+
+    schema = "id_hash long, text_hash long, digest binary, first int, end int, copies long"
+    windows = stored(per_partition(texts.select("data", *ROW_KEY), cut, schema))
+    shared = windows.groupBy("digest").agg(F.sum("copies").alias("total")).where("total > 1")
+    repeats = lookup(windows, shared, ["digest"], "left_semi")
+    return repeats.select(*ROW_KEY, "first", (F.col("end") - length).alias("last"))
+
+
 def _covered_spans(text: bytes, runs: list[dict], length: int, whole_characters: bool) -> list:
     def splits_character(position: int) -> bool:
         return whole_characters and 0 < position < len(text) and text[position] & 0xC0 == 0x80
@@ -224,6 +265,7 @@ def find_repeated_passages(
     docs: DataFrame,
     min_length: int = 200,
     *,
+    min_words: int | None = None,
     whole_characters: bool = False,
     anchor_bytes: int = 3 << 19,
 ) -> DataFrame:
@@ -234,13 +276,20 @@ def find_repeated_passages(
     emptied. Null, empty and shorter texts lose nothing. Spans count from 0 and exclude their
     ``end``; with ``whole_characters`` they are widened so that the rest is valid UTF-8.
 
+    With ``min_words``, a repeated string of that many words goes too, however few bytes it has.
+    Words are separated by ASCII white space.
+
     ``anchor_bytes`` bounds the pieces of one anchor that a task indexes together. It decides how
     much memory is needed, never the result.
     """
     if min_length < 2 or max(anchor_bytes, 2 * min_length) + _BLOCK_BYTES > MAX_BLOCK_BYTES:
         raise ValueError("min_length must be 2 or more, and an anchor's pieces must fit a block")
+    if min_words is not None and min_words < 1:
+        raise ValueError("min_words must be 1 or more")
     texts = docs.select(utf8().alias("data"), *row_key(), F.lit(1).cast("long").alias("copies"))
     repeats = _repeated_windows(texts, _Windows(min_length, min_length * 2 // 3, anchor_bytes))
+    if min_words:
+        repeats = repeats.union(_repeated_short_words(texts, min_words, min_length))
     runs = repeats.groupBy(*ROW_KEY).agg(
         F.sort_array(F.collect_set(F.struct("first", "last"))).alias("runs")
     )
@@ -253,13 +302,15 @@ def find_repeated_passages(
     return unpacked(cut, {"removed_spans": F.col("cut.spans"), "kept_bytes": F.col("cut.kept")})
 
 
-def remove_repeated_passages(docs: DataFrame, min_length: int = 200) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, min_length: int = 200, *, min_words: int | None = None
+) -> DataFrame:
     """The documents without their repeated passages, and without those that had nothing else.
 
     A text with no repeat stays as it is, even a null or empty one.
     """
     rows = packed(docs, "doc_id", "text")
-    found = find_repeated_passages(rows, min_length, whole_characters=True)
+    found = find_repeated_passages(rows, min_length, min_words=min_words, whole_characters=True)
     untouched, rest = F.size("removed_spans") == 0, F.col("kept_bytes").cast("string")
     remaining = found.where(untouched | rest.rlike(r"\S"))
     return unpacked(remaining, {"text": F.when(untouched, F.col("text")).otherwise(rest)})
